@@ -1,0 +1,95 @@
+"""Reports that follow students into their bootcamps, grades and earlier education."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from peneira.functions.expressions import column
+from peneira.operators.conform import accepted
+from peneira.operators.grouping import roll_up, top_per_group
+from peneira.operators.skew import lookup
+from peneira.records.collections import BOOTCAMPS, COMPLETED, DROPPED_OUT, GRADES, STUDENTS
+from peneira.records.education import check_for_warehouse
+from peneira.sources.raw_tables import read_raw
+
+EMPLOYED = "Empregado"
+TOP_STUDENTS = 10
+
+
+def with_mean_grade(students: DataFrame, grade_documents: DataFrame) -> DataFrame:
+    """Add ``n_grades`` and ``mean_grade``. Sheets are summed up first, so a catch-all sheet joins as one row."""
+    grades = GRADES.loaded(grade_documents, ["IdNotas", "nota"])
+    sheets = grades.groupBy("IdNotas").agg(F.count("nota").alias("n_grades"), F.avg("nota").alias("mean_grade"))
+    return lookup(students, sheets, ["IdNotas"], spread_by=["IdEstudante"]).fillna(0, ["n_grades"])
+
+
+def education_summary(documents: DataFrame) -> DataFrame:
+    """Per education history: its number of records, and the course begun last, or first by name if tied."""
+    latest_first = F.struct(column("dataInicio").isNull(), -F.unix_seconds("dataInicio"), "curso")
+    return (
+        accepted(check_for_warehouse(documents))
+        .groupBy("IdFormacao")
+        .agg(F.count("*").alias("n_education"), F.min_by("curso", latest_first).alias("latest_course"))
+    )
+
+
+def overview(students: DataFrame, bootcamps: DataFrame, grades: DataFrame, education: DataFrame) -> DataFrame:
+    """One row per current student, from the four raw collections."""
+    rows = with_mean_grade(STUDENTS.current(students, ["nome", "IdBootcamp", "IdNotas", "IdFormacao"]), grades)
+    rows = lookup(rows, education_summary(education), ["IdFormacao"], spread_by=["IdEstudante"])
+    current_bootcamps = BOOTCAMPS.current(bootcamps, ["bootcampNome", "parceiroAssociado"])
+    rows = lookup(rows, current_bootcamps, ["IdBootcamp"], spread_by=["IdEstudante"])
+    return rows.fillna(0, ["n_education"]).select(
+        "IdEstudante", "nome", *current_bootcamps.columns, "n_grades", "mean_grade", "n_education", "latest_course"
+    )
+
+
+def student_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join each current student to their bootcamp, grades and education history."""
+    tables = [read_raw(spark, data_dir, name) for name in ("students", "bootcamps", "grades")]
+    return overview(*tables, read_raw(spark, data_dir, "education_docs", spread=True))
+
+
+def outcomes(students: DataFrame, bootcamps: DataFrame) -> DataFrame:
+    """Completion and employment per bootcamp, per sponsor and overall, from the two raw collections."""
+    status = column("statusNoBootcamp")
+    tests = {
+        "n_completed": status == COMPLETED,
+        "n_dropped": status == DROPPED_OUT,
+        "n_employed": (status == COMPLETED) & (column("statusEmpregabilidade") == EMPLOYED),
+    }
+    current = STUDENTS.current(students, ["IdBootcamp", "statusNoBootcamp", "statusEmpregabilidade"])
+    counts = current.groupBy("IdBootcamp").agg(
+        F.count("*").alias("n_students"), *(F.count_if(test).alias(name) for name, test in tests.items())
+    )
+    sponsored = counts.join(BOOTCAMPS.current(bootcamps, ["parceiroAssociado"]), "IdBootcamp", "left")
+
+    keys = ["parceiroAssociado", "IdBootcamp"]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tests]
+    totals = roll_up(sponsored, keys, {"bootcamp": keys, "sponsor": keys[:1], "all": []}, "grain", "n_students", *sums)
+    return totals.selectExpr(
+        "*",
+        "try_divide(n_completed, n_completed + n_dropped) as completion_rate",
+        "try_divide(n_employed, n_completed) as employment_rate",
+    )
+
+
+def bootcamp_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report completion and employment per bootcamp, per sponsor and overall."""
+    return outcomes(read_raw(spark, data_dir, "students"), read_raw(spark, data_dir, "bootcamps"))
+
+
+def best_students(students: DataFrame, grades: DataFrame, size: int = TOP_STUDENTS) -> DataFrame:
+    """The ``size`` students with the best mean grade in each bootcamp, from the two raw collections."""
+    enrolled = STUDENTS.current(students, ["IdBootcamp", "IdNotas"]).dropna()
+    graded = with_mean_grade(enrolled, grades).where("n_grades > 0")
+    # Means are compared to six decimals, so that the order of summing cannot decide a tie.
+    ranking = [F.round("mean_grade", 6).desc(), F.desc("n_grades"), column("IdEstudante")]
+    best = top_per_group(graded, ["IdBootcamp"], ranking, size, rank_as="place")
+    return best.select("IdBootcamp", "place", "IdEstudante", "n_grades", "mean_grade")
+
+
+def top_students_per_bootcamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten students with the best mean grade in each bootcamp."""
+    return best_students(read_raw(spark, data_dir, "students"), read_raw(spark, data_dir, "grades"))
