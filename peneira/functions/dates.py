@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peneira.functions.expressions import ColumnOrName, as_column, matches
+from peneira.functions.expressions import ColumnOrName, as_column, let, matches
 from peneira.functions.text import remove_literal
 
 # The days that a nanosecond timestamp can hold. Anything outside is a mistyped year, and would break
@@ -81,8 +81,8 @@ def _rewritten(text: ColumnOrName, pattern: str, template: str) -> Column:
 def form_date(text: ColumnOrName, current_year: int | None = None, pivot: int = CENTURY_PIVOT) -> Column:
     """A day-first date as typed into the application form, in a year that has already begun."""
     day, month, year_digits = date_parts(text)
-    year = null_future_year(full_year(year_digits, pivot), current_year)
-    return _if_supported(calendar_date(year, month, day))
+    year = let(year_digits, lambda digits: null_future_year(full_year(digits, pivot), current_year))
+    return let(calendar_date(year, month, day), _if_supported)
 
 
 def form_date_verdict(text: ColumnOrName, current_year: int | None = None) -> Column:

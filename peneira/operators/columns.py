@@ -87,9 +87,17 @@ def distinct_rows(rows: DataFrame, count_as: str | None = None) -> DataFrame:
     return rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias(count_as))
 
 
+def once(value: Column) -> Column:
+    """An expensive value that the optimiser must compute in one place; a ``select`` can hold one of these.
+
+    It would otherwise copy the expression into every later filter, and infer constraints from its parts,
+    which takes time exponential in their number.
+    """
+    return F.explode(F.array(value))
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add an expensive column in a way that keeps the optimiser from copying it into later filters."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.select("*", once(value).alias(name))
 
 
 def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:

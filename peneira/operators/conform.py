@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from functools import lru_cache, reduce
-from operator import and_
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,13 @@ from peneira.functions.dates import as_utc
 from peneira.functions.expressions import column
 from peneira.functions.nested import to_json_text
 from peneira.functions.typed import read_boolean, read_double, read_integer
+from peneira.operators.columns import with_column_once
 
 ORIGIN = "_origin"
 FITS = "fits"
 REJECTION = "rejection"
 QUARANTINE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("source_id", "reason", "record")])
+_READINGS = "_readings"
 
 TEXT_READERS = {T.DoubleType(): read_double, T.LongType(): read_integer, T.BooleanType(): read_boolean}
 
@@ -51,13 +53,33 @@ def _converted(value: Column, found: T.DataType, declared: T.DataType) -> tuple[
     return value.try_cast(declared), True
 
 
-@lru_cache(maxsize=4096)
-def _bound(source: str | None, found: T.DataType, name: str, declared: T.DataType) -> tuple[Column, Column | None]:
-    """The declared column, and the test that its source value fits; None if every value does."""
-    if source is None:
-        return F.lit(None).cast(declared).alias(name), None
-    value, may_fail = _converted(column(source), found, declared)
-    return value.alias(name), (column(source).isNull() | value.isNotNull() if may_fail else None)
+@lru_cache(maxsize=256)
+def _conforming(found_json: str, declared_json: str) -> tuple[Column | None, list[Column]]:
+    """For two schemas: a struct of the conversions that can fail, if any, and the output columns built on it."""
+    found = {field.name.strip(): field for field in T.StructType.fromJson(json.loads(found_json))}
+    source = column(ORIGIN)
+    values, readings, reasons = [], [], [source["problem"]]
+    for declared in T.StructType.fromJson(json.loads(declared_json)):
+        name = declared.name
+        if name not in found:
+            values.append(F.lit(None).cast(declared.dataType).alias(name))
+            continue
+        raw = column(found[name].name)
+        value, may_fail = _converted(raw, found[name].dataType, declared.dataType)
+        if may_fail:
+            readings.append(value.alias(name))
+            value = column(_READINGS)[name]
+            reasons.append(F.when(raw.isNotNull() & value.isNull(), f"{name} is no {declared.dataType.simpleString()}"))
+        values.append(raw if value is raw and found[name].name == name else value.alias(name))
+
+    fits = F.coalesce(*reasons).isNull()
+    rejection = F.struct(
+        source["source_id"].alias("source_id"),
+        F.concat_ws("; ", *reasons).alias("reason"),
+        F.to_json(source["record"]).alias("record"),
+    )
+    output = [*values, fits.alias(FITS), F.when(~fits, rejection).alias(REJECTION)]
+    return (F.struct(*readings) if readings else None), output
 
 
 def conform(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -67,21 +89,11 @@ def conform(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) ->
     The result holds the ``keep`` columns, the declared ones, ``fits``, and for a row that does not fit a
     ``rejection`` in the shape of ``QUARANTINE_SCHEMA``.
     """
-    found = {field.name.strip(): (field.name, field.dataType) for field in rows.schema}
-    absent = (None, T.NullType())
-    bound = {field.name: _bound(*found.get(field.name, absent), field.name, field.dataType) for field in schema}
-    tests = {name: fits for name, (_, fits) in bound.items() if fits is not None}
-
-    source = column(ORIGIN) if ORIGIN in found else origin()
-    fits = reduce(and_, tests.values(), source["problem"].isNull())
-    reasons = [F.when(~test, f"{name} is not a {schema[name].dataType.simpleString()}") for name, test in tests.items()]
-    rejection = F.struct(
-        source["source_id"].alias("source_id"),
-        F.concat_ws("; ", source["problem"], *reasons).alias("reason"),
-        F.to_json(source["record"]).alias("record"),
-    )
-    values = [value for value, _ in bound.values()]
-    return rows.select(*map(column, keep), *values, fits.alias(FITS), F.when(~fits, rejection).alias(REJECTION))
+    if ORIGIN not in rows.columns:
+        rows = rows.select("*", origin())
+    readings, output = _conforming(rows.schema.json(), schema.json())
+    read = rows if readings is None else with_column_once(rows, _READINGS, readings)
+    return read.select(*map(column, keep), *output)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

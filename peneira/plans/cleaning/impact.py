@@ -25,7 +25,7 @@ SAMPLE_SIZE = 50
 def cell_fates(merged: DataFrame) -> DataFrame:
     """Per column of the merged exports, how many of the loaded cells met each of the ``FATES``."""
     raw_cells = F.array(*(cleaned(name, blank_to_null) for name in EXPORT_COLUMNS))
-    loaded = accepted(check_applicants(merged.withColumn("before", raw_cells), keep=["before"]))
+    loaded = accepted(check_applicants(with_column_once(merged, "before", raw_cells), keep=["before"]))
     loaded_cells = F.array(*(cleaned(name, as_text) for name in APPLICANTS.names))
     side_by_side = F.arrays_zip(texts(EXPORT_COLUMNS).alias("field"), "before", loaded_cells.alias("after"))
 

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from peneira.plans.loads import collections
 from peneira.plans.loads.applicants import applicant_load
 from peneira.plans.loads.runner import SKIPPED, Load, LoadRefused, LoadReport
 from peneira.records.applicants import EXPORT_YEAR
+from peneira.schemas import APPLICANT_HEADERS
 from peneira.sinks.csv_files import Publication
 from peneira.sinks.destination import Destination
 from peneira.sinks.target import Appendable, Replaceable
@@ -26,8 +28,16 @@ from peneira.workspace import scratch
 
 log = logging.getLogger(__name__)
 
-SOURCE_NAMES = (*EXPORTS, "education_docs", "students", "grades", "bootcamps")
+APPLICANT_JOB = "load_applicants"
 RELATIONAL_JOB = "load_education_relational"
+_COLLECTION_LOADS = {
+    "load_education_warehouse": (collections.education_warehouse_load, "education_docs"),
+    RELATIONAL_JOB: (collections.education_relational_load, "education_docs"),
+    "load_students": (collections.student_load, "students"),
+    "load_grades": (collections.grade_load, "grades"),
+    "load_bootcamps": (collections.bootcamp_load, "bootcamps"),
+}
+JOBS = (APPLICANT_JOB, *_COLLECTION_LOADS)
 ATTEMPTS = 2
 FAILED = "failed"
 _REPORT_COLUMNS = "job string, n_read bigint, n_repeated bigint, n_rejected bigint, n_loaded bigint, outcome string"
@@ -61,16 +71,18 @@ class DailyRunFailed(RuntimeError):
         self.reports = reports
 
 
-def all_loads(spark: SparkSession, sources: Mapping[str, Source], current_year: int | None) -> list[Load]:
-    """The six loads, over one source for each of ``SOURCE_NAMES``."""
-    return [
-        applicant_load(spark, *(sources[name] for name in EXPORTS), current_year),
-        collections.education_warehouse_load(spark, sources["education_docs"]),
-        collections.education_relational_load(spark, sources["education_docs"]),
-        collections.student_load(spark, sources["students"]),
-        collections.grade_load(spark, sources["grades"]),
-        collections.bootcamp_load(spark, sources["bootcamps"]),
-    ]
+def build_load(
+    spark: SparkSession,
+    job: str,
+    source: Callable[[str], Source],
+    current_year: int | None = None,
+    headers: Mapping[str, str] = APPLICANT_HEADERS,
+) -> Load:
+    """One of the ``JOBS``. ``source`` says where each input is, given the name of its raw table."""
+    if job == APPLICANT_JOB:
+        return applicant_load(spark, *map(source, EXPORTS), current_year, headers)
+    build, table = _COLLECTION_LOADS[job]
+    return build(spark, source(table))
 
 
 def run_load(load: Load, warehouse: Warehouse, run_id: str | None = None, strict: bool = False) -> LoadReport:
@@ -133,7 +145,7 @@ def reload_strictly(loads: Sequence[Load], warehouse: Warehouse) -> DataFrame:
 
 
 def _loads_of_folder(spark: SparkSession, data_dir: str) -> list[Load]:
-    return all_loads(spark, {name: raw_source(data_dir, name) for name in SOURCE_NAMES}, EXPORT_YEAR)
+    return [build_load(spark, job, partial(raw_source, data_dir), EXPORT_YEAR) for job in JOBS]
 
 
 def run_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:

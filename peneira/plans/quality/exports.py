@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.functions.csv_text import raw_fields
-from peneira.functions.expressions import column, matches, texts
+from peneira.functions.expressions import column, texts
 from peneira.functions.missing import empty_to_null
-from peneira.functions.typed import DOUBLE_PATTERN, read_double, read_integer
 from peneira.operators.columns import text_columns, union_by_name, with_column_once
 from peneira.operators.grouping import cells, count_rows, most_frequent, sum_where, with_every_label
+from peneira.operators.inference import infer_types
 from peneira.operators.skew import lookup
 from peneira.records.applicant_files import split_files, unknown_headers
 from peneira.records.applicants import answers_of, labelled_exports, loaded_applicants
@@ -19,45 +19,6 @@ from peneira.sources.raw_tables import EXPORTS, read_exports, read_raw
 from peneira.workspace import materialize
 
 
-def _kind_of_cell(text: Column) -> Column:
-    is_integer = read_integer(text).isNotNull()
-    kind_of_number = (
-        F.when(is_integer, F.when(text.rlike(r"\A0[0-9]"), "leading_zero").otherwise("integer"))
-        .when(read_double(text).isNotNull(), "double")
-        .otherwise("text")
-    )
-    return (
-        F.when(text.isNull(), "missing")
-        .when(matches(text, DOUBLE_PATTERN), kind_of_number)
-        .when(matches(text, "(?i)true|false"), "boolean")
-        .otherwise("text")
-    )
-
-
-def infer_types(rows: DataFrame) -> DataFrame:
-    """For each text column, the narrowest type that holds all its values, and the number of each kind."""
-    names = text_columns(rows)
-    counts = count_rows(cells(rows, names), ["field", _kind_of_cell(column("raw_value")).alias("kind")])
-    counted_as = {
-        "n_missing": ["missing"],
-        "n_integer": ["integer", "leading_zero"],
-        "n_double": ["double"],
-        "n_boolean": ["boolean"],
-        "n_text": ["text"],
-        "n_leading_zero": ["leading_zero"],
-    }
-    totals = [sum_where(column("kind").isin(kinds), "n_rows").alias(name) for name, kinds in counted_as.items()]
-    inferred = (
-        F.when(F.expr("n_integer + n_double + n_boolean + n_text = 0"), "empty")
-        .when(F.expr("n_double + n_boolean + n_text = 0"), "bigint")
-        .when(F.expr("n_boolean + n_text = 0"), "double")
-        .when(F.expr("n_integer + n_double + n_text = 0"), "boolean")
-        .otherwise("string")
-    )
-    report = with_every_label(counts, "field", names).groupBy("field").agg(*totals)
-    return report.select("field", inferred.alias("inferred"), *counted_as)
-
-
 def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer a type for each export column from all its values, and count the values that stand in the way."""
     reports = [

@@ -20,6 +20,7 @@ from peneira.operators.columns import (
     cleaned,
     distinct_rows,
     drop_by_position,
+    once,
     rename_columns,
     select_or_null,
     union_by_name,
@@ -55,10 +56,11 @@ STRICT_COLUMNS = tuple(field.name for field in APPLICANTS if field.dataType in T
 def _cleaners(current_year: int | None) -> Mapping[str, tuple[Cleaner, ...]]:
     read_date = partial(form_date, current_year=current_year)
     return {
-        **{name: (clean,) for name, clean in TEXT_CLEANERS.items()},
+        **{name: (blank_to_null, clean) for name, clean in TEXT_CLEANERS.items()},
+        # Stripping can leave nothing of these two.
+        "pais": (blank_to_null, normalize_country, empty_to_null),
+        COURSE_COLUMN: (blank_to_null, normalize_course, empty_to_null),
         **{name: (read_date,) for name in DATE_COLUMNS},
-        "pais": (normalize_country, empty_to_null),
-        COURSE_COLUMN: (normalize_course, empty_to_null),
         SIGNATURE_COLUMN: (signature_time,),
     }
 
@@ -66,7 +68,7 @@ def _cleaners(current_year: int | None) -> Mapping[str, tuple[Cleaner, ...]]:
 def cleaned_answer(name: str, current_year: int | None = EXPORT_YEAR) -> Column:
     """The declared column ``name``, cleaned from a raw export row. Numbers and booleans are still text."""
     source = source_name(name)
-    return cleaned(source, blank_to_null, *_cleaners(current_year).get(source, ()), alias=name)
+    return cleaned(source, *_cleaners(current_year).get(source, (blank_to_null,)), alias=name)
 
 
 def check_applicants(
@@ -106,11 +108,6 @@ def merge_exports(older: DataFrame, newer: DataFrame, count_as: str | None = Non
     return distinct_rows(stack_exports(older, newer), count_as)
 
 
-@cache
-def _row_fingerprint() -> Column:
-    return fingerprint(*EXPORT_COLUMNS).alias("fingerprint")
-
-
 def loaded_applicants(
     older: DataFrame, newer: DataFrame, columns: Sequence[str] | None = None, current_year: int | None = EXPORT_YEAR
 ) -> DataFrame:
@@ -121,7 +118,7 @@ def loaded_applicants(
     if columns is None:
         return accepted(check_applicants(merge_exports(older, newer), current_year))
     needed = [column(source_name(name)) for name in dict.fromkeys((*columns, *STRICT_COLUMNS))]
-    merged = distinct_rows(stack_exports(older, newer).select(_row_fingerprint(), *needed))
+    merged = distinct_rows(stack_exports(older, newer).select(*needed, once(fingerprint(*EXPORT_COLUMNS))))
     return accepted(check_applicants(merged, current_year, columns)).select(*map(column, columns))
 
 

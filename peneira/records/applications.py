@@ -16,7 +16,7 @@ from peneira.schemas import APPLICANTS, EXPORT_COLUMNS
 
 KEY = ("person_no", "dataInscricao")
 OLDER, NEWER, BOTH = "a", "b", "both"
-APPROVED = "Aprovado"
+APPROVED, REFUSED = "Aprovado", "Reprovado"
 # The newer form lacks this answer, so its rows must not erase what the older one knew.
 ONLY_IN_OLDER = "nomeMae"
 
@@ -28,8 +28,9 @@ def with_application_key(export: DataFrame, current_year: int | None = EXPORT_YE
 
 
 def label_export(export: DataFrame, name: str) -> DataFrame:
-    """A raw export with all 46 answers, and ``OLDER`` or ``NEWER`` as its ``origin``."""
-    return select_or_null(export, ("row_no", *EXPORT_COLUMNS)).withColumn("origin", F.lit(name))
+    """A raw export with ``OLDER`` or ``NEWER`` as its ``origin``, its first column as ``row_no``, and 46 answers."""
+    labelled = export.withColumns({"row_no": column(export.columns[0]).try_cast("bigint"), "origin": F.lit(name)})
+    return select_or_null(labelled, ("origin", "row_no", *EXPORT_COLUMNS))
 
 
 def check_applications(

@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
+
 from peneira.sinks.target import Rows, as_data_frame
 
 
 @dataclass(frozen=True)
 class ConnectorTable:
-    """For example ``ConnectorTable("bigquery", {"table": ...})``.
+    """For example ``ConnectorTable(spark, "bigquery", {"table": ...})``.
 
     The loads hand over rows only after all of them were checked and staged. Whether the replacement itself
     is atomic is up to the connector.
     """
 
+    spark: SparkSession
     format: str
     options: Mapping[str, str] = field(repr=False)
 
@@ -23,5 +26,8 @@ class ConnectorTable:
         if "path" in map(str.lower, self.options):
             raise ValueError("overwriting files in place is not safe; use ParquetTable or Publication")
 
+    def read(self) -> DataFrame:
+        return self.spark.read.format(self.format).options(**self.options).load()
+
     def replace(self, rows: Rows) -> None:
         as_data_frame(rows).write.format(self.format).options(**self.options).mode("overwrite").save()

@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def _hadoop_path(spark: SparkSession, uri: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+
+
+@cache
+def _file_system(spark: SparkSession, root: str):
+    return _hadoop_path(spark, root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder that the whole cluster can reach: ``hdfs://``, ``s3a://``, ``gs://`` or a mount."""
@@ -23,11 +33,11 @@ class Location:
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return _hadoop_path(self.spark, self.uri)
 
-    @cached_property
+    @property
     def _file_system(self):
-        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        return _file_system(self.spark, re.match(r"([\w+.-]+:(//[^/]*)?)?", self.uri).group() + "/")
 
     def fresh(self, prefix: str) -> Location:
         """A child path that nothing has used before."""
