@@ -45,7 +45,8 @@ def _summary(function: Callable) -> str:
 
 
 def _daily_loads(spark: SparkSession, config: Config, jobs: Sequence[str] = daily.JOBS) -> list[Load]:
-    return [daily.build_load(spark, job, config.source, config.current_year, config.applicant_headers()) for job in jobs]
+    headers = config.applicant_headers()
+    return [daily.build_load(spark, job, config.source, config.current_year, headers) for job in jobs]
 
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -151,6 +151,11 @@ def as_utc(wall_clock: ColumnOrName) -> Column:
     return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
 
 
+def utc_day(instant: ColumnOrName) -> Column:
+    """The day on which an instant falls in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(as_column(instant)) / 86_400).cast("int"))
+
+
 def format_date(moment: ColumnOrName) -> Column:
     """YYYY-MM-DD."""
     return as_column(moment).cast("date").cast("string")

@@ -47,8 +47,14 @@ def texts(values: Iterable[str]) -> Column:
     return _texts(tuple(values))
 
 
+@lru_cache(maxsize=4096)
+def literal(value: str) -> Column:
+    return F.lit(value)
+
+
 def is_one_of(text: ColumnOrName, values: Iterable[str]) -> Column:
-    return F.array_contains(texts(values), as_column(text))
+    """``isin``, with literals that are built once however many columns are tested against them."""
+    return as_column(text).isin([literal(value) for value in values])
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:

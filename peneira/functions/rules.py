@@ -1,6 +1,6 @@
 """Ordered replacement rules, where each rule works on the output of the one before.
 
-The rules are data: one literal array that an ``aggregate`` folds over. The plan therefore stays small
+Pattern rules are data: one literal array that an ``aggregate`` folds over. The plan therefore stays small
 however many rules there are, and a rule's pattern runs only on texts that contain its key.
 """
 
@@ -9,22 +9,28 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peneira.functions.expressions import ColumnOrName, as_column, constant, let
+from peneira.functions.expressions import ColumnOrName, as_column, constant, let, literal
 
 Replacements = Sequence[tuple[str, str]]
 
 _WORD = r"[\p{L}\p{N}_]"
 _BOUNDARY = f"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
 _IGNORE_CASE = "(?iu)"
+# The outline of a text is its upper case with one space for each run of these, and one at either end.
+_SEPARATORS = "[^A-Z0-9]+"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One replacement. Build it with a class method; both texts are taken literally."""
+    """One replacement. Build it with a class method; both texts are taken literally.
+
+    ``pattern`` can match only in a text whose outline contains ``trigger``, which is much cheaper to test.
+    """
 
     trigger: str
     pattern: str
@@ -32,7 +38,9 @@ class Rule:
 
     @classmethod
     def _between(cls, before: str, find: str, after: str, new: str) -> Rule:
-        return cls(find.lower().upper(), before + re.escape(find) + after, re.sub(r"[\\$]", r"\\\g<0>", new))
+        margin = " " if before and after else ""
+        trigger = re.sub(_SEPARATORS, " ", margin + find.lower().upper() + margin)
+        return cls(trigger, before + re.escape(find) + after, re.sub(r"[\\$]", r"\\\g<0>", new))
 
     @classmethod
     def whole(cls, find: str, new: str) -> Rule:
@@ -55,7 +63,8 @@ class Rule:
 
         Unlike with ``word``, a key that ends in a space or a dot matches only if a word follows it.
         """
-        return cls._between((_IGNORE_CASE if ignore_case else "") + _BOUNDARY, find, _BOUNDARY, new)
+        starts, ends = ("!" if re.match(r"\w", edge) else "=" for edge in (find[0], find[-1]))
+        return cls._between(f"{_IGNORE_CASE if ignore_case else ''}(?<{starts}{_WORD})", find, f"(?{ends}{_WORD})", new)
 
 
 def rule_array(rules: Sequence[Rule]) -> Column:
@@ -73,14 +82,15 @@ def trace_rules(text: ColumnOrName, rules: Sequence[Rule]) -> Column:
     """Apply the rules in order. Gives a struct: ``text``, and the numbers of the rules ``fired`` on it."""
 
     def state(current: Column, fired: Column) -> Column:
-        return F.struct(current.alias("text"), F.upper(F.lower(current)).alias("caseless"), fired.alias("fired"))
+        outline = F.regexp_replace(F.concat(literal(" "), F.upper(F.lower(current)), literal(" ")), _SEPARATORS, " ")
+        return F.struct(current.alias("text"), outline.alias("outline"), fired.alias("fired"))
 
     def step(before: Column, rule: Column) -> Column:
         def after(result: Column) -> Column:
             fired = F.array_append(before["fired"], rule["number"])
             return F.when(result != before["text"], state(result, fired)).otherwise(before)
 
-        may_match = F.contains(before["caseless"], rule["trigger"])
+        may_match = F.contains(before["outline"], rule["trigger"])
         return F.when(may_match, let(apply_rule(before["text"], rule), after)).otherwise(before)
 
     return F.aggregate(rule_array(rules), state(as_column(text), constant([], "array<int>")), step)
@@ -96,5 +106,4 @@ def replace_terms(text: ColumnOrName, terms: Replacements, ignore_case: bool = T
 
 def replace_substrings(text: ColumnOrName, replacements: Replacements) -> Column:
     """Replace every case-sensitive occurrence of each key, in order."""
-    pairs = constant(list(replacements), "array<array<string>>")
-    return F.aggregate(pairs, as_column(text), lambda current, pair: F.replace(current, pair[0], pair[1]))
+    return reduce(lambda current, pair: F.replace(current, *map(literal, pair)), replacements, as_column(text))

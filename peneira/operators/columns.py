@@ -87,17 +87,17 @@ def distinct_rows(rows: DataFrame, count_as: str | None = None) -> DataFrame:
     return rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias(count_as))
 
 
-def once(value: Column) -> Column:
-    """An expensive value that the optimiser must compute in one place; a ``select`` can hold one of these.
+def once(*values: Column) -> Column:
+    """Named, expensive columns that must be computed in one place. A ``select`` can hold one such group.
 
-    It would otherwise copy the expression into every later filter, and infer constraints from its parts,
-    which takes time exponential in their number.
+    The optimiser would otherwise copy their expressions into every later filter, and infer constraints from
+    their parts, which can take time exponential in the number of parts.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*values)))
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    return rows.select("*", once(value).alias(name))
+    return rows.select("*", once(value.alias(name)))
 
 
 def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:

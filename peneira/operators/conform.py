@@ -1,99 +1,119 @@
-"""Binding cleaned rows to a declared schema, and telling the rows that fit from those that do not."""
+"""Binding rows to a declared schema, and telling the rows that fit from those that do not."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-from functools import lru_cache
+from collections.abc import Mapping, Sequence
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peneira.functions.dates import as_utc
-from peneira.functions.expressions import column
+from peneira.functions.expressions import Cleaner, as_text, column
 from peneira.functions.nested import to_json_text
 from peneira.functions.typed import read_boolean, read_double, read_integer
-from peneira.operators.columns import with_column_once
+from peneira.operators.columns import cleaned, with_column_once
 
-ORIGIN = "_origin"
 FITS = "fits"
 REJECTION = "rejection"
 QUARANTINE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("source_id", "reason", "record")])
+TEXT_READERS = {T.DoubleType(): read_double, T.LongType(): read_integer, T.BooleanType(): read_boolean}
+
 _READINGS = "_readings"
 
-TEXT_READERS = {T.DoubleType(): read_double, T.LongType(): read_integer, T.BooleanType(): read_boolean}
+
+class Recipe(NamedTuple):
+    """How a declared column is made from a raw one.
+
+    The cleaners must give the declared type, except that numbers and booleans are left as text to be checked.
+    """
+
+    source: str
+    cleaners: tuple[Cleaner, ...] = ()
+
+    def build(self, name: str) -> Column:
+        return cleaned(self.source, *self.cleaners, alias=name)
 
 
-def origin(source_id: Column | None = None, record: Column | None = None, problem: Column | None = None) -> Column:
-    """What the quarantine should know of a row. Select it beside the cleaned cells, for ``conform``.
+class Origin(NamedTuple):
+    """What the quarantine should know of a row.
 
-    ``record`` is a struct and defaults to the whole raw row. ``problem`` is a reason, known already, to
-    reject the row, and null if there is none.
+    ``record`` is a struct and defaults to the whole raw row. ``problem`` is a reason, known already, to reject
+    the row, and null where there is none.
     """
-    no_text = F.lit(None).cast("string")
-    return F.struct(
-        (no_text if source_id is None else source_id.cast("string")).alias("source_id"),
-        (F.struct("*") if record is None else record).alias("record"),
-        (no_text if problem is None else problem).alias("problem"),
-    ).alias(ORIGIN)
+
+    source_id: Column | None = None
+    record: Column | None = None
+    problem: Column | None = None
 
 
-def _converted(value: Column, found: T.DataType, declared: T.DataType) -> tuple[Column, bool]:
-    """``value`` as the declared type, and whether some values may not survive the conversion."""
+def conversion(found: T.DataType, declared: T.DataType) -> tuple[Cleaner, ...] | None:
+    """The cleaners for a ``Recipe`` that only changes the type; None if a date or time would need checking."""
+    if declared in TEXT_READERS:
+        return (as_text,)
     if found == declared:
-        return value, False
+        return ()
     if declared == T.StringType():
-        is_nested = isinstance(found, (T.ArrayType, T.MapType, T.StructType))
-        return (to_json_text(value) if is_nested else value.cast("string")), False
-    if declared == T.TimestampType():
-        return as_utc(value.try_cast("timestamp_ntz")), found != T.TimestampNTZType()
+        return (to_json_text,) if isinstance(found, (T.ArrayType, T.MapType, T.StructType)) else (as_text,)
+    return None
+
+
+@cache
+def _checked_reading(name: str, recipe: Recipe, declared: T.DataType) -> tuple[Column, Column, Column]:
+    """A conversion that can fail, its result once stored in ``_READINGS``, and the reason if it failed."""
+    given = recipe.build(name)
     if declared in TEXT_READERS:
-        return TEXT_READERS[declared](value.cast("string")), True
-    return value.try_cast(declared), True
-
-
-@lru_cache(maxsize=256)
-def _conforming(found_json: str, declared_json: str) -> tuple[Column | None, list[Column]]:
-    """For two schemas: a struct of the conversions that can fail, if any, and the output columns built on it."""
-    found = {field.name.strip(): field for field in T.StructType.fromJson(json.loads(found_json))}
-    source = column(ORIGIN)
-    values, readings, reasons = [], [], [source["problem"]]
-    for declared in T.StructType.fromJson(json.loads(declared_json)):
-        name = declared.name
-        if name not in found:
-            values.append(F.lit(None).cast(declared.dataType).alias(name))
-            continue
-        raw = column(found[name].name)
-        value, may_fail = _converted(raw, found[name].dataType, declared.dataType)
-        if may_fail:
-            readings.append(value.alias(name))
-            value = column(_READINGS)[name]
-            reasons.append(F.when(raw.isNotNull() & value.isNull(), f"{name} is no {declared.dataType.simpleString()}"))
-        values.append(raw if value is raw and found[name].name == name else value.alias(name))
+        reading = TEXT_READERS[declared](given)
+    else:
+        reading = as_utc(given.try_cast("timestamp_ntz")) if declared == T.TimestampType() else given.try_cast(declared)
+    result = column(_READINGS)[name]
+    reason = F.when(result.isNull() & given.isNotNull(), f"{name} is no {declared.simpleString()}")
+    return reading.alias(name), result.alias(name), reason
+
+
+def conform(
+    rows: DataFrame,
+    schema: T.StructType,
+    recipes: Mapping[str, Recipe] | None = None,
+    keep: Sequence[str] = (),
+    origin: Origin = Origin(),
+) -> DataFrame:
+    """Clean ``rows`` by ``recipes`` and check them against ``schema`` in one projection, without dropping any.
+
+    A declared column without a recipe binds by trimmed name and is null if absent; nested values declared as
+    text become JSON. The result holds the ``keep`` columns, the declared ones, ``fits``, and for a row that
+    does not fit a ``rejection`` in the shape of ``QUARANTINE_SCHEMA``.
+    """
+    no_text = F.lit(None).cast("string")
+    present = {field.name.strip(): field for field in rows.schema}
+    values, readings, reasons = [], [], [no_text if origin.problem is None else origin.problem]
+    for field in schema:
+        name, declared = field.name, field.dataType
+        recipe, can_fail = (recipes or {}).get(name), declared in TEXT_READERS
+        if recipe is None and name in present:
+            cleaners = conversion(present[name].dataType, declared)
+            recipe, can_fail = Recipe(present[name].name, cleaners or ()), can_fail or cleaners is None
+
+        if recipe is None:
+            values.append(F.lit(None).cast(declared).alias(name))
+        elif can_fail:
+            reading, result, reason = _checked_reading(name, recipe, declared)
+            readings.append(reading)
+            values.append(result)
+            reasons.append(reason)
+        else:
+            values.append(recipe.build(name))
 
     fits = F.coalesce(*reasons).isNull()
     rejection = F.struct(
-        source["source_id"].alias("source_id"),
+        (no_text if origin.source_id is None else as_text(origin.source_id)).alias("source_id"),
         F.concat_ws("; ", *reasons).alias("reason"),
-        F.to_json(source["record"]).alias("record"),
+        F.to_json(F.struct(*map(column, rows.columns)) if origin.record is None else origin.record).alias("record"),
     )
-    output = [*values, fits.alias(FITS), F.when(~fits, rejection).alias(REJECTION)]
-    return (F.struct(*readings) if readings else None), output
-
-
-def conform(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Check ``rows`` against ``schema``, without dropping any.
-
-    Columns bind by trimmed name; absent ones are null, and nested values declared as text become JSON.
-    The result holds the ``keep`` columns, the declared ones, ``fits``, and for a row that does not fit a
-    ``rejection`` in the shape of ``QUARANTINE_SCHEMA``.
-    """
-    if ORIGIN not in rows.columns:
-        rows = rows.select("*", origin())
-    readings, output = _conforming(rows.schema.json(), schema.json())
-    read = rows if readings is None else with_column_once(rows, _READINGS, readings)
-    return read.select(*map(column, keep), *output)
+    read = with_column_once(rows, _READINGS, F.struct(*readings)) if readings else rows
+    return read.select(*map(column, keep), *values, fits.alias(FITS), F.when(~fits, rejection).alias(REJECTION))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

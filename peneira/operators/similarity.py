@@ -17,7 +17,7 @@ from peneira.functions.expressions import constant
 from peneira.operators.columns import union_by_name
 from peneira.workspace import materialize
 
-# A bucket with more texts than this on both sides is divided further before any pair is compared.
+# A bucket with more indexed texts than this is divided further before any pair is compared.
 BUCKET_SIZE = 100
 
 
@@ -63,9 +63,8 @@ def _small_buckets(entries: DataFrame, max_distance: int, bucket_size: int) -> D
     settled = []
     while True:
         entries = _cut(entries, max_distance)
-        smaller_side = F.least(F.count_if("probes"), F.count_if(~F.col("probes")))
-        sizes = entries.where(F.col("size") > max_distance).groupBy("bucket").agg(smaller_side.alias("n"))
-        crowded = materialize(sizes.where(F.col("n") > bucket_size).select("bucket"))
+        sizes = entries.where(~F.col("probes") & (F.col("size") > max_distance)).groupBy("bucket").count()
+        crowded = materialize(sizes.where(F.col("count") > bucket_size).select("bucket"))
         if crowded.isEmpty():
             return union_by_name(entries, *settled)
         settled.append(entries.join(crowded, "bucket", "left_anti"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peneira.functions.encoding import repair_mojibake
 from peneira.functions.identifiers import POSTAL_CODE_LENGTH
 from peneira.functions.nested import clean_json_strings
-from peneira.operators.columns import with_column_once
+from peneira.operators.columns import once, with_column_once
 from peneira.operators.grouping import cells, count_rows, most_frequent
 from peneira.operators.skew import lookup
 from peneira.records.applicants import cleaned_answer
@@ -40,8 +40,7 @@ def cities_by_sector(export: DataFrame) -> DataFrame:
     """Each row of a raw export with its postal sector and its city, or else the sector's usual city."""
     postal_code = cleaned_answer("cep")
     sector = F.when(F.length(postal_code) == POSTAL_CODE_LENGTH, F.substring(postal_code, 1, SECTOR_LENGTH))
-    place = F.struct(sector.alias("sector"), cleaned_answer("cidade").alias("given"))
-    rows = with_column_once(export, "place", place).select("row_no", "place.*")
+    rows = export.select("row_no", once(sector.alias("sector"), cleaned_answer("cidade").alias("given")))
 
     votes = count_rows(rows.dropna(subset=["sector", "given"]), ["sector", "given"])
     usual_cities = votes.groupBy("sector").agg(most_frequent("given", "n_rows").alias("usual"))

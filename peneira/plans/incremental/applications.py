@@ -48,7 +48,7 @@ def upsert_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_differences(older: DataFrame, newer: DataFrame) -> DataFrame:
     """The applications that were added, removed or changed. One aggregation both picks and pairs the rows."""
     answers = F.array(*(cleaned(name, blank_to_null) for name in SHARED_EXPORT_COLUMNS)).alias("answers")
-    keyed = with_application_key(labelled_exports(older, newer)).select("key.*", "source", "row_no", answers)
+    keyed = with_application_key(labelled_exports(older, newer)).select(*KEY, "source", "row_no", answers)
     standing = [F.max_by("answers", F.when(F.col("source") == name, F.col("row_no"))).alias(name) for name in EXPORTS]
     paired = keyed.dropna(subset=list(KEY)).groupBy(*KEY).agg(*standing)
 

@@ -1,9 +1,9 @@
 """Finding the applicant behind a student without using the tax id.
 
 Students are never paired with all applicants who share some trait. Each combination of traits in
-``SEARCH_KEYS`` is instead indexed to one applicant and the number of people who have it, so a student gets at
+``SEARCH_KEYS`` is instead indexed to one applicant and to whether anyone else has it, so a student gets at
 most one candidate per combination. A combination that several people share identifies none of them, which the
-model learns from that number; the finer combinations tell those people apart.
+model learns; the finer combinations tell those people apart.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peneira.functions.dates import utc_day
 from peneira.functions.expressions import column
 from peneira.functions.identifiers import email_address, tax_id_verdict
 from peneira.functions.missing import empty_to_null
@@ -75,16 +76,18 @@ def _search_key(profile: str) -> Column:
 
 def _candidates(students: DataFrame, applicants: DataFrame) -> DataFrame:
     """Each student with the applicant profiles that their keys lead to, and the evidence for each being theirs."""
-    holder = F.struct("person_no", "applicant")
+    person = column("person_no").cast("bigint")
     index = (
         applicants.withColumn("key", _search_key("applicant"))
         .groupBy("key")
-        .agg(F.count_distinct("person_no").alias("n_people"), F.min(holder).alias("holder"))
+        .agg((F.min(person) == F.max(person)).alias("exclusive"), F.min("profile_id").alias("profile_id"))
     )
-    found = lookup(students.withColumn("key", _search_key("student")), index, ["key"], spread_by=["IdEstudante"])
-    pairs = found.groupBy(*students.columns, "holder").agg((1 / F.min("n_people")).alias("exclusivity"))
+    searches = students.select("IdEstudante", _search_key("student").alias("key"))
+    hits = lookup(searches, materialize(index), ["key"], spread_by=["IdEstudante"]).dropna()
+    leads = hits.groupBy("IdEstudante", "profile_id").agg(F.max("exclusive").cast("double").alias("exclusivity"))
+    pairs = lookup(materialize(leads), applicants, ["profile_id"], ["IdEstudante"]).join(students, "IdEstudante")
 
-    ours, theirs = _traits(column("student")), _traits(column("holder")["applicant"])
+    ours, theirs = _traits(column("student")), _traits(column("applicant"))
 
     # Evidence runs from -1 against to 1 in favour, and is null, which counts as 0, where a trait is unknown.
     def likeness(trait: str) -> Column:
@@ -94,31 +97,31 @@ def _candidates(students: DataFrame, applicants: DataFrame) -> DataFrame:
     def same(trait: str) -> Column:
         return (ours[trait] == theirs[trait]).cast("double") * 2 - 1
 
-    return pairs.where("exclusivity is not null").select(
+    return pairs.select(
         "IdEstudante",
         "held_out",
-        "holder.person_no",
-        (column("known_person") == column("holder")["person_no"]).alias("is_match"),
+        "person_no",
+        (column("known_person") == column("person_no")).alias("is_match"),
         "exclusivity",
         *(likeness(trait).alias(f"{trait}_likeness") for trait in ("name", "city")),
         *(same(trait).alias(f"same_{trait}") for trait in ("first_name", "birthday", "mailbox")),
     )
 
 
-def student_links(student_documents: DataFrame, applications: DataFrame, store: ModelStore, links: ParquetTable) -> None:
+def student_links(documents: DataFrame, applications: DataFrame, store: ModelStore, links: ParquetTable) -> None:
     """Train on students whose valid tax id says who they are, link all students, and replace ``links``."""
-    current = STUDENTS.current(student_documents, ["cpf", "nome", "dataNascimento", "cidade", "email"])
-    born = F.date_from_unix_date(F.floor(F.unix_seconds("dataNascimento") / 86_400).cast("int"))
+    current = STUDENTS.current(documents, ["cpf", "nome", "dataNascimento", "cidade", "email"])
     students = materialize(
         current.select(
             "IdEstudante",
             F.when(cleaned("cpf", tax_id_verdict) == "valid", column("cpf")).alias("known_person"),
             held_out("IdEstudante"),
-            _profile("nome", born, "cidade", "email").alias("student"),
+            _profile("nome", utc_day("dataNascimento"), "cidade", "email").alias("student"),
         )
     )
     applicant = _profile("nome2", column("dataNascimento"), "cidade", "email2").alias("applicant")
-    applicants = materialize(applications.select("person_no", applicant).distinct())
+    profiles = applications.select("person_no", applicant).distinct()
+    applicants = materialize(profiles.withColumn("profile_id", F.xxhash64("person_no", F.to_json("applicant"))))
 
     candidates = materialize(_candidates(students, applicants))
     MATCH_MODEL.train(candidates.where("not held_out"), store)

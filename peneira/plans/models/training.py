@@ -98,9 +98,9 @@ class LinearModel:
 
 def areas_under_roc(rows: DataFrame, label: str, scores: dict[str, Column]) -> dict[str, float | None]:
     """For each named score between 0 and 1, the chance that a true row outranks a false one; ties count half."""
-    named = [F.struct(F.lit(name).alias("name"), F.round(score, ROC_DECIMALS).alias("score")) for name, score in scores.items()]
     levels = (
-        rows.select(label, F.inline(F.array(*named)))
+        rows.select(label, *(F.round(score, ROC_DECIMALS).alias(name) for name, score in scores.items()))
+        .unpivot(label, list(scores), "name", "score")
         .dropna()
         .groupBy("name", "score")
         .agg(F.count_if(label).cast("double").alias("n_true"), F.count_if(~column(label)).alias("n_false"))

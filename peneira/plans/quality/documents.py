@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peneira.functions.dates import format_date, lenient_timestamp
-from peneira.functions.expressions import column, is_one_of, texts
+from peneira.functions.dates import format_date, lenient_timestamp, utc_day
+from peneira.functions.expressions import as_text, column, is_one_of, texts
 from peneira.functions.nested import distinct_entries, json_kind, mask_strings
 from peneira.operators.grouping import sum_where, with_every_label
 from peneira.plans.cleaning.dictionaries import DOCUMENT_DATE_FIELDS, document_date_counts
@@ -79,10 +79,12 @@ def infer_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_differences(documents: DataFrame) -> DataFrame:
     """The cells in which a document's two loaded rows differ. Both come from one parse, so nothing is joined."""
-    sides = [
-        F.array(*(format_date(value(key)) if key in DATE_FIELDS else value(key) for key in EDUCATION_KEYS)).alias(name)
-        for name, value in (("warehouse_value", warehouse_value), ("relational_value", relational_value))
+    warehouse = [
+        format_date(utc_day(warehouse_value(key))) if key in DATE_FIELDS else warehouse_value(key)
+        for key in EDUCATION_KEYS
     ]
+    relational = [as_text(relational_value(key)) for key in EDUCATION_KEYS]
+    sides = [F.array(*warehouse).alias("warehouse_value"), F.array(*relational).alias("relational_value")]
     rows = parse_education(documents).where(column(PARSED).isNotNull()).select(column(ID).alias("source_id"), *sides)
     side_by_side = F.arrays_zip(texts(EDUCATION_KEYS).alias("field"), "warehouse_value", "relational_value")
     return rows.select("source_id", F.inline(side_by_side)).where("not warehouse_value <=> relational_value")

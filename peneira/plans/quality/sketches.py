@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peneira.functions.expressions import column, constant
+from peneira.functions.expressions import column, constant, quoted, texts
 from peneira.functions.identifiers import person_number
 from peneira.operators.columns import cleaned, text_columns, union_by_name
-from peneira.operators.grouping import cells, roll_up, with_every_label
+from peneira.operators.grouping import cells, roll_up
 from peneira.records.applicants import answers_of, cleaned_answer
 from peneira.records.collections import GRADES, is_on_scale
 from peneira.sinks.parquet_table import ParquetTable
@@ -63,14 +63,14 @@ def approx_distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """For each text column, its number of values and an estimate of how many of them differ."""
-    names, value = text_columns(rows), column("raw_value")
-    # The sketch skips empty strings, so it is given hashes.
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_PRECISION))
-    return (
-        with_every_label(cells(rows, names).where(value.isNotNull()), "field", names)
-        .groupBy("field")
-        .agg(F.count(value).alias("n_values"), F.least(estimate, F.count(value)).alias("n_distinct"))
-    )
+    names = text_columns(rows)
+    # The sketch skips empty strings, so every value is given a prefix.
+    estimate = f"least(hll_sketch_estimate(hll_sketch_agg('.' || {{0}}, {HLL_PRECISION})), count({{0}}))"
+    measures = [
+        F.expr(f"array({', '.join(measure.format(quoted(name)) for name in names)})").alias(measure_name)
+        for measure_name, measure in (("n_values", "count({0})"), ("n_distinct", estimate))
+    ]
+    return rows.agg(*measures).select(F.inline(F.arrays_zip(texts(names).alias("field"), "n_values", "n_distinct")))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,14 @@ from peneira import schemas
 from peneira.functions.expressions import Cleaner, as_text, column
 from peneira.functions.missing import blank_to_null, empty_to_null
 from peneira.functions.typed import comma_to_point, read_double
-from peneira.operators.columns import cleaned, union_by_name
+from peneira.operators.columns import cleaned, once, union_by_name
 from peneira.operators.conform import TEXT_READERS
 from peneira.records.applicants import loaded_applicants
 from peneira.records.collections import GRADES, is_on_scale, missing_grade_to_null
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sources.documents import ID
 from peneira.sources.raw_tables import NEWER_EXPORT, OLDER_EXPORT, read_exports, read_raw
-from peneira.workspace import scratch
+from peneira.workspace import materialize, scratch
 
 # For each typed source: its declared schema, the column that names a row, and its spelling of a missing value.
 TYPED_SOURCES: Mapping[str, tuple[StructType, str, Cleaner]] = {
@@ -29,7 +29,6 @@ TYPED_SOURCES: Mapping[str, tuple[StructType, str, Cleaner]] = {
     "students": (schemas.STUDENTS, ID, empty_to_null),
 }
 SCORES = ("mediaTesteLogico", "mediaTesteTecnico", "notaDinamica")
-CHECKED_COLUMNS = ("dataNascimento", "dataExpedicao", "dataInscricao", "dataAssinaturaDistrato", *SCORES)
 
 
 def _if_unfit(declared: StructField, missing_to_null: Cleaner) -> Column:
@@ -73,27 +72,25 @@ def _consistency_checks() -> dict[str, Column]:
     }
 
 
-def inconsistent_rows(applicants: DataFrame) -> DataFrame:
-    """The loaded rows that fail any check, with the names of those checks in ``failed_checks``."""
+def audit_consistency(applicants: DataFrame, failures: ParquetTable) -> DataFrame:
+    """Replace ``failures`` with the loaded rows that fail any check, and count the rows checked and failed."""
     checks = _consistency_checks()
-    names = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
-    return applicants.where(F.greatest(*checks.values())).withColumn("failed_checks", names)
-
-
-def consistency_summary(applicants: DataFrame) -> DataFrame:
-    """For each check, how many loaded rows it applies to and how many fail. Needs the ``CHECKED_COLUMNS``."""
-    results = [
-        F.struct(F.lit(name).alias("check_name"), F.count(test).alias("n_checked"), F.count_if(test).alias("n_failed"))
-        for name, test in _consistency_checks().items()
+    failing_row = F.when(F.greatest(*checks.values()), F.struct("*")).alias("failing_row")
+    results = materialize(applicants.select(once(*(fails.alias(name) for name, fails in checks.items()), failing_row)))
+
+    failed_checks = F.array_compact(F.array(*(F.when(column(name), name) for name in checks))).alias("failed_checks")
+    failures.replace(results.where("failing_row is not null").select("failing_row.*", failed_checks))
+    counts = [
+        F.struct(F.lit(name).alias("check_name"), F.count(name).alias("n_checked"), F.count_if(name).alias("n_failed"))
+        for name in checks
     ]
-    return applicants.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return results.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def check_applicant_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the applications whose dates or scores cannot be true, and set the rows themselves aside."""
-    exports = read_exports(spark, data_dir)
-    ParquetTable(scratch(spark, "inconsistent-applicants")).replace(inconsistent_rows(loaded_applicants(*exports)))
-    return consistency_summary(loaded_applicants(*exports, CHECKED_COLUMNS))
+    failures = ParquetTable(scratch(spark, "inconsistent-applicants"))
+    return audit_consistency(loaded_applicants(*read_exports(spark, data_dir)), failures)
 
 
 def sheet_averages(grades: DataFrame) -> DataFrame:

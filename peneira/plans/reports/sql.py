@@ -85,7 +85,8 @@ INSTITUTION_SUMMARY = f"""
 SELECTION_FUNNEL = f"""
     WITH counts AS (
         SELECT date_trunc('month', dataInscricao)::DATE AS applied_month, stage_no::INT AS stage_no,
-            stages[stage_no] AS stage, count(*) FILTER (coalesce(list_position(stages, etapa), 1) >= stage_no) AS n_reached
+            stages[stage_no] AS stage,
+            count(*) FILTER (coalesce(list_position(stages, etapa), 1) >= stage_no) AS n_reached
         FROM (SELECT *, [{sql.listed(STAGES)}] AS stages, unnest(range(1, 7)) AS stage_no FROM ({records.APPLICATIONS}))
         GROUP BY ALL
     )

@@ -11,7 +11,7 @@ from peneira.functions.csv_text import csv_fields, csv_records, raw_fields, unqu
 from peneira.functions.expressions import column, is_one_of, texts
 from peneira.functions.missing import token_to_null
 from peneira.operators.columns import with_column_once
-from peneira.operators.conform import origin
+from peneira.operators.conform import Origin
 from peneira.records.applicants import EXPORT_YEAR, check_applicants
 from peneira.schemas import APPLICANT_HEADERS, EXPORT_COLUMNS
 
@@ -67,5 +67,5 @@ def _answer_columns() -> tuple[Column, ...]:
 
 def check_file_records(records: DataFrame, current_year: int | None = EXPORT_YEAR) -> DataFrame:
     """Clean and ``conform`` rows of ``file_records``."""
-    source = origin(column("file_id"), problem=F.when(column("overlong").isNotNull(), OVERLONG))
-    return check_applicants(records.select("file_id", "overlong", *_answer_columns()), current_year, source=source)
+    origin = Origin(column("file_id"), problem=F.when(column("overlong").isNotNull(), OVERLONG))
+    return check_applicants(records.select("file_id", "overlong", *_answer_columns()), current_year, origin=origin)

@@ -25,7 +25,7 @@ from peneira.operators.columns import (
     select_or_null,
     union_by_name,
 )
-from peneira.operators.conform import TEXT_READERS, accepted, conform, origin
+from peneira.operators.conform import TEXT_READERS, Origin, Recipe, accepted, conform
 from peneira.schemas import APPLICANT_HEADERS, APPLICANTS, EXPORT_COLUMNS, narrowed, source_name
 from peneira.sources.raw_tables import EXPORTS
 
@@ -53,22 +53,23 @@ STRICT_COLUMNS = tuple(field.name for field in APPLICANTS if field.dataType in T
 
 
 @cache
-def _cleaners(current_year: int | None) -> Mapping[str, tuple[Cleaner, ...]]:
+def _recipes(current_year: int | None) -> Mapping[str, Recipe]:
     read_date = partial(form_date, current_year=current_year)
-    return {
+    cleaners = {
+        **dict.fromkeys(EXPORT_COLUMNS, (blank_to_null,)),
         **{name: (blank_to_null, clean) for name, clean in TEXT_CLEANERS.items()},
         # Stripping can leave nothing of these two.
         "pais": (blank_to_null, normalize_country, empty_to_null),
         COURSE_COLUMN: (blank_to_null, normalize_course, empty_to_null),
-        **{name: (read_date,) for name in DATE_COLUMNS},
+        **dict.fromkeys(DATE_COLUMNS, (read_date,)),
         SIGNATURE_COLUMN: (signature_time,),
     }
+    return {name: Recipe(source, cleaners[source]) for name, source in zip(APPLICANTS.names, EXPORT_COLUMNS)}
 
 
 def cleaned_answer(name: str, current_year: int | None = EXPORT_YEAR) -> Column:
     """The declared column ``name``, cleaned from a raw export row. Numbers and booleans are still text."""
-    source = source_name(name)
-    return cleaned(source, *_cleaners(current_year).get(source, (blank_to_null,)), alias=name)
+    return _recipes(current_year)[name].build(name)
 
 
 def check_applicants(
@@ -76,15 +77,11 @@ def check_applicants(
     current_year: int | None = EXPORT_YEAR,
     columns: Iterable[str] | None = None,
     keep: Sequence[str] = (),
-    source: Column | None = None,
+    origin: Origin = Origin(),
 ) -> DataFrame:
-    """Clean raw export rows and ``conform`` them; ``source`` is their ``origin``.
-
-    Given ``columns``, only those and the ``STRICT_COLUMNS`` are built.
-    """
+    """Clean raw export rows and ``conform`` them. Given ``columns``, only those and ``STRICT_COLUMNS`` are built."""
     schema = narrowed(APPLICANTS, None if columns is None else (*columns, *STRICT_COLUMNS))
-    answers = [cleaned_answer(name, current_year) for name in schema.names]
-    return conform(rows.select(*map(column, keep), *answers, origin() if source is None else source), schema, keep)
+    return conform(rows, schema, _recipes(current_year), keep, origin)
 
 
 def bind_headers(export: DataFrame, headers: Mapping[str, str] = APPLICANT_HEADERS) -> DataFrame:
@@ -118,7 +115,8 @@ def loaded_applicants(
     if columns is None:
         return accepted(check_applicants(merge_exports(older, newer), current_year))
     needed = [column(source_name(name)) for name in dict.fromkeys((*columns, *STRICT_COLUMNS))]
-    merged = distinct_rows(stack_exports(older, newer).select(*needed, once(fingerprint(*EXPORT_COLUMNS))))
+    whole_row = once(fingerprint(*EXPORT_COLUMNS).alias("fingerprint"))
+    merged = distinct_rows(stack_exports(older, newer).select(*needed, whole_row))
     return accepted(check_applicants(merged, current_year, columns)).select(*map(column, columns))
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from peneira.functions.expressions import column
 from peneira.functions.identifiers import person_number
-from peneira.operators.columns import cleaned, select_or_null, select_ordered, union_by_name, with_column_once
-from peneira.operators.conform import accepted, origin
+from peneira.operators.columns import cleaned, once, select_or_null, select_ordered, union_by_name
+from peneira.operators.conform import Origin, accepted
 from peneira.records.applicants import EXPORT_YEAR, check_applicants, cleaned_answer
 from peneira.schemas import APPLICANTS, EXPORT_COLUMNS
 
@@ -22,9 +22,9 @@ ONLY_IN_OLDER = "nomeMae"
 
 
 def with_application_key(export: DataFrame, current_year: int | None = EXPORT_YEAR) -> DataFrame:
-    """Add ``key``, a struct of ``KEY`` in which either value may be null, to raw export rows."""
+    """Add the ``KEY`` columns, either of which may be null, to raw export rows."""
     person_no = cleaned("cpf2", person_number, alias="person_no")
-    return with_column_once(export, "key", F.struct(person_no, cleaned_answer("dataInscricao", current_year)))
+    return export.select("*", once(person_no, cleaned_answer("dataInscricao", current_year)))
 
 
 def label_export(export: DataFrame, name: str) -> DataFrame:
@@ -37,13 +37,13 @@ def check_applications(
     labelled: DataFrame, columns: Sequence[str] | None = None, current_year: int | None = EXPORT_YEAR
 ) -> DataFrame:
     """Clean and ``conform`` rows of ``label_export``. Those without a whole key do not fit."""
-    key = column("key")
-    keyed = with_application_key(labelled, current_year).withColumn("person_no", key["person_no"])
-    source = origin(
+    origin = Origin(
         source_id=F.concat_ws(":", "origin", "row_no"),
-        problem=F.when(key["person_no"].isNull(), "no person number").when(key["dataInscricao"].isNull(), "no day"),
+        problem=F.when(column("person_no").isNull(), "no person number").when(F.isnull("dataInscricao"), "no day"),
     )
-    return check_applicants(keyed, current_year, columns, keep=("person_no", "origin", "row_no"), source=source)
+    answers = [name for name in (APPLICANTS.names if columns is None else columns) if name not in KEY]
+    keyed = with_application_key(labelled, current_year)
+    return check_applicants(keyed, current_year, answers, keep=(*KEY, "origin", "row_no"), origin=origin)
 
 
 def newest_applications(candidates: DataFrame) -> DataFrame:
@@ -72,6 +72,6 @@ def newest_applications(candidates: DataFrame) -> DataFrame:
 def current_applications(older: DataFrame, newer: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``KEY`` and ``columns`` of the table that merging both exports gives, computed without storing it."""
     both = union_by_name(older.withColumn("origin", F.lit(OLDER)), newer.withColumn("origin", F.lit(NEWER)))
-    candidates = accepted(check_applications(both, ("dataInscricao", *columns)))
+    candidates = accepted(check_applications(both, columns))
     newest = newest_applications(select_ordered(candidates, (*KEY, "origin", "row_no", *columns)))
     return select_ordered(newest, (*KEY, *columns))

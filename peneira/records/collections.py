@@ -7,15 +7,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from peneira import schemas
-from peneira.functions.dates import lenient_timestamp
-from peneira.functions.expressions import Cleaner, as_text, column
+from peneira.functions.dates import as_utc, lenient_timestamp
+from peneira.functions.expressions import Cleaner, column
 from peneira.functions.identifiers import strip_id_punctuation
 from peneira.functions.missing import empty_to_null, null_if_any
-from peneira.operators.columns import cleaned, select_ordered
-from peneira.operators.conform import TEXT_READERS, accepted, conform, origin
+from peneira.operators.columns import select_ordered
+from peneira.operators.conform import TEXT_READERS, Origin, Recipe, accepted, conform, conversion
 from peneira.operators.grouping import latest_by_key
 from peneira.sources.documents import ID, PROBLEM, documents_to_table
 
@@ -48,12 +48,12 @@ class Collection:
         strict = [declared.name for declared in self.schema if declared.dataType in TEXT_READERS]
         schema = schemas.narrowed(self.schema, None if columns is None else (*columns, *strict))
         fields = documents_to_table(documents, self.schema.names, self.nested)
+        recipes = {name: self._recipe(fields.schema, name) for name in self.schema.names}
         problem = column(PROBLEM)
         if needs_id:
-            lacks_id = self._cleaned(fields, self.business_id).isNull()
+            lacks_id = recipes[self.business_id].build(self.business_id).isNull()
             problem = F.coalesce(problem, F.when(lacks_id, f"no {self.business_id}"))
-        values = [self._cleaned(fields, name) for name in schema.names]
-        return conform(fields.select(*map(column, keep), *values, origin(column(ID), problem=problem)), schema, keep)
+        return conform(fields, schema, recipes, keep, Origin(column(ID), problem=problem))
 
     def loaded(self, documents: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
         """These columns of the rows that the collection's load would write."""
@@ -64,13 +64,13 @@ class Collection:
         rows = self.loaded(documents, (self.business_id, *columns), keep=[ID])
         return latest_by_key(rows.where(column(self.business_id).isNotNull()), [self.business_id], [ID]).drop(ID)
 
-    def _cleaned(self, fields: DataFrame, name: str) -> Column:
+    def _recipe(self, fields: StructType, name: str) -> Recipe:
         source = schemas.source_name(name)
-        found, declared = fields.schema[source].dataType, self.schema[name].dataType
-        # A connector may deliver lists, or real timestamps, and neither should pass through text.
-        if not isinstance(found, AtomicType) or (found == declared and found.typeName() == "timestamp"):
-            return cleaned(source, alias=name)
-        return cleaned(source, as_text, *self.cleaners.get(name, (empty_to_null,)), alias=name)
+        found, declared = fields[source].dataType, self.schema[name].dataType
+        # A connector may deliver real timestamps, which should not pass through text.
+        if found == declared == TimestampType():
+            return Recipe(source)
+        return Recipe(source, (*conversion(found, StringType()), *self.cleaners.get(name, (empty_to_null,))))
 
 
 STUDENTS = Collection(
@@ -79,14 +79,14 @@ STUDENTS = Collection(
     cleaners={
         "cpf": (strip_id_punctuation, empty_to_null),
         "cep": (strip_id_punctuation, empty_to_null),
-        "dataNascimento": (lenient_timestamp,),
+        "dataNascimento": (lenient_timestamp, as_utc),
     },
     nested=("idiomas", "experienciaProfissional"),
 )
 GRADES = Collection(
     schemas.GRADES,
     business_id="IdNotas",
-    cleaners={"nota": (missing_grade_to_null,), "dataInscricao": (lenient_timestamp,)},
+    cleaners={"nota": (missing_grade_to_null,), "dataInscricao": (lenient_timestamp, as_utc)},
 )
 BOOTCAMPS = Collection(schemas.BOOTCAMPS, business_id="IdBootcamp")
 

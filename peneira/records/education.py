@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from peneira.functions.cleaners import repaired_title
-from peneira.functions.dates import day_first_date, lenient_timestamp
+from peneira.functions.dates import as_utc, day_first_date, lenient_timestamp
 from peneira.functions.expressions import column, is_one_of
 from peneira.functions.missing import NULL_TOKENS, fill_null
 from peneira.functions.nested import clean_json_field, holds_non_string
-from peneira.operators.conform import conform, origin
+from peneira.operators.conform import Origin, conform
 from peneira.schemas import EDUCATION_KEYS, EDUCATION_RELATIONAL, EDUCATION_WAREHOUSE
-from peneira.sources.documents import ID, PARSED, TEXT, parse_documents, parse_problem
+from peneira.sources.documents import ID, PARSED, PROBLEM, TEXT, parse_documents, parse_problem
 
 HISTORY_ID = "IdFormacao"
 TEXT_FIELDS = ("status", "curso", "instituicao", "areaFormacao")
@@ -54,7 +54,7 @@ def _loadable_text(key: str) -> Column:
 def warehouse_value(key: str) -> Column:
     """The warehouse takes null tokens for missing values, and reads dates in any of the usual forms."""
     if key in DATE_FIELDS:
-        return lenient_timestamp(raw_field(key)).alias(key)
+        return as_utc(lenient_timestamp(raw_field(key))).alias(key)
     text = F.when(~is_one_of(raw_field(key), NULL_TOKENS), _loadable_text(key))
     return (fill_null(text) if key in TEXT_FIELDS else text).alias(key)
 
@@ -68,8 +68,8 @@ def relational_value(key: str) -> Column:
 
 
 def _check(documents: DataFrame, values: Sequence[Column], schema: StructType, keep: Sequence[str]) -> DataFrame:
-    source = origin(column(ID), F.struct(TEXT), parse_problem())
-    return conform(parse_education(documents).select(*map(column, keep), *values, source), schema, keep)
+    rows = parse_education(documents).select(ID, TEXT, parse_problem().alias(PROBLEM), *values)
+    return conform(rows, schema, keep=keep, origin=Origin(column(ID), F.struct(TEXT), column(PROBLEM)))
 
 
 def check_for_warehouse(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -121,7 +121,8 @@ class ParquetTable:
 
 def _widened(version: _Version, incoming: StructType) -> StructType:
     schema = StructType.fromJson(version.schema) if version.schema else StructType()
+    types = {column.name: column.dataType.simpleString() for column in schema}
     for column in incoming:
-        if column.name in schema.names and column.dataType.simpleString() != schema[column.name].dataType.simpleString():
-            raise TypeError(f"column {column.name} cannot change its type to {column.dataType.simpleString()}")
-    return StructType([*schema, *(column for column in incoming if column.name not in schema.names)])
+        if column.name in types and column.dataType.simpleString() != types[column.name]:
+            raise TypeError(f"column {column.name} must stay {types[column.name]}")
+    return StructType([*schema, *(column for column in incoming if column.name not in types)])

@@ -64,7 +64,7 @@ def documents_to_table(collection: DataFrame, names: Sequence[str], nested: Sequ
     """
     stored_as = {name: source_name(name) for name in names}
     if TEXT not in collection.columns:
-        fields = rename_columns(collection, {found: stored_as.get(found.strip(), found) for found in collection.columns})
+        fields = rename_columns(collection, {key: stored_as.get(key.strip(), key) for key in collection.columns})
         absent = [name for name in (ID, *stored_as.values(), PROBLEM) if name not in fields.columns]
         return fields.withColumns({name: F.lit(None).cast("string") for name in absent})
 

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from peneira.storage import Location
 
-# Files of less than this many bytes per core would not be split over all cores by the scan itself.
-_SPLIT_BYTES = 32 << 20
+# A scan makes no splits smaller than the first size, and an input below the second is not worth dealing out.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_TRIVIAL_BYTES = 64 << 10
 
 
 class MissingSource(FileNotFoundError):
@@ -50,4 +51,4 @@ class Source:
         if self.path is None or not (location := Location(spark, self.path)).exists():
             return False
         n_files, n_bytes = location.usage()
-        return n_files < cores and n_bytes < cores * _SPLIT_BYTES
+        return n_files < cores and _TRIVIAL_BYTES < n_bytes < cores * _SMALLEST_SPLIT_BYTES

@@ -14,7 +14,7 @@ from peneira.schemas import APPLICANTS, EDUCATION_WAREHOUSE
 from peneira.sinks.destination import Destination
 from peneira.sinks.target import Batch
 from peneira.sources.documents import ID
-from peneira.sources.raw_tables import read_raw
+from peneira.sources.raw_tables import raw_source
 from peneira.storage import Location
 from peneira.streaming.runner import append_checked, replay, start
 from peneira.workspace import scratch
@@ -41,7 +41,7 @@ def stream_applicant_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files as a stream, dropping rows already seen in any earlier file."""
     folder = scratch(spark, "applicant-stream")
     destination = Destination.under(folder)
-    files = replay(read_raw(spark, data_dir, "applicant_files"), "file_id")
+    files = replay(spark, raw_source(data_dir, "applicant_files"))
     start_applicant_file_stream(files, destination, folder / "checkpoint", current_year=EXPORT_YEAR).awaitTermination()
     return destination.target.read()
 
@@ -62,6 +62,6 @@ def stream_education_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the education documents as a stream, and append each to the warehouse table exactly once."""
     folder = scratch(spark, "education-stream")
     destination = Destination.under(folder)
-    documents = replay(read_raw(spark, data_dir, "education_docs"), ID)
+    documents = replay(spark, raw_source(data_dir, "education_docs"))
     start_education_stream(documents, destination, folder / "checkpoint").awaitTermination()
     return destination.target.read()

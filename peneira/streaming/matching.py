@@ -22,7 +22,7 @@ from peneira.sinks.keyed_table import KeyedTable
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.sources.documents import ID
-from peneira.sources.raw_tables import read_raw
+from peneira.sources.raw_tables import raw_source
 from peneira.storage import Location
 from peneira.streaming.runner import PENDING_BATCHES, replay, start
 from peneira.workspace import scratch
@@ -84,6 +84,5 @@ class MatchedGrades:
 def stream_match_grades_to_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving grades to arriving students, holding the grades whose student has not come yet."""
     matched = MatchedGrades(scratch(spark, "matched-grades"))
-    students = read_raw(spark, data_dir, "students").select(ID, "id_estudante", "id_notas", "id_bootcamp")
-    matched.start(replay(read_raw(spark, data_dir, "grades"), ID), replay(students, ID)).awaitTermination()
+    matched.start(*(replay(spark, raw_source(data_dir, name)) for name in ("grades", "students"))).awaitTermination()
     return matched.read()

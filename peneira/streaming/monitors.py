@@ -14,8 +14,7 @@ from peneira.records.collections import GRADES
 from peneira.sinks.destination import Destination
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
-from peneira.sources.documents import ID
-from peneira.sources.raw_tables import read_raw
+from peneira.sources.raw_tables import raw_source
 from peneira.storage import Location
 from peneira.streaming.runner import PENDING_BATCHES, replay, start
 from peneira.workspace import scratch
@@ -55,7 +54,7 @@ def stream_grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the grade feed per day: documents, unfit grades, unreadable dates and late entries."""
     folder = scratch(spark, "grade-quality")
     figures = ParquetTable(folder / "figures")
-    documents = replay(read_raw(spark, data_dir, "grades").select(ID, "nota", "data_inscricao", "created_at"), ID)
+    documents = replay(spark, raw_source(data_dir, "grades"))
     start_grade_quality_stream(documents, figures, folder / "checkpoint").awaitTermination()
     return figures.read()
 
@@ -88,6 +87,6 @@ def stream_bootcamp_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live count of students per bootcamp and status as they move, leave and return."""
     folder = scratch(spark, "headcount")
     figures = ParquetTable(folder / "figures")
-    changes = replay(read_raw(spark, data_dir, "student_changes"), "change_id")
+    changes = replay(spark, raw_source(data_dir, "student_changes"))
     start_headcount_stream(changes, Destination.under(folder), figures, folder / "checkpoint").awaitTermination()
     return figures.read()

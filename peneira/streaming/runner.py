@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,8 +23,8 @@ from peneira.workspace import scratch
 # How many micro-batches a keyed table stores beside itself before it is rewritten.
 PENDING_BATCHES = 20
 
-_REPLAY_FILE_BYTES = 128 << 20
-_MIN_BYTES_PER_CORE = 64 << 10
+# A copied table gets one file per core and batch only if it has this many bytes for each core.
+_BYTES_PER_CORE = 128 << 10
 
 
 def read_stream(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,16 +37,22 @@ def read_stream(spark: SparkSession, source: Source) -> DataFrame:
     return reader.format(source.format).schema(source.schema).load(source.path)
 
 
-def replay(rows: DataFrame, id_column: str, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """All of a stored table as a stream of ``n_batches`` batches in no particular order, for a backfill."""
-    spark = rows.sparkSession
-    batch_bytes = estimated_bytes(rows) // n_batches
-    one_per_core = min(spark.sparkContext.defaultParallelism, batch_bytes // _MIN_BYTES_PER_CORE)
-    files_per_batch = max(1, one_per_core, batch_bytes // _REPLAY_FILE_BYTES)
-    landing = scratch(spark, "replay")
-    rows.repartition(n_batches * files_per_batch, id_column).write.parquet(landing.uri)
-    pace = {"maxFilesPerTrigger": str(files_per_batch)}
-    return read_stream(spark, Source(landing.uri, options=pace, schema=rows.schema))
+def replay(spark: SparkSession, source: Source, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """All of a stored table as a stream of about ``n_batches`` equal batches, for a backfill.
+
+    A batch is a number of files, so a table of too few files is first copied into more.
+    """
+    rows = source.read(spark)
+    n_files = len(rows.inputFiles())
+    if n_files < n_batches:
+        n_rows = max(rows.count(), 1)
+        files_per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(rows) / _BYTES_PER_CORE))
+        rows_per_file = math.ceil(n_rows / n_batches / max(files_per_batch, 1))
+        source = Source(scratch(spark, "replay").uri, schema=rows.schema)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(source.path)
+        n_files = len(source.read(spark).inputFiles())
+    pace = {"maxFilesPerTrigger": str(math.ceil(n_files / n_batches))}
+    return read_stream(spark, replace(source, options={**source.options, **pace}))
 
 
 def start(

@@ -20,14 +20,17 @@ _MOMENTS = [
     "2020-04-03Z", "2020-04-03\n", "3/4/2020", "25/4/2020 1:2:3", "02/30/2020", "13/13/2020", "0/5/2020",
     "2262-04-11 23:59:59", "2262-04-12", "0001-01-01", "3/4/2020  1:2:3", "3/4/20", "",
 ]
-_SIGNATURES = ["5/3/2024,  1:2:3", "05/03/2024,14:30:00", "05/03/2024 24:00:00", "05/03/2999, 1:00:00", "0,5/03/2024 1:1:1"]
+_SIGNATURES = [
+    "5/3/2024,  1:2:3", "05/03/2024,14:30:00", "05/03/2024 24:00:00", "05/03/2999, 1:00:00", "0,5/03/2024 1:1:1",
+]
 _NUMBERS = [
     "7", "7.0", " 7. ", ".5", "+1e1", "-0", "1e999", "Infinity", "nan", "NaN", "7,5", "1,2,3", ",", "\t7", "٧", " ",
     "007", "9223372036854775807", "9223372036854775808",
 ]
+_TEXT_ANSWERS = ("cidade", "logradouro", "pais", "esta_empregado", "curso_formacao", "cid")
 _TEXTS = [
-    "", " ", " ", "undefined", "Undefined", "N/A", " N/A", "são-joão d'oeste 3ª", "SÃO PAULO", 'a,"b"\nc',
-    "x\ry\r\nz", "#1 \\ 🙂", " BRAZIL\t", "ana@example.com", " SIM ", "adm adm", "baichareu baichareu ti",
+    "", " ", "\xa0", "undefined", "Undefined", "N/A", " N/A", "são-joão d'oeste 3ª", "SÃO PAULO", 'a,"b"\nc',
+    "x\ry\r\nz", "#1 \\ 🙂", " BRAZIL\t", "ana@example.com", "\u2003SIM ", "adm adm", "baichareu baichareu ti",
     "ed. fisica", "c. contabeis", "mat² mat_ mat-", "adm.x", "Cidadela", "Cidadelo", "Cidadolo", "Cidad",
 ]
 
@@ -41,12 +44,12 @@ _APPLICANTS = [
     *({**_FORM, "data_assinatura_distrato": text, "status_contrato": "Distrato"} for text in _SIGNATURES),
     *({**_FORM, "media_teste_logico": text, "cep": text, "numero": text} for text in _NUMBERS),
     *({"colaborador_parceiro": text, "uf": text} for text in ("Y", " no ", "0", "sp", "TRUE", "ſp")),
-    *(dict.fromkeys(("cidade", "logradouro", "pais", "esta_empregado", "curso_formacao", "cid"), text) for text in _TEXTS),
+    *(dict.fromkeys(_TEXT_ANSWERS, text) for text in _TEXTS),
     *({"cpf2": text} for text in ("000.000.000-00", "1234567890", "-1.2.3.45678900", " 12345678909", "-")),
     # A chain of people who each share an address with the next, and an address that too many people share.
     *({"cpf2": f"900000000{link // 2:02d}", "email2": f"Casa{(link + 1) // 2}@example.com "} for link in range(40)),
     *({"cpf2": f"800000000{person:02d}", "email2": "ninguem@example.com"} for person in range(11)),
-    *({"email2": address} for address in ("ninguem@example.com", "casa3@example.com", "so@example.com", "SO@example.com")),
+    *({"email2": f"{mailbox}@example.com"} for mailbox in ("ninguem", "casa3", "so", "SO")),
     *({"data_nascimento": "01/01/2000", "nome2": name} for name in ("A", "Bo", "Inês", "Ines ", "Inez", " ")),
 ]
 
@@ -56,7 +59,7 @@ _FILES = [
     "",
     "\r\n\n",
     _HEADER,
-    f'﻿{_HEADER}\r\n\r\n1,"ana, ""a""\r\nb",x,NA,"true"\r\n2,bia\r\n3,c,d,e,true,surplus\r\n4,,,"",Sim\r\n,',
+    f'\ufeff{_HEADER}\r\n\r\n1,"ana, ""a""\r\nb",x,NA,"true"\r\n2,bia\r\n3,c,d,e,true,surplus\r\n4,,,"",Sim\r\n,',
     f"{_HEADER}\n1,bia\n",
     f"{_HEADER}\n1,bia\n",
     '\n\nCidade,Laudo,"nome2", UF,\nnatal,,bia,RN,\n \n',
@@ -64,9 +67,9 @@ _FILES = [
 ]
 
 _JOBS = [
-    ("2020-01-01", "2020-01-31"), ("2020-01-10", "2020-01-12"), ("2020-01-31", "2020-02-05"), ("2020-01-01", "2020-01-31"),
-    ("2024-12-30", None), ("2025-01-01", None), ("2020-02-30", None), ("2021-01-02", "2021-01-01"), ("2021-01-01", ""),
-    (None, "2021-01-01"), ("2021-1-1", None),
+    ("2020-01-01", "2020-01-31"), ("2020-01-10", "2020-01-12"), ("2020-01-31", "2020-02-05"),
+    ("2020-01-01", "2020-01-31"), ("2024-12-30", None), ("2025-01-01", None), ("2020-02-30", None),
+    ("2021-01-02", "2021-01-01"), ("2021-01-01", ""), (None, "2021-01-01"), ("2021-1-1", None),
 ]
 _STUDENTS = [
     {},
@@ -74,14 +77,16 @@ _STUDENTS = [
     {"id_estudante": "S1", "id_notas": "N1", "id_formacao": "F1", "cpf": "123.456.789-09", "id_bootcamp": "B1"},
     {"id_estudante": "S2", "id_notas": "N1", "id_formacao": "F1", "idiomas": ["inglÃªs ", "INGLÊS", None, " ", '"🙂\n']},
     {"id_estudante": "S2", "id_notas": "N2", "filhos": "dois"},
-    {"id_estudante": "S3", "experiencia_profissional": [None, *({"inicio": start, "fim": end} for start, end in _JOBS)]},
+    {"id_estudante": "S3"},
+    {"experiencia_profissional": [None, *({"inicio": start, "fim": end} for start, end in _JOBS)]},
     *({"id_estudante": "S4", "filhos": text} for text in _NUMBERS),
     *({"data_nascimento": text} for text in _MOMENTS),
 ]
 
 _DOCUMENTS = [
-    None, "", "null", "[]", "{}", '"text"', '[{"curso": "x"}]', '{"curso": "x"} and more', '{"curso": "x"}}', "{'curso': 'x'}",
-    '{"curso": "cut', '{"curso": "bad \\q escape"}', '{"a": 1},{"b": 2}', ' \n{"\\u0063urso": "educa\\u00c3\\u00a7\\u00c3\\u00a3o"} ',
+    None, "", "null", "[]", "{}", '"text"', '[{"curso": "x"}]', '{"curso": "x"} and more', '{"curso": "x"}}',
+    "{'curso': 'x'}", '{"curso": "cut', '{"curso": "bad \\q escape"}', '{"a": 1},{"b": 2}',
+    ' \n{"\\u0063urso": "educa\\u00c3\\u00a7\\u00c3\\u00a3o"} ',
     *(
         json.dumps(document)
         for document in (
@@ -89,8 +94,10 @@ _DOCUMENTS = [
             {"IdFormacao": "F1", "curso": "a", "dataInicio": "2020-03-04"},
             {"IdFormacao": "F1", "curso": "", "status": "null", "Curso": "other case", "": None, "a.b`c": ":"},
             {"IdFormacao": "NA", "curso": "true", "status": True, "instituicao": 12, "areaFormacao": "12"},
-            {"IdFormacao": 7, "curso": '["not a list"]', "status": "{not an object}", "dataInicio": 2020, "dataTermino": "2020"},
-            {"IdFormacao": ["é🙂"], "curso": ["saÃºde", ["SÃO", [None, 1.5, "a\"b\\{"], []], {"k": ["saÃºde🙂"]}, "", "[x]"]},
+            {"IdFormacao": 7, "curso": '["not a list"]', "status": "{not an object}"},
+            {"dataInicio": 2020, "dataTermino": "2020"},
+            {"IdFormacao": ["é🙂"]},
+            {"curso": ["saÃºde", ["SÃO", [None, 1.5, "a\"b\\{"], []], {"k": ["saÃºde🙂"]}, "", "[x]"]},
             {"instituicao": {"z": "saÃºde", "a": {"curso": "inner"}}, "areaFormacao": [], "dataInicio": ["03/04/2020"]},
             *({"dataInicio": text} for text in _MOMENTS),
         )
@@ -109,7 +116,7 @@ _GRADES = [
 ]
 
 _CHANGES = [
-    {"id_estudante": student, "op": op, "changed_at": NOON + dt.timedelta(hours=hours), "status_no_bootcamp": status, "cep": "-"}
+    {"id_estudante": student, "op": op, "changed_at": NOON + dt.timedelta(hours=hours), "status_no_bootcamp": status}
     for student, op, hours, status in (
         ("S2", "update", 3, None),
         ("S2", "insert", 0, "Cursando"),
@@ -126,7 +133,12 @@ _CHANGES = [
     )
 ]
 
-_BOOTCAMPS = [{}, {"id_bootcamp": "", "bootcamp_nome": "N/A"}, {"id_bootcamp": "B1", "parceiro_associado": "x"}, {"id_bootcamp": "B1"}]
+_BOOTCAMPS = [
+    {},
+    {"id_bootcamp": "", "bootcamp_nome": "N/A"},
+    {"id_bootcamp": "B1", "parceiro_associado": "x"},
+    {"id_bootcamp": "B1"},
+]
 
 
 def _numbered(rows, name: str, **common) -> list[dict]:
@@ -137,11 +149,13 @@ def _numbered(rows, name: str, **common) -> list[dict]:
 ODD_ROWS = {
     "applicants_a": _numbered(_APPLICANTS, "row_no"),
     "applicants_b": _numbered(_APPLICANTS[::-2], "row_no"),
-    "applicant_files": _numbered([{"csv_text": text} for text in _FILES], "file_id", file_name="odd.csv", received_at=NOON),
+    "applicant_files": _numbered(
+        [{"csv_text": text} for text in _FILES], "file_id", file_name="odd.csv", received_at=NOON
+    ),
     "students": _numbered(_STUDENTS, "_id"),
     "education_docs": _numbered([{"doc_json": text} for text in _DOCUMENTS], "_id"),
     "grades": _numbered(_GRADES, "_id"),
-    "student_changes": _numbered(_CHANGES, "change_id") * 2,
+    "student_changes": _numbered(_CHANGES, "change_id", cep="-") * 2,
     "bootcamps": _numbered(_BOOTCAMPS, "_id"),
     "cleaning_rules": _numbered([{}], "rule_id"),
 }

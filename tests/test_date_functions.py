@@ -50,7 +50,7 @@ def test_form_date_verdicts_explain_the_readings(spark):
         "5/3/2020": (None, "no_match"),
         " 05/03/2020": (None, "no_match"),
     }
-    assert_gives(spark, lambda text: F.struct(dates.form_date(text, 2024), dates.form_date_verdict(text, 2024)), expected)
+    assert_gives(spark, lambda raw: F.struct(dates.form_date(raw, 2024), dates.form_date_verdict(raw, 2024)), expected)
 
 
 def test_the_current_year_defaults_to_the_clock(spark):

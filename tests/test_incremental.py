@@ -61,13 +61,15 @@ def test_a_relational_table_gets_only_the_rows_it_lacks(spark, odd_dir, folder):
     table = JdbcTable(spark, new_database(spark), "formacoes")
     spark.createDataFrame([], EDUCATION_RELATIONAL).write.jdbc(table.url, table.table)
     documents, destination = read_raw(spark, odd_dir, "education_docs"), Destination.under(folder, table)
-    inserted = [insert_missing(rows, destination) for rows in (split_into_batches(documents, "_id")[0], documents, documents)]
+    half, _ = split_into_batches(documents, "_id")
+    inserted = [insert_missing(rows, destination) for rows in (half, documents, documents)]
     assert_matches_sql(table.read(), sql.DISTINCT_EDUCATION_ROWS, odd_dir)
     assert inserted[0] > 0 and inserted[1] > 0 and inserted[2] == 0
 
 
 def test_recovered_grades_are_added_once_even_after_a_stop(spark, folder, monkeypatch):
-    documents = raw_frame(spark, "grades", [{"id_notas": "N1", "nota": grade} for grade in ("1", "7,5", "7,5", "faltou")])
+    grades = ("1", "7,5", "7,5", "faltou")
+    documents = raw_frame(spark, "grades", [{"id_notas": "N1", "nota": grade} for grade in grades])
     destination = Destination.under(folder)
     Load("grades", GRADES.schema, lambda: documents, GRADES.check).replace(destination)
 

@@ -17,6 +17,8 @@ from peneira.plans.loads.daily import RELATIONAL_JOB, DailyRunFailed, Warehouse,
 from peneira.plans.loads.publish import MANIFEST, publish_by_state
 from peneira.plans.loads.runner import LoadRefused, LoadReport
 from peneira.plans.loads.wide_table import WideTable, documents_to_wide_table
+from peneira.records.education import TEXT_FIELDS
+from peneira.records.sql import EDUCATION_OBJECTS
 from peneira.schemas import APPLICANT_HEADERS, EDUCATION_RELATIONAL, source_name
 from peneira.sinks.csv_files import Publication, read_written_csv
 from peneira.sinks.destination import Destination
@@ -50,7 +52,8 @@ def test_exports_load_from_csv_files_with_raw_headers(spark, small_dir, folder,
             writer.writerows([row[column] for column in order] for row in table.to_pylist())
 
     destination = Destination.under(folder)
-    report = applicant_load(spark, *(csv_source(f"{tmp_path}/{name}.csv") for name in EXPORTS), 2024).replace(destination)
+    exports = [csv_source(f"{tmp_path}/{name}.csv") for name in EXPORTS]
+    report = applicant_load(spark, *exports, current_year=2024).replace(destination)
     assert_matches_sql(destination.target.read(), sql.APPLICANT_TABLE, small_dir)
     assert report.n_repeated > 0
     assert destination.quarantine.read().count() == report.n_rejected
@@ -83,8 +86,9 @@ def test_an_empty_missing_or_refused_source_leaves_the_target_alone(spark, folde
     for source in (_json_lines(tmp_path / "empty.json"), Source(str(tmp_path / "missing.json"), "json")):
         assert grade_load(spark, source).replace(destination) == LoadReport("load_grades")
     assert "the source is empty" in caplog.text and "nothing to read" in caplog.text
+    partly_bad = _json_lines(tmp_path / "bad.json", {"nota": 8}, {"nota": "x"})
     with pytest.raises(LoadRefused, match="1 rows"):
-        grade_load(spark, _json_lines(tmp_path / "bad.json", {"nota": 8}, {"nota": "x"})).replace(destination, strict=True)
+        grade_load(spark, partly_bad).replace(destination, strict=True)
     assert_rows(destination.target.read().select("nota"), [(7.0,)])
 
 
@@ -107,10 +111,11 @@ def test_a_restart_resumes_after_the_last_finished_stage(spark, folder, tmp_path
 
 
 def test_the_relational_load_appends_once_per_run_and_replaces_its_csv(spark, folder, tmp_path, monkeypatch):
-    texts = ", ".join(f"{name} VARCHAR(50)" for name in ("IdFormacao", "status", "curso", "instituicao", "areaFormacao"))
+    texts = ", ".join(f"{name} VARCHAR(50)" for name in ("IdFormacao", *TEXT_FIELDS))
     url = new_database(spark, f"CREATE TABLE formacoes ({texts}, dataInicio DATE, dataTermino DATE)")
     destination, export = Destination.under(folder, JdbcTable(spark, url, "formacoes")), Publication(folder / "csv")
-    load = education_relational_load(spark, _json_lines(tmp_path / "in.json", {"curso": "ti", "dataInicio": "3/4/2020"}, "[]"))
+    source = _json_lines(tmp_path / "in.json", {"curso": "ti", "dataInicio": "3/4/2020"}, "[]")
+    load = education_relational_load(spark, source)
 
     with stop_once(monkeypatch, JdbcTable, "append"):
         load.append(destination, "monday", export=export)
@@ -130,7 +135,8 @@ def test_delivered_files_load_from_a_folder(spark, folder, tmp_path):
     report = applicant_file_load(spark, csv_source(str(tmp_path / "in")), header_report).replace(destination)
     assert report == LoadReport("load_applicant_files", 4, 1, 2, 1, "loaded")
     assert_rows(destination.target.read().select("nome2"), [("Ana\nMaria",)])
-    assert_rows(destination.quarantine.read().select("reason"), [("more fields than the header",), ("laudo is no boolean",)])
+    reasons = destination.quarantine.read().select("reason")
+    assert_rows(reasons, [("more fields than the header",), ("laudo is no boolean",)])
     assert_rows(header_report.read().select("header", "n_files"), [("Extra", 1)])
 
 
@@ -186,10 +192,12 @@ def test_the_wide_table_widens_and_loses_no_key(spark, folder):
         table.append(raw_frame(spark, "education_docs", batches[number]), Batch("test", number))
     stored = table.destination.target.read()
     assert stored.columns == ["source_id", "curso", "source_id_2", "Curso_2", "a_b", "other_keys"]
-    assert_rows(
-        stored,
-        [("1", "a", "7", None, None, None), ("3", None, None, "[1]", None, ()), ("4", None, None, "b", "true", [("rare", "x")])],
-    )
+    expected = [
+        ("1", "a", "7", None, None, None),
+        ("3", None, None, "[1]", None, []),
+        ("4", None, None, "b", "true", [("rare", "x")]),
+    ]
+    assert_rows(stored, expected)
     assert_rows(table.destination.quarantine.read().select("source_id"), [("2",)])
 
 
@@ -197,8 +205,7 @@ def test_the_wide_table_holds_every_value_of_the_collection(spark, odd_dir):
     wide = documents_to_wide_table(spark, odd_dir)
     names = {field.metadata["document_key"]: field.name for field in wide.schema[1:]}
     stored = {row.source_id: row for row in wide.collect()}
-    objects = "SELECT _id, doc_json FROM education_docs WHERE json_valid(doc_json) AND doc_json SIMILAR TO '(?s)\\s*\\{.*'"
-    documents = {document_id: json.loads(text) for document_id, text in sql_rows(objects, odd_dir)}
+    documents = {document_id: json.loads(text) for document_id, text in sql_rows(EDUCATION_OBJECTS, odd_dir)}
     assert stored.keys() == documents.keys()
     assert names.keys() == set().union(*documents.values())
     for document_id, document in documents.items():

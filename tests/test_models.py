@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 import statistics
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 
@@ -30,7 +30,8 @@ def test_the_field_of_study_beats_looking_up_the_course(spark, medium_dir):
     for row in training:
         seen[row.cursoFormacao].append(row.areaFormacao)
     areas = [row.areaFormacao for row in training]
-    baseline = statistics.mean(statistics.mode(seen[row.cursoFormacao] or areas) == row.areaFormacao for row in held_out)
+    usual = {row.cursoFormacao: statistics.mode(seen[row.cursoFormacao] or areas) for row in held_out}
+    baseline = statistics.mean(usual[row.cursoFormacao] == row.areaFormacao for row in held_out)
     assert statistics.mean(row.predicted_area == row.areaFormacao for row in held_out) >= max(baseline, 0.88)
     assert {row.predicted_area for row in rows} <= set(areas)
     assert not {row.person_no for row in training} & {row.person_no for row in held_out}

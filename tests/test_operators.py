@@ -15,7 +15,15 @@ from peneira.operators.components import connected_components
 from peneira.operators.conform import accepted, conform, rejected
 from peneira.operators.grouping import top_per_group
 from peneira.operators.inference import with_inferred_types
-from peneira.operators.ordered import OrderedGroups, as_of_join, exact_median, following, previous, total_after, total_before
+from peneira.operators.ordered import (
+    OrderedGroups,
+    as_of_join,
+    exact_median,
+    following,
+    previous,
+    total_after,
+    total_before,
+)
 from peneira.operators.similarity import near_matches, similar_pairs
 from peneira.operators.skew import hot_keys, lookup
 from tests import plain_python
@@ -46,8 +54,8 @@ def test_column_steps(spark):
 
 def test_conform_binds_by_trimmed_name_and_explains_rejections(spark):
     schema = StructType.fromDDL("city string, n bigint, day date, tags string, absent double")
-    raw = frame(spark, "tags array<string>, n string, `city ` string, day string", [(["é"], "7", "a", None), (None, "x", "b", "?")])
-    checked = conform(raw, schema)
+    raw = [(["é"], "7", "a", None), (None, "x", "b", "?")]
+    checked = conform(frame(spark, "tags array<string>, n string, `city ` string, day string", raw), schema)
     assert accepted(checked).dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
     assert_rows(accepted(checked), [("a", 7, None, '["é"]', None)])
     assert_rows(rejected(checked), [(None, "n is no bigint; day is no date", '{"n":"x","city ":"b","day":"?"}')])
@@ -81,7 +89,8 @@ def test_lookup_broadcasts_only_within_the_limit(spark):
 
 def test_running_values_cross_the_chunks_of_hot_groups(spark, as_if_large):
     chance = random.Random(2)
-    rows = [(key, at, chance.randrange(9) if chance.random() < 0.02 else None) for at, key in enumerate(_skewed_keys(chance, 900))]
+    keys = _skewed_keys(chance, 900)
+    rows = [(key, at, chance.randrange(9) if chance.random() < 0.02 else None) for at, key in enumerate(keys)]
     groups = OrderedGroups.of(frame(spark, "key string, at int, value int", rows), ["key"], ["at"])
     value = F.col("value")
     result = groups.with_running(a=previous(value), b=following(value), c=total_before(value), d=total_after(value))
@@ -104,8 +113,10 @@ def test_as_of_join_takes_the_last_event_at_or_before_each_row(spark, as_if_larg
         earlier = [event[1:] for event in events if None not in (key, at) and event[0] == key and event[1] <= at]
         return max(earlier, default=(None, None))
 
-    left, right = frame(spark, "id int, key string, at int", rows), frame(spark, "key string, since int, no int", events)
-    assert_rows(as_of_join(left, right, "key", ("at", "id"), ("since", "no")), [(*row, *last_event(*row[1:])) for row in rows])
+    left = frame(spark, "id int, key string, at int", rows)
+    right = frame(spark, "key string, since int, no int", events)
+    joined = as_of_join(left, right, "key", ("at", "id"), ("since", "no"))
+    assert_rows(joined, [(*row, *last_event(*row[1:])) for row in rows])
 
 
 def test_exact_median(spark, as_if_large):
@@ -151,8 +162,9 @@ def test_similar_pairs_finds_every_match_however_small_the_buckets(spark, max_di
     chance = random.Random(6)
     rows = [(chance.choice([0, 0, 1]), word) for word in _words(chance, 300)]
     pairs = similar_pairs(frame(spark, "day int, word string", rows), "word", max_distance, ["day"], bucket_size)
-    measured = [(one, other, plain_python.edit_distance(one[1], other[1])) for one, other in itertools.combinations(rows, 2)]
-    expected = [pair for pair in measured if pair[0][0] == pair[1][0] and pair[2] <= max_distance]
+    same_day = [(one, other) for one, other in itertools.combinations(rows, 2) if one[0] == other[0]]
+    measured = [(one, other, plain_python.edit_distance(one[1], other[1])) for one, other in same_day]
+    expected = [pair for pair in measured if pair[2] <= max_distance]
     assert_rows(pairs.selectExpr("least(left, right)", "greatest(left, right)", "distance"), expected)
 
 

@@ -1,8 +1,8 @@
 import datetime as dt
+import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from peneira import workspace
 from peneira.sinks.connector_table import ConnectorTable
@@ -16,7 +16,7 @@ from tests.support import assert_rows, frame, new_database, settings, stop_once
 
 
 def _failing_rows(spark):
-    return spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    return spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('lost')) as id")
 
 
 def test_a_table_is_replaced_or_extended_all_or_nothing(spark, folder):
@@ -37,7 +37,7 @@ def test_a_batch_is_appended_once_and_may_widen_the_table(spark, folder):
     table = ParquetTable(folder)
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("a", 1)):
         table.append(spark.range(1), batch)
-    table.append(spark.range(1).withColumn("extra", F.lit("x")), Batch("b", 0))
+    table.append(spark.range(1).selectExpr("id", "'x' as extra"), Batch("b", 0))
     assert_rows(table.read(), [(0, None), (0, None), (0, "x")])
     with pytest.raises(TypeError):
         table.append(frame(spark, "id string", [("0",)]))
@@ -53,7 +53,8 @@ def test_parts_are_replaced_without_touching_the_others(spark, folder):
 @pytest.mark.parametrize("max_pending", [0, 2])
 def test_a_keyed_table_keeps_the_latest_row_in_any_order_of_batches(spark, folder, max_pending):
     table = KeyedTable(ParquetTable(folder), ["key"], ["at"], max_pending)
-    for rows in ([("a", 2, None), ("a", 1, "old")], [("b", 1, "x")], [("a", 0, "older")], [("b", 3, "y")], [("b", 1, "x")]):
+    later_rows = [("b", 1, "x"), ("a", 0, "older"), ("b", 3, "y"), ("b", 1, "x")]
+    for rows in ([("a", 2, None), ("a", 1, "old")], *([row] for row in later_rows)):
         table.merge(frame(spark, "key string, at int, value string", rows))
         assert len(table.table.current_folders()) <= max_pending + 1
     assert_rows(table.read(), [("a", 2, None), ("b", 3, "y")])
@@ -61,8 +62,9 @@ def test_a_keyed_table_keeps_the_latest_row_in_any_order_of_batches(spark, folde
 
 def test_csv_reads_back_unchanged(spark, folder):
     chance = random.Random(1)
-    pieces = [",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "'", "é", "🙂", "\xa0", "﻿", "null"]
-    rows = [tuple("".join(chance.choices(pieces, k=chance.randrange(4))) or None for _ in range(3)) for _ in range(3_000)]
+    pieces = [",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "'", "é", "🙂", "\xa0", "\ufeff", "null"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(4))) or None for _ in range(9_000)]
+    rows = itertools.batched(texts, 3)
     written = frame(spark, "a string, b string, c string", [*rows, ("a", "b", "c"), ("x" * 100_000, None, None)])
     write_csv(written, folder / "csv")
     assert_rows(read_written_csv(folder / "csv", written.schema), written.collect())
@@ -87,8 +89,8 @@ def test_a_publication_always_has_one_whole_edition(spark, folder, monkeypatch):
 
 
 def test_jdbc_appends_keep_old_rows_and_happen_once_per_batch(spark):
-    url = new_database(spark, "CREATE TABLE people (name VARCHAR(9), born DATE)", "INSERT INTO people VALUES ('old', NULL)")
-    table = JdbcTable(spark, url, "people")
+    setup = ("CREATE TABLE people (name VARCHAR(9), born DATE)", "INSERT INTO people VALUES ('old', NULL)")
+    table = JdbcTable(spark, new_database(spark, *setup), "people")
     rows = frame(spark, "born date, name string", [(dt.date(2000, 1, 2), "Inês"), (None, None)])
     for batch in (Batch("monday"), Batch("monday"), Batch("tuesday")):
         table.append(rows, batch)

@@ -27,7 +27,7 @@ def test_distinct_counts_are_within_five_percent(spark, request, data, job, exac
 
 def test_cardinality_of_many_values_empty_texts_and_nulls(spark):
     rows = spark.range(200_000).selectExpr("string(id) as many", "'' as empty", "string(null) as nothing")
-    report = {field: (n_values, n_distinct) for field, n_values, n_distinct in rows_of(sketches.column_cardinality(rows))}
+    report = {row[0]: row[1:] for row in rows_of(sketches.column_cardinality(rows))}
     assert (report["empty"], report["nothing"]) == ((200_000, 1), (0, 0))
     assert 190_000 <= report["many"][1] <= 200_000
 
@@ -44,7 +44,7 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, medium_dir):
 
 
 def test_frequent_values_are_all_found_and_rare_ones_are_not(spark, medium_dir):
-    reported = {(field, value): rest for field, value, *rest in rows_of(sketches.approx_frequent_values(spark, medium_dir))}
+    reported = {row[:2]: row[2:] for row in rows_of(sketches.approx_frequent_values(spark, medium_dir))}
     for field, value, n_rows, n_total in sql_rows(sql.EXACT_VALUE_COUNTS, medium_dir):
         if (field, value) in reported:
             estimate, total = reported.pop((field, value))

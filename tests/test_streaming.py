@@ -1,5 +1,7 @@
 """Each stream is stopped between its writes and the checkpoint's commit, and must end as if it never was."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +14,7 @@ from peneira.streaming.loads import start_applicant_file_stream, start_education
 from peneira.streaming.matching import MatchedGrades
 from peneira.streaming.monitors import start_grade_quality_stream, start_headcount_stream
 from peneira.streaming.runner import read_stream, replay, start
-from tests.support import Stopped, assert_matches_sql, assert_rows
+from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -56,7 +58,8 @@ def test_applicant_files(odd_dir, folder, run_with_a_stop):
 
 def test_education(spark, odd_dir, folder, run_with_a_stop):
     destination = Destination.under(folder)
-    run_with_a_stop(lambda rows: start_education_stream(rows, destination, folder / "checkpoint"), ["education_docs"], "table")
+    start_query = partial(start_education_stream, destination=destination, checkpoint=folder / "checkpoint")
+    run_with_a_stop(start_query, ["education_docs"], "table")
     assert_matches_sql(destination.target.read(), sql.STREAMED_EDUCATION, odd_dir)
     stored = destination.target.read().select("source_id").union(destination.quarantine.read().select("source_id"))
     assert_rows(stored, read_raw(spark, odd_dir, "education_docs").select("_id").collect())
@@ -64,7 +67,8 @@ def test_education(spark, odd_dir, folder, run_with_a_stop):
 
 def test_grade_quality(odd_dir, folder, run_with_a_stop):
     figures = ParquetTable(folder / "figures")
-    run_with_a_stop(lambda rows: start_grade_quality_stream(rows, figures, folder / "checkpoint"), ["grades"], "figures")
+    start_query = partial(start_grade_quality_stream, figures=figures, checkpoint=folder / "checkpoint")
+    run_with_a_stop(start_query, ["grades"], "figures")
     assert_matches_sql(figures.read(), sql.DAILY_GRADE_QUALITY, odd_dir)
 
 
@@ -85,9 +89,11 @@ def test_matched_grades(spark, odd_dir, folder, run_with_a_stop):
     assert matched.read().count() + matched.quarantine.read().count() == read_raw(spark, odd_dir, "grades").count()
 
 
-def test_a_replay_has_several_batches_that_hold_every_row_once(spark, folder):
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_replay_has_several_batches_that_hold_every_row_once(spark, folder, n_files):
     batches = []
-    stream = replay(spark.range(100), "id", n_batches=3)
-    start(stream, lambda rows, _: batches.append([row.id for row in rows.collect()]), folder).awaitTermination()
+    spark.range(0, 100, 1, n_files).write.parquet((folder / "table").uri)
+    stream = replay(spark, Source((folder / "table").uri, schema="id bigint"), n_batches=3)
+    start(stream, lambda rows, _: batches.append(rows_of(rows)), folder / "state").awaitTermination()
     assert len(batches) == 3
-    assert sorted(sum(batches, [])) == list(range(100))
+    assert sorted(sum(batches, [])) == [(number,) for number in range(100)]

@@ -17,7 +17,8 @@ KINDS = {str: "string", list: "list", dict: "object", bool: "boolean", int: "num
 
 
 def _random_text(chance):
-    return "".join(chance.choices(['"', ",", "\n", "\r\n", "\\", "{", "]", ":", " ", "a", "Ã©", "🙂"], k=chance.randrange(5)))
+    pieces = ['"', ",", "\n", "\r\n", "\\", "{", "]", ":", " ", "a", "Ã©", "🙂"]
+    return "".join(chance.choices(pieces, k=chance.randrange(5)))
 
 
 def _random_value(chance, depth):
@@ -89,7 +90,7 @@ def test_csv_text_is_read_back_as_it_was_written(spark):
         written = io.StringIO()
         quoting, ending = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), chance.choice(["\n", "\r\n", "\r\n\n"])
         csv.writer(written, quoting=quoting, lineterminator=ending).writerows(tables[-1])
-        texts.append(chance.choice(["", "﻿"]) + written.getvalue())
+        texts.append(chance.choice(["", "\ufeff"]) + written.getvalue())
     assert evaluate(spark, _parsed_csv, texts) == tables
 
 

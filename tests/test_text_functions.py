@@ -42,13 +42,13 @@ def _folded(value):
     ids=lambda function: function.__name__,
 )
 @in_batches
-@given(texts=batches_of("aZçÃéªº3²-'._ \t\n\xa0 \x1f\x01\xad́ßǆﬁİж한🙂"))
+@given(texts=batches_of("aZçÃéªº3²-'._ \t\n\xa0\u2003\x1f\x01\xad\u0301ßǆﬁİж한🙂"))
 def test_case_and_white_space_follow_unicode(spark, clean, expected, texts):
     assert evaluate(spark, clean, [*texts, None]) == [*map(expected, texts), None]
 
 
 @in_batches
-@given(texts=batches_of([find for find, _ in COURSE_RULES] + [" "] * 80 + list(".-_²é́") * 4 + ["ADM", "Ti"]))
+@given(texts=batches_of([find for find, _ in COURSE_RULES] + [" "] * 80 + list(".-_²é\u0301") * 4 + ["ADM", "Ti"]))
 def test_terms_are_replaced_in_order_and_in_any_case(spark, texts):
     expected = [plain_python.replace_terms(value, COURSE_RULES) for value in texts]
     assert evaluate(spark, partial(replace_terms, terms=COURSE_RULES), texts) == expected
@@ -77,7 +77,7 @@ def test_vocabulary_sizes():
 
 def test_rule_texts_are_literal_and_a_rule_does_not_rescan_its_output(spark):
     rules = [Rule.substring("a.", r"$1\a."), Rule.word("(é)", "ok"), Rule.whole("ok", ""), Rule.substring("x", "x")]
-    expected = {"a.ab": (r"$1\a.ab", [1]), "(É)": ("", [2, 3]), "b(é)": ("b(é)", []), "ok\n": ("ok\n", []), "x": ("x", [])}
+    expected = {"a.ab": (r"$1\a.ab", [1]), "(É)": ("", [2, 3])} | {same: (same, []) for same in ("b(é)", "ok\n", "x")}
     traces = evaluate(spark, partial(trace_rules, rules=rules), [*expected, None])
     assert [(trace.text, trace.fired) for trace in traces] == [*expected.values(), (None, [])]
 
