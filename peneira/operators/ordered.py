@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from peneira.functions.expressions import column
 from peneira.operators.columns import union_by_name
-from peneira.operators.skew import hot_keys, join_null_safe, pieces_of_key, shuffle_partitions
+from peneira.operators.sizes import shuffle_partitions
+from peneira.operators.skew import hot_keys, join_null_safe, pieces_of_key
 from peneira.workspace import materialize
 
 _CHUNK = "_chunk"

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions.expressions import column, constant
+from peneira.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # Hot keys are counted on this share of the rows once a table is estimated to exceed the size below.
 SAMPLE_FRACTION = 0.01
@@ -20,20 +21,6 @@ DEFAULT_HOT_KEY_MIN_ROWS = 20_000
 _SALT = "_salt"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's size estimate, which starts from file sizes and assumes that filters drop nothing."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(column, keys))
 
@@ -67,15 +54,18 @@ def salt(keys: Sequence[str], hot: dict[int, int], spread_by: Sequence[str]) ->
     return F.pmod(F.hash(*map(column, spread_by)), pieces_of_key(keys, hot))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Left-join ``table``, which has one row per key, to ``rows``, in which any key or null may be hot.
 
     A table within the broadcast limit is broadcast. Otherwise the hot keys of ``rows`` are salted by
     ``spread_by``, columns that tell their rows apart, and only those keys of ``table`` are repeated.
+    If ``rows`` is costly to compute, ``like`` can be a cheaper table with much the same keys to look for them in.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if like is None else like, keys)
     if not hot:
         return rows.join(table, list(keys), "left")
     salted = rows.withColumn(_SALT, salt(keys, hot, spread_by))

@@ -37,7 +37,10 @@ SEARCH_KEYS = (
     ("first_name", "mailbox"),
     ("city", "first_name", "last_name"),
     ("birthday", "name", "city", "mailbox"),
+    # This one leads to an arbitrary stranger, so that the model sees mismatches even if all other keys are right.
+    ("lot",),
 )
+LOTS = 16
 MIN_CONFIDENCE = 0.5
 # Texts this many edits apart are as unlike as any.
 UNRELATED_DISTANCE = 8
@@ -61,6 +64,7 @@ def _traits(profile: Column) -> dict[str, Column]:
         "first_name": F.substring_index(profile["name"], " ", 1),
         "last_name": F.substring_index(profile["name"], " ", -1),
         "mailbox": F.substring_index(profile["email"], "@", 1),
+        "lot": F.pmod(F.hash(profile), LOTS),
     }
 
 

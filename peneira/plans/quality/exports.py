@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peneira.functions.csv_text import raw_fields
+from peneira.functions.csv_text import csv_fields
 from peneira.functions.expressions import column, texts
 from peneira.functions.missing import empty_to_null
 from peneira.operators.columns import text_columns, union_by_name, with_column_once
@@ -76,7 +76,7 @@ def detect_export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per delivered file: records of the wrong length, header drift, and the earlier file it is a copy of."""
-    surplus = F.transform("records", lambda record: F.size(raw_fields(record)) - column("width"))
+    surplus = F.transform("records", lambda record: F.size(csv_fields(record)) - column("width"))
     measured = with_column_once(split_files(files), "surplus", surplus).select(
         "file_id",
         F.size("surplus").cast("bigint").alias("n_records"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,14 @@ EMPLOYED = "Empregado"
 TOP_STUDENTS = 10
 
 
+def sheet_means(grade_documents: DataFrame) -> DataFrame:
+    grades = GRADES.loaded(grade_documents, ["IdNotas", "nota"])
+    return grades.groupBy("IdNotas").agg(F.count("nota").alias("n_grades"), F.avg("nota").alias("mean_grade"))
+
+
 def with_mean_grade(students: DataFrame, grade_documents: DataFrame) -> DataFrame:
     """Add ``n_grades`` and ``mean_grade``. Sheets are summed up first, so a catch-all sheet joins as one row."""
-    grades = GRADES.loaded(grade_documents, ["IdNotas", "nota"])
-    sheets = grades.groupBy("IdNotas").agg(F.count("nota").alias("n_grades"), F.avg("nota").alias("mean_grade"))
-    return lookup(students, sheets, ["IdNotas"], spread_by=["IdEstudante"]).fillna(0, ["n_grades"])
+    return lookup(students, sheet_means(grade_documents), ["IdNotas"], spread_by=["IdEstudante"]).fillna(0, "n_grades")
 
 
 def education_summary(documents: DataFrame) -> DataFrame:
@@ -36,11 +41,13 @@ def education_summary(documents: DataFrame) -> DataFrame:
 
 def overview(students: DataFrame, bootcamps: DataFrame, grades: DataFrame, education: DataFrame) -> DataFrame:
     """One row per current student, from the four raw collections."""
-    rows = with_mean_grade(STUDENTS.current(students, ["nome", "IdBootcamp", "IdNotas", "IdFormacao"]), grades)
-    rows = lookup(rows, education_summary(education), ["IdFormacao"], spread_by=["IdEstudante"])
+    links = ["IdBootcamp", "IdNotas", "IdFormacao"]
+    attach = partial(lookup, spread_by=["IdEstudante"], like=STUDENTS.loaded(students, links))
     current_bootcamps = BOOTCAMPS.current(bootcamps, ["bootcampNome", "parceiroAssociado"])
-    rows = lookup(rows, current_bootcamps, ["IdBootcamp"], spread_by=["IdEstudante"])
-    return rows.fillna(0, ["n_education"]).select(
+    rows = attach(STUDENTS.current(students, ["nome", *links]), sheet_means(grades), ["IdNotas"])
+    rows = attach(rows, education_summary(education), ["IdFormacao"])
+    rows = attach(rows, current_bootcamps, ["IdBootcamp"])
+    return rows.fillna(0, ["n_grades", "n_education"]).select(
         "IdEstudante", "nome", *current_bootcamps.columns, "n_grades", "mean_grade", "n_education", "latest_course"
     )
 

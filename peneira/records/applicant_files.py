@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peneira.functions.csv_text import csv_fields, csv_records, raw_fields, unquote
+from peneira.functions.csv_text import csv_fields, csv_records
 from peneira.functions.expressions import column, is_one_of, texts
 from peneira.functions.missing import token_to_null
 from peneira.operators.columns import with_column_once
@@ -47,15 +47,15 @@ def file_records(files: DataFrame) -> DataFrame:
     positions = F.transform(texts(APPLICANT_HEADERS), lambda header: F.array_position("headers", header).cast("int"))
     bound = split_files(files).select("file_id", "width", "records", positions.alias("positions"))
     records = bound.select("*", F.posexplode_outer("records").alias("index", "text")).where("text is not null")
-    split = with_column_once(records.drop("records"), "fields", raw_fields("text"))
+    split = with_column_once(records.drop("records"), "fields", csv_fields("text"))
 
     def answer(position: Column) -> Column:
-        return F.when(position > 0, unquote(F.get("fields", position)))
+        return F.when(position > 0, token_to_null(F.get("fields", position)))
 
     is_overlong = F.size("fields") > column("width")
     return split.select(
         "file_id",
-        F.when(~is_overlong, F.transform(F.transform("positions", answer), token_to_null)).alias("answers"),
+        F.when(~is_overlong, F.transform("positions", answer)).alias("answers"),
         F.when(is_overlong, F.struct("file_id", "index", "text")).alias("overlong"),
     )
 

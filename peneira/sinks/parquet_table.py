@@ -5,7 +5,7 @@ append would add its rows twice. Here every write goes to a new folder under ``d
 when a small JSON file under ``versions/`` lists that folder. Nothing is ever deleted: earlier versions stay
 readable until the storage's own retention removes the folders that ``current_folders`` no longer lists.
 
-A table has one writer at a time, and any number of readers.
+A table has one writer at a time, and any number of readers. ``table.replace(table.read())`` compacts it.
 """
 
 from __future__ import annotations

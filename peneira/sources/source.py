@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from peneira.storage import Location
+from peneira.operators.sizes import estimated_bytes, file_count
 
 # A scan makes no splits smaller than the first size, and an input below the second is not worth dealing out.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -44,11 +44,10 @@ class Source:
             if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise MissingSource(f"nothing to read at {self.path}") from error
             raise
-        cores = spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if spread and self._is_too_narrow(spark, cores) else rows
-
-    def _is_too_narrow(self, spark: SparkSession, cores: int) -> bool:
-        if self.path is None or not (location := Location(spark, self.path)).exists():
-            return False
-        n_files, n_bytes = location.usage()
-        return n_files < cores and _TRIVIAL_BYTES < n_bytes < cores * _SMALLEST_SPLIT_BYTES
+        return _dealt_out(rows) if spread and self.path is not None else rows
+
+
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = _TRIVIAL_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small and file_count(rows) < cores else rows

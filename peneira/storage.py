@@ -63,11 +63,6 @@ class Location:
         found = self._file_system.globStatus((self / pattern)._path)
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files and of bytes at or under this path."""
-        summary = self._file_system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
-
     def read_json(self) -> Any:
         stream = self._file_system.open(self._path)
         try:

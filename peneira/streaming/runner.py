@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from peneira.operators.batches import BACKFILL_BATCHES
-from peneira.operators.skew import estimated_bytes
+from peneira.operators.sizes import estimated_bytes, file_count
 from peneira.sinks.destination import Destination
 from peneira.sinks.staging import stage_checked
 from peneira.sinks.target import Batch
@@ -43,14 +43,14 @@ def replay(spark: SparkSession, source: Source, n_batches: int = BACKFILL_BATCHE
     A batch is a number of files, so a table of too few files is first copied into more.
     """
     rows = source.read(spark)
-    n_files = len(rows.inputFiles())
+    n_files = file_count(rows)
     if n_files < n_batches:
         n_rows = max(rows.count(), 1)
         files_per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(rows) / _BYTES_PER_CORE))
         rows_per_file = math.ceil(n_rows / n_batches / max(files_per_batch, 1))
         source = Source(scratch(spark, "replay").uri, schema=rows.schema)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(source.path)
-        n_files = len(source.read(spark).inputFiles())
+        n_files = file_count(source.read(spark))
     pace = {"maxFilesPerTrigger": str(math.ceil(n_files / n_batches))}
     return read_stream(spark, replace(source, options={**source.options, **pace}))
 

@@ -67,10 +67,12 @@ def test_dropout_risks_rank_about_as_well_as_grades_or_better(spark, medium_dir)
     assert all(0 <= row.risk <= 1 for row in rows)
 
 
-def test_students_are_linked_to_the_right_applicants(spark, medium_dir):
-    rows = linking.link_students_to_applicants(spark, medium_dir).collect()
+@pytest.mark.parametrize("data", ["small_dir", "medium_dir"])
+def test_students_are_linked_to_the_right_applicants(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    rows = linking.link_students_to_applicants(spark, data_dir).collect()
     _, held_out = _split(rows, "known_person")
-    applicants = {person for (person,) in sql_rows(f"SELECT person_no FROM ({APPLICATIONS})", medium_dir)}
+    applicants = {person for (person,) in sql_rows(f"SELECT person_no FROM ({APPLICATIONS})", data_dir)}
     n_right = sum(row.linked_person == row.known_person for row in held_out)
     assert n_right >= 0.9 * sum(row.linked_person is not None for row in held_out)
     assert n_right >= 0.8 * sum(row.known_person in applicants for row in held_out) > 0
