@@ -5,7 +5,7 @@ from peneira.plans.incremental import applications, education, history, recovery
 from peneira.plans.loads import applicants, catch_up, collections, daily, publish, wide_table
 from peneira.plans.matching import identities, spellings
 from peneira.plans.models import education_area, linking, outcomes, segments
-from peneira.plans.quality import documents, exports, identifiers, sketches, values
+from peneira.plans.quality import documents, exports, identifiers, losses, sketches, values
 from peneira.plans.reports import backgrounds, cohorts, grades, selection
 from peneira.plans.steps import cells, tables
 from peneira.streaming import loads, matching, monitors
@@ -60,6 +60,9 @@ _JOBS = (
     values.list_unfit_values,
     values.check_applicant_consistency,
     values.recompute_grade_averages,
+    losses.summarise_rejections,
+    losses.salvage_lost_answers,
+    losses.suggest_header_aliases,
     sketches.approx_distinct_applicants,
     sketches.approx_column_cardinality,
     sketches.approx_grade_quantiles,

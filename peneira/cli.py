@@ -63,7 +63,8 @@ def load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     config, warehouse = arguments.config, arguments.config.open_warehouse(spark)
     if arguments.job == FILE_JOB:
         header_report = ParquetTable(warehouse.folder / FILE_JOB / "unknown_headers")
-        job = applicant_file_load(spark, config.source("applicant_files"), header_report, config.current_year)
+        deliveries = config.source("applicant_files")
+        job = applicant_file_load(spark, deliveries, header_report, config.current_year, config.applicant_headers())
     else:
         [job] = _daily_loads(spark, config, [arguments.job])
     print(daily.run_load(job, warehouse, arguments.run_id, arguments.strict))
@@ -76,8 +77,11 @@ def run_day(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def reload_strictly(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Replace each warehouse table only if all its rows fit."""
-    daily.reload_strictly(_daily_loads(spark, arguments.config), arguments.config.open_warehouse(spark)).show()
+    """Replace each warehouse table only if all its rows fit, and fail afterwards if any was refused."""
+    report = daily.reload_strictly(_daily_loads(spark, arguments.config), arguments.config.open_warehouse(spark))
+    report.show(truncate=False)
+    if refused := report.where("n_bad > 0").first():
+        raise LoadRefused(refused.job, refused.n_bad)
 
 
 def catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -119,7 +123,7 @@ def merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
                 merge_export(export, origin, destination, Batch(name, arguments.batch), config.current_year)
         case "student_states":
             states = StudentStates(destination)
-            states.merge_snapshot(config.source("students").read(spark), Batch("snapshot"))
+            states.merge_snapshot(read_collection(spark, config.source("students")), Batch("snapshot"))
             states.merge_changes(config.source("student_changes").read(spark), batch)
         case "status_history":
             StatusHistory(warehouse.folder / arguments.table).merge(config.source("student_changes").read(spark), batch)
@@ -137,8 +141,8 @@ def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
     match arguments.name:
         case "applicant_files":
-            files = arriving("applicant_files")
-            running = start_applicant_file_stream(files, destination, checkpoint, interval, config.current_year)
+            files, year, headers = arriving("applicant_files"), config.current_year, config.applicant_headers()
+            running = start_applicant_file_stream(files, destination, checkpoint, interval, year, headers)
         case "education":
             running = start_education_stream(arriving("education_docs"), destination, checkpoint, interval)
         case "grade_quality":
@@ -201,7 +205,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("peneira").setLevel(logging.INFO)
     try:
         arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
-    except (LoadRefused, daily.DailyRunFailed, FileNotFoundError) as failure:
+    except (LoadRefused, daily.DailyRunFailed, OSError) as failure:
         log.error("%s", failure)
         return 1
     return 0

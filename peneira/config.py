@@ -16,7 +16,7 @@ from peneira.schemas import APPLICANT_HEADERS
 from peneira.sinks.connector_table import ConnectorTable
 from peneira.sinks.jdbc_table import JdbcTable
 from peneira.sources.csv_files import csv_source
-from peneira.sources.raw_tables import RAW_SCHEMAS, raw_source
+from peneira.sources.raw_tables import COLLECTIONS, RAW_SCHEMAS, raw_source
 from peneira.sources.source import Source
 from peneira.storage import Location
 
@@ -56,7 +56,8 @@ class Config:
         kind, options = entry.get("format", "parquet"), entry.get("options", {})
         if kind == "csv":
             return csv_source(entry["path"], **options)
-        return Source(entry.get("path"), kind, options, RAW_SCHEMAS[name] if kind == "parquet" else None)
+        has_fixed_layout = kind == "parquet" or name not in COLLECTIONS
+        return Source(entry.get("path"), kind, options, RAW_SCHEMAS[name] if has_fixed_layout else None)
 
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
         def target(entry: dict) -> JdbcTable | ConnectorTable:

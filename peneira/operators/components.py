@@ -60,11 +60,11 @@ def _contract(links: DataFrame, seed: int, batches_per_block: int) -> DataFrame:
     node_type = links.schema["node"].dataType.simpleString()
     reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     both_ways = links.select(F.inline(F.array(F.struct("node", "other"), reverse)))
-    # Rebalancing keeps a node's links together but splits a hub that would overfill its partition.
-    placed = both_ways.hint("rebalance", "node").withColumns(
-        {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")}
-    )
-    merged = placed.mapInArrow(_block_merger(batches_per_block), f"node {node_type}, root {node_type}")
+    # Rebalancing keeps a node's links together but splits a hub that would overfill its partition. Sorting
+    # gives a task that is run again the same blocks, so its output agrees with what was fetched before.
+    placed = both_ways.hint("rebalance", "node").sortWithinPartitions("node", "other")
+    hashed = placed.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")})
+    merged = hashed.mapInArrow(_block_merger(batches_per_block), f"node {node_type}, root {node_type}")
     return merged.groupBy("node").agg(F.collect_set("root").alias("roots"))
 
 

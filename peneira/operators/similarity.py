@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions.expressions import constant
-from peneira.operators.columns import union_by_name
+from peneira.operators.columns import once, union_by_name
 from peneira.workspace import materialize
 
 # A bucket with more indexed texts than this is divided further before any pair is compared.
-BUCKET_SIZE = 100
+BUCKET_SIZE = 64
 
 
 def _entries(texts: DataFrame, text: str, within: Sequence[str], surpluses: Iterable[int] | None) -> DataFrame:
@@ -71,16 +71,17 @@ def _small_buckets(entries: DataFrame, max_distance: int, bucket_size: int) -> D
         entries = materialize(entries.join(crowded, "bucket", "left_semi").distinct())
 
 
-def _matches(entries: DataFrame, text: str, within: Sequence[str], max_distance: int, bucket_size: int) -> DataFrame:
+def _candidates(entries: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """The probing and the indexed rows that share a bucket, as structs ``left`` and ``right``."""
     bucketed = _small_buckets(entries, max_distance, bucket_size)
     probing = bucketed.where("probes").select("bucket", F.col("item").alias("left"))
     indexed = bucketed.where("not probes").select("bucket", F.col("item").alias("right"))
-    left, right = F.col("left"), F.col("right")
-    pairs = probing.join(indexed, "bucket")
-    for name in within:
-        pairs = pairs.where(left[name] == right[name])
-    measured = pairs.select(left, right, F.levenshtein(left[text], right[text], max_distance).alias("distance"))
-    return measured.where("distance >= 0")
+    return probing.join(indexed, "bucket")
+
+
+def _verified(candidates: DataFrame, text: str, max_distance: int) -> DataFrame:
+    distance = F.levenshtein(F.col("left")[text], F.col("right")[text], max_distance)
+    return candidates.select("left", "right", once(distance.alias("distance"))).where("distance >= 0").distinct()
 
 
 def near_matches(
@@ -93,7 +94,7 @@ def near_matches(
     """
     surpluses = range(-max_distance, max_distance + 1)
     entries = union_by_name(_entries(left, text, (), surpluses), _entries(right, text, (), None))
-    return _matches(entries, text, (), max_distance, bucket_size).distinct()
+    return _verified(_candidates(entries, max_distance, bucket_size), text, max_distance)
 
 
 def similar_pairs(
@@ -102,7 +103,10 @@ def similar_pairs(
     """Like ``near_matches`` within one table: each pair of different rows, once, that agree on ``within``."""
     surpluses = range(max_distance + 1)
     entries = union_by_name(_entries(texts, text, within, surpluses), _entries(texts, text, within, None))
-    # Only the longer text probes, so a pair of equal length is the one kind that is found from both sides.
     left, right = F.col("left"), F.col("right")
-    found = _matches(entries, text, within, max_distance, bucket_size)
-    return found.where((F.length(left[text]) > F.length(right[text])) | (left > right)).distinct()
+    # Only the longer text probes, so a pair of equal length is the one kind that is found from both sides.
+    wanted = (F.length(left[text]) > F.length(right[text])) | (left > right)
+    # Buckets are hashes, so what they stand for is confirmed on the rows themselves.
+    for name in within:
+        wanted &= left[name] == right[name]
+    return _verified(_candidates(entries, max_distance, bucket_size).where(wanted), text, max_distance)

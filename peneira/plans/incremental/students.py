@@ -16,7 +16,7 @@ from peneira.records.collections import STUDENTS
 from peneira.sinks.destination import Destination
 from peneira.sinks.keyed_table import KeyedTable
 from peneira.sinks.target import Batch
-from peneira.sources.documents import ID
+from peneira.sources.documents import ID, documents_to_table
 from peneira.sources.raw_tables import read_raw
 
 _TRACKED = ("id_bootcamp", "status_no_bootcamp", "status_empregabilidade")
@@ -55,7 +55,8 @@ class StudentStates:
 
     def merge_snapshot(self, documents: DataFrame, batch: Batch) -> None:
         """Start from the collection. A document has no time, so any change counts as later."""
-        as_changes = documents.where(F.col(STUDENT).isNotNull()).selectExpr(
+        fields = documents_to_table(documents, STUDENTS.schema.names)
+        as_changes = fields.where(F.col(STUDENT).isNotNull()).selectExpr(
             "*", "'insert' as op", "cast(null as timestamp_ntz) as changed_at", "cast(null as bigint) as change_id"
         )
         self._merge(as_changes, batch)

@@ -66,23 +66,27 @@ def merge_applicant_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_merged_exports(*read_exports(spark, data_dir), Publication(scratch(spark, "merged-exports")))
 
 
-def header_drift(files: DataFrame) -> DataFrame:
+def header_drift(files: DataFrame, known: Mapping[str, str] = APPLICANT_HEADERS) -> DataFrame:
     """Each header that loads into no column, with the number of files that have it and the first of them."""
-    found = split_files(files).select("file_id", F.explode(F.array_distinct(unknown_headers())).alias("header"))
+    found = split_files(files).select("file_id", F.explode(F.array_distinct(unknown_headers(known))).alias("header"))
     return found.groupBy("header").agg(F.count("*").alias("n_files"), F.min("file_id").alias("first_file_id"))
 
 
 def applicant_file_load(
-    spark: SparkSession, deliveries: Source, header_report: ParquetTable, current_year: int | None = None
+    spark: SparkSession,
+    deliveries: Source,
+    header_report: ParquetTable,
+    current_year: int | None = None,
+    headers: Mapping[str, str] = APPLICANT_HEADERS,
 ) -> Load:
     """The load of delivered CSV files. It replaces ``header_report`` with their ``header_drift``."""
 
     def extract() -> DataFrame:
         files = read_deliveries(spark, deliveries)
-        header_report.replace(header_drift(files))
+        header_report.replace(header_drift(files, headers))
         if n_unknown := header_report.read().count():
             log.warning("%d unknown headers are not loaded; see %s", n_unknown, header_report.location.uri)
-        repeats = file_records(files).groupBy(*RECORD_IDENTITY)
+        repeats = file_records(files, headers).groupBy(*RECORD_IDENTITY)
         return repeats.agg(F.count("*").alias(COPIES), F.min("file_id").alias("file_id"))
 
     check = partial(check_file_records, current_year=current_year)

@@ -14,7 +14,7 @@ from peneira.functions.dates import format_date
 from peneira.functions.expressions import is_one_of
 from peneira.operators.columns import small_table
 from peneira.operators.conform import FITS, REJECTION, accepted
-from peneira.records.collections import GRADES
+from peneira.records.collections import GRADES, with_storage_time
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sources.raw_tables import read_raw
 from peneira.storage import Location
@@ -66,7 +66,7 @@ class DailyGrades:
     def load_days(self, documents: DataFrame, days: Sequence[str]) -> None:
         """Load these days, given as ISO dates, in place of whatever they held. Other days are not touched."""
         run_day = F.greatest(F.col("created_at").cast("date"), F.lit(self.start_day))
-        due = self._stored_within(documents, days).withColumn("run_day", run_day)
+        due = self._stored_within(with_storage_time(documents), days).withColumn("run_day", run_day)
         checked = materialize(GRADES.check(due.where(is_one_of(format_date("run_day"), days)), keep=["run_day"]))
 
         rejects = checked.where(~F.col(FITS)).select("run_day", f"{REJECTION}.*")

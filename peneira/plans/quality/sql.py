@@ -7,6 +7,7 @@ from peneira.functions import sql
 from peneira.plans.cleaning.dictionaries import DOCUMENT_DATE_FIELDS
 from peneira.plans.cleaning.sql import DOCUMENT_DATES
 from peneira.records import sql as records
+from peneira.records.applicants import DATE_COLUMNS
 
 _EXPORT_COLUMNS = {"applicants_a": schemas.EXPORT_COLUMNS, "applicants_b": schemas.SHARED_EXPORT_COLUMNS}
 
@@ -233,3 +234,51 @@ EXACT_VALUE_COUNTS = f"""
 SORTED_GRADES = f"""
     SELECT disciplina, list(nota ORDER BY nota) AS grades
     FROM ({records.GRADE_ROWS}) WHERE nota BETWEEN 0 AND 10 GROUP BY disciplina"""
+
+_APPLICANT_REASONS = ", ".join(
+    f"""CASE WHEN {sql.blank_to_null(source)} IS NOT NULL AND {read(source)} IS NULL
+        THEN '{name} is no {_EXPECTED[read]}' END"""
+    for name, source in zip(schemas.APPLICANTS.names, schemas.EXPORT_COLUMNS)
+    if (read := records.STRICT_READERS.get(source))
+)
+
+REJECTION_COUNTS = f"""
+    SELECT source, reason, count(*) AS n_rows
+    FROM (
+        SELECT 'applicants' AS source, concat_ws('; ', {_APPLICANT_REASONS}) AS reason FROM ({records.MERGED_EXPORTS})
+        UNION ALL SELECT 'education_docs', 'not a JSON object'
+        FROM education_docs ANTI JOIN ({records.EDUCATION_OBJECTS}) USING (_id)
+        UNION ALL SELECT 'students', 'filhos is no bigint' FROM students ANTI JOIN ({records.STUDENT_ROWS}) USING (_id)
+        UNION ALL SELECT 'grades', 'nota is no double' FROM grades WHERE NOT {records.GRADE_FITS})
+    WHERE reason <> '' GROUP BY ALL"""
+
+SALVAGED_ANSWERS = rf"""
+    WITH readings AS (
+        SELECT *, coalesce({sql.day_first_date("raw_value")}, {sql.lenient_timestamp("raw_value")}::DATE) AS reading
+        FROM ({records.cells(records.BOTH_EXPORTS, ["cep", "esta_empregado", *DATE_COLUMNS])})
+    ), salvaged AS (
+        SELECT field, raw_value, CASE field
+            WHEN 'cep' THEN CASE WHEN regexp_full_match(raw_value, ' *\d{{4,5}}-\d{{3}} *')
+                THEN lpad(translate(raw_value, '- ', ''), 8, '0') END
+            WHEN 'esta_empregado' THEN CASE WHEN lower({sql.strip("raw_value")}) = 'não' THEN 'Nao' END
+            ELSE CASE WHEN {sql.form_date("raw_value")} IS NULL AND year(reading) <= 2024 THEN reading::VARCHAR END
+            END AS salvaged
+        FROM readings
+    )
+    SELECT *, count(*) AS n_rows FROM salvaged WHERE salvaged.salvaged IS NOT NULL GROUP BY ALL"""
+
+HEADER_ALIASES = f"""
+    WITH found AS (
+        SELECT name, answer, name IN ({sql.listed(schemas.APPLICANT_HEADERS)}) AS is_known
+        FROM (
+            SELECT unnest(header[2:]) AS name, unnest(fields[2:len(header)]) AS answer
+            FROM (SELECT header, unnest(records) AS fields FROM ({records.SPLIT_FILES})))
+        WHERE {sql.blank_to_null("answer")} IS NOT NULL
+    ), compared AS (
+        SELECT lost.name AS header, lost.n_values, known.name AS closest, count(known.name) / lost.n_values AS share
+        FROM (SELECT *, count(*) OVER (PARTITION BY name) AS n_values FROM found WHERE NOT is_known) lost
+        LEFT JOIN (SELECT DISTINCT * FROM found WHERE is_known) known USING (answer)
+        GROUP BY lost.name, lost.n_values, known.name
+    )
+    SELECT header, n_values, CASE WHEN share >= 0.5 THEN closest END AS alias_of, share
+    FROM compared QUALIFY row_number() OVER (PARTITION BY header ORDER BY share DESC, closest) = 1"""

@@ -74,7 +74,6 @@ EXPORT_WITH_DECLARED_NAMES = f"SELECT * FROM applicants_a AS renamed(row_no, {',
 DECLARED_GRADE_FIELDS = "SELECT * EXCLUDE (_id, created_at) FROM grades"
 TITLE_CASE_ANSWERS = f"SELECT row_no, {_each(records.TITLE_CASED, sql.title_case)} FROM applicants_a"
 FORM_DATES = f"SELECT row_no, {_each(DATE_COLUMNS, sql.form_date)} FROM applicants_a"
-GRADES_WITHOUT_NAN = "SELECT _id, nullif(try_cast(nota AS DOUBLE), 'NaN'::DOUBLE) AS nota FROM grades"
 EXPORT_WITHOUT_UNANSWERED = f"""
     SELECT row_no, {_each(schemas.EXPORT_COLUMNS, "nullif({}, 'undefined')".format)} FROM applicants_a"""
 DISTINCT_EXPORT_ROWS = "SELECT DISTINCT * EXCLUDE (row_no) FROM applicants_a"

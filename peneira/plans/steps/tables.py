@@ -66,11 +66,6 @@ def preview_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.apply_to_columns(raw_dates, partial(form_date, current_year=EXPORT_YEAR), DATE_COLUMNS)
 
 
-def preview_nans_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grades cast to numbers as a connector would deliver them, with NaN as null."""
-    return columns.nans_to_null(read_raw(spark, data_dir, "grades").selectExpr(ID, "try_cast(nota as double) as nota"))
-
-
 def preview_unanswered_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older export with every unanswered question as null."""
     return columns.apply_to_columns(read_raw(spark, data_dir, OLDER_EXPORT), unanswered_to_null, schemas.EXPORT_COLUMNS)

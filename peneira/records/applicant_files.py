@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions.csv_text import csv_fields, csv_records
-from peneira.functions.expressions import column, is_one_of, texts
+from peneira.functions.expressions import column, constant, is_one_of, let, texts
 from peneira.functions.missing import token_to_null
 from peneira.operators.columns import with_column_once
 from peneira.operators.conform import Origin
 from peneira.records.applicants import EXPORT_YEAR, check_applicants
-from peneira.schemas import APPLICANT_HEADERS, EXPORT_COLUMNS
+from peneira.schemas import APPLICANT_HEADERS, APPLICANTS, EXPORT_COLUMNS
 
 OVERLONG = "more fields than the header"
 # Rows of `file_records` that are equal in these columns are repeats of each other.
@@ -34,23 +35,26 @@ def split_files(files: DataFrame) -> DataFrame:
     ).drop("lines", "header")
 
 
-def unknown_headers() -> Column:
+def unknown_headers(known: Mapping[str, str] = APPLICANT_HEADERS) -> Column:
     """After ``split_files``: the headers that load into no column, in file order."""
-    return F.filter("headers", lambda header: ~is_one_of(header, APPLICANT_HEADERS))
+    return F.filter("headers", lambda header: ~is_one_of(header, known))
 
 
-def file_records(files: DataFrame) -> DataFrame:
+def file_records(files: DataFrame, known: Mapping[str, str] = APPLICANT_HEADERS) -> DataFrame:
     """One row per record: its ``file_id``, and its 46 ``answers`` in table order with null tokens as null.
 
     A record longer than its header has ``overlong`` instead: its text and place, so it repeats no other.
     """
-    positions = F.transform(texts(APPLICANT_HEADERS), lambda header: F.array_position("headers", header).cast("int"))
+    loads_into = F.transform("headers", lambda header: F.try_element_at(constant(known, "map<string,string>"), header))
+    positions = let(
+        loads_into, lambda names: F.transform(texts(APPLICANTS.names), lambda name: F.array_position(names, name))
+    )
     bound = split_files(files).select("file_id", "width", "records", positions.alias("positions"))
     records = bound.select("*", F.posexplode_outer("records").alias("index", "text")).where("text is not null")
     split = with_column_once(records.drop("records"), "fields", csv_fields("text"))
 
     def answer(position: Column) -> Column:
-        return F.when(position > 0, token_to_null(F.get("fields", position)))
+        return F.when(position > 0, token_to_null(F.get("fields", position.cast("int"))))
 
     is_overlong = F.size("fields") > column("width")
     return split.select(

@@ -23,6 +23,7 @@ from peneira.operators.columns import (
     once,
     rename_columns,
     select_or_null,
+    select_ordered,
     union_by_name,
 )
 from peneira.operators.conform import TEXT_READERS, Origin, Recipe, accepted, conform
@@ -105,19 +106,23 @@ def merge_exports(older: DataFrame, newer: DataFrame, count_as: str | None = Non
     return distinct_rows(stack_exports(older, newer), count_as)
 
 
-def loaded_applicants(
+def check_merged_exports(
     older: DataFrame, newer: DataFrame, columns: Sequence[str] | None = None, current_year: int | None = EXPORT_YEAR
 ) -> DataFrame:
-    """The rows that the applicant load would write, or just some of their ``columns``.
+    """``check_applicants`` over ``merge_exports``.
 
-    In the latter case repeats are recognised by a fingerprint, so the other answers are never shuffled.
+    If only some ``columns`` are wanted, repeats are recognised by a fingerprint, so the others are never shuffled.
     """
-    if columns is None:
-        return accepted(check_applicants(merge_exports(older, newer), current_year))
-    needed = [column(source_name(name)) for name in dict.fromkeys((*columns, *STRICT_COLUMNS))]
-    whole_row = once(fingerprint(*EXPORT_COLUMNS).alias("fingerprint"))
-    merged = distinct_rows(stack_exports(older, newer).select(*needed, whole_row))
-    return accepted(check_applicants(merged, current_year, columns)).select(*map(column, columns))
+    rows = stack_exports(older, newer)
+    if columns is not None:
+        needed = [column(source_name(name)) for name in dict.fromkeys((*columns, *STRICT_COLUMNS))]
+        rows = rows.select(*needed, once(fingerprint(*EXPORT_COLUMNS).alias("fingerprint")))
+    return check_applicants(distinct_rows(rows), current_year, columns)
+
+
+def loaded_applicants(older: DataFrame, newer: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows that the load of the stored exports would write, or just some of their ``columns``."""
+    return select_ordered(accepted(check_merged_exports(older, newer, columns)), columns or APPLICANTS.names)
 
 
 def labelled_exports(older: DataFrame, newer: DataFrame) -> DataFrame:

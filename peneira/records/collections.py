@@ -100,7 +100,14 @@ def is_on_scale(score: str) -> Column:
     return column(score).between(LOWEST_SCORE, HIGHEST_SCORE)
 
 
+def with_storage_time(grades: DataFrame) -> DataFrame:
+    """The raw grade documents with a column per field, and ``created_at``, when each was stored, as a time."""
+    fields = documents_to_table(grades, (*GRADES.schema.names, "createdAt"))
+    return fields.withColumn("created_at", column("created_at").try_cast("timestamp_ntz"))
+
+
 def sheet_claims(students: DataFrame) -> DataFrame:
     """The raw student documents that name both a student and a grade sheet. The newest one owns the sheet."""
-    claims = students.select("id_notas", column(ID).alias("claim_id"), "id_estudante", "id_bootcamp")
+    fields = documents_to_table(students, ("IdNotas", "IdEstudante", "IdBootcamp"))
+    claims = fields.select("id_notas", column(ID).alias("claim_id"), "id_estudante", "id_bootcamp")
     return claims.where("id_notas is not null and id_estudante is not null")

@@ -12,6 +12,7 @@ from peneira.sources.source import Source
 OLDER_EXPORT = "applicants_a"
 NEWER_EXPORT = "applicants_b"
 EXPORTS = (OLDER_EXPORT, NEWER_EXPORT)
+COLLECTIONS = ("students", "education_docs", "grades", "bootcamps")
 
 
 def _fields(declared: Iterable[str], **types: str) -> str:

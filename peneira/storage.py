@@ -51,6 +51,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, hidden ones left out; empty if there is no such folder."""
         if not self.exists():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,7 +12,7 @@ from peneira.functions.expressions import fingerprint
 from peneira.records.applicant_files import RECORD_IDENTITY, check_file_records, file_records
 from peneira.records.applicants import EXPORT_YEAR
 from peneira.records.education import check_for_warehouse
-from peneira.schemas import APPLICANTS, EDUCATION_WAREHOUSE
+from peneira.schemas import APPLICANT_HEADERS, APPLICANTS, EDUCATION_WAREHOUSE
 from peneira.sinks.destination import Destination
 from peneira.sinks.target import Batch
 from peneira.sources.documents import ID
@@ -26,10 +28,11 @@ def start_applicant_file_stream(
     checkpoint: Location,
     interval: str | None = None,
     current_year: int | None = None,
+    headers: Mapping[str, str] = APPLICANT_HEADERS,
 ) -> StreamingQuery:
     """Append each record that no earlier file held. The state keeps 32 bytes per record, not the record."""
     destination.target.create(APPLICANTS)
-    records = file_records(files).withColumn("fingerprint", fingerprint(*RECORD_IDENTITY))
+    records = file_records(files, headers).withColumn("fingerprint", fingerprint(*RECORD_IDENTITY))
 
     def write(unseen: DataFrame, batch: Batch) -> None:
         append_checked(check_file_records(unseen, current_year), destination, batch)

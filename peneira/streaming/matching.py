@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from peneira.operators.columns import union_by_name
-from peneira.operators.conform import rejected
+from peneira.operators.conform import accepted, rejected
 from peneira.operators.grouping import latest_by_key
 from peneira.operators.skew import lookup
 from peneira.records.collections import GRADES, sheet_claims
@@ -25,9 +25,10 @@ from peneira.sources.documents import ID
 from peneira.sources.raw_tables import raw_source
 from peneira.storage import Location
 from peneira.streaming.runner import PENDING_BATCHES, replay, start
-from peneira.workspace import scratch
+from peneira.workspace import cached, scratch
 
 _GRADE = ["source_id", "IdNotas", "nota"]
+_OWNER = ["IdNotas", "claim_id", "id_estudante", "id_bootcamp"]
 _MATCH = "source_id string, IdNotas string, nota double, claim_id string, id_estudante string, id_bootcamp string"
 
 
@@ -54,31 +55,27 @@ class MatchedGrades:
         waiting = F.isnull("claim_id").alias("waiting")
         return self._matches.read().select(*_GRADE, "id_estudante", "id_bootcamp", waiting)
 
-    def merge(self, grade_documents: DataFrame, claims: DataFrame, batch: Batch) -> None:
-        """Match new grades to all known owners, and stored grades to the new ``sheet_claims``."""
-        self.quarantine.append(rejected(GRADES.check(grade_documents)), batch)
-        new_owners = latest_by_key(claims.withColumnRenamed("id_notas", "IdNotas"), ["IdNotas"], ["claim_id"])
-        self._owners.merge(new_owners, batch)
-
-        new_grades = GRADES.loaded(grade_documents, ["IdNotas", "nota"], keep=[ID]).toDF(*_GRADE)
-        matched = lookup(new_grades, self._owners.read(), ["IdNotas"], spread_by=["source_id"])
-        stored = self._matches.table.read().select(*_GRADE, F.col("claim_id").alias("claim_before"))
-        claimed = lookup(stored, new_owners, ["IdNotas"], spread_by=["source_id"])
-        corrected = claimed.where("claim_id is not null and (claim_before is null or claim_before < claim_id)")
-        self._matches.merge(union_by_name(matched, corrected.drop("claim_before")), batch)
-
     def start(self, grades: DataFrame, students: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow both streams of raw documents in one query, so that one checkpoint covers both."""
         self._matches.table.create(StructType.fromDDL(_MATCH))
         arrivals = union_by_name(
-            grades.select(F.struct("*").alias("grade")), sheet_claims(students).select(F.struct("*").alias("claim"))
+            GRADES.check(grades, ["IdNotas"], keep=[ID]).withColumnRenamed(ID, "source_id"),
+            sheet_claims(students).withColumnRenamed("id_notas", "IdNotas"),
         )
-
-        def write(arrived: DataFrame, batch: Batch) -> None:
-            sides = [arrived.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("grade", "claim")]
-            self.merge(*sides, batch)
-
-        return start(arrivals, write, self.folder / "checkpoint", interval)
+        return start(arrivals, self._merge, self.folder / "checkpoint", interval)
+
+    def _merge(self, arrivals: DataFrame, batch: Batch) -> None:
+        """Match the batch's grades to all known owners, and the stored grades to the batch's students."""
+        with cached(arrivals):
+            self.quarantine.append(rejected(arrivals), batch)
+            new_owners = latest_by_key(arrivals.where("claim_id is not null").select(_OWNER), ["IdNotas"], ["claim_id"])
+            self._owners.merge(new_owners, batch)
+
+            matched = lookup(accepted(arrivals).select(_GRADE), self._owners.read(), ["IdNotas"], ["source_id"])
+            stored = self._matches.table.read().select(*_GRADE, F.col("claim_id").alias("claim_before"))
+            claimed = lookup(stored, new_owners, ["IdNotas"], spread_by=["source_id"])
+            corrected = claimed.where("claim_id is not null and (claim_before is null or claim_before < claim_id)")
+            self._matches.merge(union_by_name(matched, corrected.drop("claim_before")), batch)
 
 
 def stream_match_grades_to_students(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from peneira.functions.dates import as_utc
 from peneira.functions.expressions import column
 from peneira.operators.conform import FITS
 from peneira.plans.incremental.students import StudentStates
-from peneira.records.collections import GRADES
+from peneira.records.collections import GRADES, with_storage_time
 from peneira.sinks.destination import Destination
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
@@ -24,7 +24,7 @@ LATE_AFTER_HOURS = 168
 
 def daily_grade_quality(documents: DataFrame) -> DataFrame:
     """Per day on which grade documents were stored, what is wrong with them. Works on batches and streams."""
-    checked = GRADES.check(documents, ["dataInscricao"], keep=["created_at", "data_inscricao"])
+    checked = GRADES.check(with_storage_time(documents), ["dataInscricao"], keep=["created_at", "data_inscricao"])
     enrolled = column("dataInscricao")
     delay_in_microseconds = F.unix_micros(as_utc("created_at")) - F.unix_micros(enrolled)
     return checked.groupBy(column("created_at").cast("date").alias("stored_on")).agg(

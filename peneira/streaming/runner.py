@@ -29,10 +29,12 @@ _BYTES_PER_CORE = 128 << 10
 
 def read_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The files that land at a source's path: whole CSV files, JSON lines, or a table of the given schema."""
+    if Location(spark, source.path).is_file():
+        raise NotADirectoryError(f"a stream needs a folder in which files land, but {source.path} is a file")
     reader = spark.readStream.options(**source.options)
     if source.format == "csv":
         return as_deliveries(reader.text(source.path, wholetext=True))
-    if source.format == "json":
+    if source.format == "json" and source.schema is None:
         return from_json_lines(reader.text(source.path))
     return reader.format(source.format).schema(source.schema).load(source.path)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,3 +49,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch(spark, "step")
     rows.write.parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. The lineage stays, so lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -74,3 +74,29 @@ def test_a_stream_takes_only_the_files_that_are_new(folder, tmp_path, configure)
         (tmp_path / "landing" / f"{name}.json").write_text(f'{{"_id": "{name}", "curso": "direito"}}\n')
         assert main(["stream", "education", *config]) == 0
     assert_rows(_table(folder, "stream_education").select("source_id", "curso"), [("a", "Direito"), ("b", "Direito")])
+
+
+def test_a_local_header_also_applies_to_delivered_files(folder, tmp_path, configure):
+    (tmp_path / "delivered.csv").write_text(",Municipio\n0,natal\n")
+    source = f'[sources.applicant_files]\nformat = "csv"\npath = "{tmp_path}/delivered.csv"'
+    assert main(["load", "load_applicant_files", *configure(f'[headers]\nMunicipio = "cidade"\n{source}')]) == 0
+    assert_rows(_table(folder, "load_applicant_files").select("cidade"), [("Natal",)])
+
+
+def test_catching_up_on_grades_from_json_lines(folder, tmp_path, configure):
+    (tmp_path / "grades.json").write_text('{"nota": 7, "createdAt": "2024-09-06T10:00:00"}\n{"nota": 8}\n')
+    config = configure(f'[sources.grades]\nformat = "json"\npath = "{tmp_path}/grades.json"')
+    assert main(["catch-up", "2024-09-06", "2024-09-07", *config]) == 0
+    assert_rows(_table(folder, "daily_grades").selectExpr("string(run_day)", "nota"), [("2024-09-06", 7.0)])
+
+
+def test_a_stream_refuses_a_single_file(spark, configure, caplog):
+    assert main(["stream", "headcount", *configure()]) == 1
+    assert "needs a folder" in caplog.text
+
+
+def test_a_strict_reload_replaces_the_clean_table_keeps_the_others_and_fails(folder, small_dir, configure):
+    assert main(["run-day", "2024-12-31", *configure()]) == 0
+    assert main(["reload-strictly", *configure()]) == 1
+    assert [ParquetTable(folder / job / "table").version() for job in ("load_grades", "load_bootcamps")] == [1, 2]
+    assert_matches_sql(_table(folder, "load_grades"), loads_sql.GRADE_TABLE, small_dir)
