@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from peneira.catalog import QUERIES
 from peneira.config import Config
-from peneira.plans.incremental.applications import merge_export
+from peneira.plans.incremental.applications import ORIGINS, merge_export
 from peneira.plans.incremental.education import insert_missing
 from peneira.plans.incremental.history import StatusHistory
 from peneira.plans.incremental.recovery import replay_quarantine
@@ -22,7 +22,6 @@ from peneira.plans.loads.catch_up import DailyGrades
 from peneira.plans.loads.publish import publish_by_state
 from peneira.plans.loads.runner import Load, LoadRefused
 from peneira.records.applicants import bind_headers
-from peneira.records.applications import NEWER, OLDER
 from peneira.session import build_session
 from peneira.sinks.csv_files import Publication
 from peneira.sinks.parquet_table import ParquetTable
@@ -118,7 +117,7 @@ def merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
         case "current_students":
             merge_student_documents(read_collection(spark, config.source("students")), destination, batch)
         case "applications":
-            for origin, name in zip((OLDER, NEWER), EXPORTS):
+            for origin, name in zip(ORIGINS, EXPORTS):
                 export = bind_headers(config.source(name).read(spark), config.applicant_headers())
                 merge_export(export, origin, destination, Batch(name, arguments.batch), config.current_year)
         case "student_states":
@@ -196,6 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and give the exit code."""
     arguments = build_parser().parse_args(argv)
     if arguments.command == "list":
         print(*(f"{name}: {_summary(function)}" for name, function in QUERIES.items()), sep="\n")

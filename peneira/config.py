@@ -48,6 +48,7 @@ class Config:
         return {**APPLICANT_HEADERS, **self.headers}
 
     def source(self, name: str) -> Source:
+        """Where the raw table of this name comes from."""
         if name not in self.sources:
             if self.data_dir is None:
                 raise ValueError(f"the configuration needs either [sources.{name}] or a data_dir")

@@ -56,6 +56,7 @@ def is_future_year(year: Column, current_year: int | None) -> Column:
 
 
 def null_future_year(year: Column, current_year: int | None = None) -> Column:
+    """The year unless it is after ``current_year``. Later days of that same year are no typo."""
     return F.when(~is_future_year(year, current_year), year)
 
 
@@ -66,6 +67,7 @@ def calendar_date(year: Column, month: Column, day: Column) -> Column:
 
 
 def is_supported(moment: Column) -> Column:
+    """Whether a date or time falls between ``FIRST_DAY`` and ``LAST_DAY``."""
     return moment.cast("date").between(FIRST_DAY, LAST_DAY)
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import lru_cache, wraps
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,11 +15,29 @@ ColumnOrName = Column | str
 Cleaner = Callable[[Column], Column]
 
 
+def built_once(build: Callable) -> Callable:
+    """Remember the results of a pure function that builds expressions, for as long as their JVM lives.
+
+    Every node of an expression costs several calls into the JVM, so without this a wide table would take
+    longer to plan than a small batch of it takes to run.
+    """
+
+    @lru_cache(maxsize=4096)
+    def in_jvm(_gateway, *arguments, **keywords):
+        return build(*arguments, **keywords)
+
+    @wraps(build)
+    def remembered(*arguments, **keywords):
+        return in_jvm(SparkContext._gateway, *arguments, **keywords)
+
+    return remembered
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-@lru_cache(maxsize=4096)
+@built_once
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col(quoted(name))
@@ -37,7 +56,7 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
-@lru_cache(maxsize=256)
+@built_once
 def _texts(values: tuple[str, ...]) -> Column:
     return constant(values, "array<string>")
 
@@ -47,7 +66,7 @@ def texts(values: Iterable[str]) -> Column:
     return _texts(tuple(values))
 
 
-@lru_cache(maxsize=4096)
+@built_once
 def literal(value: str) -> Column:
     return F.lit(value)
 

@@ -27,10 +27,12 @@ def null_if_any(text: ColumnOrName, values: Iterable[str]) -> Column:
 
 
 def token_to_null(text: ColumnOrName) -> Column:
+    """Null for the ``NULL_TOKENS``."""
     return null_if_any(text, NULL_TOKENS)
 
 
 def unanswered_to_null(text: ColumnOrName) -> Column:
+    """Null for a question that the form marks as ``UNANSWERED``."""
     return null_if_any(text, [UNANSWERED])
 
 

@@ -6,8 +6,9 @@ however many rules there are, and a rule's pattern runs only on texts that conta
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -23,6 +24,8 @@ _BOUNDARY = f"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
 _IGNORE_CASE = "(?iu)"
 # The outline of a text is its upper case with one space for each run of these, and one at either end.
 _SEPARATORS = "[^A-Z0-9]+"
+_RULE_TYPE = "struct<number:int,trigger:string,pattern:string,template:string>"
+_RULES_PER_BLOCK = 10
 
 
 @dataclass(frozen=True)
@@ -63,14 +66,18 @@ class Rule:
 
         Unlike with ``word``, a key that ends in a space or a dot matches only if a word follows it.
         """
-        starts, ends = ("!" if re.match(r"\w", edge) else "=" for edge in (find[0], find[-1]))
-        return cls._between(f"{_IGNORE_CASE if ignore_case else ''}(?<{starts}{_WORD})", find, f"(?{ends}{_WORD})", new)
+        before = f"(?<!{_WORD})" if re.match(r"\w", find[0]) else f"(?<={_WORD})"
+        after = f"(?!{_WORD})" if re.match(r"\w", find[-1]) else f"(?={_WORD})"
+        return cls._between((_IGNORE_CASE if ignore_case else "") + before, find, after, new)
+
+
+def _numbered(rules: Sequence[Rule]) -> list[dict]:
+    return [{"number": number, **asdict(rule)} for number, rule in enumerate(rules, start=1)]
 
 
 def rule_array(rules: Sequence[Rule]) -> Column:
     """The rules as a literal array of structs, each with its ``number`` counted from 1."""
-    numbered = [{"number": number, **asdict(rule)} for number, rule in enumerate(rules, start=1)]
-    return constant(numbered, "array<struct<number:int,trigger:string,pattern:string,template:string>>")
+    return constant(_numbered(rules), f"array<{_RULE_TYPE}>")
 
 
 def apply_rule(text: ColumnOrName, rule: Column) -> Column:
@@ -85,22 +92,36 @@ def trace_rules(text: ColumnOrName, rules: Sequence[Rule]) -> Column:
         outline = F.regexp_replace(F.concat(literal(" "), F.upper(F.lower(current)), literal(" ")), _SEPARATORS, " ")
         return F.struct(current.alias("text"), outline.alias("outline"), fired.alias("fired"))
 
-    def step(before: Column, rule: Column) -> Column:
+    def may_match(before: Column, rule: Column) -> Column:
+        return F.contains(before["outline"], rule["trigger"])
+
+    def apply_one(before: Column, rule: Column) -> Column:
         def after(result: Column) -> Column:
             fired = F.array_append(before["fired"], rule["number"])
             return F.when(result != before["text"], state(result, fired)).otherwise(before)
 
-        may_match = F.contains(before["outline"], rule["trigger"])
-        return F.when(may_match, let(apply_rule(before["text"], rule), after)).otherwise(before)
+        return F.when(may_match(before, rule), let(apply_rule(before["text"], rule), after)).otherwise(before)
+
+    # Spark copies the state at every step of a fold, so blocks of rules that cannot match are skipped whole.
+    def apply_block(before: Column, block: Column) -> Column:
+        is_relevant = F.exists(block, lambda rule: may_match(before, rule))
+        return F.when(is_relevant, F.aggregate(block, before, apply_one)).otherwise(before)
+
+    blocks = constant(list(itertools.batched(_numbered(rules), _RULES_PER_BLOCK)), f"array<array<{_RULE_TYPE}>>")
+    return F.aggregate(blocks, state(as_column(text), constant([], "array<int>")), apply_block)
+
 
-    return F.aggregate(rule_array(rules), state(as_column(text), constant([], "array<int>")), step)
+def _any_of(keys: Iterable[str]) -> str:
+    """A pattern for any of the keys. Grouping them by first character spares most from being tried."""
+    by_initial = itertools.groupby(sorted(keys), key=lambda key: key[0])
+    branches = (f"{re.escape(first)}(?:{'|'.join(re.escape(key[1:]) for key in group)})" for first, group in by_initial)
+    return f"(?:{'|'.join(branches)})"
 
 
 def replace_terms(text: ColumnOrName, terms: Replacements, ignore_case: bool = True) -> Column:
     """Replace whole words and phrases, in order. One scan lets texts without any key skip the rules."""
     rules = [Rule.term(find, new, ignore_case) for find, new in terms]
-    keys = "|".join(re.escape(find) for find, _ in terms)
-    any_key = f"{_IGNORE_CASE if ignore_case else ''}{_BOUNDARY}(?:{keys}){_BOUNDARY}"
+    any_key = (_IGNORE_CASE if ignore_case else "") + _BOUNDARY + _any_of(find for find, _ in terms) + _BOUNDARY
     return let(text, lambda value: F.when(value.rlike(any_key), trace_rules(value, rules)["text"]).otherwise(value))
 
 

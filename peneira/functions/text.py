@@ -46,6 +46,7 @@ def capitalize(text: ColumnOrName) -> Column:
 
 
 def remove_literal(text: ColumnOrName, unwanted: str) -> Column:
+    """Delete every occurrence of ``unwanted``."""
     return F.replace(as_column(text), F.lit(unwanted))
 
 

@@ -3,24 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import lru_cache, reduce
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from peneira.functions.expressions import Cleaner, column, constant
+from peneira.functions.expressions import Cleaner, built_once, column, constant
 from peneira.functions.missing import nan_to_null
 
 
-@lru_cache(maxsize=4096)
+@built_once
 def cleaned(name: str, *cleaners: Cleaner, alias: str | None = None) -> Column:
-    """Column ``name`` after each of ``cleaners`` in turn, under its own name or ``alias``.
-
-    Cleaners are pure, so the expression is built once: wide tables would otherwise spend longer on
-    building their plan in Python than on running it over a small batch.
-    """
+    """Column ``name`` after each of the pure ``cleaners`` in turn, under its own name or ``alias``."""
     return reduce(lambda value, clean: clean(value), cleaners, column(name)).alias(alias or name)
 
 
@@ -40,6 +36,7 @@ def nans_to_null(rows: DataFrame) -> DataFrame:
 
 
 def drop_if_present(rows: DataFrame, *names: str) -> DataFrame:
+    """Drop these columns; those that do not exist are no error."""
     return rows.drop(*names)
 
 
@@ -97,6 +94,7 @@ def once(*values: Column) -> Column:
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add one expensive column; see ``once``."""
     return rows.select("*", once(value.alias(name)))
 
 

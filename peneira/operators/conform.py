@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peneira.functions.dates import as_utc
-from peneira.functions.expressions import Cleaner, as_text, column
+from peneira.functions.expressions import Cleaner, as_text, built_once, column
 from peneira.functions.nested import to_json_text
 from peneira.functions.typed import read_boolean, read_double, read_integer
 from peneira.operators.columns import cleaned, with_column_once
@@ -60,7 +59,7 @@ def conversion(found: T.DataType, declared: T.DataType) -> tuple[Cleaner, ...] |
     return None
 
 
-@cache
+@built_once
 def _checked_reading(name: str, recipe: Recipe, declared: T.DataType) -> tuple[Column, Column, Column]:
     """A conversion that can fail, its result once stored in ``_READINGS``, and the reason if it failed."""
     given = recipe.build(name)

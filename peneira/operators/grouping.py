@@ -36,6 +36,7 @@ def cells(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> Da
 
 
 def count_rows(rows: DataFrame, keys: Sequence[ColumnOrName], count_as: str = "n_rows") -> DataFrame:
+    """The number of rows for each combination of ``keys``."""
     return rows.groupBy(*map(as_column, keys)).agg(F.count("*").alias(count_as))
 
 

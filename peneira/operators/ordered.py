@@ -31,18 +31,21 @@ class Running:
     looks_ahead: bool
 
     def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The value as a window over the group, or over one chunk of it."""
         # Looking ahead is looking back in reverse order: a frame open towards the end takes quadratic time.
         sorting = [column(name).desc() if self.looks_ahead else column(name) for name in order]
         frame = Window.partitionBy(*keys).orderBy(*sorting).rowsBetween(Window.unboundedPreceding, -1)
         return (F.sum(self.value) if self.adds_up else F.last(self.value, ignorenulls=True)).over(frame)
 
     def of_whole_chunk(self, order: Sequence[str]) -> Column:
+        """The aggregate that a chunk passes on to the chunks beyond it."""
         if self.adds_up:
             return F.sum(self.value)
         nearest = F.min_by if self.looks_ahead else F.max_by
         return nearest(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
     def combine(self, *nearest_first: Column) -> Column:
+        """Join what was gathered in the own chunk with what came from the others."""
         if self.adds_up:
             return sum(F.coalesce(part, F.lit(0)) for part in nearest_first)
         return F.coalesce(*nearest_first)
@@ -59,10 +62,12 @@ def following(value: Column) -> Running:
 
 
 def total_before(value: Column) -> Running:
+    """The sum over the rows before the row; 0 if there are none."""
     return Running(value, adds_up=True, looks_ahead=False)
 
 
 def total_after(value: Column) -> Running:
+    """The sum over the rows after the row; 0 if there are none."""
     return Running(value, adds_up=True, looks_ahead=True)
 
 
@@ -91,6 +96,7 @@ class OrderedGroups:
         return self.chunked.drop(_CHUNK)
 
     def where(self, condition: Column) -> OrderedGroups:
+        """Keep only some rows, in the same groups and chunks."""
         return replace(self, chunked=self.chunked.where(condition))
 
     def with_running(self, **columns: Running) -> OrderedGroups:

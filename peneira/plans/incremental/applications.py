@@ -2,45 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.functions.expressions import column, texts
 from peneira.functions.missing import blank_to_null
-from peneira.operators.columns import cleaned, select_ordered, union_by_name
+from peneira.operators.columns import cleaned, select_or_null, select_ordered
 from peneira.operators.conform import accepted, rejected
-from peneira.records.applicants import EXPORT_YEAR, labelled_exports, loaded_applicants
-from peneira.records.applications import (
-    KEY,
-    NEWER,
-    OLDER,
-    ONLY_IN_OLDER,
-    check_applications,
-    label_export,
-    newest_applications,
-    with_application_key,
-)
-from peneira.schemas import APPLICANTS, SHARED_EXPORT_COLUMNS
+from peneira.operators.grouping import latest_by_key
+from peneira.records.applicants import EXPORT_YEAR, STRICT_COLUMNS, cleaned_answer, labelled_exports, loaded_applicants
+from peneira.records.applications import EXPORT_ORDER, KEY, check_applications, with_application_key
+from peneira.schemas import APPLICANTS, EXPORT_COLUMNS, SHARED_EXPORT_COLUMNS, source_name
 from peneira.sinks.destination import Destination
 from peneira.sinks.target import Batch
 from peneira.sources.raw_tables import EXPORTS, read_exports
 
+ORIGINS = ("a", "b")
+MOTHERS_NAME = "nomeMae"
+
+
+def _updated(stored: DataFrame, arrived: DataFrame, lacking: Sequence[str]) -> DataFrame:
+    """The table after a merge. An arriving row replaces every value, even with null, but those ``lacking``."""
+    values = F.struct(*(column(name) for name in arrived.columns if name not in KEY))
+    paired = stored.select(*KEY, values.alias("old")).join(arrived.select(*KEY, values.alias("new")), list(KEY), "full")
+    old, new = column("old"), column("new")
+    merged = paired.withColumn("winner", F.coalesce(new, old)).select("*", "winner.*")
+    origin = F.when(old["origin"] != new["origin"], "both").otherwise(column("origin"))
+    return merged.withColumns({"origin": origin, **{name: old[name] for name in lacking}})
+
 
 def merge_export(
     export: DataFrame, origin: str, destination: Destination, batch: Batch, current_year: int | None = None
 ) -> None:
-    """Merge one raw export, ``OLDER`` or ``NEWER``, into the table of one row per person and day."""
-    checked = check_applications(label_export(export, origin), current_year=current_year)
+    """Merge a raw export, whose first column numbers its rows, into the table of one row per person and day."""
+    numbered = export.withColumns({"source": F.lit(origin), "row_no": column(export.columns[0]).try_cast("bigint")})
+    forms = select_or_null(numbered, (*EXPORT_ORDER, *EXPORT_COLUMNS))
+    # Only the key and the strict columns decide which row wins, so the others are cleaned for the winners alone.
+    later = [name for name in APPLICANTS.names if name not in (*KEY, *STRICT_COLUMNS)]
+    checked = check_applications(forms, (), keep=[*map(source_name, later)], current_year=current_year)
     destination.quarantine.append(rejected(checked), batch)
-    table = destination.target
-    candidates = union_by_name(accepted(checked), table.read()) if table.exists() else accepted(checked)
-    table.replace(newest_applications(candidates), batch)
+
+    winners = latest_by_key(accepted(checked), KEY, ["row_no"])
+    answers = [cleaned_answer(name, current_year) for name in later]
+    rows = winners.select(*KEY, *STRICT_COLUMNS, *answers, column("source").alias("origin"))
+    if destination.target.exists():
+        lacking = [name for name in (*later, *STRICT_COLUMNS) if source_name(name) not in export.columns]
+        rows = _updated(destination.target.read(), rows, lacking)
+    destination.target.replace(select_ordered(rows, ("person_no", *APPLICANTS.names, "origin")), batch)
 
 
 def upsert_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newer export into the table built from the older one, keeping one row per application."""
     destination = Destination.in_scratch(spark, "applications")
-    for origin, export in zip((OLDER, NEWER), read_exports(spark, data_dir, spread=True)):
+    for origin, export in zip(ORIGINS, read_exports(spark, data_dir)):
         merge_export(export, origin, destination, Batch(f"export-{origin}"), EXPORT_YEAR)
     return destination.target.read()
 
@@ -69,8 +85,8 @@ def diff_applicant_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_repeats(applicants: DataFrame) -> DataFrame:
     """Join loaded rows that are equal but for the mother's name, keeping that name and counting the copies."""
-    copies = applicants.groupBy(*(column(name) for name in APPLICANTS.names if name != ONLY_IN_OLDER))
-    joined = copies.agg(F.max(ONLY_IN_OLDER).alias(ONLY_IN_OLDER), F.count("*").alias("n_copies"))
+    copies = applicants.groupBy(*(column(name) for name in APPLICANTS.names if name != MOTHERS_NAME))
+    joined = copies.agg(F.max(MOTHERS_NAME).alias(MOTHERS_NAME), F.count("*").alias("n_copies"))
     return select_ordered(joined, (*APPLICANTS.names, "n_copies"))
 
 

@@ -62,10 +62,12 @@ class StudentStates:
         self._merge(as_changes, batch)
 
     def merge_changes(self, changes: DataFrame, batch: Batch) -> None:
+        """Apply a batch of the feed, and quarantine the changes that cannot be applied."""
         self.destination.quarantine.append(ignored_changes(changes), batch)
         self._merge(add_null_column(usable_changes(changes), ID), batch)
 
     def read(self) -> DataFrame:
+        """The students who are not deleted."""
         return self._table.read().where(~is_delete()).select(STUDENT, *_TRACKED, "cep", "changed_at")
 
     def _merge(self, changes: DataFrame, batch: Batch) -> None:

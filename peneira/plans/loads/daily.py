@@ -55,6 +55,7 @@ class Warehouse:
 
     @property
     def education_export(self) -> Publication:
+        """Where the relational load publishes its rows as CSV."""
         return Publication(self.folder / RELATIONAL_JOB / "csv")
 
     def run_log(self) -> DataFrame:

@@ -44,6 +44,7 @@ class WideTable:
     max_columns: int = 1_000
 
     def columns_by_key(self) -> dict[str, str]:
+        """The column that holds each document key so far."""
         table = self.destination.target
         schema = table.read().schema if table.exists() else []
         return {field.metadata[_KEY_METADATA]: field.name for field in schema if _KEY_METADATA in field.metadata}

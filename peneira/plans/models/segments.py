@@ -50,7 +50,9 @@ def train_segments(profiles: DataFrame, store: ModelStore, n_segments: int = N_S
     moments = [F.array(F.avg(name), F.stddev(name)).alias(name) for name in NUMBERS]
     scales = profiles.agg(F.count("*").alias("n_people"), *moments).first().asDict()
     if n_people := scales.pop("n_people"):
-        model = KMeans(k=n_segments, seed=0, maxIter=15, tol=0.02, solver="row").fit(_with_features(profiles, scales))
+        # The first centres are drawn by position, so the seed repeats them only if the rows have a fixed order.
+        points = _with_features(profiles.repartition("person_no").sortWithinPartitions("person_no"), scales)
+        model = KMeans(k=n_segments, seed=0, maxIter=15, tol=0.02, solver="row").fit(points)
         store.folder.create_json("scales.json", scales)
         store.save(model)
         store.report({"n_people": n_people, "mean_squared_distance": model.summary.trainingCost / n_people})

@@ -17,7 +17,7 @@ from peneira.operators.columns import add_null_column
 from peneira.operators.grouping import count_rows
 from peneira.operators.ordered import total_before
 from peneira.storage import Location
-from peneira.workspace import cached
+from peneira.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ class LinearModel:
         """Fit and save a model, unless there are no labels or a class is missing. Equal examples become a weight."""
         labelled = examples.where(column(self.label).isNotNull())
         weighted = count_rows(labelled, [*self.inputs, column(self.label).cast("double").alias("label")], "weight")
-        with cached(self._with_features(weighted).select("features", "label", "weight")) as training:
+        with cached(self._with_features(materialize(weighted)).select("features", "label", "weight")) as training:
             n_rows, lowest, highest = training.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
             if n_rows and (lowest < highest or not self.binary):
                 family = "binomial" if self.binary else "gaussian"

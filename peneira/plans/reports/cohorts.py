@@ -20,6 +20,7 @@ TOP_STUDENTS = 10
 
 
 def sheet_means(grade_documents: DataFrame) -> DataFrame:
+    """Per grade sheet, the number and the mean of the grades that load."""
     grades = GRADES.loaded(grade_documents, ["IdNotas", "nota"])
     return grades.groupBy("IdNotas").agg(F.count("nota").alias("n_grades"), F.avg("nota").alias("mean_grade"))
 

@@ -25,6 +25,7 @@ BASELINE_DAYS = 28
 
 
 def read_applications(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The key and these columns of the applications in a data folder."""
     return current_applications(*read_exports(spark, data_dir), columns)
 
 

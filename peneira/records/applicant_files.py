@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions.csv_text import csv_fields, csv_records
-from peneira.functions.expressions import column, constant, is_one_of, let, texts
+from peneira.functions.expressions import built_once, column, constant, is_one_of, let, texts
 from peneira.functions.missing import token_to_null
 from peneira.operators.columns import with_column_once
 from peneira.operators.conform import Origin
@@ -64,7 +63,7 @@ def file_records(files: DataFrame, known: Mapping[str, str] = APPLICANT_HEADERS)
     )
 
 
-@cache
+@built_once
 def _answer_columns() -> tuple[Column, ...]:
     return tuple(F.get("answers", position).alias(name) for position, name in enumerate(EXPORT_COLUMNS))
 

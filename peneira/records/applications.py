@@ -7,18 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peneira.functions.expressions import column
 from peneira.functions.identifiers import person_number
-from peneira.operators.columns import cleaned, once, select_or_null, select_ordered, union_by_name
+from peneira.operators.columns import cleaned, once, select_ordered
 from peneira.operators.conform import Origin, accepted
-from peneira.records.applicants import EXPORT_YEAR, check_applicants, cleaned_answer
-from peneira.schemas import APPLICANTS, EXPORT_COLUMNS
+from peneira.operators.grouping import latest_by_key
+from peneira.records.applicants import EXPORT_YEAR, check_applicants, cleaned_answer, labelled_exports
 
 KEY = ("person_no", "dataInscricao")
-OLDER, NEWER, BOTH = "a", "b", "both"
+# The names of the exports sort from older to newer, and row numbers grow within each.
+EXPORT_ORDER = ("source", "row_no")
 APPROVED, REFUSED = "Aprovado", "Reprovado"
-# The newer form lacks this answer, so its rows must not erase what the older one knew.
-ONLY_IN_OLDER = "nomeMae"
 
 
 def with_application_key(export: DataFrame, current_year: int | None = EXPORT_YEAR) -> DataFrame:
@@ -27,51 +25,19 @@ def with_application_key(export: DataFrame, current_year: int | None = EXPORT_YE
     return export.select("*", once(person_no, cleaned_answer("dataInscricao", current_year)))
 
 
-def label_export(export: DataFrame, name: str) -> DataFrame:
-    """A raw export with ``OLDER`` or ``NEWER`` as its ``origin``, its first column as ``row_no``, and 46 answers."""
-    labelled = export.withColumns({"row_no": column(export.columns[0]).try_cast("bigint"), "origin": F.lit(name)})
-    return select_or_null(labelled, ("origin", "row_no", *EXPORT_COLUMNS))
-
-
 def check_applications(
-    labelled: DataFrame, columns: Sequence[str] | None = None, current_year: int | None = EXPORT_YEAR
+    forms: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), current_year: int | None = EXPORT_YEAR
 ) -> DataFrame:
-    """Clean and ``conform`` rows of ``label_export``. Those without a whole key do not fit."""
+    """``check_applicants`` for raw rows with the ``EXPORT_ORDER`` columns. Those without a whole key do not fit."""
     origin = Origin(
-        source_id=F.concat_ws(":", "origin", "row_no"),
-        problem=F.when(column("person_no").isNull(), "no person number").when(F.isnull("dataInscricao"), "no day"),
-    )
-    answers = [name for name in (APPLICANTS.names if columns is None else columns) if name not in KEY]
-    keyed = with_application_key(labelled, current_year)
-    return check_applicants(keyed, current_year, answers, keep=(*KEY, "origin", "row_no"), origin=origin)
-
-
-def newest_applications(candidates: DataFrame) -> DataFrame:
-    """One row per key out of accepted rows, which may be mixed with an earlier result of this function.
-
-    A row that the newer export has seen beats one that it has not, and then the greater row number wins. A
-    stored row has no row number, so it yields to a row of the same standing that is merged later.
-    """
-    answers = [name for name in APPLICANTS.names if name in candidates.columns]
-    replaced = [name for name in answers if name not in (*KEY, ONLY_IN_OLDER)]
-    source, row_no = column("origin"), column("row_no")
-    gathered = candidates.groupBy(*KEY).agg(
-        F.max_by(F.struct(row_no, *map(column, replaced)), F.struct(source != OLDER, row_no)).alias("winner"),
-        F.bool_or(source != NEWER).alias("in_older"),
-        F.bool_or(source != OLDER).alias("in_newer"),
-        *(
-            F.max_by(name, F.when(source != NEWER, F.struct(row_no))).alias(name)
-            for name in answers
-            if name == ONLY_IN_OLDER
-        ),
+        source_id=F.concat_ws(":", *EXPORT_ORDER),
+        problem=F.when(F.isnull("person_no"), "no person number").when(F.isnull("dataInscricao"), "no day"),
     )
-    seen_in = F.when(~column("in_newer"), OLDER).when(~column("in_older"), NEWER).otherwise(BOTH)
-    return select_ordered(gathered.select("*", "winner.*", seen_in.alias("origin")), ("person_no", *answers, "origin"))
+    keyed = with_application_key(forms, current_year)
+    return check_applicants(keyed, current_year, columns, keep=(*KEY, *EXPORT_ORDER, *keep), origin=origin)
 
 
 def current_applications(older: DataFrame, newer: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``KEY`` and ``columns`` of the table that merging both exports gives, computed without storing it."""
-    both = union_by_name(older.withColumn("origin", F.lit(OLDER)), newer.withColumn("origin", F.lit(NEWER)))
-    candidates = accepted(check_applications(both, columns))
-    newest = newest_applications(select_ordered(candidates, (*KEY, "origin", "row_no", *columns)))
-    return select_ordered(newest, (*KEY, *columns))
+    """``KEY`` and some ``columns`` that both exports have, as merging them would give, without storing a table."""
+    forms = accepted(check_applications(labelled_exports(older, newer), columns))
+    return latest_by_key(select_ordered(forms, (*KEY, *EXPORT_ORDER, *columns)), KEY, EXPORT_ORDER).drop(*EXPORT_ORDER)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from peneira.functions.cleaners import repaired_title
 from peneira.functions.dates import as_utc, day_first_date, lenient_timestamp
-from peneira.functions.expressions import column, is_one_of
+from peneira.functions.expressions import built_once, column, is_one_of
 from peneira.functions.missing import NULL_TOKENS, fill_null
 from peneira.functions.nested import clean_json_field, holds_non_string
 from peneira.operators.conform import Origin, conform
@@ -33,8 +32,9 @@ def raw_field(key: str) -> Column:
     return column(PARSED)[key]
 
 
-@cache
+@built_once
 def is_non_string(key: str) -> Column:
+    """Whether the key holds a list, object, number or boolean."""
     return holds_non_string(TEXT, key, raw_field(key))
 
 
@@ -43,14 +43,14 @@ def string_field(key: str) -> Column:
     return F.when(~is_non_string(key), raw_field(key))
 
 
-@cache
+@built_once
 def _loadable_text(key: str) -> Column:
     if key == HISTORY_ID:
         return clean_json_field(TEXT, key, raw_field(key))
     return clean_json_field(TEXT, key, raw_field(key), repaired_title)
 
 
-@cache
+@built_once
 def warehouse_value(key: str) -> Column:
     """The warehouse takes null tokens for missing values, and reads dates in any of the usual forms."""
     if key in DATE_FIELDS:
@@ -59,7 +59,7 @@ def warehouse_value(key: str) -> Column:
     return (fill_null(text) if key in TEXT_FIELDS else text).alias(key)
 
 
-@cache
+@built_once
 def relational_value(key: str) -> Column:
     """The relational table takes null tokens for text, and reads only day-first dates."""
     if key in DATE_FIELDS:

@@ -66,6 +66,7 @@ class Publication:
             self._restore_earlier()
 
     def publish_csv(self, rows: DataFrame) -> None:
+        """Make ``rows`` the current edition."""
         self.publish(lambda edition: write_csv(rows, edition))
 
     def _restore_earlier(self) -> None:

@@ -33,4 +33,5 @@ class Destination:
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, purpose: str) -> Destination:
+        """A destination for a trial run, which lasts until the application ends."""
         return cls.under(scratch(spark, purpose))

@@ -35,6 +35,8 @@ class _Version:
 
 @dataclass(frozen=True)
 class ParquetTable:
+    """The table in a folder. Every write that names a ``Batch`` does nothing if that batch is in already."""
+
     location: Location
 
     def version(self) -> int:
@@ -65,6 +67,7 @@ class ParquetTable:
             self._commit(_Version(), schema, {}, None)
 
     def replace(self, rows: Rows, batch: Batch | None = None) -> None:
+        """Make ``rows``, with their columns, the whole table."""
         version = self._latest()
         if not version.holds(batch):
             self._commit(version, rows.schema, {f"write-{version.number + 1}": self._store(rows)}, batch)

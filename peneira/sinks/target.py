@@ -39,11 +39,15 @@ def as_data_frame(rows: Rows) -> DataFrame:
 
 
 class Replaceable(Protocol):
+    """A target for full loads."""
+
     def replace(self, rows: Rows) -> None:
         """Make ``rows`` the whole content. After a failure the earlier content is still there."""
 
 
 class Appendable(Protocol):
+    """A target that keeps its earlier rows."""
+
     def read(self) -> DataFrame:
         """The current content."""
 

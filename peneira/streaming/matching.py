@@ -52,6 +52,7 @@ class MatchedGrades:
         return KeyedTable(ParquetTable(self.folder / "matches"), ["source_id"], ["claim_id"], PENDING_BATCHES)
 
     def read(self) -> DataFrame:
+        """One row per grade, which is ``waiting`` while no student has claimed its sheet."""
         waiting = F.isnull("claim_id").alias("waiting")
         return self._matches.read().select(*_GRADE, "id_estudante", "id_bootcamp", waiting)
 

@@ -11,6 +11,7 @@ from peneira.functions.expressions import column
 from peneira.operators.conform import FITS
 from peneira.plans.incremental.students import StudentStates
 from peneira.records.collections import GRADES, with_storage_time
+from peneira.session import temporary_settings
 from peneira.sinks.destination import Destination
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
@@ -20,6 +21,7 @@ from peneira.streaming.runner import PENDING_BATCHES, replay, start
 from peneira.workspace import scratch
 
 LATE_AFTER_HOURS = 168
+DAY_STATE_PARTITIONS = 8
 
 
 def daily_grade_quality(documents: DataFrame) -> DataFrame:
@@ -47,7 +49,9 @@ def start_grade_quality_stream(
         # The state is saved only if the batch is computed, so a repeated batch is written again, not skipped.
         figures.replace(all_days)
 
-    return start(days, write, checkpoint, interval, mode="complete")
+    # A stream keeps the shuffle partitions that it starts with, and maintains a state store for each.
+    with temporary_settings(days.sparkSession, {"spark.sql.shuffle.partitions": str(DAY_STATE_PARTITIONS)}):
+        return start(days, write, checkpoint, interval, mode="complete")
 
 
 def stream_grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +64,7 @@ def stream_grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headcount(states: DataFrame) -> DataFrame:
+    """The students per bootcamp and status, with the time of the latest change among them."""
     return states.groupBy("id_bootcamp", "status_no_bootcamp").agg(
         F.count("*").alias("n_students"), F.max("changed_at").alias("last_changed_at")
     )

@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 
 from peneira.operators.skew import HOT_KEY_SETTING
-from peneira.session import build_session
+from peneira.session import build_session, temporary_settings
 from peneira.storage import Location
 from tests.odd_rows import write_odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -50,5 +49,5 @@ def folder(spark, tmp_path) -> Location:
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths meant for large ones: no broadcasts, and any big share is a hot key."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "1"}):
         yield

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from peneira.functions import dates
-from tests.support import assert_gives, evaluate, settings
+from peneira.session import temporary_settings
+from tests.support import assert_gives, evaluate
 
 
 def _day_or_none(year, month, day):
@@ -74,7 +75,7 @@ def test_readings_keep_the_wall_clock_in_any_session_zone(spark, zone):
     # The second of these times was skipped by daylight saving in São Paulo.
     texts = ["2020-04-03T10:20:30.900-03:00", "2018-11-04 00:30:00", "25/04/1700"]
     moments = [dt.datetime(2020, 4, 3, 10, 20, 30), dt.datetime(2018, 11, 4, 0, 30), dt.datetime(1700, 4, 25)]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
         as_text = evaluate(spark, lambda text: dates.format_timestamp(dates.lenient_timestamp(text)), texts)
         seconds = evaluate(spark, lambda text: F.unix_seconds(dates.as_utc(dates.lenient_timestamp(text))), texts)
     assert as_text == list(map(str, moments))

@@ -8,7 +8,6 @@ from peneira.plans.incremental.history import StatusHistory
 from peneira.plans.incremental.recovery import replay_quarantine
 from peneira.plans.incremental.students import StudentStates, merge_student_documents
 from peneira.plans.loads.runner import Load
-from peneira.records.applications import NEWER, OLDER
 from peneira.records.collections import GRADES
 from peneira.schemas import EDUCATION_RELATIONAL
 from peneira.sinks.destination import Destination
@@ -49,9 +48,9 @@ def test_late_changes_correct_the_stored_periods(spark, odd_dir, folder, as_if_l
     assert_matches_sql(history.periods.read(), sql.STATUS_PERIODS, odd_dir)
 
 
-def test_exports_may_be_merged_in_any_order_and_again(spark, odd_dir, folder):
-    destination, exports = Destination.under(folder), dict(zip((OLDER, NEWER), read_exports(spark, odd_dir)))
-    for number, origin in enumerate((NEWER, OLDER, NEWER)):
+def test_an_export_may_be_merged_again_and_keeps_the_column_that_it_lacks(spark, odd_dir, folder):
+    destination, exports = Destination.under(folder), dict(zip("ab", read_exports(spark, odd_dir)))
+    for number, origin in enumerate("bab"):
         merge_export(exports[origin], origin, destination, Batch("test", number), 2024)
     assert_matches_sql(destination.target.read(), sql.CURRENT_APPLICATIONS, odd_dir)
     assert {"no person number", "no day"} <= {row.reason for row in destination.quarantine.read().collect()}

@@ -116,7 +116,9 @@ def test_segments_find_planted_groups(spark, folder):
     assert_rows(summary.select("n_people", "mean_age", "usual_uf"), [(20, 19.0, "SP"), (10, 54.0, "BA")])
 
 
-def test_every_applicant_is_in_one_segment(spark, odd_dir):
-    sizes = [row.n_people for row in segments.describe_applicant_segments(spark, odd_dir).collect()]
+def test_every_applicant_is_in_one_segment_and_a_rerun_agrees(spark, odd_dir):
+    summary = segments.describe_applicant_segments(spark, odd_dir).collect()
+    assert_rows(segments.describe_applicant_segments(spark, odd_dir), summary)
+    sizes = [row.n_people for row in summary]
     assert len(sizes) == segments.N_SEGMENTS
     assert [(sum(sizes),)] == sql_rows(f"SELECT count(DISTINCT person_no) FROM ({APPLICATIONS})", odd_dir)

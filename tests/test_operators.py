@@ -26,8 +26,9 @@ from peneira.operators.ordered import (
 )
 from peneira.operators.similarity import near_matches, similar_pairs
 from peneira.operators.skew import hot_keys, lookup
+from peneira.session import temporary_settings
 from tests import plain_python
-from tests.support import assert_rows, frame, plan_of, rows_of, settings
+from tests.support import assert_rows, frame, plan_of, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -37,7 +38,7 @@ def _skewed_keys(chance, n):
 
 
 def _largest_partition(rows):
-    return max(Counter(rows_of(rows.select(F.spark_partition_id(), F.hash("*") * 0))).values())
+    return max(Counter(rows_of(rows.select(F.spark_partition_id()))).values())
 
 
 def test_column_steps(spark):
@@ -74,7 +75,7 @@ def test_lookup_spreads_hot_and_null_keys(spark, as_if_large):
     values = {"hot": 0, "key1": 1, "unused": 2}
     table = frame(spark, "key string, value int", [*values.items(), (None, 3)])
     assert len(hot_keys(rows, ["key"])) == 2
-    with settings(spark, NO_COALESCING):
+    with temporary_settings(spark, NO_COALESCING):
         joined = lookup(rows, table, ["key"], spread_by=["id"])
         assert_rows(joined, [(key, number, values.get(key)) for number, key in enumerate(keys)])
         assert _largest_partition(joined) < keys.count("hot") * 0.75
@@ -83,7 +84,7 @@ def test_lookup_spreads_hot_and_null_keys(spark, as_if_large):
 def test_lookup_broadcasts_only_within_the_limit(spark):
     rows, table = spark.range(100), spark.range(100).withColumn("value", F.lit(1))
     assert "Broadcast" in plan_of(lookup(rows, table, ["id"], spread_by=["id"]))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         assert "Broadcast" not in plan_of(lookup(rows, table, ["id"], spread_by=["id"]))
 
 
@@ -142,7 +143,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links_over_many_tasks(spark
         *((2_000, leaf) for leaf in range(2_001, 3_000)),
         *((chance.randrange(4_000, 4_300), chance.randrange(4_300, 4_600)) for _ in range(300)),
     ]
-    with settings(spark, NO_COALESCING):
+    with temporary_settings(spark, NO_COALESCING):
         labelled = connected_components(frame(spark, "a int, b int", [*links, (None, 1), (9_000, 9_000)]))
     members = defaultdict(list)
     for node, component in rows_of(labelled):

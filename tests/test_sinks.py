@@ -1,10 +1,12 @@
 import datetime as dt
 import itertools
 import random
+from types import SimpleNamespace
 
 import pytest
 
 from peneira import workspace
+from peneira.session import temporary_settings
 from peneira.sinks.connector_table import ConnectorTable
 from peneira.sinks.csv_files import Publication, read_written_csv, write_csv
 from peneira.sinks.jdbc_table import JdbcTable
@@ -12,7 +14,7 @@ from peneira.sinks.keyed_table import KeyedTable
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.storage import Location
-from tests.support import assert_rows, frame, new_database, settings, stop_once
+from tests.support import assert_rows, frame, new_database, stop_once
 
 
 def _failing_rows(spark):
@@ -129,8 +131,15 @@ def test_a_connector_table_is_replaced_and_never_points_at_files(spark):
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {workspace.SHARED_FOLDER_SETTING: str(tmp_path)}):
+    with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with temporary_settings(spark, {workspace.SHARED_FOLDER_SETTING: str(tmp_path)}):
             stored = workspace.materialize(spark.range(2))
     assert_rows(stored, [(0,), (1,)])
     assert all(str(tmp_path) in name for name in stored.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
+        workspace.shared_folder(cluster)
