@@ -47,11 +47,10 @@ class StudentStates:
     """
 
     destination: Destination
-    max_pending: int = 0
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.destination.target, [STUDENT], [*CHANGE_ORDER, ID], self.max_pending)
+        return KeyedTable(self.destination.target, [STUDENT], [*CHANGE_ORDER, ID])
 
     def merge_snapshot(self, documents: DataFrame, batch: Batch) -> None:
         """Start from the collection. A document has no time, so any change counts as later."""

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from peneira.sinks.target import Batch, Rows, Written, as_data_frame
+from peneira.sinks.target import Batch, Rows, Written, as_data_frame, read_folders
 from peneira.storage import Location
 
 _PART = "table_part"
@@ -54,12 +54,16 @@ class ParquetTable:
         """The Parquet folders that make up the table now, for readers other than this library."""
         return self._folders(self._latest())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the result."""
+    def new_folder(self) -> Location:
+        """An unused folder within the table. What is written there is no part of it until a write says so."""
+        return (self.location / "data").fresh("rows")
+
+    def read(self, parts: slice = slice(None)) -> DataFrame:
+        """The table as it is now, or some of its ``parts``, oldest first. Later writes do not change the result."""
         version = self._latest()
         if version.schema is None:
             raise FileNotFoundError(f"no table was written at {self.location.uri}")
-        return self.location.spark.read.schema(StructType.fromJson(version.schema)).parquet(*self._folders(version))
+        return read_folders(self.location.spark, self._folders(version)[parts], StructType.fromJson(version.schema))
 
     def create(self, schema: StructType) -> None:
         """Start the table with no rows, unless it exists."""
@@ -86,7 +90,7 @@ class ParquetTable:
         """
         version = self._latest()
         schema = _widened(version, rows.schema)
-        folder = (self.location / "data").fresh("parts")
+        folder = self.new_folder()
         # Rebalancing gives a small part one file and still splits a large one over many tasks.
         labelled = rows.withColumn(_PART, rows[by].cast("string")).hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(folder.uri)
@@ -100,7 +104,7 @@ class ParquetTable:
                 return None
             if inside := rows.folder.relative_to(self.location):
                 return inside
-        folder = (self.location / "data").fresh("rows")
+        folder = self.new_folder()
         as_data_frame(rows).write.parquet(folder.uri)
         return folder.relative_to(self.location)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from peneira.storage import Location
@@ -18,6 +20,13 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Parquet folders of a known schema. There may be none."""
+    if not folders:
+        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 @dataclass(frozen=True)
 class Written:
     """Rows that already lie in a finished Parquet folder, and so need not be computed or counted again."""
@@ -27,8 +36,7 @@ class Written:
     n_rows: int
 
     def read(self) -> DataFrame:
-        paths = [self.folder.uri] if self.n_rows else []
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        return read_folders(self.folder.spark, [self.folder.uri] if self.n_rows else [], self.schema)
 
 
 Rows = DataFrame | Written

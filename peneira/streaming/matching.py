@@ -24,7 +24,7 @@ from peneira.sinks.target import Batch
 from peneira.sources.documents import ID
 from peneira.sources.raw_tables import raw_source
 from peneira.storage import Location
-from peneira.streaming.runner import PENDING_BATCHES, replay, start
+from peneira.streaming.runner import replay, start
 from peneira.workspace import cached, scratch
 
 _GRADE = ["source_id", "IdNotas", "nota"]
@@ -44,12 +44,12 @@ class MatchedGrades:
 
     @property
     def _owners(self) -> KeyedTable:
-        return KeyedTable(ParquetTable(self.folder / "owners"), ["IdNotas"], ["claim_id"], PENDING_BATCHES)
+        return KeyedTable(ParquetTable(self.folder / "owners"), ["IdNotas"], ["claim_id"])
 
     @property
     def _matches(self) -> KeyedTable:
         # A match to a newer student document beats one to an older document, and any match beats none.
-        return KeyedTable(ParquetTable(self.folder / "matches"), ["source_id"], ["claim_id"], PENDING_BATCHES)
+        return KeyedTable(ParquetTable(self.folder / "matches"), ["source_id"], ["claim_id"])
 
     def read(self) -> DataFrame:
         """One row per grade, which is ``waiting`` while no student has claimed its sheet."""
@@ -76,7 +76,7 @@ class MatchedGrades:
             stored = self._matches.table.read().select(*_GRADE, F.col("claim_id").alias("claim_before"))
             claimed = lookup(stored, new_owners, ["IdNotas"], spread_by=["source_id"])
             corrected = claimed.where("claim_id is not null and (claim_before is null or claim_before < claim_id)")
-            self._matches.merge(union_by_name(matched, corrected.drop("claim_before")), batch)
+            self._matches.merge(self._matches.stage(union_by_name(matched, corrected.drop("claim_before"))), batch)
 
 
 def stream_match_grades_to_students(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.sources.raw_tables import raw_source
 from peneira.storage import Location
-from peneira.streaming.runner import PENDING_BATCHES, replay, start
+from peneira.streaming.runner import replay, start
 from peneira.workspace import scratch
 
 LATE_AFTER_HOURS = 168
@@ -78,7 +78,7 @@ def start_headcount_stream(
     The figures are counted afresh from the states, because a latest time cannot be taken back when its
     student leaves the group.
     """
-    states = StudentStates(students, max_pending=PENDING_BATCHES)
+    states = StudentStates(students)
     figures.create(headcount(changes).schema)
 
     def write(arrived: DataFrame, batch: Batch) -> None:

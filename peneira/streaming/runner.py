@@ -20,9 +20,6 @@ from peneira.sources.source import Source
 from peneira.storage import Location
 from peneira.workspace import scratch
 
-# How many micro-batches a keyed table stores beside itself before it is rewritten.
-PENDING_BATCHES = 20
-
 # A copied table gets one file per core and batch only if it has this many bytes for each core.
 _BYTES_PER_CORE = 128 << 10
 

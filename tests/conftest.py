@@ -1,10 +1,12 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from peneira.operators.skew import HOT_KEY_SETTING
 from peneira.session import build_session, temporary_settings
+from peneira.sources.raw_tables import RAW_SCHEMAS
 from peneira.storage import Location
 from tests.odd_rows import write_odd_tables
 
@@ -41,6 +43,14 @@ def odd_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(small_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in RAW_SCHEMAS:
+        pq.write_table(pq.read_schema(f"{small_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

@@ -14,7 +14,7 @@ from peneira.sinks.keyed_table import KeyedTable
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.storage import Location
-from tests.support import assert_rows, frame, new_database, stop_once
+from tests.support import assert_rows, frame, new_database, plan_of, stop_once
 
 
 def _failing_rows(spark):
@@ -54,7 +54,7 @@ def test_parts_are_replaced_without_touching_the_others(spark, folder):
 
 @pytest.mark.parametrize("max_pending", [0, 2])
 def test_a_keyed_table_keeps_the_latest_row_in_any_order_of_batches(spark, folder, max_pending):
-    table = KeyedTable(ParquetTable(folder), ["key"], ["at"], max_pending)
+    table = KeyedTable(ParquetTable(folder), ["key"], ["at"], max_pending, max_pending_share=100)
     later_rows = [("b", 1, "x"), ("a", 0, "older"), ("b", 3, "y"), ("b", 1, "x")]
     for rows in ([("a", 2, None), ("a", 1, "old")], *([row] for row in later_rows)):
         table.merge(frame(spark, "key string, at int, value string", rows))
@@ -62,6 +62,19 @@ def test_a_keyed_table_keeps_the_latest_row_in_any_order_of_batches(spark, folde
     assert_rows(table.read(), [("a", 2, None), ("b", 3, "y")])
 
 
+def test_only_a_large_batch_rewrites_a_keyed_table(spark, folder):
+    table = KeyedTable(ParquetTable(folder), ["id"], ["at"])
+    table.merge(spark.range(10_000).selectExpr("0 as at", "id"))
+    settled = table.table.current_folders()
+    table.merge(spark.range(9_999, 10_001, 1, 1).selectExpr("1 as at", "id"))
+    assert table.table.current_folders()[:-1] == settled
+    assert "LeftAnti" in plan_of(table.read())
+    assert_rows(table.read(), [(int(key >= 9_999), key) for key in range(10_001)])
+
+    table.merge(spark.range(10_000).selectExpr("2 as at", "id"))
+    assert_rows(table.table.read().groupBy("at").count(), [(1, 1), (2, 10_000)])
+
+
 def test_csv_reads_back_unchanged(spark, folder):
     chance = random.Random(1)
     pieces = [",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "'", "é", "🙂", "\xa0", "\ufeff", "null"]

@@ -97,3 +97,16 @@ def test_a_replay_has_several_batches_that_hold_every_row_once(spark, folder, n_
     start(stream, lambda rows, _: batches.append(rows_of(rows)), folder / "state").awaitTermination()
     assert len(batches) == 3
     assert sorted(sum(batches, [])) == [(number,) for number in range(100)]
+
+
+def test_a_small_micro_batch_does_not_rewrite_the_matched_table(spark, medium_dir, folder, tmp_path):
+    matched, tables = MatchedGrades(folder), ("grades", "students")
+    for name in tables:
+        (tmp_path / name).mkdir()
+    streams = [read_stream(spark, Source(str(tmp_path / name), schema=RAW_SCHEMAS[name])) for name in tables]
+    for number, rows in enumerate((slice(3, None), slice(3))):
+        for name in tables:
+            pq.write_table(pq.read_table(f"{medium_dir}/{name}.parquet")[rows], tmp_path / name / f"{number}.parquet")
+        matched.start(*streams).awaitTermination()
+    assert len(ParquetTable(folder / "matches").current_folders()) == 2
+    assert_matches_sql(matched.read(), sql.MATCHED_GRADES, medium_dir)
