@@ -1,5 +1,6 @@
 """The cleaning jobs that SQL cannot state, against plain Python."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from peneira.plans.cleaning import sql
 from peneira.plans.cleaning.dictionaries import undo_misdecoding
 from peneira.plans.cleaning.impact import SAMPLE_SIZE, sample_changed_cells, sample_of_changes
 from peneira.plans.cleaning.user_rules import RULED_COLUMNS, apply_cleaning_rules, apply_rule_table
+from peneira.plans.quality.values import audit_consistency
 from peneira.plans.steps.cells import preview_expand_abbreviations, preview_replace_terms
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sources.raw_tables import read_raw
@@ -77,3 +79,16 @@ def test_the_sample_is_drawn_from_the_changed_cells_by_its_seed_alone(spark, odd
     shuffled = read_raw(spark, odd_dir, "applicants_a").repartition(3, "nome2")
     assert rows_of(sample_of_changes(shuffled)) == sample
     assert rows_of(sample_of_changes(shuffled, seed=1)) != sample
+
+
+def test_inconsistent_rows_are_stored_with_every_check_they_fail(spark, folder):
+    columns = (
+        "dataNascimento date, dataExpedicao date, dataInscricao date, dataAssinaturaDistrato timestamp_ntz, "
+        "mediaTesteLogico double, mediaTesteTecnico double, notaDinamica double"
+    )
+    day = dt.date(2024, 1, 1)
+    rows = [{}, {"notaDinamica": 10.0}, {"notaDinamica": 11.0, "dataNascimento": day, "dataInscricao": day}]
+    failures = ParquetTable(folder)
+    audit_consistency(frame(spark, columns, rows), failures)
+    stored = failures.read().select("notaDinamica", "failed_checks")
+    assert_rows(stored, [(11.0, ["not_born_yet", "score_out_of_range"])])

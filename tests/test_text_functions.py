@@ -1,4 +1,4 @@
-"""The text cleaners, by example and against the standard library. The damaged texts are made up for the tests."""
+"""The text cleaners, by example and against the standard library. Tax ids and damaged texts are made up."""
 
 import unicodedata
 from functools import partial
