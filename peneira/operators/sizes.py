@@ -28,6 +28,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return _sql_settings(spark).autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions.expressions import column, constant
-from peneira.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
+from peneira.operators.sizes import broadcast_limit, estimated_bytes, fits_broadcast, shuffle_partitions
+from peneira.workspace import materialize
 
 # Hot keys are counted on this share of the rows once a table is estimated to exceed the size below.
 SAMPLE_FRACTION = 0.01
@@ -17,6 +18,9 @@ SAMPLE_ABOVE_BYTES = 1 << 30
 # No key with fewer rows than this is worth splitting, whatever its share.
 HOT_KEY_SETTING = "spark.peneira.hotKeyMinRows"
 DEFAULT_HOT_KEY_MIN_ROWS = 20_000
+# An estimate takes all columns to be equally wide, so one within this factor of the broadcast limit is not
+# trusted: the table is written down, which gives its true size.
+ESTIMATE_MARGIN = 8
 
 _SALT = "_salt"
 
@@ -63,6 +67,9 @@ def lookup(
     ``spread_by``, columns that tell their rows apart, and only those keys of ``table`` are repeated.
     If ``rows`` is costly to compute, ``like`` can be a cheaper table with much the same keys to look for them in.
     """
+    limit = broadcast_limit(table.sparkSession)
+    if limit / ESTIMATE_MARGIN < estimated_bytes(table) <= limit:
+        table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     hot = hot_keys(rows if like is None else like, keys)

@@ -45,7 +45,7 @@ MIN_CONFIDENCE = 0.5
 # Texts this many edits apart are as unlike as any.
 UNRELATED_DISTANCE = 8
 _EVIDENCE = ("name_likeness", "same_first_name", "same_birthday", "city_likeness", "same_mailbox", "exclusivity")
-MATCH_MODEL = LinearModel(_EVIDENCE, label="is_match", binary=True)
+MATCH_MODEL = LinearModel(_EVIDENCE, categories=(), label="is_match", binary=True)
 
 
 def _profile(name: str, born: Column, city: str, email: str) -> Column:

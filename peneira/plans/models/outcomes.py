@@ -18,10 +18,10 @@ LOGIC_SCORE = "mediaTesteLogico"
 APPLICANT_BACKGROUND = ("escolaridade", "conhecimentoIngles", "areaFormacao")
 STUDENT_BACKGROUND = ("escolaridade", "nivelIngles", "IdBootcamp")
 
-TECHNICAL_SCORE_MODEL = LinearModel(("logic", *APPLICANT_BACKGROUND), label="actual", binary=False)
-APPROVAL_MODEL = LinearModel(("logic", *APPLICANT_BACKGROUND), label="approved", binary=True, prior=20.0)
+TECHNICAL_SCORE_MODEL = LinearModel(["logic"], APPLICANT_BACKGROUND, label="actual", binary=False)
+APPROVAL_MODEL = LinearModel(["logic"], APPLICANT_BACKGROUND, label="approved", binary=True, prior=4.0)
 DROPOUT_MODEL = LinearModel(
-    ("grade", "has_grades", "graded_often", "children", *STUDENT_BACKGROUND), label="dropped", binary=True, prior=100.0
+    ["grade", "has_grades", "graded_often", "children"], STUDENT_BACKGROUND, label="dropped", binary=True, prior=20.0
 )
 
 

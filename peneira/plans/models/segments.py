@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.functions.expressions import column
 from peneira.operators.columns import add_null_column
 from peneira.operators.grouping import cells, count_rows, latest_by_key, most_frequent
-from peneira.plans.models.training import HASHED_FEATURES, ModelStore
+from peneira.plans.models.training import ModelStore, with_features
 from peneira.plans.reports.selection import read_applications
 from peneira.records.collections import is_on_scale
 from peneira.workspace import materialize, scratch
@@ -36,13 +35,12 @@ def applicant_profiles(applications: DataFrame) -> DataFrame:
 
 
 def _with_features(profiles: DataFrame, scales: dict[str, list[float | None]]) -> DataFrame:
-    """Numbers are standardised, so a missing one, which the hasher leaves at zero, counts as average."""
+    """Numbers are standardised, so a missing one counts as average."""
     standardised = {
-        f"{name}_scaled": F.try_divide(column(name) - F.lit(mean), F.lit(spread)).cast("double")
+        f"{name}_scaled": F.try_divide(column(name) - F.lit(mean), F.lit(spread))
         for name, (mean, spread) in scales.items()
     }
-    hasher = FeatureHasher(inputCols=[*standardised, *CATEGORIES], outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(profiles.withColumns(standardised))
+    return with_features(profiles.withColumns(standardised), list(standardised), CATEGORIES)
 
 
 def train_segments(profiles: DataFrame, store: ModelStore, n_segments: int = N_SEGMENTS) -> None:

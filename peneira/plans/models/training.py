@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,12 @@ from peneira.operators.columns import add_null_column
 from peneira.operators.grouping import count_rows
 from peneira.operators.ordered import total_before
 from peneira.storage import Location
-from peneira.workspace import cached, materialize
+from peneira.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 HELD_OUT_ONE_IN = 5
-HASHED_FEATURES = 512
+HASHED_FEATURES = 256
 # Scores are rounded, so that the order in which tasks add up their sums does not show in a rerun.
 SCORE_DECIMALS = 6
 # The area under the ROC curve is taken over scores cut to this many decimals, which bounds its window.
@@ -55,43 +57,53 @@ class ModelStore:
         return (self.folder / "quality.json").read_json()
 
 
+def with_features(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """Add the ``features`` vector, in which a missing number is 0.
+
+    Categories are hashed into a fixed number of places, so there is no vocabulary to collect, and a null or
+    unseen value is harmless.
+    """
+    filled = {f"_{name}": F.coalesce(column(name).cast("double"), F.lit(0.0)) for name in numbers}
+    prepared, parts = rows.withColumns(filled), list(filled)
+    if categories:
+        hasher = FeatureHasher(inputCols=list(categories), outputCol="_categories", numFeatures=HASHED_FEATURES)
+        prepared, parts = hasher.transform(prepared), [*parts, "_categories"]
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(prepared).drop(*parts)
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A linear model for a number or, if ``binary``, a logistic one for a boolean.
 
-    Inputs are hashed into a vector of fixed size, so there is no vocabulary to collect, and a null or unseen
-    value is harmless. ``prior`` pulls the weights towards zero about as hard as that many rows would.
+    ``prior`` is the precision of a normal prior around zero on each weight, so it matters less with more rows.
     """
 
-    inputs: Sequence[str]
+    numbers: Sequence[str]
+    categories: Sequence[str]
     label: str
     binary: bool
-    prior: float = 2.0
-
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        hasher = FeatureHasher(inputCols=list(self.inputs), outputCol="features", numFeatures=HASHED_FEATURES)
-        return hasher.transform(rows)
+    prior: float = 1.0
 
     def train(self, examples: DataFrame, store: ModelStore) -> None:
         """Fit and save a model, unless there are no labels or a class is missing. Equal examples become a weight."""
         labelled = examples.where(column(self.label).isNotNull())
-        weighted = count_rows(labelled, [*self.inputs, column(self.label).cast("double").alias("label")], "weight")
-        with cached(self._with_features(materialize(weighted)).select("features", "label", "weight")) as training:
-            n_rows, lowest, highest = training.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
-            if n_rows and (lowest < highest or not self.binary):
-                family = "binomial" if self.binary else "gaussian"
-                regression = GeneralizedLinearRegression(
-                    family=family, weightCol="weight", regParam=self.prior / n_rows, tol=1e-3, maxIter=10
-                )
-                store.save(regression.fit(training))
+        label = column(self.label).cast("double").alias("label")
+        weighted = materialize(count_rows(labelled, [*self.numbers, *self.categories, label], "weight"))
+        n_rows, lowest, highest = weighted.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+        if not n_rows or (self.binary and lowest == highest):
+            return
+        kind = LogisticRegression if self.binary else LinearRegression
+        regression = kind(weightCol="weight", regParam=self.prior / n_rows, standardization=False, tol=1e-5)
+        store.save(regression.fit(with_features(weighted, self.numbers, self.categories)))
 
     def score(self, rows: DataFrame, store: ModelStore, score_as: str) -> DataFrame:
         """Add the saved model's estimate or probability; null if no model was saved."""
-        model = store.load(GeneralizedLinearRegressionModel)
+        model = store.load(LogisticRegressionModel if self.binary else LinearRegressionModel)
         if model is None:
             return add_null_column(rows, score_as, "double")
-        scored = model.transform(self._with_features(rows))
-        return scored.select(*rows.columns, F.round("prediction", SCORE_DECIMALS).alias(score_as))
+        score = vector_to_array(column("probability"))[1] if self.binary else column("prediction")
+        scored = model.transform(with_features(rows, self.numbers, self.categories))
+        return scored.select(*rows.columns, F.round(score, SCORE_DECIMALS).alias(score_as))
 
 
 def areas_under_roc(rows: DataFrame, label: str, scores: dict[str, Column]) -> dict[str, float | None]:

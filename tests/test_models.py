@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from peneira.plans.models import education_area, linking, outcomes, segments
-from peneira.plans.models.training import ModelStore
+from peneira.plans.models.training import LinearModel, ModelStore
 from peneira.plans.reports.selection import read_applications
 from peneira.records.sql import APPLICATIONS
 from tests.plain_python import area_under_roc
@@ -107,6 +107,15 @@ def test_models_cope_with_constant_inputs_and_a_single_label(spark, folder):
     assert all(0.3 < row.chance < 0.7 for row in outcomes.approval_chances(rows, ModelStore(folder / "c")).collect())
 
 
+def test_the_logistic_model_converges_on_nearly_separable_examples(spark, folder):
+    kinds = {(1.0, 1.0, True): 2_000, (-1.0, -1.0, False): 5_000, (1.0, -1.0, True): 3, (0.5, -1.0, False): 1}
+    examples = frame(spark, "a double, b double, same boolean", [row for row, n in kinds.items() for _ in range(n)])
+    model, store = LinearModel(["a", "b"], categories=(), label="same", binary=True), ModelStore(folder)
+    model.train(examples, store)
+    clear_cases = model.score(examples.where("a = b").distinct(), store, "chance").collect()
+    assert all(abs(row.chance - row.same) < 0.01 for row in clear_cases)
+
+
 def test_segments_find_planted_groups(spark, folder):
     young = {"dataNascimento": dt.date(2005, 1, 1), "mediaTesteLogico": 9.0, "escolaridade": "Médio", "uf": "sp"}
     older = {"dataNascimento": dt.date(1970, 1, 1), "mediaTesteLogico": 2.0, "escolaridade": "Superior", "uf": "BA"}

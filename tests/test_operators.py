@@ -25,6 +25,7 @@ from peneira.operators.ordered import (
     total_before,
 )
 from peneira.operators.similarity import near_matches, similar_pairs
+from peneira.operators.sizes import fits_broadcast
 from peneira.operators.skew import hot_keys, lookup
 from peneira.session import temporary_settings
 from tests import plain_python
@@ -88,6 +89,13 @@ def test_lookup_broadcasts_only_within_the_limit(spark):
         assert "Broadcast" not in plan_of(lookup(rows, table, ["id"], spread_by=["id"]))
 
 
+def test_lookup_does_not_trust_an_estimate_near_the_limit(spark):
+    table = spark.range(1_000).select("id", F.sha2(F.col("id").cast("string"), 512).alias("wider_than_assumed"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+        assert fits_broadcast(table)
+        assert "Broadcast" not in plan_of(lookup(spark.range(100), table, ["id"], spread_by=["id"]))
+
+
 def test_running_values_cross_the_chunks_of_hot_groups(spark, as_if_large):
     chance = random.Random(2)
     keys = _skewed_keys(chance, 900)

@@ -10,7 +10,7 @@ from tests.support import assert_rows, plan_of
 def test_large_csv_files_with_quoted_line_breaks_are_read_in_parallel(spark, tmp_path, as_if_large):
     chance = random.Random(1)
     pieces = [",", '"', "\n", "\r\n", "\n\n", " ", "é", "word", "word", "word"]
-    rows = [tuple("".join(chance.choices(pieces, k=chance.randrange(4))) or None for _ in "abc") for _ in range(2_000)]
+    rows = [tuple("".join(chance.choices(pieces, k=chance.randrange(4))) or None for _ in "abc") for _ in range(3_000)]
     rows.append(("a field that spans\n" * 500, "several", "splits"))
     for name, part, ending in (("small", rows[:20], "\n"), ("large", rows[20:], "\r\n")):
         with open(tmp_path / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
