@@ -106,13 +106,15 @@ def conform(
             values.append(recipe.build(name))
 
     fits = F.coalesce(*reasons).isNull()
-    rejection = F.struct(
-        (no_text if origin.source_id is None else as_text(origin.source_id)).alias("source_id"),
-        F.concat_ws("; ", *reasons).alias("reason"),
-        F.to_json(F.struct(*map(column, rows.columns)) if origin.record is None else origin.record).alias("record"),
-    )
+    details = {
+        "source_id": no_text if origin.source_id is None else as_text(origin.source_id),
+        "reason": F.concat_ws("; ", *reasons),
+        "record": F.to_json(F.struct(*map(column, rows.columns)) if origin.record is None else origin.record),
+    }
+    # Guarding each field rather than the struct lets a reader of only the reasons prune the raw record away.
+    rejection = F.struct(*(F.when(~fits, detail).alias(name) for name, detail in details.items()))
     read = with_column_once(rows, _READINGS, F.struct(*readings)) if readings else rows
-    return read.select(*map(column, keep), *values, fits.alias(FITS), F.when(~fits, rejection).alias(REJECTION))
+    return read.select(*map(column, keep), *values, fits.alias(FITS), rejection.alias(REJECTION))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

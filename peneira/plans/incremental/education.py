@@ -32,7 +32,7 @@ def insert_missing(documents: DataFrame, destination: Destination) -> int:
 
 
 def sync_education_relational(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync an empty table on two days running. The second day finds nothing to insert."""
+    """Insert only the education rows that the table lacks, on two days running; the second finds none."""
     destination = Destination.in_scratch(spark, "education-sync")
     destination.target.create(EDUCATION_RELATIONAL)
     documents = read_raw(spark, data_dir, "education_docs", spread=True)

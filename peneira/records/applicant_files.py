@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peneira.functions.csv_text import csv_fields, csv_records
+from peneira.functions.csv_text import csv_fields, csv_header, csv_records
 from peneira.functions.expressions import built_once, column, constant, is_one_of, let, texts
 from peneira.functions.missing import token_to_null
 from peneira.operators.columns import with_column_once
@@ -21,17 +21,18 @@ RECORD_IDENTITY = ("answers", "overlong")
 
 
 def _after_first(items: Column) -> Column:
-    return F.slice(items, 2, F.size(items))
+    return let(items, lambda found: F.slice(found, 2, F.size(found)))
 
 
 def split_files(files: DataFrame) -> DataFrame:
     """Add each file's ``records`` after the header, its ``width``, and its ``headers`` after the row number."""
-    lines = column("lines")
-    split = with_column_once(files, "lines", csv_records("csv_text"))
-    headed = split.withColumn("header", F.coalesce(csv_fields(F.get(lines, 0)), texts([])))
-    return headed.withColumns(
-        {"records": _after_first(lines), "width": F.size("header"), "headers": _after_first(column("header"))}
-    ).drop("lines", "header")
+    header = F.coalesce(let(csv_header("csv_text"), csv_fields), texts([]))
+    parts = {
+        "records": _after_first(csv_records("csv_text")),
+        "width": F.size("header"),
+        "headers": _after_first(column("header")),
+    }
+    return with_column_once(files, "header", header).withColumns(parts).drop("header")
 
 
 def unknown_headers(known: Mapping[str, str] = APPLICANT_HEADERS) -> Column:
