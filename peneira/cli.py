@@ -43,6 +43,15 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 
 
+def _config(path: str) -> Config:
+    try:
+        return Config.from_file(path)
+    except KeyError as variable:
+        raise argparse.ArgumentTypeError(f"the environment variable {variable} is not set") from None
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from None
+
+
 def _daily_loads(spark: SparkSession, config: Config, jobs: Sequence[str] = daily.JOBS) -> list[Load]:
     headers = config.applicant_headers()
     return [daily.build_load(spark, job, config.source, config.current_year, headers) for job in jobs]
@@ -162,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.replace("_", "-"), help=_summary(run), description=_summary(run))
         added.set_defaults(run=run)
         if configured:
-            added.add_argument("--config", type=Config.from_file, required=True, help="a TOML file")
+            added.add_argument("--config", type=_config, required=True, help="a TOML file")
         return added
 
     options = command(query, configured=False)

@@ -22,12 +22,17 @@ from peneira.sources.raw_tables import read_raw
 _TRACKED = ("id_bootcamp", "status_no_bootcamp", "status_empregabilidade")
 
 
+def current_students(destination: Destination) -> KeyedTable:
+    """The table that holds each student's newest document, whose ``_id`` is in ``source_id``."""
+    return KeyedTable(destination.target, keys=[STUDENTS.business_id], order=["source_id"])
+
+
 def merge_student_documents(documents: DataFrame, destination: Destination, batch: Batch) -> None:
-    """Merge a batch into the table that holds each student's newest document. An older one never wins."""
+    """Merge a batch into ``current_students``. An older document never replaces a newer one."""
     checked = STUDENTS.check(documents, keep=[ID], needs_id=True)
     rows = select_ordered(accepted(checked), (*STUDENTS.schema.names, ID)).withColumnRenamed(ID, "source_id")
     destination.quarantine.append(rejected(checked), batch)
-    KeyedTable(destination.target, keys=[STUDENTS.business_id], order=["source_id"]).merge(rows, batch)
+    current_students(destination).merge(rows, batch)
 
 
 def upsert_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +40,7 @@ def upsert_students(spark: SparkSession, data_dir: str) -> DataFrame:
     destination = Destination.in_scratch(spark, "current-students")
     for number, documents in enumerate(split_into_batches(read_raw(spark, data_dir, "students"), ID)):
         merge_student_documents(documents, destination, Batch("backfill", number))
-    return destination.target.read()
+    return current_students(destination).read()
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """The commands, run in this process over a configuration file."""
 
+import shutil
+
 import pytest
 
 from peneira.catalog import QUERIES
@@ -8,6 +10,8 @@ from peneira.config import Config
 from peneira.plans.incremental import sql as incremental_sql
 from peneira.plans.loads import sql as loads_sql
 from peneira.sinks.parquet_table import ParquetTable
+from peneira.streaming import sql as streaming_sql
+from peneira.streaming.matching import MatchedGrades
 from tests.support import assert_matches_sql, assert_rows, new_database
 
 
@@ -100,3 +104,28 @@ def test_a_strict_reload_replaces_the_clean_table_keeps_the_others_and_fails(fol
     assert main(["reload-strictly", *configure()]) == 1
     assert [ParquetTable(folder / job / "table").version() for job in ("load_grades", "load_bootcamps")] == [1, 2]
     assert_matches_sql(_table(folder, "load_grades"), loads_sql.GRADE_TABLE, small_dir)
+
+
+def test_an_unset_variable_in_the_configuration_is_named(configure, capsys):
+    with pytest.raises(SystemExit):
+        main(["reload-strictly", *configure('[sources.grades]\npath = "${NEVER_SET_ANYWHERE}"')])
+    assert "NEVER_SET_ANYWHERE" in capsys.readouterr().err
+
+
+def test_the_other_merges_and_streams_write_their_tables(folder, small_dir, tmp_path, configure):
+    landing = ""
+    for name in ("students", "grades", "student_changes"):
+        (tmp_path / name).mkdir()
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / name / "delivery.parquet")
+        landing += f'[sources.{name}]\npath = "{tmp_path / name}"\n'
+    tables = {
+        "merge current_students --batch 1": ("current_students/table", incremental_sql.CURRENT_STUDENTS),
+        "merge status_history --batch 1": ("status_history/periods", incremental_sql.STATUS_PERIODS),
+        "stream headcount": ("stream_headcount/figures", streaming_sql.HEADCOUNT),
+        "stream grade_quality": ("stream_grade_quality/figures", streaming_sql.DAILY_GRADE_QUALITY),
+    }
+    for command, (table, expected) in tables.items():
+        assert main([*command.split(), *configure(landing)]) == 0
+        assert_matches_sql(ParquetTable(folder / table).read(), expected, small_dir)
+    assert main(["stream", "matches", *configure(landing)]) == 0
+    assert_matches_sql(MatchedGrades(folder / "stream_matches").read(), streaming_sql.MATCHED_GRADES, small_dir)

@@ -6,7 +6,7 @@ from peneira.plans.incremental.applications import merge_export
 from peneira.plans.incremental.education import insert_missing
 from peneira.plans.incremental.history import StatusHistory
 from peneira.plans.incremental.recovery import replay_quarantine
-from peneira.plans.incremental.students import StudentStates, merge_student_documents
+from peneira.plans.incremental.students import StudentStates, current_students, merge_student_documents
 from peneira.plans.loads.runner import Load
 from peneira.records.collections import GRADES
 from peneira.schemas import EDUCATION_RELATIONAL
@@ -27,7 +27,7 @@ def test_student_documents(spark, odd_dir, folder):
     destination = Destination.under(folder)
     for documents, batch in _backwards_with_a_repeat(read_raw(spark, odd_dir, "students"), "_id"):
         merge_student_documents(documents, destination, batch)
-    assert_matches_sql(destination.target.read(), sql.CURRENT_STUDENTS, odd_dir)
+    assert_matches_sql(current_students(destination).read(), sql.CURRENT_STUDENTS, odd_dir)
     assert {"no IdEstudante", "filhos is no bigint"} <= {row.reason for row in destination.quarantine.read().collect()}
 
 
