@@ -39,6 +39,11 @@ class Location:
     def _file_system(self):
         return _file_system(self.spark, re.match(r"([\w+.-]+:(//[^/]*)?)?", self.uri).group() + "/")
 
+    @property
+    def qualified_uri(self) -> str:
+        """The address with its scheme spelled out, even if it is on the default file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def fresh(self, prefix: str) -> Location:
         """A child path that nothing has used before."""
         return self / f"{prefix}-{uuid.uuid4().hex[:16]}"
@@ -73,14 +78,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_json(self, name: str, content: Any) -> None:
-        """Add a JSON file to this folder. It appears whole or not at all, and replaces nothing."""
-        draft = self.fresh(".draft")
-        stream = self._file_system.create(draft._path, False)
+    def create(self, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
+        stream = self._file_system.create(self._path, False)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_json(self, name: str, content: Any) -> None:
+        """Add a JSON file to this folder. It appears whole or not at all, and replaces nothing."""
+        draft = self.fresh(".draft")
+        draft.create(json.dumps(content, default=str).encode())
         draft.move_to(self / name)
 
     def move_to(self, destination: Location) -> None:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +62,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry.read_bytes()
+
+
+@cache
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, by way of the shared folder, even if it is not installed on them."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for path, code in _modules(resources.files(__package__), __package__):
+            archive.writestr(path, code)
+    shipped = Location(spark, scratch(spark, "code").uri + ".zip")
+    shipped.create(content.getvalue())
+    spark.sparkContext.addPyFile(shipped.qualified_uri)
