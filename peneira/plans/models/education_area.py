@@ -1,22 +1,20 @@
 """Learning the field of study from the course name.
 
 The model has two parts. A course that training saw gets the field most often given for it. Any other spelling
-goes to a naive Bayes classifier over its runs of characters, which tolerates typos and extra words.
+goes to a naive Bayes classifier over its runs of characters, which tolerates typos and extra words. Its
+counts are a table of runs and fields, and scoring is a join and a sum, so there may be any number of fields.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peneira.functions.expressions import column, is_one_of, texts
+from peneira.functions.expressions import column
 from peneira.functions.missing import NOT_INFORMED
-from peneira.operators.columns import add_null_column
 from peneira.operators.grouping import count_rows, most_frequent
 from peneira.operators.skew import lookup
-from peneira.plans.models.training import ModelStore, held_out
+from peneira.plans.models.training import SCORE_DECIMALS, ModelStore, held_out
 from peneira.plans.reports.selection import read_applications
 from peneira.records.applications import KEY
 from peneira.sinks.parquet_table import ParquetTable
@@ -24,45 +22,55 @@ from peneira.workspace import materialize, scratch
 
 COURSE, AREA = "cursoFormacao", "areaFormacao"
 RUN_LENGTH = 5
-HASHED_RUNS = 1 << 14
-# The classifier holds a weight per class and feature, so it chooses among this many commonest fields only.
-MAX_CLASSES = 100
+SMOOTHING = 0.3
 
 
-def _with_features(courses: DataFrame) -> DataFrame:
+def _runs() -> Column:
+    """One row for each distinct run of characters in the course."""
     padded = F.concat(F.lit(" "), F.lower(COURSE), F.lit(" "))
     runs = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{RUN_LENGTH}}}))"), 1)
-    hasher = HashingTF(inputCol="runs", outputCol="features", numFeatures=HASHED_RUNS, binary=True)
-    return hasher.transform(courses.withColumn("runs", runs))
+    return F.explode(F.array_distinct(runs)).alias("run")
 
 
 def train_area_model(examples: DataFrame, store: ModelStore) -> None:
-    """Save the usual field of each known course, the list of fields, commonest first, and the classifier."""
+    """Save the commonest field, the usual field of each known course, and the classifier's two tables."""
     counts = materialize(count_rows(examples.dropna(subset=[AREA]), [COURSE, AREA]))
     known = counts.groupBy(COURSE).agg(most_frequent(AREA, "n_rows").alias("usual_area"))
     ParquetTable(store.folder / "known_courses").replace(known)
-
-    by_size = counts.groupBy(AREA).agg(F.sum("n_rows").alias("n")).orderBy(F.desc("n"), AREA)
-    areas = [area for area, _ in by_size.limit(MAX_CLASSES).collect()]
-    store.folder.create_json("areas.json", areas)
-    if areas:
-        label = (F.array_position(texts(areas), column(AREA)) - 1).alias("label")
-        # Unseen spellings are rare ones, so a very common course must not outweigh all others.
-        training = counts.where(is_one_of(AREA, areas)).select(COURSE, label, F.sqrt("n_rows").alias("weight"))
-        store.save(NaiveBayes(weightCol="weight", smoothing=0.3).fit(_with_features(training)))
+    sizes = counts.groupBy(AREA).agg(F.sum("n_rows").alias("n_rows"))
+    store.folder.create_json("commonest_area.json", sizes.agg(most_frequent(AREA, "n_rows")).first()[0])
+
+    # Unseen spellings are rare ones, so a very common course must not outweigh all others.
+    weighted = counts.withColumn("weight", F.sqrt("n_rows"))
+    run_weights = ParquetTable(store.folder / "run_weights")
+    runs = weighted.select(AREA, "weight", _runs())
+    run_weights.replace(runs.groupBy("run", AREA).agg(F.sum("weight").alias("weight")))
+    all_smoothing = SMOOTHING * run_weights.read().select("run").distinct().count()
+    unseen_run = F.log(SMOOTHING / (F.sum("weight") + all_smoothing)).alias("log_unseen_run")
+    priors = weighted.groupBy(AREA).agg(F.log(F.sum("weight")).alias("log_prior"))
+    ParquetTable(store.folder / "areas").replace(run_weights.read().groupBy(AREA).agg(unseen_run).join(priors, AREA))
+
+
+def _likeliest_areas(courses: DataFrame, store: ModelStore) -> DataFrame:
+    """For each course, the ``likeliest_area`` of all the fields with which it shares a run."""
+    run_weights, areas = (ParquetTable(store.folder / name).read() for name in ("run_weights", "areas"))
+    shared = lookup(courses.select(COURSE, _runs()), run_weights, ["run"], spread_by=[COURSE]).dropna(subset=AREA)
+    gains = materialize(shared.groupBy(COURSE, AREA).agg(F.sum(F.log1p(column("weight") / SMOOTHING)).alias("gain")))
+    n_runs = shared.groupBy(COURSE).agg(F.count_distinct("run").alias("n_runs"))
+    score = F.round(F.expr("log_prior + n_runs * log_unseen_run + gain"), SCORE_DECIMALS)
+    scored = lookup(gains, areas, [AREA], spread_by=[COURSE]).join(n_runs, COURSE)
+    return scored.groupBy(COURSE).agg(most_frequent(AREA, score).alias("likeliest_area"))
 
 
 def with_predicted_area(rows: DataFrame, store: ModelStore) -> DataFrame:
     """Add ``predicted_area`` from the saved model, and the ``baseline_area`` that it gives without a classifier."""
-    classifier = store.load(NaiveBayesModel)
-    if classifier is None:
-        return add_null_column(add_null_column(rows, "predicted_area"), "baseline_area")
-    areas = (store.folder / "areas.json").read_json()
-    courses = rows.select(COURSE).distinct().join(ParquetTable(store.folder / "known_courses").read(), COURSE, "left")
-    predictions = classifier.transform(_with_features(courses)).select(
+    commonest = F.lit((store.folder / "commonest_area.json").read_json()).cast("string")
+    known = ParquetTable(store.folder / "known_courses").read()
+    courses = materialize(rows.select(COURSE).distinct().join(known, COURSE, "left"))
+    predictions = courses.join(_likeliest_areas(courses.where("usual_area is null"), store), COURSE, "left").select(
         COURSE,
-        F.coalesce("usual_area", F.get(texts(areas), column("prediction").cast("int"))).alias("predicted_area"),
-        F.coalesce("usual_area", F.lit(areas[0])).alias("baseline_area"),
+        F.coalesce("usual_area", "likeliest_area", commonest).alias("predicted_area"),
+        F.coalesce("usual_area", commonest).alias("baseline_area"),
     )
     return lookup(rows, materialize(predictions), [COURSE], spread_by=KEY)
 

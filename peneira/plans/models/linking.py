@@ -1,9 +1,8 @@
 """Finding the applicant behind a student without using the tax id.
 
-Students are never paired with all applicants who share some trait. Each combination of traits in
-``SEARCH_KEYS`` is instead indexed to one applicant and to whether anyone else has it, so a student gets at
-most one candidate per combination. A combination that several people share identifies none of them, which the
-model learns; the finer combinations tell those people apart.
+A student is compared with every applicant who shares one of the ``SEARCH_KEYS`` with them. A block of more than
+``BLOCK_SIZE`` applicants is first split by each further trait in turn, in a way that tolerates a typo in it, and so
+on while it stays crowded. A student who has no further trait to split by meets the whole block.
 """
 
 from __future__ import annotations
@@ -14,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.functions.dates import utc_day
-from peneira.functions.expressions import column
+from peneira.functions.expressions import column, let
 from peneira.functions.identifiers import email_address, tax_id_verdict
 from peneira.functions.missing import empty_to_null
 from peneira.functions.text import fold
-from peneira.operators.columns import cleaned
+from peneira.operators.columns import cleaned, union_by_name
 from peneira.operators.skew import lookup
 from peneira.plans.models.training import LinearModel, ModelStore, held_out
 from peneira.plans.reports.selection import read_applications
@@ -37,9 +36,12 @@ SEARCH_KEYS = (
     ("first_name", "mailbox"),
     ("city", "first_name", "last_name"),
     ("birthday", "name", "city", "mailbox"),
-    # This one leads to an arbitrary stranger, so that the model sees mismatches even if all other keys are right.
-    ("lot",),
 )
+BLOCK_SIZE = 16
+SPLITTING_TRAITS = ("birthday", "name", "city", "mailbox")
+# Splitting looks at this many characters of a text. Texts that differ only after them simply stay together.
+SPLITTING_LENGTH = 24
+# Every student is also compared with one of this many arbitrary strangers, so that the model always sees mismatches.
 LOTS = 16
 MIN_CONFIDENCE = 0.5
 # Texts this many edits apart are as unlike as any.
@@ -64,32 +66,77 @@ def _traits(profile: Column) -> dict[str, Column]:
         "first_name": F.substring_index(profile["name"], " ", 1),
         "last_name": F.substring_index(profile["name"], " ", -1),
         "mailbox": F.substring_index(profile["email"], "@", 1),
-        "lot": F.pmod(F.hash(profile), LOTS),
     }
 
 
-def _search_key(profile: str) -> Column:
-    """One row for each of the ``SEARCH_KEYS`` whose traits are all known."""
-    traits = _traits(column(profile))
+def _blocks(people: DataFrame, profile: str, *ids: str) -> DataFrame:
+    """A row for each of the ``SEARCH_KEYS`` whose traits are all known: its ``block``, and the ``unused`` traits."""
+    traits = {name: trait.cast("string") for name, trait in _traits(column(profile)).items()}
 
-    def key(names: Sequence[str]) -> Column:
-        return F.concat(F.lit("+".join(names)), *(F.concat(F.lit("|"), traits[name].cast("string")) for name in names))
+    def block(names: Sequence[str]) -> Column:
+        text = F.concat(F.lit("+".join(names)), *(F.concat(F.lit("|"), traits[name]) for name in names))
+        covered = {*names, "mailbox"} if "email" in names else names
+        unused = [F.concat(F.lit(f"{name}|"), traits[name]) for name in SPLITTING_TRAITS if name not in covered]
+        known = F.array_compact(F.array(*unused).cast("array<string>"))
+        return F.when(text.isNotNull(), F.struct(F.xxhash64(text).alias("block"), known.alias("unused")))
 
-    return F.explode(F.transform(F.array_compact(F.array(*map(key, SEARCH_KEYS))), lambda text: F.xxhash64(text)))
+    return people.select(*ids, F.inline(F.array_compact(F.array(*map(block, SEARCH_KEYS)))))
 
 
-def _candidates(students: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Each student with the applicant profiles that their keys lead to, and the evidence for each being theirs."""
+def _split(members: DataFrame) -> DataFrame:
+    """Move each member into the finer blocks of each unused trait.
+
+    A text counts both whole and with any one character left out, so two texts one typo apart share a block.
+    """
+    by_trait = members.withColumn("trait", F.explode("unused"))
+    name = F.substring_index("trait", "|", 1)
+
+    def spellings(text: Column) -> Column:
+        gaps = F.sequence(F.lit(1), F.least(F.length(text), F.lit(SPLITTING_LENGTH)) + 1)
+        return F.transform(gaps, lambda gap: F.left(F.overlay(text, F.lit(""), gap, 1), F.lit(SPLITTING_LENGTH)))
+
+    value = F.substr("trait", F.length(name) + 2)
+    forms = F.when(name == "birthday", F.array(value)).otherwise(let(value, spellings))
+    # Combining by exclusive or makes a block the same in whichever order its traits were added.
+    finer = {
+        "block": column("block").bitwiseXOR(F.xxhash64(name, "form")),
+        "unused": F.array_remove("unused", column("trait")),
+    }
+    return by_trait.withColumn("form", F.explode(forms)).withColumns(finer).select(*members.columns).distinct()
+
+
+def _leads(students: DataFrame, applicants: DataFrame) -> DataFrame:
+    """Each student with the profiles of their blocks. ``exclusivity`` is 1 if a block had no other person in it."""
+    searches = materialize(_blocks(students, "student", "IdEstudante"))
+    members = materialize(_blocks(applicants, "applicant", "profile_id", "person_no"))
+    strangers = applicants.groupBy(F.pmod("profile_id", LOTS).alias("lot")).agg(F.min("profile_id").alias("profile_id"))
+    drawn = students.select("IdEstudante", F.pmod(F.xxhash64("IdEstudante"), LOTS).alias("lot"))
+    found = [drawn.join(F.broadcast(strangers), "lot").withColumn("exclusive", F.lit(False))]
+
     person = column("person_no").cast("bigint")
-    index = (
-        applicants.withColumn("key", _search_key("applicant"))
-        .groupBy("key")
-        .agg((F.min(person) == F.max(person)).alias("exclusive"), F.min("profile_id").alias("profile_id"))
-    )
-    searches = students.select("IdEstudante", _search_key("student").alias("key"))
-    hits = lookup(searches, materialize(index), ["key"], spread_by=["IdEstudante"]).dropna()
-    leads = hits.groupBy("IdEstudante", "profile_id").agg(F.max("exclusive").cast("double").alias("exclusivity"))
-    pairs = lookup(materialize(leads), applicants, ["profile_id"], ["IdEstudante"]).join(students, "IdEstudante")
+    facts = (F.count("*") > BLOCK_SIZE).alias("crowded"), (F.min(person) == F.max(person)).alias("exclusive")
+    can_split = column("crowded") & (F.size("unused") > 0)
+    while True:
+        blocks = materialize(members.groupBy("block").agg(*facts))
+        placed = materialize(lookup(searches, blocks, ["block"], ["IdEstudante"]).where("crowded is not null"))
+        settled = placed.where(~can_split).select("IdEstudante", "block", "exclusive")
+        # The members are the salted side: a block that cannot be split may hold any number of them.
+        met = lookup(members.select("block", "profile_id"), settled, ["block"], spread_by=["profile_id"])
+        found.append(met.where("IdEstudante is not null"))
+        if placed.where(can_split).isEmpty():
+            leads = union_by_name(*found).groupBy("IdEstudante", "profile_id")
+            return leads.agg(F.max("exclusive").cast("double").alias("exclusivity"))
+        wanted = placed.where(can_split).select("block", "crowded").distinct()
+        crowds = lookup(members, wanted, ["block"], spread_by=["profile_id"]).where("crowded").drop("crowded")
+        members = materialize(_split(crowds))
+        searches = materialize(_split(placed.where(can_split).select(*searches.columns)))
+
+
+def candidate_pairs(students: DataFrame, applicants: DataFrame) -> DataFrame:
+    """Each student with the applicant profiles that their keys lead to, and the evidence for each being theirs."""
+    leads = materialize(_leads(students, applicants))
+    pairs = lookup(leads, applicants, ["profile_id"], ["IdEstudante"])
+    pairs = lookup(pairs, students, ["IdEstudante"], ["profile_id"], like=leads)
 
     ours, theirs = _traits(column("student")), _traits(column("applicant"))
 
@@ -127,7 +174,7 @@ def student_links(documents: DataFrame, applications: DataFrame, store: ModelSto
     profiles = applications.select("person_no", applicant).distinct()
     applicants = materialize(profiles.withColumn("profile_id", F.xxhash64("person_no", F.to_json("applicant"))))
 
-    candidates = materialize(_candidates(students, applicants))
+    candidates = materialize(candidate_pairs(students, applicants))
     MATCH_MODEL.train(candidates.where("not held_out"), store)
     convincing = MATCH_MODEL.score(candidates, store, "confidence").where(column("confidence") >= MIN_CONFIDENCE)
     best = convincing.groupBy("IdEstudante").agg(

@@ -17,18 +17,16 @@ from pyspark.sql import functions as F
 from peneira.functions.expressions import column
 from peneira.operators.columns import add_null_column
 from peneira.operators.grouping import count_rows
-from peneira.operators.ordered import total_before
+from peneira.operators.ordered import OrderedGroups, total_before
 from peneira.storage import Location
 from peneira.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 HELD_OUT_ONE_IN = 5
-HASHED_FEATURES = 256
+CATEGORY_SLOTS = 256
 # Scores are rounded, so that the order in which tasks add up their sums does not show in a rerun.
 SCORE_DECIMALS = 6
-# The area under the ROC curve is taken over scores cut to this many decimals, which bounds its window.
-ROC_DECIMALS = 4
 
 
 def held_out(key: str) -> Column:
@@ -57,16 +55,18 @@ class ModelStore:
         return (self.folder / "quality.json").read_json()
 
 
-def with_features(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
+def with_features(
+    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], slots: int = CATEGORY_SLOTS
+) -> DataFrame:
     """Add the ``features`` vector, in which a missing number is 0.
 
-    Categories are hashed into a fixed number of places, so there is no vocabulary to collect, and a null or
+    Categories are hashed into ``slots`` places, so there is no vocabulary to collect, and a null or
     unseen value is harmless.
     """
     filled = {f"_{name}": F.coalesce(column(name).cast("double"), F.lit(0.0)) for name in numbers}
     prepared, parts = rows.withColumns(filled), list(filled)
     if categories:
-        hasher = FeatureHasher(inputCols=list(categories), outputCol="_categories", numFeatures=HASHED_FEATURES)
+        hasher = FeatureHasher(inputCols=list(categories), outputCol="_categories", numFeatures=slots)
         prepared, parts = hasher.transform(prepared), [*parts, "_categories"]
     return VectorAssembler(inputCols=parts, outputCol="features").transform(prepared).drop(*parts)
 
@@ -76,6 +76,7 @@ class LinearModel:
     """A linear model for a number or, if ``binary``, a logistic one for a boolean.
 
     ``prior`` is the precision of a normal prior around zero on each weight, so it matters less with more rows.
+    Raise ``category_slots`` if the categories have so many values that these would share slots.
     """
 
     numbers: Sequence[str]
@@ -83,6 +84,7 @@ class LinearModel:
     label: str
     binary: bool
     prior: float = 1.0
+    category_slots: int = CATEGORY_SLOTS
 
     def train(self, examples: DataFrame, store: ModelStore) -> None:
         """Fit and save a model, unless there are no labels or a class is missing. Equal examples become a weight."""
@@ -94,7 +96,7 @@ class LinearModel:
             return
         kind = LogisticRegression if self.binary else LinearRegression
         regression = kind(weightCol="weight", regParam=self.prior / n_rows, standardization=False, tol=1e-5)
-        store.save(regression.fit(with_features(weighted, self.numbers, self.categories)))
+        store.save(regression.fit(with_features(weighted, self.numbers, self.categories, self.category_slots)))
 
     def score(self, rows: DataFrame, store: ModelStore, score_as: str) -> DataFrame:
         """Add the saved model's estimate or probability; null if no model was saved."""
@@ -102,19 +104,19 @@ class LinearModel:
         if model is None:
             return add_null_column(rows, score_as, "double")
         score = vector_to_array(column("probability"))[1] if self.binary else column("prediction")
-        scored = model.transform(with_features(rows, self.numbers, self.categories))
+        scored = model.transform(with_features(rows, self.numbers, self.categories, self.category_slots))
         return scored.select(*rows.columns, F.round(score, SCORE_DECIMALS).alias(score_as))
 
 
 def areas_under_roc(rows: DataFrame, label: str, scores: dict[str, Column]) -> dict[str, float | None]:
-    """For each named score between 0 and 1, the chance that a true row outranks a false one; ties count half."""
-    levels = (
-        rows.select(label, *(F.round(score, ROC_DECIMALS).alias(name) for name, score in scores.items()))
+    """For each named score, the chance that a true row outranks a false one; ties count half."""
+    levels = materialize(
+        rows.select(label, *(score.alias(name) for name, score in scores.items()))
         .unpivot(label, list(scores), "name", "score")
         .dropna()
         .groupBy("name", "score")
         .agg(F.count_if(label).cast("double").alias("n_true"), F.count_if(~column(label)).alias("n_false"))
     )
-    n_below = F.coalesce(total_before(column("n_false")).over(["name"], ["score"]), F.lit(0))
+    ranked = OrderedGroups.of(levels, ["name"], ["score"]).with_running(n_below=total_before(column("n_false"))).rows
     area = F.expr("try_divide(sum(n_true * (n_below + n_false / 2)), sum(n_true) * sum(n_false))")
-    return dict.fromkeys(scores) | dict(levels.withColumn("n_below", n_below).groupBy("name").agg(area).collect())
+    return dict.fromkeys(scores) | dict(ranked.groupBy("name").agg(area).collect())

@@ -2,13 +2,14 @@
 
 import datetime as dt
 import math
+import random
 import statistics
 from collections import defaultdict
 
 import pytest
 
 from peneira.plans.models import education_area, linking, outcomes, segments
-from peneira.plans.models.training import LinearModel, ModelStore
+from peneira.plans.models.training import LinearModel, ModelStore, areas_under_roc
 from peneira.plans.reports.selection import read_applications
 from peneira.records.sql import APPLICATIONS
 from tests.plain_python import area_under_roc
@@ -79,6 +80,41 @@ def test_students_are_linked_to_the_right_applicants(spark, request, data):
     assert all(row.confidence is None if row.linked_person is None else 0 <= row.confidence <= 1 for row in rows)
 
 
+def _made_up_words(count):
+    chance = random.Random(count)
+    return ["".join(chance.choices("abcdefghilmnoprstuv", k=12)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("n_namesakes", [12, 20, 400])
+def test_every_student_meets_their_applicant_among_namesakes(spark, n_namesakes):
+    profile = "struct<name: string, birthday: int, city: string, email: string>"
+    cities = _made_up_words(n_namesakes)
+    typos = [("x", "", "x" + city[n % 11])[n % 3] for n, city in enumerate(cities)]
+    mistyped = [city[: n % 11] + typos[n] + city[n % 11 + 1 :] for n, city in enumerate(cities)]
+    applicants = [(str(n), ("ana lima", 20000102, city, f"{n}@example.org"), n) for n, city in enumerate(cities)]
+    students = [(f"S{n}", str(n), False, ("ana lima", 20000102, city, None)) for n, city in enumerate(mistyped)]
+    students.append(("nothing but a name", "3", False, ("ana lima", None, None, None)))
+    pairs = linking.candidate_pairs(
+        frame(spark, f"IdEstudante string, known_person string, held_out boolean, student {profile}", students),
+        frame(spark, f"person_no string, applicant {profile}, profile_id bigint", applicants),
+    ).collect()
+    assert sum(pair.is_match for pair in pairs) == len(students)
+    assert len(pairs) <= linking.BLOCK_SIZE * len(students)
+
+
+def test_any_number_of_fields_can_be_predicted_for_unseen_spellings(spark, folder):
+    courses, store = _made_up_words(150), ModelStore(folder)
+    examples = [{"cursoFormacao": course, "areaFormacao": f"field {n}"} for n, course in enumerate(courses)]
+    education_area.train_area_model(_applications(spark, examples), store)
+    unseen = _applications(spark, [{**example, "cursoFormacao": example["cursoFormacao"] + "s"} for example in examples])
+    assert education_area.with_predicted_area(unseen, store).where("predicted_area = areaFormacao").count() == 150
+
+
+def test_the_area_under_the_curve_tells_very_close_scores_apart(spark):
+    rows = frame(spark, "label boolean, score double", [(False, 0.500001), (True, 0.500002), (False, 0.500002)])
+    assert areas_under_roc(rows, "label", {"auc": rows["score"]}) == {"auc": 0.75}
+
+
 def _applications(spark, rows):
     numbers = "dataInscricao date, dataNascimento date, mediaTesteLogico double, mediaTesteTecnico double"
     texts = ("person_no", "statusInscricao", "cursoFormacao", "uf", *outcomes.APPLICANT_BACKGROUND)
