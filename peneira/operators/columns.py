@@ -42,7 +42,9 @@ def drop_if_present(rows: DataFrame, *names: str) -> DataFrame:
 
 def drop_by_position(rows: DataFrame, position: int) -> DataFrame:
     """Drop the column at ``position``, whatever its name."""
-    return rows.drop(rows.columns[position])
+    names = {f"_{place}": name for place, name in enumerate(rows.columns)}
+    dropped = list(names)[position]
+    return rows.toDF(*names).drop(dropped).toDF(*(name for unique, name in names.items() if unique != dropped))
 
 
 def add_null_column(rows: DataFrame, name: str, data_type: str = "string") -> DataFrame:

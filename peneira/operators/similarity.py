@@ -3,22 +3,30 @@
 If a text is cut into k + 1 segments, k edits leave one of them intact and nearly in place (Pass-Join: Li,
 Deng, Wang and Feng, VLDB 2012). Only texts that share such a segment are compared. Where too many texts share
 one, as with a common first name, the segment is cut out and the same argument is applied to what remains,
-until every bucket is small. Nothing is capped, so every match is found.
+until every bucket is small or consists largely of matches. A large bucket is joined in tiles, spread over the
+cluster. Nothing is capped, so every match is found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions.expressions import constant
 from peneira.operators.columns import once, union_by_name
+from peneira.operators.skew import lookup
 from peneira.workspace import materialize
 
 # A bucket with more indexed texts than this is divided further before any pair is compared.
 BUCKET_SIZE = 64
+# Cutting copies matching texts into more buckets without parting them, so a bucket is left whole if this share of
+# some trial pairs match. That decides only how the matches are found, never which.
+DENSE_SHARE = 0.25
+TRIAL_PAIRS = 32
+# A tile of a large bucket has about this many texts on each side.
+TILE_SIDE = 256
 
 
 def _entries(texts: DataFrame, text: str, within: Sequence[str], surpluses: Iterable[int] | None) -> DataFrame:
@@ -58,30 +66,58 @@ def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _small_buckets(entries: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Cut until no bucket is crowded. One whose rest is too short to cut holds little else but matches."""
+def _worth_cutting(crowded: DataFrame, max_distance: int) -> DataFrame:
+    """The buckets among these entries in which few pairs match, judged by one trial pair for each of some lanes."""
+    lane = F.pmod(F.xxhash64("item", "probes"), TRIAL_PAIRS)
+    left, right = (
+        F.min_by("rest", F.when(F.col("probes") == probes, F.xxhash64("item", "rest"))).alias(side)
+        for side, probes in (("left", True), ("right", False))
+    )
+    trials = crowded.groupBy("bucket", lane).agg(left, right)
+    share = F.avg((F.levenshtein("left", "right", max_distance) >= 0).cast("double"))
+    shares = trials.groupBy("bucket").agg(F.coalesce(share, F.lit(0.0)).alias("share"))
+    return shares.where(F.col("share") < DENSE_SHARE).select("bucket", F.lit(True).alias("cut"))
+
+
+def _settled_entries(entries: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """Cut while that helps. Each entry gets the sizes of its bucket's two sides, neither of which is empty."""
     settled = []
     while True:
         entries = _cut(entries, max_distance)
-        sizes = entries.where(~F.col("probes") & (F.col("size") > max_distance)).groupBy("bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > bucket_size).select("bucket"))
-        if crowded.isEmpty():
-            return union_by_name(entries, *settled)
-        settled.append(entries.join(crowded, "bucket", "left_anti"))
-        entries = materialize(entries.join(crowded, "bucket", "left_semi").distinct())
+        sides = F.count_if("probes").alias("n_probing"), F.count_if(~F.col("probes")).alias("n_indexed")
+        sizes = materialize(entries.groupBy("bucket").agg(*sides).where("n_probing > 0 and n_indexed > 0"))
+        sized = lookup(entries, sizes, ["bucket"], spread_by=["item"]).where("n_indexed is not null")
+        if sizes.where(F.col("n_indexed") > bucket_size).isEmpty():
+            return union_by_name(sized, *settled)
+
+        # A bucket whose rest is too short to cut holds little else but matches.
+        sized = materialize(sized.distinct())
+        crowded = sized.where((F.col("n_indexed") > bucket_size) & (F.col("size") > max_distance))
+        judged = lookup(sized, materialize(_worth_cutting(crowded, max_distance)), ["bucket"], spread_by=["item"])
+        settled.append(judged.where("cut is null").drop("cut"))
+        entries = judged.where("cut")
 
 
 def _candidates(entries: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
     """The probing and the indexed rows that share a bucket, as structs ``left`` and ``right``."""
-    bucketed = _small_buckets(entries, max_distance, bucket_size)
-    probing = bucketed.where("probes").select("bucket", F.col("item").alias("left"))
-    indexed = bucketed.where("not probes").select("bucket", F.col("item").alias("right"))
-    return probing.join(indexed, "bucket")
+    settled = _settled_entries(entries, max_distance, bucket_size)
+    n_rows, n_columns = (F.ceil(F.col(side) / TILE_SIDE) for side in ("n_probing", "n_indexed"))
+
+    def tiled(probes: bool, row: Column, column: Column, name: str) -> DataFrame:
+        side = settled.where(F.col("probes") == probes)
+        return side.select("bucket", row.alias("row"), column.alias("column"), F.col("item").alias(name))
+
+    own_row, own_column = (F.pmod(F.xxhash64("item"), count) for count in (n_rows, n_columns))
+    every_row, every_column = (F.explode(F.sequence(F.lit(0), count - 1)) for count in (n_rows, n_columns))
+    probing, indexed = tiled(True, own_row, every_column, "left"), tiled(False, every_row, own_column, "right")
+    return probing.join(indexed, ["bucket", "row", "column"])
 
 
 def _verified(candidates: DataFrame, text: str, max_distance: int) -> DataFrame:
+    """A pair may share several buckets, but is measured once."""
     distance = F.levenshtein(F.col("left")[text], F.col("right")[text], max_distance)
-    return candidates.select("left", "right", once(distance.alias("distance"))).where("distance >= 0").distinct()
+    pairs = candidates.select("left", "right").distinct()
+    return pairs.select("*", once(distance.alias("distance"))).where("distance >= 0")
 
 
 def near_matches(

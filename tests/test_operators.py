@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peneira.operators import columns
+from peneira.operators import columns, similarity
 from peneira.operators.components import connected_components
 from peneira.operators.conform import accepted, conform, rejected
 from peneira.operators.grouping import top_per_group
@@ -183,3 +183,23 @@ def test_near_matches_between_two_tables(spark):
     found = near_matches(*(frame(spark, "word string", zip(side)) for side in (left, right)), "word", 2, bucket_size=10)
     measured = [((one,), (other,), plain_python.edit_distance(one, other)) for one in left for other in right]
     assert_rows(found, [pair for pair in measured if pair[2] <= 2])
+
+
+@pytest.mark.parametrize("n_names", [65, 100, 1_000])
+def test_a_crowd_of_near_equal_names_joins_to_few_more_rows_than_it_has_pairs(spark, monkeypatch, n_names):
+    """Each name is the same but for one letter of its own, so two are one edit apart if that is in the same place."""
+    base = "maria aparecida conceicao dos santos lima"
+    names = [(n, base[: n % 41] + chr(0x4E00 + n) + base[n % 41 + 1 :]) for n in range(n_names)]
+    joined, verified = [], similarity._verified
+    monkeypatch.setattr(similarity, "_verified", lambda rows, *rest: joined.append(rows) or verified(rows, *rest))
+    pairs = similar_pairs(frame(spark, "n int, name string", names), "name", 2)
+
+    expected = [(a, b, 1 if a % 41 == b % 41 else 2) for a, b in itertools.combinations(range(n_names), 2)]
+    found = pairs.selectExpr("least(left.n, right.n) a", "greatest(left.n, right.n) b", "distance").toArrow()
+    assert sorted(zip(*found.to_pydict().values())) == expected
+    assert joined[0].count() <= 4 * len(expected)
+
+
+def test_dropping_by_position_leaves_a_column_of_the_same_name(spark):
+    rows = columns.drop_by_position(spark.sql("select 1 as cep, 2 as x, 3 as CEP"), 0)
+    assert (rows.columns, tuple(rows.first())) == (["x", "CEP"], (2, 3))
