@@ -10,9 +10,13 @@ from pyspark.sql.types import ArrayType, DataType, StringType
 
 from peneira.functions.expressions import Cleaner, ColumnOrName, as_column, let, quoted
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _QUOTE = '"'
+_SEAL = "_envelope_seal"
+# Brackets made of Unicode's non-characters, which are set aside for use within a program.
+_NUMBER_OPENS, _NUMBER_CLOSES = "\ufdd0\ufdd1", "\ufdd1\ufdd0"
 
 
 def to_json_text(value: ColumnOrName) -> Column:
@@ -31,23 +35,46 @@ def _text_fields(keys: Iterable[str]) -> str:
     return f"struct<{','.join(f'{quoted(key)}:string' for key in keys)}>"
 
 
+def _numbers_as_strings(document: Column) -> Column:
+    """The text with its numbers disguised as strings, since the parser would round them to doubles."""
+    next_number = rf'\G((?:[^"0-9-]++|{JSON_STRING})*+)({JSON_NUMBER})(?=\s*+[,\]}}])'
+    disguised = F.regexp_replace(document, next_number, f'$1"{_NUMBER_OPENS}$2{_NUMBER_CLOSES}"')
+    return F.when(document.rlike(r"[:,\[]\s*+(?:-?[0-9]++[.eE]|-0)"), disguised).otherwise(document)
+
+
+def _numbers_restored(value: Column) -> Column:
+    restored = F.regexp_replace(value, f'"?{_NUMBER_OPENS}({JSON_NUMBER}){_NUMBER_CLOSES}"?', "$1")
+    return F.when(value.contains(_NUMBER_OPENS), restored).otherwise(value)
+
+
 def json_object(document: ColumnOrName, keys: Iterable[str] | None = None) -> Column:
     """The top-level values as text: a struct of ``keys``, or a map of all. Null unless it is a JSON object.
 
-    Strings come unescaped and all other values as compact JSON. ``from_json`` alone would accept text after
-    the object and salvage parts of a broken one, so the document is parsed inside an envelope that must
-    arrive intact.
+    Strings come unescaped and all other values as compact JSON, with numbers exactly as they were written.
+    ``from_json`` alone would accept text after the object and salvage parts of a broken one. So the document is
+    parsed as the first item of a list, whose second and last item must be a seal that holds the text's own hash.
     """
-    content = "map<string,string>" if keys is None else _text_fields(keys)
+    text, keys = as_column(document), None if keys is None else list(keys)
+    seal = F.xxhash64(text).cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), as_column(document), F.lit('],"closed":true}')),
-        f"content array<{content}>, closed boolean, broken string",
+        F.concat(F.lit('{"content":['), _numbers_as_strings(text), F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}")),
+        f"content array<{'map<string,string>' if keys is None else _text_fields([*keys, _SEAL])}>, broken string",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"},
     )
 
+    def restored_fields(by_place: Column) -> Column:
+        return F.struct(*(_numbers_restored(by_place[str(place)]).alias(key) for place, key in enumerate(keys)))
+
+    def restored(values: Column) -> Column:
+        if keys is None:
+            return F.transform_values(values, lambda _, value: _numbers_restored(value))
+        # Keys may differ only in case, so the fields are taken by place.
+        return let(values.cast(_text_fields(map(str, range(len(keys) + 1)))), restored_fields)
+
     def unwrap(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["content"]) == 1)
-        return F.when(intact, F.get(parsed["content"], 0))
+        items = parsed["content"]
+        intact = parsed["broken"].isNull() & (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == seal)
+        return F.when(intact & F.get(items, 0).isNotNull(), restored(F.get(items, 0)))
 
     return let(envelope, unwrap)
 
@@ -64,7 +91,7 @@ def mask_strings(document: ColumnOrName) -> Column:
 
     Once parsed, the first character of each value then tells its kind, so ``"true"`` differs from ``true``.
     """
-    up_to_next_value = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+)'
+    up_to_next_value = rf'\G((?:[^"]++|{JSON_STRING}(?=\s*+:))*+)'
     well_formed = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
     return F.regexp_replace(as_column(document), up_to_next_value + well_formed, r'$1"\\""')
 
@@ -86,7 +113,7 @@ def holds_non_string(document: ColumnOrName, key: str, value: Column) -> Column:
 
     Only the few values that look like one cause a second look at the document.
     """
-    looks_like_json = value.rlike(r"\A(?:[\[{]|(?:true|false|-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?)\z)")
+    looks_like_json = value.rlike(rf"\A(?:[\[{{]|(?:true|false|{JSON_NUMBER})\z)")
     masked_value = F.from_json(mask_strings(document), _text_fields([key]))[key]
     return F.when(looks_like_json, masked_value != _QUOTE).otherwise(False)
 
@@ -104,7 +131,7 @@ def clean_json_strings(value: ColumnOrName, clean: Cleaner) -> Column:
 
     Gives a struct of the new ``json``, with non-ASCII characters unescaped, ``n_strings`` and ``n_changed``.
     """
-    tokens = F.regexp_extract_all(as_column(value), F.lit(rf'{_STRING}|[{{}}]|[^"{{}}]++'), 0)
+    tokens = F.regexp_extract_all(as_column(value), F.lit(rf'{JSON_STRING}|[{{}}]|[^"{{}}]++'), 0)
 
     def state(json: Column, open_objects: Column, n_strings: Column, n_changed: Column) -> Column:
         return F.struct(

@@ -61,12 +61,25 @@ def test_kinds_of_values_are_told_apart(spark):
 def test_only_a_whole_object_is_an_object(spark):
     whole = '{"a": ["x", {"b": "y\\""}], "c": 1.5}'
     broken = [whole[:length] for length in range(len(whole))] + [whole + tail for tail in ("}", "]", ",", " x", whole)]
+    broken += [whole + '],"x":[1', whole + ',{}],"x":[1', '{"a": 1.5, 2: 3}', '{"a": 01.5}', '{"a": 1.}']
     others = [None, "null", "[]", "[{}]", "7", '"{}"', '{"a": NaN}', '{"a": "\t"}']
     expected = dict.fromkeys([*broken, *others], False) | {whole: True, " {}\n": True}
     assert_gives(spark, lambda text: nested.json_object(text, ["c"]).isNotNull(), expected)
     assert_gives(spark, lambda text: nested.json_object(nested.mask_strings(text)).isNotNull(), expected)
 
 
+def test_numbers_keep_their_digits(spark):
+    numbers = ["12345678.5", "0.12345678901234567890", "1e400", "-0", "1.10", "2E-3", "7"]
+    listed = f'[{",".join(numbers)},"1.50",{{"x":1.50}}]'
+
+    def clean(document):
+        return nested.clean_json_field(document, "key", nested.json_object(document, ["key"])["key"], F.reverse)
+
+    expected = {f'{{"key": {number}}}': number for number in numbers}
+    assert_gives(spark, clean, expected | {f'{{"key": {listed}}}': listed.replace('"1.50"', '"05.1"')})
+    assert_gives(spark, lambda document: nested.json_object(document)["key"], expected)
+
+
 def test_a_repeated_key_counts_once(spark):
     entries = evaluate(spark, lambda text: nested.distinct_entries(nested.json_object(text)), ['{"a":1,"b":2,"a":3}'])
     assert entries == [[("a", "1"), ("b", "2")]]
