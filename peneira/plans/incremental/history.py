@@ -13,6 +13,7 @@ from peneira.operators.ordered import OrderedGroups, as_of_join, following, prev
 from peneira.operators.skew import lookup
 from peneira.records.changes import CHANGE_ORDER, STUDENT, is_delete, usable_changes
 from peneira.records.collections import sheet_claims
+from peneira.sinks.keyed_table import Buckets, KeyedTable
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.sources.raw_tables import read_raw
@@ -50,22 +51,24 @@ class StatusHistory:
         return ParquetTable(self.folder / "periods")
 
     def merge(self, changes: DataFrame, batch: Batch) -> None:
-        """Take in a batch of the feed, and derive again the periods of just the students that it names."""
+        """Take in a batch of the feed, and derive again the periods of just the students that it names.
+
+        Both tables are divided into buckets by student, and only the buckets of those students are read or written.
+        """
         if self.periods.holds(batch):
             return
-        arrived = usable_changes(changes).select(STUDENT, *CHANGE_ORDER, "op", *STATUSES)
-        change_log = ParquetTable(self.folder / "changes")
-        change_log.append(arrived.distinct(), batch)
-        if change_log.version() == 1:
-            self.periods.replace(status_periods(change_log.read()), batch)
-            return
+        arrived = materialize(usable_changes(changes).select(STUDENT, *CHANGE_ORDER, "op", *STATUSES))
+        change_log = KeyedTable(ParquetTable(self.folder / "changes"), [STUDENT, *CHANGE_ORDER], ["op"], [STUDENT])
+        nearby_changes = change_log.table.read(change_log.merge_stored(arrived, batch))
 
         named = arrived.select(STUDENT).distinct().withColumn("named", F.lit(True))
-        their_changes = lookup(change_log.read(), named, [STUDENT], spread_by=["change_id"]).where("named")
-        corrected = status_periods(materialize(their_changes.distinct()))
+        their_changes = lookup(nearby_changes, named, [STUDENT], spread_by=["change_id"]).where("named")
+        corrected = status_periods(materialize(their_changes))
         self.periods.create(corrected.schema)
-        others = lookup(self.periods.read(), named, [STUDENT], spread_by=["period_no"]).where("named is null")
-        self.periods.replace(union_by_name(corrected, others.drop("named")), batch)
+        buckets = Buckets.of(self.periods, [STUDENT], change_log.buckets().count)
+        touched = buckets.touched_by(arrived)
+        others = lookup(self.periods.read(touched), named, [STUDENT], spread_by=["period_no"]).where("named is null")
+        buckets.replace(touched, union_by_name(corrected, others.drop("named")), batch)
 
 
 def student_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

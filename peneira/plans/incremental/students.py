@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 from peneira.functions.identifiers import strip_id_punctuation
 from peneira.operators.batches import split_into_batches
 from peneira.operators.columns import add_null_column, select_ordered
-from peneira.operators.conform import accepted, rejected
 from peneira.records.changes import CHANGE_ORDER, STUDENT, ignored_changes, is_delete, usable_changes
 from peneira.records.collections import STUDENTS
 from peneira.sinks.destination import Destination
 from peneira.sinks.keyed_table import KeyedTable
+from peneira.sinks.staging import stage_checked
 from peneira.sinks.target import Batch
 from peneira.sources.documents import ID, documents_to_table
 from peneira.sources.raw_tables import read_raw
+from peneira.workspace import scratch
 
 _TRACKED = ("id_bootcamp", "status_no_bootcamp", "status_empregabilidade")
 
@@ -30,9 +32,10 @@ def current_students(destination: Destination) -> KeyedTable:
 def merge_student_documents(documents: DataFrame, destination: Destination, batch: Batch) -> None:
     """Merge a batch into ``current_students``. An older document never replaces a newer one."""
     checked = STUDENTS.check(documents, keep=[ID], needs_id=True)
-    rows = select_ordered(accepted(checked), (*STUDENTS.schema.names, ID)).withColumnRenamed(ID, "source_id")
-    destination.quarantine.append(rejected(checked), batch)
-    current_students(destination).merge(rows, batch)
+    staged = stage_checked(scratch(documents.sparkSession, "students"), lambda: checked)
+    rows = select_ordered(staged.accepted.read(), (*STUDENTS.schema.names, ID)).withColumnRenamed(ID, "source_id")
+    destination.quarantine.append(staged.rejected, batch)
+    current_students(destination).merge_stored(rows, batch)
 
 
 def upsert_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ class StudentStates:
     destination: Destination
 
     @property
-    def _table(self) -> KeyedTable:
+    def last_changes(self) -> KeyedTable:
         return KeyedTable(self.destination.target, [STUDENT], [*CHANGE_ORDER, ID])
 
     def merge_snapshot(self, documents: DataFrame, batch: Batch) -> None:
@@ -65,18 +68,18 @@ class StudentStates:
         )
         self._merge(as_changes, batch)
 
-    def merge_changes(self, changes: DataFrame, batch: Batch) -> None:
-        """Apply a batch of the feed, and quarantine the changes that cannot be applied."""
+    def merge_changes(self, changes: DataFrame, batch: Batch) -> list[str]:
+        """Apply a batch of the feed, quarantine the changes that cannot be applied, and give the buckets touched."""
         self.destination.quarantine.append(ignored_changes(changes), batch)
-        self._merge(add_null_column(usable_changes(changes), ID), batch)
+        return self._merge(add_null_column(usable_changes(changes), ID), batch)
 
-    def read(self) -> DataFrame:
-        """The students who are not deleted."""
-        return self._table.read().where(~is_delete()).select(STUDENT, *_TRACKED, "cep", "changed_at")
+    def read(self, buckets: Iterable[str] | None = None) -> DataFrame:
+        """The students who are not deleted: all, or those of some buckets."""
+        return self.last_changes.table.read(buckets).where(~is_delete()).select(STUDENT, *_TRACKED, "cep", "changed_at")
 
-    def _merge(self, changes: DataFrame, batch: Batch) -> None:
+    def _merge(self, changes: DataFrame, batch: Batch) -> list[str]:
         postal_code = strip_id_punctuation("cep").alias("cep")
-        self._table.merge(changes.select(STUDENT, *_TRACKED, postal_code, "op", *CHANGE_ORDER, ID), batch)
+        return self.last_changes.merge(changes.select(STUDENT, *_TRACKED, postal_code, "op", *CHANGE_ORDER, ID), batch)
 
 
 def apply_student_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's own overwrite deletes the old files first, so a failed load would leave no table at all, and a retried
 append would add its rows twice. Here every write goes to a new folder under ``data/``, and takes effect only
-when a small JSON file under ``versions/`` lists that folder. Nothing is ever deleted: earlier versions stay
+when a small JSON file under ``versions/`` lists that folder. A write deletes nothing: earlier versions stay
 readable until the storage's own retention removes the folders that ``current_folders`` no longer lists.
 
 A table has one writer at a time, and any number of readers. ``table.replace(table.read())`` compacts it.
@@ -16,10 +16,12 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from peneira.functions.expressions import ColumnOrName, as_text
 from peneira.sinks.target import Batch, Rows, Written, as_data_frame, read_folders
 from peneira.storage import Location
 
 _PART = "table_part"
+_LAST_SEEN: dict[str, int] = {}
 
 
 @dataclass(frozen=True)
@@ -52,18 +54,23 @@ class ParquetTable:
 
     def current_folders(self) -> list[str]:
         """The Parquet folders that make up the table now, for readers other than this library."""
-        return self._folders(self._latest())
+        return [(self.location / folder).uri for folder in self._latest().parts.values()]
+
+    def part_names(self) -> list[str]:
+        return list(self._latest().parts)
 
     def new_folder(self) -> Location:
         """An unused folder within the table. What is written there is no part of it until a write says so."""
         return (self.location / "data").fresh("rows")
 
-    def read(self, parts: slice = slice(None)) -> DataFrame:
-        """The table as it is now, or some of its ``parts``, oldest first. Later writes do not change the result."""
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The table as it is now, or just the ``parts`` of these names. Later writes do not change the result."""
         version = self._latest()
         if version.schema is None:
             raise FileNotFoundError(f"no table was written at {self.location.uri}")
-        return read_folders(self.location.spark, self._folders(version)[parts], StructType.fromJson(version.schema))
+        names = version.parts if parts is None else version.parts.keys() & parts
+        folders = [(self.location / version.parts[name]).uri for name in names]
+        return read_folders(self.location.spark, folders, StructType.fromJson(version.schema))
 
     def create(self, schema: StructType) -> None:
         """Start the table with no rows, unless it exists."""
@@ -83,19 +90,28 @@ class ParquetTable:
             schema = _widened(version, rows.schema)
             self._commit(version, schema, {**version.parts, f"write-{version.number + 1}": self._store(rows)}, batch)
 
-    def replace_parts(self, rows: DataFrame, by: str, names: Iterable[str]) -> None:
+    def replace_parts(
+        self, rows: DataFrame, by: ColumnOrName, names: Iterable[str], batch: Batch | None = None
+    ) -> None:
         """Replace the parts ``names``, such as days, in one step and without touching the others.
 
-        Column ``by`` says which of them a row belongs to. Names must be usable as folder names.
+        ``by`` says which of them a row belongs to. Names must be usable as folder names.
         """
         version = self._latest()
+        if version.holds(batch):
+            return
         schema = _widened(version, rows.schema)
         folder = self.new_folder()
         # Rebalancing gives a small part one file and still splits a large one over many tasks.
-        labelled = rows.withColumn(_PART, rows[by].cast("string")).hint("rebalance", _PART)
+        labelled = rows.withColumn(_PART, as_text(by)).hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(folder.uri)
         written = {name.partition("=")[2]: (folder / name).relative_to(self.location) for name in folder.names()}
-        self._commit(version, schema, {**version.parts, **dict.fromkeys(names), **written}, None)
+        self._commit(version, schema, {**version.parts, **dict.fromkeys(names), **written}, batch)
+
+    def discard_superseded(self) -> list[Location]:
+        """Remove the folders that this process wrote and the table no longer uses; give those of other processes."""
+        data, in_use = self.location / "data", {folder.split("/")[1] for folder in self._latest().parts.values()}
+        return [data / name for name in data.names() if name not in in_use and not (data / name).discard()]
 
     def _store(self, rows: Rows) -> str | None:
         """The folder, within the table, that holds ``rows``. What was staged there is used where it lies."""
@@ -115,15 +131,22 @@ class ParquetTable:
             parts={name: folder for name, folder in parts.items() if folder},
             last_batches={**last.last_batches, **dict([batch] if batch else [])},
         )
-        (self.location / "versions").create_json(f"{version.number:010d}.json", asdict(version))
+        (self.location / "versions").create_json(_file_name(version.number), asdict(version))
 
     def _latest(self) -> _Version:
+        """Versions are numbered without gaps, so after the first listing it is enough to ask for the next one."""
         versions = self.location / "versions"
-        name = versions.last_name("*.json")
-        return _Version(**(versions / name).read_json()) if name else _Version()
+        number = _LAST_SEEN.get(versions.uri)
+        if number is None or not (versions / _file_name(number)).exists():
+            number = int((versions.last_name("*.json") or "0").removesuffix(".json"))
+        while (versions / _file_name(number + 1)).exists():
+            number += 1
+        _LAST_SEEN[versions.uri] = number
+        return _Version(**(versions / _file_name(number)).read_json()) if number else _Version()
+
 
-    def _folders(self, version: _Version) -> list[str]:
-        return [(self.location / folder).uri for folder in version.parts.values()]
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _widened(version: _Version, incoming: StructType) -> StructType:

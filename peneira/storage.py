@@ -11,6 +11,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The paths that this process has thought up. Nothing else is ever removed.
+_OWN_PATHS: set[str] = set()
+
 
 def _hadoop_path(spark: SparkSession, uri: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
@@ -46,7 +49,15 @@ class Location:
 
     def fresh(self, prefix: str) -> Location:
         """A child path that nothing has used before."""
-        return self / f"{prefix}-{uuid.uuid4().hex[:16]}"
+        child = self / f"{prefix}-{uuid.uuid4().hex[:16]}"
+        _OWN_PATHS.add(child.uri)
+        return child
+
+    def discard(self) -> bool:
+        """Remove this folder if this very process made it through ``fresh``, and tell whether it is gone."""
+        if self.uri in _OWN_PATHS:
+            self._file_system.delete(self._path, True)
+        return not self.exists()
 
     def relative_to(self, folder: Location) -> str | None:
         """This path as seen from ``folder``, or None if it lies elsewhere."""

@@ -49,7 +49,9 @@ class MatchedGrades:
     @property
     def _matches(self) -> KeyedTable:
         # A match to a newer student document beats one to an older document, and any match beats none.
-        return KeyedTable(ParquetTable(self.folder / "matches"), ["source_id"], ["claim_id"])
+        # A sheet's grades share a bucket, but are merged by their own ids, so a huge sheet spreads over all tasks.
+        table = ParquetTable(self.folder / "matches")
+        return KeyedTable(table, ["source_id", "IdNotas"], ["claim_id"], bucket_by=["IdNotas"])
 
     def read(self) -> DataFrame:
         """One row per grade, which is ``waiting`` while no student has claimed its sheet."""
@@ -58,7 +60,9 @@ class MatchedGrades:
 
     def start(self, grades: DataFrame, students: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow both streams of raw documents in one query, so that one checkpoint covers both."""
-        self._matches.table.create(StructType.fromDDL(_MATCH))
+        columns = StructType.fromDDL(_MATCH)
+        self._matches.table.create(columns)
+        self._owners.table.create(StructType([columns[name] for name in _OWNER]))
         arrivals = union_by_name(
             GRADES.check(grades, ["IdNotas"], keep=[ID]).withColumnRenamed(ID, "source_id"),
             sheet_claims(students).withColumnRenamed("id_notas", "IdNotas"),
@@ -66,17 +70,24 @@ class MatchedGrades:
         return start(arrivals, self._merge, self.folder / "checkpoint", interval)
 
     def _merge(self, arrivals: DataFrame, batch: Batch) -> None:
-        """Match the batch's grades to all known owners, and the stored grades to the batch's students."""
+        """Match the batch's grades to their owners, and the stored grades of the sheets that changed hands anew.
+
+        Only the buckets of the batch's own sheets are read. The owners are written last, so a batch that is
+        repeated after a stop finds the same sheets changed.
+        """
         with cached(arrivals):
             self.quarantine.append(rejected(arrivals), batch)
-            new_owners = latest_by_key(arrivals.where("claim_id is not null").select(_OWNER), ["IdNotas"], ["claim_id"])
-            self._owners.merge(new_owners, batch)
-
-            matched = lookup(accepted(arrivals).select(_GRADE), self._owners.read(), ["IdNotas"], ["source_id"])
-            stored = self._matches.table.read().select(*_GRADE, F.col("claim_id").alias("claim_before"))
-            claimed = lookup(stored, new_owners, ["IdNotas"], spread_by=["source_id"])
-            corrected = claimed.where("claim_id is not null and (claim_before is null or claim_before < claim_id)")
-            self._matches.merge(self._matches.stage(union_by_name(matched, corrected.drop("claim_before"))), batch)
+            claims = arrivals.where("claim_id is not null").select(*_OWNER, F.lit(False).alias("is_known"))
+            known = self._owners.read_around(arrivals).withColumn("is_known", F.lit(True))
+            owners = materialize(latest_by_key(union_by_name(known, claims), ["IdNotas"], ["claim_id", "is_known"]))
+            changed = owners.where("not is_known").select(_OWNER)
+
+            grades = accepted(arrivals).select(_GRADE)
+            stored = self._matches.read_around(changed).select(_GRADE)
+            matched = lookup(grades, owners.select(_OWNER), ["IdNotas"], spread_by=["source_id"])
+            corrected = lookup(stored, changed, ["IdNotas"], spread_by=["source_id"]).where("claim_id is not null")
+            self._matches.merge(union_by_name(matched, corrected), batch)
+            self._owners.merge_stored(changed, batch)
 
 
 def stream_match_grades_to_students(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,7 @@ from peneira.workspace import scratch
 
 LATE_AFTER_HOURS = 168
 DAY_STATE_PARTITIONS = 8
+_GROUP = ("id_bootcamp", "status_no_bootcamp")
 
 
 def daily_grade_quality(documents: DataFrame) -> DataFrame:
@@ -63,9 +64,9 @@ def stream_grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.read()
 
 
-def headcount(states: DataFrame) -> DataFrame:
+def headcount(states: DataFrame, *within: Column) -> DataFrame:
     """The students per bootcamp and status, with the time of the latest change among them."""
-    return states.groupBy("id_bootcamp", "status_no_bootcamp").agg(
+    return states.groupBy(*within, *_GROUP).agg(
         F.count("*").alias("n_students"), F.max("changed_at").alias("last_changed_at")
     )
 
@@ -75,15 +76,19 @@ def start_headcount_stream(
 ) -> StreamingQuery:
     """Keep each student's last change in ``students``, and their ``headcount`` in ``figures``.
 
-    The figures are counted afresh from the states, because a latest time cannot be taken back when its
-    student leaves the group.
+    A latest time cannot be taken back when its student leaves the group. So a partial count is kept for each bucket
+    of students; a batch counts its own buckets afresh, and the figures are the sum of the partial counts.
     """
-    states = StudentStates(students)
+    states, partial_counts = StudentStates(students), ParquetTable(figures.location / "by_bucket")
     figures.create(headcount(changes).schema)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        states.merge_changes(arrived, batch)
-        figures.replace(headcount(states.read()), batch)
+        touched = states.merge_changes(arrived, batch)
+        outdated = {*touched} | {*students.target.part_names()} ^ {*partial_counts.part_names()}
+        bucket = states.last_changes.buckets().name.alias("bucket")
+        partial_counts.replace_parts(headcount(states.read(outdated), bucket), "bucket", outdated, batch)
+        totals = F.sum("n_students").alias("n_students"), F.max("last_changed_at").alias("last_changed_at")
+        figures.replace(partial_counts.read().groupBy(*_GROUP).agg(*totals), batch)
 
     return start(changes, write, checkpoint, interval)
 

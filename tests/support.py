@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from functools import cache
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from peneira.sinks.parquet_table import ParquetTable
 from peneira.sources.raw_tables import RAW_SCHEMAS
 
 
@@ -93,6 +94,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def watch_reads(monkeypatch) -> dict[str, set[str]]:
+    """From now on, gather the names of the parts that are read of each stored table, by its address."""
+    parts_read, read = defaultdict(set), ParquetTable.read
+
+    def watched(table, parts=None):
+        parts_read[table.location.uri].update(table.part_names() if parts is None else parts)
+        return read(table, parts)
+
+    monkeypatch.setattr(ParquetTable, "read", watched)
+    return parts_read
+
+
 class Stopped(Exception):
     """Stands in for the application being killed."""
 

@@ -1,5 +1,7 @@
 """Merges must not depend on how the data is cut into batches, on their order, or on repeats."""
 
+import datetime as dt
+
 from peneira.operators.batches import split_into_batches
 from peneira.plans.incremental import sql
 from peneira.plans.incremental.applications import merge_export
@@ -15,7 +17,7 @@ from peneira.sinks.jdbc_table import JdbcTable
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.sources.raw_tables import read_exports, read_raw
-from tests.support import assert_matches_sql, assert_rows, new_database, raw_frame, stop_once
+from tests.support import assert_matches_sql, assert_rows, new_database, raw_frame, stop_once, watch_reads
 
 
 def _backwards_with_a_repeat(rows, id_column):
@@ -48,6 +50,21 @@ def test_late_changes_correct_the_stored_periods(spark, odd_dir, folder, as_if_l
     assert_matches_sql(history.periods.read(), sql.STATUS_PERIODS, odd_dir)
 
 
+def test_one_late_change_touches_only_its_students_bucket_of_the_history(spark, folder, monkeypatch):
+    def change(number, student, day, status):
+        at = dt.datetime(2024, 1, day)
+        return dict(change_id=number, id_estudante=student, op="update", changed_at=at, status_no_bootcamp=status)
+
+    history = StatusHistory(folder)
+    history.merge(raw_frame(spark, "student_changes", [change(n, f"S{n}", 9, "new") for n in range(50)]), Batch("a"))
+    before, parts_read = set(history.periods.current_folders()), watch_reads(monkeypatch)
+    history.merge(raw_frame(spark, "student_changes", [change(50, "S7", 2, "old")]), Batch("b"))
+    assert [len(parts) for parts in parts_read.values()] == [1, 1]
+    assert len(before - set(history.periods.current_folders())) == 1
+    periods = history.periods.read().selectExpr("id_estudante", "period_no", "status_no_bootcamp", "day(valid_to)")
+    assert_rows(periods, [("S7", 1, "old", 9), *((f"S{n}", 1 + (n == 7), "new", None) for n in range(50))])
+
+
 def test_an_export_may_be_merged_again_and_keeps_the_column_that_it_lacks(spark, odd_dir, folder):
     destination, exports = Destination.under(folder), dict(zip("ab", read_exports(spark, odd_dir)))
     for number, origin in enumerate("bab"):

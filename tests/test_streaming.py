@@ -14,7 +14,7 @@ from peneira.streaming.loads import start_applicant_file_stream, start_education
 from peneira.streaming.matching import MatchedGrades
 from peneira.streaming.monitors import start_grade_quality_stream, start_headcount_stream
 from peneira.streaming.runner import read_stream, replay, start
-from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of
+from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, watch_reads
 
 
 @pytest.fixture
@@ -99,14 +99,31 @@ def test_a_replay_has_several_batches_that_hold_every_row_once(spark, folder, n_
     assert sorted(sum(batches, [])) == [(number,) for number in range(100)]
 
 
-def test_a_small_micro_batch_does_not_rewrite_the_matched_table(spark, medium_dir, folder, tmp_path):
+def test_a_micro_batch_without_students_reads_only_the_buckets_of_its_grades(
+    spark, medium_dir, folder, tmp_path, monkeypatch
+):
     matched, tables = MatchedGrades(folder), ("grades", "students")
-    for name in tables:
+    grades, students = (pq.read_table(f"{medium_dir}/{name}.parquet") for name in tables)
+    for name, rows in zip(tables, (grades[1:], students)):
         (tmp_path / name).mkdir()
+        pq.write_table(rows, tmp_path / name / "first.parquet")
     streams = [read_stream(spark, Source(str(tmp_path / name), schema=RAW_SCHEMAS[name])) for name in tables]
-    for number, rows in enumerate((slice(3, None), slice(3))):
-        for name in tables:
-            pq.write_table(pq.read_table(f"{medium_dir}/{name}.parquet")[rows], tmp_path / name / f"{number}.parquet")
-        matched.start(*streams).awaitTermination()
-    assert len(ParquetTable(folder / "matches").current_folders()) == 2
+    matched.start(*streams).awaitTermination()
+
+    parts_read = watch_reads(monkeypatch)
+    pq.write_table(grades[:1], tmp_path / "grades" / "second.parquet")
+    matched.start(*streams).awaitTermination()
+    assert [len(parts_read[(folder / name).uri]) for name in ("matches", "owners")] == [1, 1]
     assert_matches_sql(matched.read(), sql.MATCHED_GRADES, medium_dir)
+
+
+def test_one_change_recounts_only_its_own_bucket_of_students(spark, medium_dir, folder, tmp_path, monkeypatch):
+    changes, figures = pq.read_table(f"{medium_dir}/student_changes.parquet"), ParquetTable(folder / "figures")
+    (tmp_path / "feed").mkdir()
+    feed = read_stream(spark, Source(str(tmp_path / "feed"), schema=RAW_SCHEMAS["student_changes"]))
+    for number, rows in enumerate((changes[:-1], changes[-1:])):
+        parts_read = watch_reads(monkeypatch)
+        pq.write_table(rows, tmp_path / "feed" / f"{number}.parquet")
+        start_headcount_stream(feed, Destination.under(folder), figures, folder / "checkpoint").awaitTermination()
+    assert len(parts_read[(folder / "table").uri]) <= 1
+    assert_matches_sql(figures.read(), sql.HEADCOUNT, medium_dir)
