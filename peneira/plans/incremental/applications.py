@@ -18,6 +18,7 @@ from peneira.schemas import APPLICANTS, EXPORT_COLUMNS, SHARED_EXPORT_COLUMNS, s
 from peneira.sinks.destination import Destination
 from peneira.sinks.target import Batch
 from peneira.sources.raw_tables import EXPORTS, read_exports
+from peneira.sources.source import OVERLONG
 
 ORIGINS = ("a", "b")
 MOTHERS_NAME = "nomeMae"
@@ -38,7 +39,7 @@ def merge_export(
 ) -> None:
     """Merge a raw export, whose first column numbers its rows, into the table of one row per person and day."""
     numbered = export.withColumns({"source": F.lit(origin), "row_no": column(export.columns[0]).try_cast("bigint")})
-    forms = select_or_null(numbered, (*EXPORT_ORDER, *EXPORT_COLUMNS))
+    forms = select_or_null(numbered, (*EXPORT_ORDER, *EXPORT_COLUMNS, *{OVERLONG} & {*export.columns}))
     # Only the key and the strict columns decide which row wins, so the others are cleaned for the winners alone.
     later = [name for name in APPLICANTS.names if name not in (*KEY, *STRICT_COLUMNS)]
     checked = check_applications(forms, (), keep=[*map(source_name, later)], current_year=current_year)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peneira.plans.loads.runner import COPIES, Load
+from peneira.plans.loads.runner import COPIES, Load, LoadRefused
 from peneira.records.applicant_files import (
     RECORD_IDENTITY,
     check_file_records,
@@ -17,8 +17,15 @@ from peneira.records.applicant_files import (
     split_files,
     unknown_headers,
 )
-from peneira.records.applicants import EXPORT_YEAR, bind_headers, check_applicants, merge_exports
-from peneira.schemas import APPLICANT_HEADERS, APPLICANTS
+from peneira.records.applicants import (
+    EXPORT_YEAR,
+    bind_headers,
+    check_applicants,
+    header_differences,
+    merge_exports,
+    with_standard_courses,
+)
+from peneira.schemas import APPLICANT_HEADERS, APPLICANTS, EXPORT_COLUMNS, SHARED_EXPORT_COLUMNS
 from peneira.sinks.csv_files import Publication, read_written_csv
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sources.csv_files import read_deliveries
@@ -38,15 +45,29 @@ def applicant_load(
 ) -> Load:
     """The load of both exports, given as CSV with raw ``headers`` or as tables with snake-case columns.
 
-    Dates after ``current_year``, by default the clock's, are taken for typos.
+    Dates after ``current_year``, by default the clock's, are taken for typos. Unknown and absent headers are
+    reported, and refuse a strict load. An export with no known header, or mostly unknown ones, is always refused.
     """
 
+    def inspect() -> list[str]:
+        remarks = []
+        for name, source, expected in zip(EXPORTS, (older, newer), (EXPORT_COLUMNS, SHARED_EXPORT_COLUMNS)):
+            export = bind_headers(source.scan(spark), headers)
+            unknown, absent = header_differences(export, expected)
+            if (unknown or absent) and not export.isEmpty():
+                remarks.append(f"{name} has the unknown headers {unknown} and lacks the columns {absent}")
+                if len(expected) - len(absent) < max(1, len(unknown)):
+                    raise LoadRefused("load_applicants", reason=f"this is no applicant export: {remarks[-1]}")
+        return remarks
+
     def extract() -> DataFrame:
-        exports = [bind_headers(export.read(spark), headers) for export in (older, newer)]
+        exports = [bind_headers(export.read_all(spark), headers) for export in (older, newer)]
         return merge_exports(*exports, count_as=COPIES)
 
-    check = partial(check_applicants, current_year=current_year)
-    return Load("load_applicants", APPLICANTS, extract, check, stages_extract=True)
+    def check(merged: DataFrame) -> DataFrame:
+        return check_applicants(with_standard_courses(merged), current_year)
+
+    return Load("load_applicants", APPLICANTS, extract, check, stages_extract=True, inspect=inspect)
 
 
 def load_applicants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ class Warehouse:
 
     def run_log(self) -> DataFrame:
         """One row for every attempt at a job on any day, with its outcome and counts."""
-        reader = self.folder.spark.read.schema(f"run_day date, {_REPORT_COLUMNS}, error string")
+        reader = self.folder.spark.read.schema(f"run_day date, {_REPORT_COLUMNS}, remarks string, error string")
         return reader.option("recursiveFileLookup", "true").json((self.folder / "run_log").uri)
 
 
@@ -94,7 +94,7 @@ def run_load(load: Load, warehouse: Warehouse, run_id: str | None = None, strict
     return load.replace(destination, run_id, strict)
 
 
-def _side_by_side(spark: SparkSession, run: Callable[[Load], object], loads: Sequence[Load]) -> list:
+def side_by_side(spark: SparkSession, run: Callable[[Load], object], loads: Sequence[Load]) -> list:
     """The loads are independent, so one can use the executors that another leaves idle between its stages."""
     with ThreadPoolExecutor(len(loads)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(run), load) for load in loads]
@@ -115,14 +115,16 @@ def _run_logged(load: Load, warehouse: Warehouse, day: dt.date) -> LoadReport:
             failure = {"run_day": day, "job": load.job, "outcome": FAILED, "error": str(error)}
             entries.create_json(f"failure-{len(entries.names()) + 1:04d}.json", failure)
         else:
-            entries.create_json("finished.json", {"run_day": day, **asdict(report)})
+            # A job whose source has not arrived is still open, so that starting the day again loads it.
+            name = f"skipped-{len(entries.names()) + 1:04d}" if report.outcome == SKIPPED else "finished"
+            entries.create_json(f"{name}.json", {"run_day": day, **asdict(report)})
             return report
     return LoadReport(load.job, outcome=FAILED)
 
 
 def run_day(day: dt.date, loads: Sequence[Load], warehouse: Warehouse) -> list[LoadReport]:
     """Run the loads for one day, retrying each once. Starting the day again does only what is still open."""
-    reports = _side_by_side(warehouse.folder.spark, lambda load: _run_logged(load, warehouse, day), loads)
+    reports = side_by_side(warehouse.folder.spark, lambda load: _run_logged(load, warehouse, day), loads)
     if any(report.outcome == FAILED for report in reports):
         raise DailyRunFailed(reports)
     return reports
@@ -141,21 +143,21 @@ def reload_strictly(loads: Sequence[Load], warehouse: Warehouse) -> DataFrame:
         return {"job": load.job, "n_bad": 0, "outcome": outcome, "n_written": report.n_loaded}
 
     spark = warehouse.folder.spark
-    outcomes = _side_by_side(spark, reload, [load for load in loads if load.job != RELATIONAL_JOB])
+    outcomes = side_by_side(spark, reload, [load for load in loads if load.job != RELATIONAL_JOB])
     return small_table(spark, outcomes, "job string, n_bad bigint, outcome string, n_written bigint")
 
 
-def _loads_of_folder(spark: SparkSession, data_dir: str) -> list[Load]:
+def loads_of_folder(spark: SparkSession, data_dir: str) -> list[Load]:
     return [build_load(spark, job, partial(raw_source, data_dir), EXPORT_YEAR) for job in JOBS]
 
 
 def run_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all six loads for one day, and account for every source row: repeated, rejected or loaded."""
     warehouse = Warehouse(scratch(spark, "warehouse"))
-    reports = run_day(dt.date(EXPORT_YEAR, 12, 31), _loads_of_folder(spark, data_dir), warehouse)
+    reports = run_day(dt.date(EXPORT_YEAR, 12, 31), loads_of_folder(spark, data_dir), warehouse)
     return small_table(spark, [asdict(report) for report in reports], _REPORT_COLUMNS)
 
 
 def reload_warehouse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the five warehouse tables under the rule that one bad value refuses a whole load."""
-    return reload_strictly(_loads_of_folder(spark, data_dir), Warehouse(scratch(spark, "warehouse")))
+    return reload_strictly(loads_of_folder(spark, data_dir), Warehouse(scratch(spark, "warehouse")))

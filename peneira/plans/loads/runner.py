@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,10 @@ COPIES = "n_copies"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Accounts for every source row: ``n_read`` is the sum of the other three counts."""
+    """Accounts for every source row: ``n_read`` is the sum of the other three counts.
+
+    ``remarks`` tells how the source's layout differed from the expected one, if it did.
+    """
 
     job: str
     n_read: int = 0
@@ -36,13 +39,14 @@ class LoadReport:
     n_rejected: int = 0
     n_loaded: int = 0
     outcome: str = SKIPPED
+    remarks: str | None = None
 
 
 class LoadRefused(ValueError):
-    """A strict load met rows that do not fit, and left its target as it was."""
+    """A load met a source of the wrong layout or, if strict, rows that do not fit. Its target is as it was."""
 
-    def __init__(self, job: str, n_bad: int):
-        super().__init__(f"{job}: {n_bad} rows do not fit the declared schema")
+    def __init__(self, job: str, n_bad: int = 0, reason: str | None = None):
+        super().__init__(f"{job}: {reason or f'{n_bad} rows do not fit the declared schema'}")
         self.n_bad = n_bad
 
 
@@ -55,7 +59,8 @@ class Load:
     """A source and the way to clean it: ``check`` cleans the ``extract`` and conforms it to ``schema``.
 
     Running a load again under the same ``run_id`` resumes after its last finished stage. A source that is
-    empty or missing leaves the target alone and is reported as skipped.
+    empty or missing leaves the target alone and is reported as skipped. Before an extract is staged, ``inspect``
+    may remark on the source's layout; a remark refuses a strict load.
     """
 
     job: str
@@ -63,6 +68,7 @@ class Load:
     extract: Callable[[], DataFrame]
     check: Callable[[DataFrame], DataFrame]
     stages_extract: bool = False
+    inspect: Callable[[], Sequence[str]] = tuple
 
     def replace(self, destination: Destination, run_id: str | None = None, strict: bool = False) -> LoadReport:
         """Replace the target and the quarantine. If ``strict``, one unfit row raises ``LoadRefused`` instead."""
@@ -99,8 +105,10 @@ class Load:
         return destination.target.read()
 
     def _run(self, stages: Location, strict: bool, deliver: Callable[[StagedRows], None]) -> LoadReport:
+        extract, facts = self.extract, {}
         try:
-            extract, n_read = self._staged_extract(stages / "extract") if self.stages_extract else (self.extract, 0)
+            if self.stages_extract:
+                extract, facts = self._staged_extract(stages / "extract", strict)
             staged = stage_checked(stages / "checked", lambda: self._checked(extract(), strict))
         except MissingSource as error:
             log.warning("%s skipped, target unchanged: %s", self.job, error)
@@ -115,8 +123,8 @@ class Load:
             raise LoadRefused(self.job, n_rejected)
 
         deliver(staged)
-        n_read = n_read or n_checked
-        report = LoadReport(self.job, n_read, n_read - n_checked, n_rejected, n_loaded, LOADED)
+        n_read = facts.get("n_rows", n_checked)
+        report = LoadReport(self.job, n_read, n_read - n_checked, n_rejected, n_loaded, LOADED, facts.get("remarks"))
         log.info("%s", report)
         return report
 
@@ -127,16 +135,24 @@ class Load:
             raise LoadRefused(self.job, n_bad)
         return checked
 
-    def _staged_extract(self, stage: Location) -> tuple[Callable[[], DataFrame], int]:
-        """A reader of the extract's stored copy, and the number of source rows behind it."""
+    def _staged_extract(self, stage: Location, strict: bool) -> tuple[Callable[[], DataFrame], dict]:
+        """A reader of the extract's stored copy, with the number of source rows behind it and the remarks on it."""
         spark = stage.spark
 
+        def refuse_if_strict(remarks: str | None) -> None:
+            if remarks and strict:
+                raise LoadRefused(self.job, reason=remarks)
+
         def write(folder: Location) -> dict:
+            if remarks := "; ".join(self.inspect()) or None:
+                log.warning("%s: %s", self.job, remarks)
+            refuse_if_strict(remarks)
             rows = self.extract()
             rows.write.parquet(folder.uri)
             n_read = F.sum(COPIES) if COPIES in rows.columns else F.count("*")
             stored = spark.read.schema(rows.schema).parquet(folder.uri)
-            return {"schema": rows.schema.jsonValue(), "n_rows": stored.agg(n_read).first()[0] or 0}
+            return {"schema": rows.schema.jsonValue(), "n_rows": stored.agg(n_read).first()[0] or 0, "remarks": remarks}
 
         folder, facts = run_once(stage, write)
-        return lambda: spark.read.schema(StructType.fromJson(facts["schema"])).parquet(folder.uri), facts["n_rows"]
+        refuse_if_strict(facts.get("remarks"))
+        return lambda: spark.read.schema(StructType.fromJson(facts["schema"])).parquet(folder.uri), facts

@@ -9,39 +9,41 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from peneira.functions.expressions import column, is_one_of
-from peneira.functions.nested import distinct_entries
+from peneira.functions.expressions import column
+from peneira.functions.nested import json_object
 from peneira.operators.batches import split_into_batches
-from peneira.operators.grouping import count_rows
 from peneira.sinks.destination import Destination
 from peneira.sinks.target import Batch
 from peneira.sources.documents import ID, NOT_AN_OBJECT, PARSED, TEXT, parse_documents
 from peneira.sources.raw_tables import read_raw
 from peneira.workspace import materialize
 
-OTHER_KEYS = "other_keys"
+# Warehouses take no wider table. A collection with more keys uses data as keys, and needs another design.
+WIDEST_TABLE = 10_000
 _KEY_METADATA = "document_key"
 
 
+class TooManyKeys(ValueError):
+    """A batch would widen the table beyond ``WIDEST_TABLE`` columns, so nothing of it was written."""
+
+
 def _free_name(key: str, taken: Collection[str]) -> str:
-    """A column name for the key that any warehouse accepts and that differs from ``taken`` by more than case."""
+    """A column name for the key that any warehouse accepts and whose lower case is not ``taken``."""
     stem = re.sub(r"\W", "_", key) or "_"
-    lowered = {name.lower() for name in taken}
     candidates = itertools.chain([stem], (f"{stem}_{number}" for number in itertools.count(2)))
-    return next(name for name in candidates if name.lower() not in lowered)
+    return next(name for name in candidates if name.lower() not in taken)
 
 
 @dataclass(frozen=True)
 class WideTable:
     """One row per document: ``source_id``, and each value as text, with lists and objects as JSON.
 
-    Each column records its exact key in its metadata. Collections sometimes use data as keys, so only the
-    commonest ``max_columns`` keys get a column; any others are kept together in the map ``other_keys``.
+    Each column records its exact key in its metadata.
     """
 
     destination: Destination
-    max_columns: int = 1_000
 
     def columns_by_key(self) -> dict[str, str]:
         """The column that holds each document key so far."""
@@ -51,31 +53,32 @@ class WideTable:
 
     def append(self, documents: DataFrame, batch: Batch) -> None:
         """Add a batch of documents. Rows that are stored already are not rewritten when the table widens."""
-        values = column(PARSED)
-        unreadable = F.when(values.isNull(), F.to_json(F.struct(TEXT))).alias("record")
-        parsed = materialize(parse_documents(documents).select(column(ID).alias("source_id"), values, unreadable))
-        names, has_others = self._widened(parsed)
-
-        fields = [
-            F.try_element_at(values, F.lit(key)).alias(name, metadata={_KEY_METADATA: key})
-            for key, name in names.items()
-        ]
-        if has_others:
-            others = F.filter(distinct_entries(values), lambda entry: ~is_one_of(entry["key"], names))
-            fields.append(F.map_from_entries(others).alias(OTHER_KEYS))
-        rejects = parsed.where(values.isNull()).select("source_id", F.lit(NOT_AN_OBJECT).alias("reason"), "record")
+        source_id = column(ID).alias("source_id")
+        texts = materialize(parse_documents(documents).select(source_id, TEXT, F.map_keys(PARSED).alias("keys")))
+        keys = sorted(key for (key,) in texts.select(F.explode("keys")).distinct().take(WIDEST_TABLE))
+        names = self._widened(keys)
+
+        rows = texts.where("keys is not null")
+        if keys:
+            fields = [StructField(names[key], StringType(), metadata={_KEY_METADATA: key}) for key in keys]
+            rows = rows.select("source_id", F.inline(F.array(json_object(TEXT, keys).cast(StructType(fields)))))
+            rows = rows.to(StructType([rows.schema["source_id"], *fields]))
+        record = F.to_json(F.struct(TEXT)).alias("record")
+        rejects = texts.where("keys is null").select("source_id", F.lit(NOT_AN_OBJECT).alias("reason"), record)
         self.destination.quarantine.append(rejects, batch)
-        self.destination.target.append(parsed.where(values.isNotNull()).select("source_id", *fields), batch)
+        self.destination.target.append(rows if keys else rows.select("source_id"), batch)
 
-    def _widened(self, parsed: DataFrame) -> tuple[dict[str, str], bool]:
-        """The column of each key once this batch is in, and whether the batch has keys that got none."""
+    def _widened(self, keys: Collection[str]) -> dict[str, str]:
+        """The column of each key once these are in."""
         names = self.columns_by_key()
-        room = max(self.max_columns - len(names), 0)
-        counts = count_rows(parsed.select(F.explode(F.map_keys(PARSED)).alias("key")), ["key"])
-        new_keys = counts.where(~is_one_of("key", names)).orderBy(F.desc("n_rows"), "key").limit(room + 1).collect()
-        for key, _ in new_keys[:room]:
-            names[key] = _free_name(key, ["source_id", OTHER_KEYS, *names.values()])
-        return names, len(new_keys) > room
+        if len(names.keys() | keys) >= WIDEST_TABLE:
+            raise TooManyKeys(f"the documents have too many different keys for a table of {WIDEST_TABLE} columns")
+        taken = {name.lower() for name in ("source_id", *names.values())}
+        for key in keys:
+            if key not in names:
+                names[key] = _free_name(key, taken)
+                taken.add(names[key].lower())
+        return names
 
 
 def documents_to_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ def with_identity(rows: DataFrame, answers: Sequence[str] = ()) -> DataFrame:
         cleaned("email2", email_address, alias="address"),
         *map(cleaned_answer, answers),
     )
+    contacts = materialize(contacts)
     users = contacts.where("address is not null").select("address", "person_no").distinct()
     addresses = users.groupBy("address").agg(F.count("person_no").alias("n_people"), F.min("person_no").alias("lowest"))
     anchors = addresses.where(column("n_people") <= MAX_PEOPLE_PER_ADDRESS).select(
@@ -56,7 +57,7 @@ def _identity_measures() -> list[Column]:
 
 def identities(rows: DataFrame) -> DataFrame:
     """Each row of ``labelled_exports`` with the first row of its identity, and the identity's size."""
-    identified = with_identity(rows).drop("person_no")
+    identified = materialize(with_identity(rows).drop("person_no"))
     named = materialize(identified.groupBy("identity").agg(*_identity_measures()))
     return lookup(identified, named, ["identity"], spread_by=_ROW).drop("identity")
 

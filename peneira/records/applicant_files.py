@@ -14,8 +14,8 @@ from peneira.operators.columns import with_column_once
 from peneira.operators.conform import Origin
 from peneira.records.applicants import EXPORT_YEAR, check_applicants
 from peneira.schemas import APPLICANT_HEADERS, APPLICANTS, EXPORT_COLUMNS
+from peneira.sources.source import OVERLONG_REASON
 
-OVERLONG = "more fields than the header"
 # Rows of `file_records` that are equal in these columns are repeats of each other.
 RECORD_IDENTITY = ("answers", "overlong")
 
@@ -71,5 +71,5 @@ def _answer_columns() -> tuple[Column, ...]:
 
 def check_file_records(records: DataFrame, current_year: int | None = EXPORT_YEAR) -> DataFrame:
     """Clean and ``conform`` rows of ``file_records``."""
-    origin = Origin(column("file_id"), problem=F.when(column("overlong").isNotNull(), OVERLONG))
+    origin = Origin(column("file_id"), problem=F.when(column("overlong").isNotNull(), OVERLONG_REASON))
     return check_applicants(records.select("file_id", "overlong", *_answer_columns()), current_year, origin=origin)

@@ -27,8 +27,11 @@ from peneira.operators.columns import (
     union_by_name,
 )
 from peneira.operators.conform import TEXT_READERS, Origin, Recipe, accepted, conform
+from peneira.operators.sizes import fits_broadcast
 from peneira.schemas import APPLICANT_HEADERS, APPLICANTS, EXPORT_COLUMNS, narrowed, source_name
 from peneira.sources.raw_tables import EXPORTS
+from peneira.sources.source import OVERLONG, OVERLONG_REASON
+from peneira.workspace import materialize
 
 # The year in which the stored exports were taken: a date in a later year is a typo.
 EXPORT_YEAR = 2024
@@ -47,6 +50,7 @@ TEXT_CLEANERS: Mapping[str, Cleaner] = {
     "cep": zero_pad_code,
 }
 COURSE_COLUMN = "curso_formacao"
+_COURSE, _STANDARD_COURSE = "cursoFormacao", "_standard_course"
 DATE_COLUMNS = ("data_nascimento", "data_expedicao", "data_inscricao")
 SIGNATURE_COLUMN = "data_assinatura_distrato"
 # The numbers and booleans, in which an unreadable value keeps the whole row from loading.
@@ -82,7 +86,26 @@ def check_applicants(
 ) -> DataFrame:
     """Clean raw export rows and ``conform`` them. Given ``columns``, only those and ``STRICT_COLUMNS`` are built."""
     schema = narrowed(APPLICANTS, None if columns is None else (*columns, *STRICT_COLUMNS))
-    return conform(rows, schema, _recipes(current_year), keep, origin)
+    recipes = _recipes(current_year)
+    if _STANDARD_COURSE in rows.columns:
+        recipes = {**recipes, _COURSE: Recipe(_STANDARD_COURSE)}
+        origin = origin._replace(record=F.struct(*map(column, rows.drop(_STANDARD_COURSE).columns)))
+    if OVERLONG in rows.columns:
+        problem = F.when(column(OVERLONG).isNotNull(), OVERLONG_REASON).otherwise(origin.problem)
+        origin = origin._replace(problem=problem)
+    return conform(rows, schema, recipes, keep, origin)
+
+
+def with_standard_courses(stored_rows: DataFrame) -> DataFrame:
+    """Spare ``check_applicants`` its costliest step, the course rules, by applying them once per distinct course.
+
+    If the courses are too many to broadcast, the rows are left as they are, since a shuffle would cost more.
+    """
+    raw, standard = column(COURSE_COLUMN), _recipes(None)[_COURSE].build(_STANDARD_COURSE)
+    courses = materialize(stored_rows.select(raw).distinct().select(raw.alias("_raw"), standard))
+    if not fits_broadcast(courses):
+        return stored_rows
+    return stored_rows.join(F.broadcast(courses), raw.eqNullSafe(column("_raw")), "left").drop("_raw")
 
 
 def bind_headers(export: DataFrame, headers: Mapping[str, str] = APPLICANT_HEADERS) -> DataFrame:
@@ -90,14 +113,22 @@ def bind_headers(export: DataFrame, headers: Mapping[str, str] = APPLICANT_HEADE
     return rename_columns(export, {header: source_name(name) for header, name in headers.items()})
 
 
+def header_differences(export: DataFrame, expected: Sequence[str]) -> tuple[list[str], list[str]]:
+    """After ``bind_headers``: the headers after the row number that load into no column, and the absent columns."""
+    found = [name for name in export.columns[1:] if name != OVERLONG]
+    return [name for name in found if name not in EXPORT_COLUMNS], [name for name in expected if name not in found]
+
+
 def stack_exports(older: DataFrame, newer: DataFrame) -> DataFrame:
     """The 46 answers of all rows of both exports, with null tokens as null.
 
     Each export starts with its own row number, which would keep equal rows apart. The newer form no longer
     asks for the mother's name.
     """
-    older, newer = (drop_by_position(export, 0) if export.columns else export for export in (older, newer))
-    both = select_or_null(union_by_name(older, add_null_column(newer, "nome_mae")), EXPORT_COLUMNS)
+    names = [*EXPORT_COLUMNS, *{OVERLONG} & {*older.columns, *newer.columns}]
+    unnumbered = (drop_by_position(export, 0) if export.columns else export for export in (older, newer))
+    older, newer = (select_or_null(export, names) for export in unnumbered)
+    both = union_by_name(older, add_null_column(newer, "nome_mae"))
     return apply_to_columns(both, token_to_null, EXPORT_COLUMNS)
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from peneira.sources.csv_files import csv_source
+from peneira.sources.csv_files import CSV_READ_OPTIONS
+from peneira.sources.source import Source
 from peneira.storage import Location
 
 _FORMATS = {
@@ -36,41 +36,48 @@ def write_csv(rows: DataFrame, folder: Location, partition_by: Sequence[str] = (
 
 def read_written_csv(folder: Location, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote. Empty text comes back as null."""
-    return csv_source(folder.uri, schema, **_FORMATS).read(folder.spark)
+    return Source(folder.uri, "csv", CSV_READ_OPTIONS | _FORMATS, schema).read(folder.spark)
 
 
 @dataclass(frozen=True)
 class Publication:
-    """Files for outside readers, who always find one complete edition in ``<location>/current``.
+    """Files for outside readers, who always find one complete edition, even on a store that cannot rename.
 
-    An edition is prepared beside it and swapped in by renaming, which needs a file system whose folder
-    renames are atomic. The edition before it is kept under ``<location>/earlier``.
+    Each edition is written to its own folder, ``<location>/editions/<name>``, and never moved. It is committed by
+    creating the empty file ``<location>/published/<name>``, which either happens or does not. A reader takes the
+    greatest name in ``published``. There is one publisher at a time.
     """
 
     location: Location
 
     @property
     def current(self) -> Location:
-        return self.location / "current"
+        """The folder of the last committed edition."""
+        if name := (self.location / "published").last_name("[0-9]*"):
+            return self.location / "editions" / name
+        raise FileNotFoundError(f"nothing was published at {self.location.uri}")
+
+    def exists(self) -> bool:
+        return bool((self.location / "published").last_name("[0-9]*"))
 
     def publish(self, prepare: Callable[[Location], None]) -> None:
-        """Have ``prepare`` fill a new folder, then make that the current edition unless it raised."""
-        self._restore_earlier()
-        edition = (self.location / "drafts").fresh("edition")
+        """Have ``prepare`` fill a new folder, then make that the current edition unless it raised.
+
+        Those of the ``stale_editions`` that this process wrote are removed afterwards.
+        """
+        editions, published = self.location / "editions", self.location / "published"
+        last_number = int((published.last_name("[0-9]*") or "0").partition("-")[0])
+        edition = editions.fresh(f"{last_number + 1:010d}")
         prepare(edition)
-        if self.current.exists():
-            self.current.move_to(self.location / "earlier" / f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%f}")
-        try:
-            edition.move_to(self.current)
-        finally:
-            self._restore_earlier()
+        (published / edition.relative_to(editions)).create(b"")
+        for stale in self.stale_editions():
+            stale.discard()
 
     def publish_csv(self, rows: DataFrame) -> None:
         """Make ``rows`` the current edition."""
         self.publish(lambda edition: write_csv(rows, edition))
 
-    def _restore_earlier(self) -> None:
-        """Put the last edition back if a swap stopped between its two renames."""
-        earlier = self.location / "earlier"
-        if not self.current.exists() and (name := earlier.last_name("*")):
-            (earlier / name).move_to(self.current)
+    def stale_editions(self) -> list[Location]:
+        """The unfinished editions, and all but the last two, since a reader may still be on the one before."""
+        editions, wanted = self.location / "editions", (self.location / "published").names()[-2:]
+        return [editions / name for name in editions.names() if name not in wanted]

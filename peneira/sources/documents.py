@@ -7,36 +7,35 @@ field. Either may lack the store's ``_id``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.functions.expressions import column
 from peneira.functions.nested import clean_json_field, json_object
+from peneira.functions.typed_json import unwrap_typed_values
 from peneira.operators.columns import add_null_column, rename_columns, with_column_once
 from peneira.schemas import source_name
-from peneira.sources.source import Source
+from peneira.sources.source import OVERLONG, OVERLONG_REASON, Source
 
 ID = "_id"
 TEXT = "doc_json"
-PARSED = "document"
-PROBLEM = "problem"
+PARSED = "_document"
+PROBLEM = "_load_problem"
 NOT_AN_OBJECT = "not a JSON object"
 
 
-def from_json_lines(lines: DataFrame) -> DataFrame:
-    """Lines of text as a collection. An ``_id`` may be plain or in the ``{"$oid": ...}`` form of exports."""
-    line = F.col("value")
-    document_id = F.coalesce(F.get_json_object(line, "$._id['$oid']"), F.get_json_object(line, "$._id"))
-    return lines.where(F.trim(line) != "").select(document_id.alias(ID), line.alias(TEXT))
+def from_json_lines(lines: DataFrame, *further: Column) -> DataFrame:
+    """Lines of text as a collection. Ids, dates and numbers may be plain, or typed as the store exports them."""
+    texts = with_column_once(lines.where(F.trim("value") != ""), TEXT, unwrap_typed_values("value"))
+    return texts.select(F.get_json_object(TEXT, "$._id").alias(ID), TEXT, *further)
 
 
 def read_collection(spark: SparkSession, source: Source) -> DataFrame:
     """The whole collection. JSON files are read as lines, so that a broken one can be quarantined."""
     if source.format == "json":
-        return from_json_lines(replace(source, format="text", schema=None).read(spark, spread=True))
-    return source.read(spark, spread=True)
+        return from_json_lines(Source(source.path, "text", source.options).read(spark, spread=True))
+    return source.read_all(spark, spread=True)
 
 
 def _with_id(collection: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def _with_id(collection: DataFrame) -> DataFrame:
 
 
 def parse_documents(collection: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Add ``document``, the ``json_object`` of each text, parsed once. Fields are first turned into text."""
+    """Add ``PARSED``, the ``json_object`` of each text, parsed once. Fields are first turned into text."""
     if TEXT not in collection.columns:
         fields = [column(name) for name in collection.columns if name != ID]
         collection = collection.withColumn(TEXT, F.to_json(F.struct(*fields)))
@@ -56,15 +55,19 @@ def parse_problem() -> Column:
     return F.when(column(PARSED).isNull(), NOT_AN_OBJECT)
 
 
-def documents_to_table(collection: DataFrame, names: Sequence[str], nested: Sequence[str] = ()) -> DataFrame:
-    """The collection with one snake-case column for each of the declared ``names``, plus ``_id`` and ``problem``.
+def documents_to_table(
+    collection: DataFrame, names: Sequence[str], nested: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """The collection with one snake-case column for each of the declared ``names``, plus ``_id`` and ``PROBLEM``.
 
     A field binds by its declared name or by the snake-case form, and is null where a document lacks it.
-    ``nested`` names the fields that hold lists or sub-documents.
+    ``nested`` names the fields that hold lists or sub-documents, and ``keep`` columns to carry along.
     """
     stored_as = {name: source_name(name) for name in names}
     if TEXT not in collection.columns:
         fields = rename_columns(collection, {key: stored_as.get(key.strip(), key) for key in collection.columns})
+        if OVERLONG in fields.columns:
+            fields = fields.withColumn(PROBLEM, F.when(column(OVERLONG).isNotNull(), OVERLONG_REASON))
         absent = [name for name in (ID, *stored_as.values(), PROBLEM) if name not in fields.columns]
         return fields.withColumns({name: F.lit(None).cast("string") for name in absent})
 
@@ -77,4 +80,4 @@ def documents_to_table(collection: DataFrame, names: Sequence[str], nested: Sequ
         for name, stored in stored_as.items()
     ]
     unreadable = F.when(column(PARSED).isNull(), column(TEXT)).alias("unreadable_text")
-    return parse_documents(collection).select(ID, *fields, unreadable, parse_problem().alias(PROBLEM))
+    return parse_documents(collection).select(ID, *keep, *fields, unreadable, parse_problem().alias(PROBLEM))

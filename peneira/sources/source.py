@@ -15,6 +15,10 @@ from peneira.operators.sizes import estimated_bytes, file_count
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _TRIVIAL_BYTES = 64 << 10
 
+# The column in which ``read_all`` gives the text of a CSV record that fits no row, and why it does not.
+OVERLONG = "_overlong_record"
+OVERLONG_REASON = "more fields than the header"
+
 
 class MissingSource(FileNotFoundError):
     """The input does not exist, or is a folder without data files."""
@@ -29,25 +33,34 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema: StructType | str | None = None
 
-    def read(self, spark: SparkSession, spread: bool = False) -> DataFrame:
-        """Read everything, or raise ``MissingSource``.
-
-        Set ``spread`` ahead of heavy work on each row. An input of a few small files is then dealt out to
-        all cores; one that the scan can split by itself is left alone, so large inputs gain no shuffle.
-        """
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """Spark's plain reading of the input, which is enough to see its columns; or raise ``MissingSource``."""
         reader = spark.read.format(self.format).options(**self.options)
         if self.schema is not None:
             reader = reader.schema(self.schema)
         try:
-            rows = reader.load(self.path)
+            return reader.load(self.path)
         except AnalysisException as error:
             if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise MissingSource(f"nothing to read at {self.path}") from error
             raise
-        return _dealt_out(rows) if spread and self.path is not None else rows
+
+    def read(self, spark: SparkSession, spread: bool = False) -> DataFrame:
+        """Read everything, or raise ``MissingSource``.
+
+        Set ``spread`` ahead of heavy work on each row. An input of a few small files is then dealt out to
+        all cores; one that the scan can split by itself is left alone, so large inputs gain no shuffle.
+        """
+        rows = self.scan(spark)
+        return dealt_out(rows) if spread and self.path is not None else rows
+
+    def read_all(self, spark: SparkSession, spread: bool = False) -> DataFrame:
+        """``read`` for a job with a quarantine: a CSV source adds the column ``OVERLONG`` instead of failing."""
+        return self.read(spark, spread)
 
 
-def _dealt_out(rows: DataFrame) -> DataFrame:
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """A scan of a few small files, spread over all cores; any other scan as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = _TRIVIAL_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
     return rows.repartition(cores) if is_small and file_count(rows) < cores else rows

@@ -9,6 +9,7 @@ from peneira.cli import main
 from peneira.config import Config
 from peneira.plans.incremental import sql as incremental_sql
 from peneira.plans.loads import sql as loads_sql
+from peneira.sinks.csv_files import Publication
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.streaming import sql as streaming_sql
 from peneira.streaming.matching import MatchedGrades
@@ -54,7 +55,7 @@ def test_csv_sources_with_a_local_header_and_their_publication(folder, tmp_path,
     assert main(["load", "load_applicants", *config]) == 0
     assert_rows(_table(folder, "load_applicants").select("chapaParceiro"), [("Ab 12",)])
     assert main(["publish", str(tmp_path / "extracts"), *config]) == 0
-    assert (folder / "extracts" / "current").names() == ["state=SP"]
+    assert Publication(folder / "extracts").current.names() == ["state=SP"]
 
 
 def test_a_connector_target_with_its_address_from_the_environment(spark, small_dir, configure, monkeypatch):

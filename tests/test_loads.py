@@ -16,7 +16,7 @@ from peneira.plans.loads.collections import bootcamp_load, education_relational_
 from peneira.plans.loads.daily import RELATIONAL_JOB, DailyRunFailed, Warehouse, build_load, run_day
 from peneira.plans.loads.publish import MANIFEST, publish_by_state
 from peneira.plans.loads.runner import LoadRefused, LoadReport
-from peneira.plans.loads.wide_table import WideTable, documents_to_wide_table
+from peneira.plans.loads.wide_table import WIDEST_TABLE, TooManyKeys, WideTable, documents_to_wide_table
 from peneira.records.education import TEXT_FIELDS
 from peneira.records.sql import EDUCATION_OBJECTS
 from peneira.schemas import APPLICANT_HEADERS, EDUCATION_RELATIONAL, source_name
@@ -59,6 +59,61 @@ def test_exports_load_from_csv_files_with_raw_headers(spark, small_dir, folder,
     assert destination.quarantine.read().count() == report.n_rejected
 
 
+def _exports(spark, tmp_path, text):
+    (tmp_path / "export.csv").write_text(text, newline="")
+    return applicant_load(spark, *[csv_source(f"{tmp_path}/export.csv")] * 2)
+
+
+def test_an_export_with_wrong_headers_does_not_replace_the_table(spark, folder, tmp_path):
+    header, destination = ",".join(["n", *APPLICANT_HEADERS]), Destination.under(folder)
+    record = "1" + "," * 44 + "ana,,"
+    assert _exports(spark, tmp_path, f"{header}\n{record}").replace(destination, strict=True).remarks is None
+
+    for foreign in (f"{header}\n{record}".replace(",", ";"), "n,price,stock,CEP\n1,2,3,4"):
+        with pytest.raises(LoadRefused, match="no applicant export"):
+            _exports(spark, tmp_path, foreign).replace(destination)
+    renamed = _exports(spark, tmp_path, f"{header.replace('Bairro', 'Distrito')}\n{record.replace('ana', 'bia')}")
+    with pytest.raises(LoadRefused, match="Distrito.*bairro"):
+        renamed.replace(destination, strict=True)
+    assert_rows(destination.target.read().select("nome2"), [("Ana",)])
+    assert "['Distrito'] and lacks the columns ['bairro']" in renamed.replace(destination).remarks
+
+
+def test_an_export_keeps_quoted_line_breaks_and_quarantines_overlong_records(spark, folder, tmp_path):
+    destination = Destination.under(folder)
+    report = _exports(spark, tmp_path, 'n,PCD\r\n1,"a\r\nb"\r\n2,c,surplus\r\n').replace(destination)
+    assert (report.n_read, report.n_repeated, report.n_rejected, report.n_loaded) == (4, 2, 1, 1)
+    assert_rows(destination.target.read().select("pcd"), [("a\r\nb",)])
+    [rejected] = destination.quarantine.read().collect()
+    assert rejected.reason == "more fields than the header" and "2,c,surplus" in rejected.record
+
+
+def test_typed_export_values_load_like_plain_ones(spark, tmp_path):
+    look_alike = '{"$numberInt": "1"}'
+    typed = [
+        {"nota": {"$numberDouble": "7.50"}, "dataInscricao": {"$date": "2024-03-05T14:30:00.250Z"}},
+        {"nota": {"$numberInt": "8"}, "dataInscricao": {"$date": {"$numberLong": "-86400000"}}},
+        {"nota": {"$numberDouble": "NaN"}, "dataInscricao": {"$date": "2024-03-05T00:00:00-03:00"}},
+        {"nota": 9, "dataInscricao": {"$date": 1000}, "mediaGeral": {"$numberDecimal": "0.1234567890123456789"}},
+        {"nota": {"$numberLong": "1"}, "dataInscricao": {"$date": 10**18}, "mediaGeral": look_alike},
+        {"nota": {"$numberDouble": "Infinity"}},
+    ]
+    loaded = grade_load(spark, _json_lines(tmp_path / "grades.json", *typed)).trial(spark)
+    expected = [
+        (7.5, dt.datetime(2024, 3, 5, 14, 30), None),
+        (8.0, dt.datetime(1969, 12, 31), None),
+        (None, dt.datetime(2024, 3, 5, 3), None),
+        (9.0, dt.datetime(1970, 1, 1, 0, 0, 1), "0.1234567890123456789"),
+        (1.0, None, look_alike),
+    ]
+    assert_rows(loaded.select("nota", "dataInscricao", "mediaGeral"), expected)
+
+
+def test_a_source_may_have_a_field_named_problem(spark, tmp_path):
+    frame(spark, "nota string, problem string", [("7", "late homework")]).write.parquet(str(tmp_path / "in"))
+    assert_rows(grade_load(spark, Source(str(tmp_path / "in"))).trial(spark).select("nota"), [(7.0,)])
+
+
 def test_documents_bind_by_name_and_bad_ones_are_quarantined(spark, folder, tmp_path):
     source = _json_lines(
         tmp_path / "students.json",
@@ -156,6 +211,16 @@ def test_a_day_retries_once_isolates_failures_and_resumes(spark, small_dir, fold
     assert_rows(warehouse.run_log().groupBy("run_day", "outcome").count(), [(day, "loaded", 3), (day, "failed", 3)])
 
 
+def test_starting_a_day_again_loads_a_source_that_arrived_late(spark, folder, tmp_path):
+    day, warehouse, late = dt.date(2024, 9, 5), Warehouse(folder), tmp_path / "education.json"
+    loads = [education_relational_load(spark, Source(str(late), "json"))]
+    assert run_day(day, loads, warehouse)[0].outcome == "skipped"
+    _json_lines(late, {"curso": "ti"})
+    assert [run_day(day, loads, warehouse)[0].outcome for _ in range(2)] == ["loaded", "loaded"]
+    assert_rows(warehouse.destination(RELATIONAL_JOB).target.read().select("curso"), [("Ti",)])
+    assert_rows(warehouse.run_log().select("outcome"), [("skipped",), ("loaded",)])
+
+
 def test_catching_up_does_each_day_once_even_after_a_stop(spark, folder, monkeypatch):
     days = [dt.date(2024, 9, day) for day in (5, 6, 7)]
     stored = [(None, "1"), (dt.datetime(2020, 1, 1), "2"), (dt.datetime(2024, 9, 7), "3")]
@@ -179,11 +244,11 @@ def test_a_new_publication_leaves_no_stale_state_folder(spark, folder, tmp_path)
     manifest = publish_by_state(frame(spark, columns, [("sp", dt.date(2024, 1, 2)), ("S P", None)]), publication)
     assert_rows(manifest, [("SP", 1, "2024-01-02", "2024-01-02"), ("unknown", 1, None, None)])
     assert publication.current.names() == ["state=SP", "state=unknown"]
-    assert len(json.loads((tmp_path / "current" / MANIFEST).read_text())) == 2
+    assert len((publication.current / MANIFEST).read_json()) == 2
 
 
 def test_the_wide_table_widens_and_loses_no_key(spark, folder):
-    table = WideTable(Destination.under(folder), max_columns=4)
+    table = WideTable(Destination.under(folder))
     batches = [
         [("1", '{"curso": "a", "source_id": 7}'), ("2", "[]")],
         [("3", '{"Curso": [1], "a.b": null}'), ("4", '{"Curso": "b", "a.b": true, "rare": "x"}')],
@@ -191,16 +256,34 @@ def test_the_wide_table_widens_and_loses_no_key(spark, folder):
     for number in (0, 1, 1):
         table.append(raw_frame(spark, "education_docs", batches[number]), Batch("test", number))
     stored = table.destination.target.read()
-    assert stored.columns == ["source_id", "curso", "source_id_2", "Curso_2", "a_b", "other_keys"]
+    assert stored.columns == ["source_id", "curso", "source_id_2", "Curso_2", "a_b", "rare"]
     expected = [
         ("1", "a", "7", None, None, None),
-        ("3", None, None, "[1]", None, []),
-        ("4", None, None, "b", "true", [("rare", "x")]),
+        ("3", None, None, "[1]", None, None),
+        ("4", None, None, "b", "true", "x"),
     ]
     assert_rows(stored, expected)
     assert_rows(table.destination.quarantine.read().select("source_id"), [("2",)])
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_every_key_gets_a_column_in_any_order_of_batches(spark, folder, order):
+    table, keys = WideTable(Destination.under(folder)), (range(700), range(500, 1_200))
+    for number, which in enumerate(order):
+        document = json.dumps({f"key{n}": n for n in keys[which]})
+        table.append(raw_frame(spark, "education_docs", [(str(which), document)]), Batch("test", number))
+    for row in table.destination.target.read().collect():
+        values = {f"key{n}": str(n) if n in keys[int(row.source_id)] else None for n in range(1_200)}
+        assert row.asDict() == {"source_id": row.source_id, **values}
+
+
+def test_a_width_that_cannot_be_built_is_refused_before_anything_is_written(spark, folder):
+    table, document = WideTable(Destination.under(folder)), json.dumps(dict.fromkeys(range(WIDEST_TABLE)))
+    with pytest.raises(TooManyKeys):
+        table.append(raw_frame(spark, "education_docs", [("1", document), ("2", "[]")]), Batch("test"))
+    assert folder.names() == []
+
+
 def test_the_wide_table_holds_every_value_of_the_collection(spark, odd_dir):
     wide = documents_to_wide_table(spark, odd_dir)
     names = {field.metadata["document_key"]: field.name for field in wide.schema[1:]}

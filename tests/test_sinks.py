@@ -14,7 +14,7 @@ from peneira.sinks.keyed_table import KeyedTable
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.storage import Location
-from tests.support import assert_rows, frame, new_database, plan_of, stop_once
+from tests.support import assert_rows, frame, new_database, stop_once, watch_reads
 
 
 def _failing_rows(spark):
@@ -52,27 +52,23 @@ def test_parts_are_replaced_without_touching_the_others(spark, folder):
     assert_rows(table.read(), [("a", 1), ("b", 4)])
 
 
-@pytest.mark.parametrize("max_pending", [0, 2])
-def test_a_keyed_table_keeps_the_latest_row_in_any_order_of_batches(spark, folder, max_pending):
-    table = KeyedTable(ParquetTable(folder), ["key"], ["at"], max_pending, max_pending_share=100)
+def test_a_keyed_table_stores_just_the_latest_row_in_any_order_of_batches(spark, folder):
+    table = KeyedTable(ParquetTable(folder), ["key"], ["at"])
     later_rows = [("b", 1, "x"), ("a", 0, "older"), ("b", 3, "y"), ("b", 1, "x")]
-    for rows in ([("a", 2, None), ("a", 1, "old")], *([row] for row in later_rows)):
+    for rows in ([], [("a", 2, None), ("a", 1, "old")], *([row] for row in later_rows)):
         table.merge(frame(spark, "key string, at int, value string", rows))
-        assert len(table.table.current_folders()) <= max_pending + 1
-    assert_rows(table.read(), [("a", 2, None), ("b", 3, "y")])
+    assert_rows(spark.read.parquet(*table.table.current_folders()), [("a", 2, None), ("b", 3, "y")])
 
 
-def test_only_a_large_batch_rewrites_a_keyed_table(spark, folder):
+def test_a_one_row_batch_reads_and_rewrites_only_its_own_bucket(spark, folder, monkeypatch):
     table = KeyedTable(ParquetTable(folder), ["id"], ["at"])
     table.merge(spark.range(10_000).selectExpr("0 as at", "id"))
-    settled = table.table.current_folders()
-    table.merge(spark.range(9_999, 10_001, 1, 1).selectExpr("1 as at", "id"))
-    assert table.table.current_folders()[:-1] == settled
-    assert "LeftAnti" in plan_of(table.read())
-    assert_rows(table.read(), [(int(key >= 9_999), key) for key in range(10_001)])
-
-    table.merge(spark.range(10_000).selectExpr("2 as at", "id"))
-    assert_rows(table.table.read().groupBy("at").count(), [(1, 1), (2, 10_000)])
+    table.rebucket(20)
+    before, parts_read = set(table.table.current_folders()), watch_reads(monkeypatch)
+    table.merge(frame(spark, "at int, id bigint", [(1, 77)]))
+    assert len(before) == 20 and len(before - set(table.table.current_folders())) == 1
+    assert len(parts_read[folder.uri]) == 1
+    assert_rows(spark.read.parquet(*table.table.current_folders()), [(int(key == 77), key) for key in range(10_000)])
 
 
 def test_csv_reads_back_unchanged(spark, folder):
@@ -92,15 +88,30 @@ def test_csv_has_plain_dates_and_times(spark, folder, tmp_path):
     assert written.read_text() == "day,at,nothing\n1700-01-02,2024-03-05 14:30:00,\n"
 
 
-def test_a_publication_always_has_one_whole_edition(spark, folder, monkeypatch):
-    publication = Publication(folder)
+def test_a_publication_has_one_whole_edition_at_every_step_and_moves_nothing(spark, folder, monkeypatch):
+    publication, schema = Publication(folder), spark.range(1).schema
+    monkeypatch.delattr(Location, "move_to")
     publication.publish_csv(spark.range(5))
     publication.publish_csv(spark.range(1))
     with pytest.raises(Exception, match="lost"):
         publication.publish_csv(_failing_rows(spark))
-    with stop_once(monkeypatch, Location, "move_to", when=lambda source, _: "drafts" in source.uri):
+    with stop_once(monkeypatch, Location, "create"):
         publication.publish_csv(spark.range(9))
-    assert_rows(read_written_csv(publication.current, spark.range(1).schema), [(0,)])
+    assert_rows(slow_reader := read_written_csv(publication.current, schema), [(0,)])
+
+    with stop_once(monkeypatch, Location, "discard"):
+        publication.publish_csv(spark.range(2))
+    assert_rows(read_written_csv(publication.current, schema), [(0,), (1,)])
+    assert_rows(slow_reader, [(0,)])
+
+
+def test_a_publication_removes_its_own_stale_editions_and_names_those_of_others(spark, folder, tmp_path):
+    (tmp_path / "editions" / "0000000001-unfinished").mkdir(parents=True)
+    publication = Publication(folder)
+    for n_rows in range(4):
+        publication.publish_csv(spark.range(n_rows))
+    assert [name[:10] for name in (folder / "editions").names()] == ["0000000001", "0000000003", "0000000004"]
+    assert publication.stale_editions() == [folder / "editions" / "0000000001-unfinished"]
 
 
 def test_jdbc_appends_keep_old_rows_and_happen_once_per_batch(spark):

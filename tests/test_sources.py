@@ -1,24 +1,49 @@
 import csv
 import random
 
+import pytest
+
 from peneira.session import temporary_settings
 from peneira.sources.csv_files import csv_source
 from peneira.sources.source import Source
 from tests.support import assert_rows, plan_of
 
 
-def test_large_csv_files_with_quoted_line_breaks_are_read_in_parallel(spark, tmp_path, as_if_large):
+@pytest.fixture(params=["40", "128m"])
+def any_split_size(spark, request):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_csv_file_gives_the_same_exact_rows_at_any_size(spark, tmp_path, any_split_size, line_end):
+    records = ['\ufeffn,"two\nlines"', '1,tela 15"', '2,"a\r\nb"', '3,"a\nb"', "", "4", '5,"x\ny",,surplus', "6,last"]
+    (tmp_path / "in.csv").write_text(line_end.join(records), newline="")
+    source = csv_source(str(tmp_path))
+    expected = [("1", 'tela 15"'), ("2", "a\r\nb"), ("3", "a\nb"), ("4", None), ("6", "last")]
+    assert_rows(source.read_all(spark), [*((*row, None) for row in expected), ("5", "x\ny", records[6])])
+    assert source.read(spark).columns == ["n", "two\nlines"]
+    with pytest.raises(Exception, match="more fields than the header"):
+        source.read(spark).count()
+
+
+def test_csv_files_without_quoted_line_breaks_can_be_split(spark, tmp_path, any_split_size):
+    (tmp_path / "in.csv").write_text("n;x\n" + "".join(f"{n};a,b,c\n" for n in range(50)) + "p,q,r\n7;8;9\n")
+    rows = csv_source(str(tmp_path), multiLine="false", sep=";").read_all(spark)
+    assert_rows(rows, [*((str(n), "a,b,c", None) for n in range(50)), ("p,q,r", None, None), ("7", "8", "7;8;9")])
+
+
+def test_csv_files_may_differ_in_their_line_ends(spark, tmp_path):
     chance = random.Random(1)
     pieces = [",", '"', "\n", "\r\n", "\n\n", " ", "é", "word", "word", "word"]
     rows = [tuple("".join(chance.choices(pieces, k=chance.randrange(4))) or None for _ in "abc") for _ in range(3_000)]
     rows.append(("a field that spans\n" * 500, "several", "splits"))
-    for name, part, ending in (("small", rows[:20], "\n"), ("large", rows[20:], "\r\n")):
+    for name, part, ending in (("small part", rows[:20], "\n"), ("large", rows[20:], "\r\n")):
         with open(tmp_path / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
             csv.writer(file, lineterminator=ending).writerows([("", "b", "c"), *part[:9], (), *part[9:]])
 
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
         read = csv_source(str(tmp_path)).read(spark)
-        assert "FileScan csv" not in plan_of(read)
         assert read.columns == ["_c0", "b", "c"]
         assert_rows(read, rows)
 
