@@ -14,13 +14,15 @@ from peneira.config import Config
 from peneira.plans.incremental.applications import ORIGINS, merge_export
 from peneira.plans.incremental.education import insert_missing
 from peneira.plans.incremental.history import StatusHistory
+from peneira.plans.incremental.mart import GradeMart
 from peneira.plans.incremental.recovery import replay_quarantine
 from peneira.plans.incremental.students import StudentStates, merge_student_documents
-from peneira.plans.loads import daily
+from peneira.plans.loads import daily, edition
 from peneira.plans.loads.applicants import applicant_file_load
 from peneira.plans.loads.catch_up import DailyGrades
 from peneira.plans.loads.publish import publish_by_state
 from peneira.plans.loads.runner import Load, LoadRefused
+from peneira.plans.privacy.purge import RawStore
 from peneira.records.applicants import bind_headers
 from peneira.session import build_session
 from peneira.sinks.csv_files import Publication
@@ -37,6 +39,7 @@ from peneira.streaming.runner import read_stream
 log = logging.getLogger(__name__)
 
 FILE_JOB = "load_applicant_files"
+MERGED_TABLES = ("current_students", "applications", "student_states", "status_history", "grade_mart")
 
 
 def _summary(function: Callable) -> str:
@@ -88,8 +91,8 @@ def reload_strictly(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Replace each warehouse table only if all its rows fit, and fail afterwards if any was refused."""
     report = daily.reload_strictly(_daily_loads(spark, arguments.config), arguments.config.open_warehouse(spark))
     report.show(truncate=False)
-    if refused := report.where("n_bad > 0").first():
-        raise LoadRefused(refused.job, refused.n_bad)
+    if refused := report.where("outcome = 'refused'").first():
+        raise LoadRefused(refused.job, refused.n_bad, None if refused.n_bad else "its source has the wrong layout")
 
 
 def catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -105,6 +108,23 @@ def publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     publish_by_state(applicants, Publication(Location(spark, arguments.location))).show()
 
 
+def publish_edition(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Clean all six tables and publish them together as one CSV edition."""
+    publication = Publication(Location(spark, arguments.location))
+    edition.publish_edition(_daily_loads(spark, arguments.config), publication)
+    print(f"published {publication.current.uri}")
+    for stale in publication.stale_editions():
+        print(f"no longer needed: {stale.uri}")
+
+
+def purge(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Erase deleted students from the warehouse's copies of the raw tables, which the first run takes."""
+    store = RawStore(Location(spark, arguments.config.warehouse) / "raw")
+    if arguments.config.data_dir:
+        store.copy_from(arguments.config.data_dir)
+    store.purge().groupBy("source").count().show()
+
+
 def recover_grades(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Move the quarantined grades that only had a decimal comma into the grade table."""
     replayed = replay_quarantine(arguments.config.open_warehouse(spark).destination("load_grades"))
@@ -127,12 +147,15 @@ def merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
             merge_student_documents(read_collection(spark, config.source("students")), destination, batch)
         case "applications":
             for origin, name in zip(ORIGINS, EXPORTS):
-                export = bind_headers(config.source(name).read(spark), config.applicant_headers())
+                export = bind_headers(config.source(name).read_all(spark), config.applicant_headers())
                 merge_export(export, origin, destination, Batch(name, arguments.batch), config.current_year)
         case "student_states":
             states = StudentStates(destination)
             states.merge_snapshot(read_collection(spark, config.source("students")), Batch("snapshot"))
             states.merge_changes(config.source("student_changes").read(spark), batch)
+        case "grade_mart":
+            documents = (read_collection(spark, config.source(name)) for name in ("grades", "students", "bootcamps"))
+            GradeMart(warehouse.folder / arguments.table).refresh(*documents, batch)
         case "status_history":
             StatusHistory(warehouse.folder / arguments.table).merge(config.source("student_changes").read(spark), batch)
 
@@ -190,11 +213,13 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("first_day", type=dt.date.fromisoformat)
     options.add_argument("last_day", type=dt.date.fromisoformat)
     command(publish).add_argument("location")
+    command(publish_edition).add_argument("location")
+    command(purge)
     command(recover_grades)
     command(sync_education)
 
     options = command(merge)
-    options.add_argument("table", choices=("current_students", "applications", "student_states", "status_history"))
+    options.add_argument("table", choices=MERGED_TABLES)
     options.add_argument("--batch", type=int, required=True, help="a number above that of the last batch merged")
 
     options = command(stream)
