@@ -25,7 +25,7 @@ from peneira.sources.documents import ID
 from peneira.sources.raw_tables import raw_source
 from peneira.storage import Location
 from peneira.streaming.runner import replay, start
-from peneira.workspace import cached, scratch
+from peneira.workspace import cached, materialize, scratch
 
 _GRADE = ["source_id", "IdNotas", "nota"]
 _OWNER = ["IdNotas", "claim_id", "id_estudante", "id_bootcamp"]
