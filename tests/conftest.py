@@ -9,6 +9,7 @@ from peneira.session import build_session, temporary_settings
 from peneira.sources.raw_tables import RAW_SCHEMAS
 from peneira.storage import Location
 from tests.odd_rows import write_odd_tables
+from tests.small_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +68,9 @@ def as_if_large(spark):
     """Make small inputs take the paths meant for large ones: no broadcasts, and any big share is a hot key."""
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "1"}):
         yield
+
+
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Run a job over a data folder that holds just the given rows."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path, **tables))

@@ -106,7 +106,9 @@ def test_any_number_of_fields_can_be_predicted_for_unseen_spellings(spark, folde
     courses, store = _made_up_words(150), ModelStore(folder)
     examples = [{"cursoFormacao": course, "areaFormacao": f"field {n}"} for n, course in enumerate(courses)]
     education_area.train_area_model(_applications(spark, examples), store)
-    unseen = _applications(spark, [{**example, "cursoFormacao": example["cursoFormacao"] + "s"} for example in examples])
+    unseen = _applications(
+        spark, [{**example, "cursoFormacao": example["cursoFormacao"] + "s"} for example in examples]
+    )
     assert education_area.with_predicted_area(unseen, store).where("predicted_area = areaFormacao").count() == 150
 
 
