@@ -40,6 +40,8 @@ _PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol
 _MOST = 0.6
 _SOME = 0.2
 _HEADLINE_DISTANCE = 4
+_SIGNATURE_CHARS = 60
+_LINES_PER_COMMENT = 5
 
 
 @lru_cache(maxsize=4096)
@@ -87,6 +89,9 @@ class _Page:
         ratios = np.log1p(own_chars * self.is_candidate / np.array([max(1, line.tags) for line in lines]))
         density = smoothed(ratios, sigma) * (ratios > 0)
         self.is_dense = (density >= cluster_threshold(density)) & (ratios > 0)
+        # A thread of comments may be dense and long, yet it says where the article is only if nothing else does.
+        if (outside_threads := self.is_dense & ~self._threads()).any():
+            self.is_dense = outside_threads
         self.dense_chars = _Totals(own_chars * self.is_dense)
         self.candidates = _Totals(self.is_candidate)
 
@@ -122,6 +127,27 @@ class _Page:
             depth_changes[element.stop] -= 1
         return np.cumsum(depth_changes[:-1]) > 0
 
+    def _threads(self) -> np.ndarray:
+        """Which lines lie in a row of like boxes that each begin or end with a short line, as signed comments do."""
+
+        def is_signature(line: Line) -> bool:
+            return len(line.text) <= _SIGNATURE_CHARS and (line.element.tag not in _PROSE_TAGS or line.tags > 2)
+
+        def is_comment(box: Element) -> bool:
+            is_signed = is_signature(self.lines[box.first]) or is_signature(self.lines[box.stop - 1])
+            return is_signed and box.stop - box.first <= _LINES_PER_COMMENT and not self.headlines(box)
+
+        rows = defaultdict(list)
+        for element in self.elements:
+            if element.tag in ("div", "li", "article") and element.stop - element.first > 1:
+                rows[element.parent, element.tag, _label_words(element.labels)].append(element)
+        in_thread = np.zeros(len(self.lines), bool)
+        for boxes in rows.values():
+            is_uniform = len({self.lines[box.first].element.tag for box in boxes}) == 1
+            if len(boxes) > 2 and is_uniform and all(map(is_comment, boxes)):
+                in_thread[boxes[0].first : boxes[-1].stop] = True
+        return in_thread
+
     def _frame(self) -> Element:
         """The innermost element in which the dense lines gather."""
         page = self.elements[0]

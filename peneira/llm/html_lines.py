@@ -80,7 +80,8 @@ class LineReader(HTMLParser):
         self._tags = self._links = self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not self._unread_depth or tag in _BLOCKS and self._open[-1][0] == self._block.tag:
+        # A block within an unread element, such as a button, does not end the paragraph around that element.
+        if tag in _BLOCKS and (not self._unread_depth or self._open[-1][0] == self._block.tag):
             while self._block.tag == "p" or self._block.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._close(self._block.tag)
         elif tag == "a" and self._open and self._open[-1][0] == "a":

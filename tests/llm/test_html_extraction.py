@@ -18,25 +18,30 @@ PARAGRAPHS = f"<p>{ONE}</p><p>No.</p><p>{TWO}</p><h2>More</h2><p>{THREE}</p><p>E
 STORY = f"<h1>Title</h1>{PARAGRAPHS}"
 EXPECTED = ["Title", ONE, "No.", TWO, "More", THREE, "End."]
 MENU = "<ul>" + '<li><a href="/x">Some section</a></li>' * 6 + "</ul>"
-REPLY = f'<div><div><a href="/u"><b>reader</b></a> <i>today</i></div><p>{NOISE}</p><div><a href="#">Reply</a></div></div>'
+REPLY = f"<div><div><a href=u><b>reader</b></a> <i>today</i></div><p>{NOISE}</p><div><a href=r>Reply</a></div></div>"
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><p>{NOISE}</p></header><nav>{MENU}</nav><main><article>{STORY}</article>
-        <section id="comments">{REPLY * 30}</section></main><aside><p>{NOISE * 20}</p></aside><footer>{NOISE}</footer>""",
-    "class names": f"""<div class="cookie-banner">{NOISE}</div><div class="wrap has-sidebar"><div class="post">{STORY}</div>
+        <section id="comments">{REPLY * 30}</section></main>
+        <aside><p>{NOISE * 20}</p></aside><footer>{NOISE}</footer>""",
+    "class names": f"""<div class="cookie-banner">{NOISE}</div><div class="wrap has-sidebar">
+        <div class="post">{STORY}</div>
         <div class="sideBar"><p>{NOISE * 20}</p></div></div><div id="footer">{NOISE}</div>""",
     "no hints": f"""<div>{NOISE}</div><div>{MENU}</div><div><div>{STORY}</div><div>{REPLY * 8}</div></div>
         <div>{MENU}<div>{NOISE}</div></div>""",
+    "long thread, no hints": f"""<div>{MENU}</div><div><div><h2>Title</h2>{PARAGRAPHS}</div>
+        <div><h2>Replies</h2>{REPLY * 60}</div></div>""",
     "flat": f"""<div>Site name</div>{MENU}{STORY}{MENU}<div>Made by us</div>""",
     "table": f"""<table><tr><td>Site name<tr><td>{MENU}<td><h1>Title</h1>{"<br><br>".join(EXPECTED[1:])}
         <tr><td>{NOISE}</table>""",
-    "divs for paragraphs": f"""<div>{MENU}</div><div><h1>Title</h1>{"".join(f"<div>{line}</div>" for line in EXPECTED[1:])}
-        </div><div>{NOISE}</div>""",
+    "divs for paragraphs": f"""<div>{MENU}</div><div><h1>Title</h1>
+        {"".join(f"<div>{line}</div>" for line in EXPECTED[1:])}</div><div>{NOISE}</div>""",
     "all in a form": f"""<form><div>{MENU}</div><div>{STORY}</div><div>{NOISE}</div></form>""",
     "headline apart": f"""<div>{MENU}</div><div><h1>Title</h1><div>{PARAGRAPHS}</div></div><div>{NOISE}</div>""",
     "sections": f"""{MENU}<div><h1>Title</h1><section><p>{ONE}<p>No.<p>{TWO}</section>
         <section><h2>More</h2><p>{THREE}<p>End.</section></div><div>{NOISE}</div>""",
-    "chrome within": f"""<article><header><h1>Title</h1><div>By someone</div></header><p>{ONE}<div class="ad">{NOISE}</div>
+    "chrome within": f"""<article><header><h1>Title</h1><div>By someone</div></header>
+        <p>{ONE}<div class="ad">{NOISE}</div>
         <p>No.<script>let x = "</p>";</script><p>{TWO}<p hidden>secret<h2>More</h2><form><label>Your name</label></form>
         <p>{THREE}<span style="display: none">unseen</span><p>End.{MENU}<footer>{NOISE}</footer></article>""",
     "teasers": f"""<div><article><h2>Other</h2><p>{NOISE}</p></article></div><article>{STORY}</article>""",
@@ -45,7 +50,8 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_whole_article_and_nothing_else(layout):
-    page = f"<!DOCTYPE html><html><head><title>Tab</title><style>p {{}}</style></head><body>{LAYOUTS[layout]}</body></html>"
+    head = "<head><title>Tab</title><style>p {}</style></head>"
+    page = f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>"
     assert extract(page).split("\n") == EXPECTED
 
 
@@ -55,13 +61,15 @@ def test_smoothing_lifts_a_short_line_among_long_ones_and_sinks_a_lone_one():
 
 
 def test_references_white_space_and_inline_markup():
-    page = """<article><p> a&amp;b &lt;p&gt;\n\t&#233;&eacute; un<b>broken</b> <a href=x>link</a> <![odd]>text<!-- no -->
-        <ul><li>x<li><i>y</ul><table><tr><td>1<td>2</table><p>cut off <a href="""
+    page = """<article><p> a&amp;b &lt;p&gt;\n\t&#233;&eacute; un<b>broken</b> <a href=x>link</a>
+        <![odd]>text<!-- no --><ul><li>x<li><i>y</ul><table><tr><td>1<td>2</table><p>cut off <a href="""
     assert extract(page) == "a&b <p> éé unbroken link text\nx\ny\n1\n2\ncut off"
 
 
 MARKUP = "<p> </p> <div> </div> <li> <td> <tr> <b> </b> <a> </a> <br> <nav> <article> <header> <h1> <main> <svg> </svg>"
-FRAGMENTS = [*MARKUP.split(), *"<![ <!-- <? < & &# ]> <script> <body> </body>".split(), "<p hidden>", "<a href>", "text "]
+FRAGMENTS = [
+    *MARKUP.split(), *"<![ <!-- <? < & &# ]> <script> <body> </body>".split(), "<p hidden>", "<a href>", "text "
+]
 
 
 @settings(max_examples=1500, deadline=None)
