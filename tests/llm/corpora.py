@@ -22,7 +22,9 @@ AWKWARD_TEXTS = [
 ]
 
 # Fragments that meet at every kind of boundary that a tokenizer knows.
-_FRAGMENTS = [*"aZé'.,!?<1 \n\t\r\x0b\x1c\x85\u00a0\u2003\u0301\u030cΣ漢😀", " ", "the", "'s", "'LL", "J", "<|endoftext|>"]
+_FRAGMENTS = [
+    *"aZé'.,!?<1 \n\t\r\x0b\x1c\x85\u00a0\u2003\u0301\u030cΣ漢😀", " ", "the", "'s", "'LL", "J", "<|endoftext|>"
+]
 tokenizer_texts = st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join) | st.text(max_size=20)
 
 
@@ -38,7 +40,9 @@ def prose(seed, length: int) -> list[str]:
 
 def documents(spark, texts, **columns):
     """A document per text, numbered from 0. A further column is given as a function of that number."""
-    rows = [{"doc_id": n, "text": text, **{name: of(n) for name, of in columns.items()}} for n, text in enumerate(texts)]
+    rows = [
+        {"doc_id": n, "text": text, **{name: of(n) for name, of in columns.items()}} for n, text in enumerate(texts)
+    ]
     return frame(spark, DOCUMENTS, rows)
 
 

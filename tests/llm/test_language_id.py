@@ -31,7 +31,9 @@ def test_held_out_accuracy(spark, medium_dir):
 
 def test_mixtures_are_recovered_and_no_further_language_is_named(spark, model, unseen_words):
     recipes = [{"es": 400}, {"fr": 280, "en": 120}, {"de": 200, "es": 130, "fr": 70}, {"en": 399, "de": 1}]
-    texts = [" ".join(word for name, count in recipe.items() for word in unseen_words[name][:count]) for recipe in recipes]
+    texts = [
+        " ".join(word for name, count in recipe.items() for word in unseen_words[name][:count]) for recipe in recipes
+    ]
     for recipe, found in zip(recipes, evaluate(spark, model.identify, texts)):
         expected = {name: count / 400 for name, count in recipe.items() if count > 1}
         assert dict(found.mixture) == pytest.approx(expected, abs=0.05)
@@ -40,7 +42,9 @@ def test_mixtures_are_recovered_and_no_further_language_is_named(spark, model, u
 
 def test_texts_without_letters_and_very_long_ones(spark, model, unseen_words):
     mostly_at_the_end = " ".join(unseen_words["en"][:1_000] * 100 + unseen_words["de"][:1_000] * 400)
-    *letterless, foreign, long = evaluate(spark, model.identify, [None, "", " \n", "12 + 3 😀 \u0301", "漢字", mostly_at_the_end])
+    *letterless, foreign, long = evaluate(
+        spark, model.identify, [None, "", " \n", "12 + 3 😀 \u0301", "漢字", mostly_at_the_end]
+    )
     assert letterless == [("und", 0.0, [])] * 4
     assert foreign.language in model.languages and foreign.score < 0.9
     assert long.language == "de" and long.score == pytest.approx(0.8, abs=0.05)

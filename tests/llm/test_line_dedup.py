@@ -34,7 +34,17 @@ def test_spread_over_sites_decides_and_not_frequency(spark):
     ]
     docs = frame(spark, f"{COLUMNS}, key string, places int", rows)
     cleaned = remove_boilerplate(docs, min_sites=3, count_as="places")
-    texts = ["our motto\n\nfirst story", rows[1][2], "two sites\n", "", "", "same id\n", "two sites\naccept cookies", None, ""]
+    texts = [
+        "our motto\n\nfirst story",
+        rows[1][2],
+        "two sites\n",
+        "",
+        "",
+        "same id\n",
+        "two sites\naccept cookies",
+        None,
+        "",
+    ]
     counts = [1, 0, 2, 1, 1, 1, 1, 0, 0]
     assert_rows(cleaned, [(*row[:2], text, "k", count) for row, text, count in zip(rows, texts, counts)])
     assert not runs_python(cleaned)

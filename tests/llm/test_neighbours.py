@@ -55,7 +55,9 @@ def test_many_tiles_and_a_vector_that_a_third_of_the_rows_share(spark):
 
 def test_odd_rows_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf]]
-    rows = [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (3, [0.5, 4.0]), (3, [0.25, 9.0]), (4, [1.0, 1.0, 1.0])]
+    rows = [
+        (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (3, [0.5, 4.0]), (3, [0.25, 9.0]), (4, [1.0, 1.0, 1.0])
+    ]
     rows += [(None, [5.0, 5.0]), *enumerate(unusable, 10)]
     vectors = frame(spark, f"{COLUMNS}, id string, score int", [(*row, "x", 0) for row in rows])
     expected = [(1, 1, 3, 0.5), (1, 2, 2, -2.0), (2, 1, 3, 3.0), (2, 2, 1, -2.0), (3, 1, 2, 3.0), (3, 2, 1, 0.5)]

@@ -39,7 +39,9 @@ def by_patterns(text):
     ]
 
 
-FRAGMENTS = [*"a@.-+ ()_%1209é😀٣\n", "@b.c", "1.2.3", "255", "256", "0007", "4111 1111 1111 1111", "+55 (11) 9", "12345"]
+FRAGMENTS = [
+    *"a@.-+ ()_%1209é😀٣\n", "@b.c", "1.2.3", "255", "256", "0007", "4111 1111 1111 1111", "+55 (11) 9", "12345"
+]
 
 
 @settings(max_examples=3000, deadline=None)
@@ -112,4 +114,6 @@ def test_the_query_counts_and_digests_the_base_spans(spark, medium_dir):
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         return row["doc_id"], *(sum(span[0] == kind for span in spans) for kind in PATTERNS), digest
 
-    assert_rows(queries.personal_data_spans(spark, medium_dir).drop("spans"), map(expected, table(medium_dir, "documents")))
+    assert_rows(
+        queries.personal_data_spans(spark, medium_dir).drop("spans"), map(expected, table(medium_dir, "documents"))
+    )

@@ -9,7 +9,9 @@ from tests.support import frame
 
 
 def write_no_labels(folder):
-    pq.write_table(pa.schema([("doc_id", pa.int64()), ("quality", pa.int32())]).empty_table(), folder / "labels.parquet")
+    pq.write_table(
+        pa.schema([("doc_id", pa.int64()), ("quality", pa.int32())]).empty_table(), folder / "labels.parquet"
+    )
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, byte_tokenizer):
@@ -17,8 +19,15 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, byte_tokenize
     banner = " ".join(prose("banner", 12))
     bodies = {n: " ".join(prose(n, 30_000 if n == 23 else 100)) for n in range(24)}
     rows = [(n, f"{banner}\n{body}", "en", f"site{n % 12}") for n, body in bodies.items()]
-    rows += [(30, None, None, None), (31, "", "en", "site0"), (32, "too short", "en", "site0"), (33, "spam " * 50, "en", "site0")]
-    rows += [(34, banner, "en", "site1"), (35, bodies[3] + " the end", "en", "site2"), (36, bodies[4].upper(), None, None)]
+    rows += [
+        (30, None, None, None),
+        (31, "", "en", "site0"),
+        (32, "too short", "en", "site0"),
+        (33, "spam " * 50, "en", "site0"),
+    ]
+    rows += [
+        (34, banner, "en", "site1"), (35, bodies[3] + " the end", "en", "site2"), (36, bodies[4].upper(), None, None)
+    ]
     bodies[None] = " ".join(prose("nameless", 100))
     rows += [(None, bodies[None], None, None), rows[5]]
     docs = frame(spark, f"{DOCUMENTS}, key int, row int, ids int", [(*row, None, 1, 2, 3) for row in rows])

@@ -45,7 +45,9 @@ def test_base_counts_of_odd_rows_without_any_label(spark):
     texts += [" ".join(ten + prose(1, 40)), " ".join(ten + prose(1, 39)), " ".join(prose(2, 100_000))]
     texts += ["".join(draw.choices(["a ", "b ", "b\n"], k=draw.randint(4, 30))) for _ in range(100)]
     rows = [*enumerate(texts), (None, "nameless"), (3, texts[3])]
-    docs = frame(spark, "doc_id bigint, text string, lang string, kept int, key int", [(*row, None, 1, 2) for row in rows])
+    docs = frame(
+        spark, "doc_id bigint, text string, lang string, kept int, key int", [(*row, None, 1, 2) for row in rows]
+    )
     rules = calibrate_rules(docs, frame(spark, LABELS, []))
     expected = [base_counts(*row) for row in rows]
     assert_rows(rules.verdicts().select(*BASE_COLUMNS, "kept"), [(*row, not row[-1]) for row in expected])
