@@ -1,8 +1,8 @@
 """An exact Jaccard join over word shingles, by prefix trees, and the classes of near copies that it connects.
 
 1. Documents with the same shingle set become one set, so copies are never paired.
-2. A set is dismissed if so many of its shingles occur nowhere else that nothing can be similar to it. Looking
-   at one part of the hash space proves that for most sets, at a fraction of the shuffle; the others go on.
+2. A set is dismissed if so much of it occurs nowhere else that nothing can be similar to it. A few *witnesses*
+   per set prove that for most sets, at a fraction of the shuffle; all the others go on.
 3. Their shingles are put into one global order, rarest first. Those that no other set has only count towards
    the size, so sets that differ just in such shingles, like pages from one template, become one *shape*.
 4. The shapes are dealt into bounded tiles (``jaccard_tiles``), each joined in a prefix tree (``prefix_tree``).
@@ -12,34 +12,47 @@ Shingles are compared by 57-bit hashes. Nothing is sampled or capped, and no pai
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peneira.functions.expressions import column
 from peneira.llm.corpus import packed, row_key, stored
 from peneira.llm.jaccard_tiles import TiledJoin
-from peneira.llm.shingles import HASH_BITS, shingle_set
+from peneira.llm.shingles import HASH_BITS, lowest_share, neighbour_pairs, shingle_set
 from peneira.operators.components import connected_components
 from peneira.operators.skew import lookup
 
 # About how many shingles a task holds in a prefix tree, and as many again as probes.
 TILE_LOAD = 1 << 19
+# From this threshold on, a set has at least twice as many neighbour pairs as it may differ from a partner in shingles.
+_PAIRS_FROM_PERCENT = 89
 
 _DIGEST = ["high", "low"]
 
 
 def _unexcluded_sets(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The sets that cannot be proven to be alone, each with a new ``node`` id."""
-    examined = shingle_set("text", width, share=min(1.0, 0.1 + 1.5 * (100 - percent) / 100))
-    postings = texts.select(examined.alias("set")).select("set.high", F.explode("set.hashes").alias("shingle"))
-    owners = postings.groupBy("shingle").agg(F.min("high").alias("high"), F.max("high").alias("other"))
+    """The sets that cannot be proven to be alone, each with a new ``node`` id.
+
+    Every witness that only one set has is a further shingle by which it differs from all others. Pairs of shingles
+    are the better witnesses, since they stay private as the corpus grows, but a low threshold needs more than exist.
+    """
+    if percent >= _PAIRS_FROM_PERCENT:
+        witnesses, least_percent = neighbour_pairs, percent
+    else:
+        # A single shingle cannot be spoiled by what a partner adds, so only what the partner may lack counts.
+        witnesses, least_percent = partial(lowest_share, 0.1 + 1.5 * (100 - percent) / 100), 100
+    described = texts.select(shingle_set("text", width, witnesses).alias("set"))
+    postings = described.select("set.high", F.explode("set.hashes").alias("witness"))
+    owners = postings.groupBy("witness").agg(F.min("high").alias("high"), F.max("high").alias("other"))
     private = owners.where("high = other").groupBy("high").agg(F.count("*").alias("private"))
 
     # Postings name their set by half of its digest. Should two sets share that half, it proves nothing of either.
     is_sole_owner = F.count("*").over(Window.partitionBy("high")) == 1
-    shareable = F.col("size") - F.when(is_sole_owner, F.coalesce("private", F.lit(0))).otherwise(0)
-    judged = sets.join(private, "high", "left").withColumn("shareable", shareable)
-    unexcluded = judged.where(100 * F.col("shareable") >= percent * F.col("size")).drop("private", "shareable")
+    differences = F.when(is_sole_owner, F.coalesce("private", F.lit(0))).otherwise(0)
+    judged = sets.join(private, "high", "left").withColumn("private", differences)
+    unexcluded = judged.where(least_percent * F.col("private") <= (100 - percent) * F.col("size")).drop("private")
     return stored(unexcluded.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -98,7 +111,7 @@ def _classes(
     identity = column(id_column)
     own = F.struct(identity.isNull().alias("unnamed"), identity.alias("id"), row_key(id_column, text).alias("key"))
     texts = docs.select(own.alias("own"), column(text).alias("text")).withColumn("key", F.col("own.key"))
-    described = texts.select("own", shingle_set("text", width, share=0).alias("set"))
+    described = texts.select("own", shingle_set("text", width, partial(lowest_share, 0)).alias("set"))
     members = stored(described.select("own", "set.size", "set.high", "set.low"))
     sets = members.where("size > 0").groupBy(*_DIGEST, "size")
     sets = stored(sets.agg(F.min("own").alias("first"), F.count("*").alias("copies")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -42,18 +43,31 @@ def hashed_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
     return sets
 
 
-def shingle_set(text: ColumnOrName, width: int, share: float = 1.0) -> Column:
+def lowest_share(share: float, hashes: np.ndarray) -> np.ndarray:
+    """Those of a set's hashes that lie in the lowest ``share`` of the hash space."""
+    return hashes[: hashes.searchsorted(int(share * 2**HASH_BITS))]
+
+
+def neighbour_pairs(hashes: np.ndarray) -> np.ndarray:
+    """A hash for each odd hash of a set that is directly followed by an even one: about one per four shingles.
+
+    Such pairs never overlap, so adding a shingle to the set or taking one away spoils at most one of them.
+    """
+    first = np.flatnonzero(hashes[:-1] & ~hashes[1:] & 1)
+    return _stirred(hashes[first].view(np.uint64)).view(np.int64) ^ hashes[first + 1]
+
+
+def shingle_set(text: ColumnOrName, width: int, listing: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Column:
     """The distinct ``width``-word shingles of a whole text, with A-Z lower-cased, as a struct.
 
-    ``size`` is their number and ``high`` and ``low`` are a 128-bit digest of the set. ``hashes`` lists those
-    in the lowest ``share`` of the hash space. Fewer words than ``width`` make one shingle, and no words none.
+    ``size`` is their number and ``high`` and ``low`` are a 128-bit digest of the set. ``hashes`` is what
+    ``listing`` makes of their sorted hashes. Fewer words than ``width`` make one shingle, and no words none.
     """
-    ceiling = int(share * 2**HASH_BITS)
 
     def described(texts: pa.StringArray) -> pa.StructArray:
         sets = hashed_sets(texts, width)
         digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(one.tobytes()) for one in sets), np.int64)
-        listed = [one[: one.searchsorted(ceiling)] for one in sets]
+        listed = list(map(listing, sets))
         hashes = as_lists(np.concatenate(listed), bounds_of(np.array([len(one) for one in listed])))
         columns = [np.array([len(one) for one in sets]), digests[0::2], digests[1::2], hashes]
         return pa.StructArray.from_arrays(columns, ["size", "high", "low", "hashes"])

@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from peneira.llm import prefix_tree, queries
 from peneira.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from peneira.llm.jaccard_tiles import TiledJoin
+from peneira.llm.shingles import neighbour_pairs
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose, table, words
 from tests.support import assert_rows, frame
 
@@ -37,7 +39,7 @@ def brute_force(rows, width, percent):
 
 
 def edited_copies(count, length=60):
-    """Copies of one text with up to five edits each, some edits shared and some not, so that many pairs are borderline."""
+    """Copies of one text with up to five edits each, some of them shared, so that many pairs are borderline."""
     draw = random.Random(count)
     for number in range(count):
         text = prose("base", length)
@@ -73,6 +75,12 @@ def test_a_tile_counts_the_links_that_brute_force_finds(rows, percent):
     assert {row["node"]: row["links"] for row in prefix_tree.join_tile(tile, percent).to_pylist()} == expected
 
 
+@given(st.sets(st.integers(0, 30)), st.sets(st.integers(0, 30), max_size=4))
+def test_each_differing_shingle_spoils_at_most_one_neighbour_pair(hashes, differences):
+    ours, theirs = (set(neighbour_pairs(np.array(sorted(one), np.int64))) for one in (hashes, hashes ^ differences))
+    assert len(ours - theirs) <= len(differences)
+
+
 def test_the_query_equals_brute_force(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in table(small_dir, "documents")]
     assert_rows(queries.jaccard_join(spark, small_dir), brute_force(rows, 3, 90))
@@ -82,7 +90,9 @@ def test_odd_rows_and_pairs_exactly_at_the_threshold(spark):
     twelve, long = prose(1, 12), prose(2, 40_000)
     texts = [*AWKWARD_TEXTS, "ONE", "Two words", "two\twords", "É um", "é um", *map(" ".join, (long, long[900:]))]
     texts += map(" ".join, (twelve, twelve[:-1], twelve[:-2]))
-    rows = [*enumerate(texts), (None, "one"), (None, "nameless"), (None, "nameless"), (3, "one"), (3, "other"), (0, None)]
+    rows = [
+        *enumerate(texts), (None, "one"), (None, "nameless"), (None, "nameless"), (3, "one"), (3, "other"), (0, None)
+    ]
     clashing = [(*row, "x", 1, 2) for row in rows]
     docs = frame(spark, "doc_id bigint, text string, key string, size int, component_id int", clashing)
     assert_rows(similarity_classes(docs, width=3, percent=90), brute_force(rows, 3, 90))
