@@ -8,6 +8,7 @@ greater. A home that outgrows a tile is cut into blocks of residents and columns
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,10 +18,14 @@ from pyspark.sql import functions as F
 from peneira.llm.corpus import stored
 from peneira.llm.prefix_tree import join_tile
 from peneira.operators.components import connected_components
+from peneira.operators.grouping import sum_where
+from peneira.operators.sizes import shuffle_partitions
 from peneira.operators.skew import lookup
 
 # What a set weighs in a tile beside its tokens. This bounds the number of sets in a tile as well as their bytes.
 _LOAD_PER_SET = 256
+# Sharing the work evenly is no reason to make a block smaller than this.
+_FEWEST_PER_BLOCK = 48
 
 
 def _home(settled: bool, crowd: Column, name: Column) -> Column:
@@ -58,7 +63,7 @@ class TiledJoin:
         """
         prefixes = self._prefixes()
         attendance = self._attendance(prefixes)
-        crowded = attendance.where(F.col("blocks") > 1)
+        crowded = attendance.where("crowded")
         if crowded.isEmpty():
             return self._joined(self._seats_for_all_pairs(attendance)).drop("links")
 
@@ -99,15 +104,26 @@ class TiledJoin:
         visitors = visits.select("node", "load", F.col("host").alias("home"), F.lit(False).alias("resides"))
         residents = prefixes.select("node", "load", "home", F.lit(True).alias("resides"))
         present = stored(residents.unionByName(visitors).distinct())
-
-        def tiles(is_counted: Column) -> Column:
-            load = F.when(is_counted, F.least("load", F.lit(self.tile_load))).otherwise(0)
-            return F.ceil(F.sum(load) / self.tile_load)
-
-        grids = present.groupBy("home").agg(
-            tiles(F.col("resides")).alias("blocks"), tiles(~F.col("resides")).alias("waves"), F.count("*").alias("sets")
+        return lookup(present, self._grids(present), ["home"], spread_by=["node"]).where("blocks is not null")
+
+    def _grids(self, present: DataFrame) -> DataFrame:
+        """How to cut each home that has a pair: so that a tile fits in memory and has only a fair share of the work."""
+        resides, load = F.col("resides"), F.least("load", F.lit(self.tile_load)) / self.tile_load
+        homes = present.groupBy("home").agg(
+            F.count_if(resides).alias("residents"),
+            F.count_if(~resides).alias("visitors"),
+            sum_where(resides, load).alias("resident_tiles"),
+            sum_where(~resides, load).alias("visitor_tiles"),
+        )
+        homes = stored(homes.where("residents + visitors > 1"))
+        all_pairs = homes.agg(F.expr("sum(residents * (residents / 2 + visitors))")).first()[0] or 0
+        side = max(_FEWEST_PER_BLOCK, math.sqrt(all_pairs / shuffle_partitions(present.sparkSession)))
+        return homes.select(
+            "home",
+            F.ceil(F.greatest("resident_tiles", F.col("residents") / side)).alias("blocks"),
+            F.ceil(F.greatest("visitor_tiles", F.col("visitors") / side)).alias("waves"),
+            (F.col("resident_tiles") > 1).alias("crowded"),
         )
-        return lookup(present, stored(grids), ["home"], spread_by=["node"]).where("sets > 1")
 
     @staticmethod
     def _seats_for_all_pairs(attendance: DataFrame) -> DataFrame:
