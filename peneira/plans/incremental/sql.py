@@ -79,3 +79,10 @@ COLLAPSED_APPLICANTS = f"""
     SELECT {", ".join("max(nomeMae) AS nomeMae" if name == "nomeMae" else name for name in APPLICANTS.names)},
         count(*) AS n_copies
     FROM ({records.LOADED_APPLICANTS}) GROUP BY ALL"""
+
+GRADES_WITH_DIMENSIONS = f"""
+    SELECT g._id AS source_id, nota, dataInscricao, IdEstudante, statusNoBootcamp, b.IdBootcamp, parceiroAssociado,
+        disciplina, professorNome
+    FROM ({records.GRADE_ROWS}) g
+    LEFT JOIN ({records.newest(records.newest(records.STUDENT_ROWS, "IdEstudante"), "IdNotas")}) s USING (IdNotas)
+    LEFT JOIN ({records.newest(records.BOOTCAMP_ROWS, "IdBootcamp")}) b ON s.IdBootcamp = b.IdBootcamp"""

@@ -4,19 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.plans.loads.runner import COPIES, Load, LoadRefused
-from peneira.records.applicant_files import (
-    RECORD_IDENTITY,
-    check_file_records,
-    file_records,
-    split_files,
-    unknown_headers,
-)
+from peneira.records.applicant_files import RECORD_IDENTITY, check_file_records, file_records
 from peneira.records.applicants import (
     EXPORT_YEAR,
     bind_headers,
@@ -87,12 +80,6 @@ def merge_applicant_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_merged_exports(*read_exports(spark, data_dir), Publication(scratch(spark, "merged-exports")))
 
 
-def header_drift(files: DataFrame, known: Mapping[str, str] = APPLICANT_HEADERS) -> DataFrame:
-    """Each header that loads into no column, with the number of files that have it and the first of them."""
-    found = split_files(files).select("file_id", F.explode(F.array_distinct(unknown_headers(known))).alias("header"))
-    return found.groupBy("header").agg(F.count("*").alias("n_files"), F.min("file_id").alias("first_file_id"))
-
-
 def applicant_file_load(
     spark: SparkSession,
     deliveries: Source,
@@ -100,17 +87,24 @@ def applicant_file_load(
     current_year: int | None = None,
     headers: Mapping[str, str] = APPLICANT_HEADERS,
 ) -> Load:
-    """The load of delivered CSV files. It replaces ``header_report`` with their ``header_drift``."""
+    """The load of delivered CSV files, which are read once.
+
+    It replaces ``header_report`` with each header that loads into no column, the number of files that have it and
+    the first of them.
+    """
+    is_record = F.isnull("header")
 
     def extract() -> DataFrame:
-        files = read_deliveries(spark, deliveries)
-        header_report.replace(header_drift(files, headers))
+        found = file_records(read_deliveries(spark, deliveries), headers, with_drift=True)
+        counts = F.count_if(is_record).alias(COPIES), F.count("header").alias("n_files")
+        return found.groupBy(*RECORD_IDENTITY, "header").agg(*counts, F.min("file_id").alias("file_id"))
+
+    def check(staged: DataFrame) -> DataFrame:
+        header_report.replace(staged.where(~is_record).selectExpr("header", "n_files", "file_id as first_file_id"))
         if n_unknown := header_report.read().count():
             log.warning("%d unknown headers are not loaded; see %s", n_unknown, header_report.location.uri)
-        repeats = file_records(files, headers).groupBy(*RECORD_IDENTITY)
-        return repeats.agg(F.count("*").alias(COPIES), F.min("file_id").alias("file_id"))
+        return check_file_records(staged.where(is_record), current_year)
 
-    check = partial(check_file_records, current_year=current_year)
     return Load("load_applicant_files", APPLICANTS, extract, check, stages_extract=True)
 
 

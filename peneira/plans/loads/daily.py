@@ -5,11 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from peneira.operators.columns import small_table
@@ -18,6 +16,7 @@ from peneira.plans.loads.applicants import applicant_load
 from peneira.plans.loads.runner import SKIPPED, Load, LoadRefused, LoadReport
 from peneira.records.applicants import EXPORT_YEAR
 from peneira.schemas import APPLICANT_HEADERS
+from peneira.session import side_by_side
 from peneira.sinks.csv_files import Publication
 from peneira.sinks.destination import Destination
 from peneira.sinks.target import Appendable, Replaceable
@@ -94,13 +93,6 @@ def run_load(load: Load, warehouse: Warehouse, run_id: str | None = None, strict
     return load.replace(destination, run_id, strict)
 
 
-def side_by_side(spark: SparkSession, run: Callable[[Load], object], loads: Sequence[Load]) -> list:
-    """The loads are independent, so one can use the executors that another leaves idle between its stages."""
-    with ThreadPoolExecutor(len(loads)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run), load) for load in loads]
-        return [job.result() for job in running]
-
-
 def _run_logged(load: Load, warehouse: Warehouse, day: dt.date) -> LoadReport:
     entries = warehouse.folder / "run_log" / day.isoformat() / load.job
     if (entries / "finished.json").exists():

@@ -12,8 +12,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from peneira.functions.expressions import column
 from peneira.functions.missing import empty_to_null
 from peneira.operators.columns import apply_to_columns, text_columns, union_by_name
-from peneira.plans.loads.daily import loads_of_folder, side_by_side
+from peneira.plans.loads.daily import loads_of_folder
 from peneira.plans.loads.runner import LOADED, Load
+from peneira.session import side_by_side
 from peneira.sinks.csv_files import Publication, read_written_csv, write_csv
 from peneira.sinks.destination import Destination
 from peneira.sinks.target import read_folders

@@ -55,7 +55,9 @@ class WideTable:
         """Add a batch of documents. Rows that are stored already are not rewritten when the table widens."""
         source_id = column(ID).alias("source_id")
         texts = materialize(parse_documents(documents).select(source_id, TEXT, F.map_keys(PARSED).alias("keys")))
-        keys = sorted(key for (key,) in texts.select(F.explode("keys")).distinct().take(WIDEST_TABLE))
+        # Of keys that differ only in case or punctuation, the commonest comes first and so gets the plain name.
+        counts = texts.select(F.explode("keys").alias("key")).groupBy("key").count()
+        keys = [key for key, _ in counts.orderBy(F.desc("count"), "key").take(WIDEST_TABLE)]
         names = self._widened(keys)
 
         rows = texts.where("keys is not null")

@@ -40,27 +40,31 @@ def unknown_headers(known: Mapping[str, str] = APPLICANT_HEADERS) -> Column:
     return F.filter("headers", lambda header: ~is_one_of(header, known))
 
 
-def file_records(files: DataFrame, known: Mapping[str, str] = APPLICANT_HEADERS) -> DataFrame:
+def file_records(files: DataFrame, known: Mapping[str, str] = APPLICANT_HEADERS, with_drift: bool = False) -> DataFrame:
     """One row per record: its ``file_id``, and its 46 ``answers`` in table order with null tokens as null.
 
     A record longer than its header has ``overlong`` instead: its text and place, so it repeats no other.
+    ``with_drift`` adds a row for each of a file's unknown headers, which is then in the column ``header``.
     """
     loads_into = F.transform("headers", lambda header: F.try_element_at(constant(known, "map<string,string>"), header))
     positions = let(
         loads_into, lambda names: F.transform(texts(APPLICANTS.names), lambda name: F.array_position(names, name))
     )
-    bound = split_files(files).select("file_id", "width", "records", positions.alias("positions"))
-    records = bound.select("*", F.posexplode_outer("records").alias("index", "text")).where("text is not null")
-    split = with_column_once(records.drop("records"), "fields", csv_fields("text"))
+    drift = F.array_distinct(unknown_headers(known)) if with_drift else texts([])
+    bound = split_files(files).select("file_id", "width", "records", positions.alias("positions"), drift.alias("drift"))
+    items = bound.select("*", F.posexplode_outer(F.concat("drift", "records")).alias("index", "text"))
+    records = items.where("text is not null").withColumn("index", column("index") - F.size("drift"))
+    split = with_column_once(records.drop("records", "drift"), "fields", csv_fields("text"))
 
     def answer(position: Column) -> Column:
         return F.when(position > 0, token_to_null(F.get("fields", position.cast("int"))))
 
-    is_overlong = F.size("fields") > column("width")
+    is_record, is_overlong = column("index") >= 0, F.size("fields") > column("width")
     return split.select(
         "file_id",
-        F.when(~is_overlong, F.transform("positions", answer)).alias("answers"),
-        F.when(is_overlong, F.struct("file_id", "index", "text")).alias("overlong"),
+        F.when(is_record & ~is_overlong, F.transform("positions", answer)).alias("answers"),
+        F.when(is_record & is_overlong, F.struct("file_id", "index", "text")).alias("overlong"),
+        *[F.when(~is_record, column("text")).alias("header")] * with_drift,
     )
 
 
