@@ -42,11 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give the token ``ids`` of each row, and whether they decode to its text again. A null text has no ids."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode("text", tokenizer).alias("ids"))
-    round_trips = bpe.decode("ids", tokenizer) == text_or_empty("text")
-    n_tokens = F.size("ids").cast("bigint")
-    return encoded.withColumns({"n_tokens": n_tokens, "round_trips": round_trips}).drop("text")
+    encoded = docs.withColumn("bpe", bpe.round_trip("text", tokenizer_file(BYTE_TOKENIZER)))
+    n_tokens = F.size("bpe.ids").cast("bigint").alias("n_tokens")
+    round_trips = (F.col("bpe.decoded") == text_or_empty("text")).alias("round_trips")
+    return encoded.select("doc_id", "lang", "source", "bpe.ids", n_tokens, round_trips)
 
 
 STAGES = [

@@ -78,7 +78,10 @@ def map_batches(values: Column, convert: Callable[[pa.Array], Iterator[pa.Array]
 
     def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from convert(batch)
+            for part in convert(batch):
+                yield part
+                # Arrow's allocator would otherwise hold on to some hundred megabytes in every worker.
+                pa.default_memory_pool().release_unused()
 
     ship_package(SparkSession.active())
     return F.arrow_udf(converted, result_type)(values)

@@ -152,3 +152,18 @@ def decode(ids: ColumnOrName, tokenizer_file: str) -> Column:
     Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
     return map_batches(as_column(ids), lambda lists: _decoder(tokenizer_file).decode(lists), "string")
+
+
+def round_trip(text: ColumnOrName, tokenizer_file: str) -> Column:
+    """A struct of the ``ids`` that ``encode`` gives and the text that ``decode`` makes of them, as ``decoded``.
+
+    This takes one Python worker per task, where chaining the two functions would take two.
+    """
+    _read_definition(tokenizer_file)
+
+    def both_ways(texts: pa.StringArray) -> pa.StructArray:
+        ids = _encoder(tokenizer_file).encode(texts)
+        decoded = pa.concat_arrays(_decoder(tokenizer_file).decode(ids))
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return map_texts(text, both_ways, "struct<ids: array<int>, decoded: string>")

@@ -90,12 +90,12 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, giving digests of the ids and of the text."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", tokenizer).alias("ids"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip("text", tokenizer).alias("bpe"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.size("bpe.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("bpe.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("bpe.decoded", 256).alias("decoded_sha256"),
     )
 
 
