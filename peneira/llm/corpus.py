@@ -16,7 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
-    return F.coalesce(as_text(text), F.lit(""))
+    """The text as the operators take it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(as_text(text), F.lit("")))
 
 
 def words_of(text: ColumnOrName) -> Column:

@@ -29,6 +29,7 @@ from peneira.llm.batches import (
     split_words,
     text_slices,
 )
+from peneira.llm.corpus import text_or_empty
 from peneira.workspace import ship_package
 
 UNDETERMINED = "und"
@@ -170,13 +171,13 @@ class LanguageModel:
         letter is not learned. With nothing to learn from, the model calls every text undetermined.
         """
         ship_package(docs.sparkSession)
-        labelled = docs.select(as_text(language).alias("language"), as_text(text).alias("text"))
+        labelled = docs.select(as_text(language).alias("language"), text_or_empty(text).alias("text"))
         labelled = labelled.where(F.col("language").isNotNull())
         documents = dict(labelled.groupBy("language").count().take(MAX_LANGUAGES + 1))
         if len(documents) > MAX_LANGUAGES:
             raise ValueError(f"{language} has more than {MAX_LANGUAGES} values; is it really a column of languages?")
 
-        partial_counts = labelled.dropna().mapInArrow(_counted_ngrams, "language string, bucket int, count bigint")
+        partial_counts = labelled.mapInArrow(_counted_ngrams, "language string, bucket int, count bigint")
         totals = partial_counts.groupBy("language", "bucket").agg(F.sum("count").alias("count")).toArrow()
         languages = sorted(pc.unique(totals["language"]).to_pylist())
         counts = np.zeros((_NO_NGRAM + 1, len(languages)), np.float32)

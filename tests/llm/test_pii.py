@@ -104,6 +104,12 @@ def test_repeated_rows_and_clashing_columns_are_kept(spark):
     assert_rows(docs.withColumn("text", redact("text")), [(None, "<EMAIL>", "mine")] * 2)
 
 
+def test_bytes_that_are_not_utf8_count_as_one_replacement_character(spark):
+    # Corrupted on purpose: 0xFF occurs in no UTF-8 text.
+    docs = spark.sql("select cast(X'FF' as string) || ' a@b.co' as text")
+    assert_rows(docs.select(redact("text")), [("\ufffd <EMAIL>",)])
+
+
 def test_redaction_covers_overlapping_spans_once(spark):
     assert_gives(spark, redact, {None: "", "to ana@10.0.0.1 or +1 (555) 555-0100.": "to <EMAIL> or <PHONE>."})
 
