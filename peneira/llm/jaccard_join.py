@@ -28,6 +28,7 @@ from peneira.operators.skew import lookup
 TILE_LOAD = 1 << 19
 # From this threshold on, a set has at least twice as many neighbour pairs as it may differ from a partner in shingles.
 _PAIRS_FROM_PERCENT = 89
+_FILTER_WORDS = 1 << 21
 
 _DIGEST = ["high", "low"]
 
@@ -56,9 +57,22 @@ def _unexcluded_sets(texts: DataFrame, sets: DataFrame, width: int, percent: int
     return stored(unexcluded.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join by ``key``, after a Bloom filter has spared most of the unwanted rows the shuffle.
+
+    The filter is a table of at most ``_FILTER_WORDS`` 64-bit words, whatever the number of keys. Beyond some tens of
+    millions of them it lets ever more rows through, which costs shuffle but changes no result.
+    """
+    word = F.pmod(F.xxhash64("key"), F.lit(_FILTER_WORDS)).alias("word")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(key), {shift}) & 63))" for shift in (40, 48, 56)))
+    words = wanted.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    likely = rows.select("*", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(mask) == mask)
+    return likely.drop("word", "bits").join(wanted, "key")
+
+
 def _in_global_order(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The sets that share enough to have a partner, with those shingles as sorted ``tokens``, and a ``shape``."""
-    chosen = texts.join(sets.select("first.key", "node"), "key")
+    chosen = _with_keys(texts, sets.select("first.key", "node"))
     shingled = stored(chosen.select("node", shingle_set("text", width)["hashes"].alias("hashes")))
     postings = shingled.select("node", F.explode("hashes").alias("shingle"))
 
