@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from peneira.functions.expressions import column
 from peneira.llm.corpus import packed, row_key, stored
 from peneira.llm.jaccard_tiles import TiledJoin
+from peneira.llm.key_filter import split_by_keys
 from peneira.llm.shingles import HASH_BITS, lowest_share, neighbour_pairs, shingle_set
 from peneira.operators.components import connected_components
 from peneira.operators.skew import lookup
@@ -28,7 +29,6 @@ from peneira.operators.skew import lookup
 TILE_LOAD = 1 << 19
 # From this threshold on, a set has at least twice as many neighbour pairs as it may differ from a partner in shingles.
 _PAIRS_FROM_PERCENT = 89
-_FILTER_WORDS = 1 << 21
 
 _DIGEST = ["high", "low"]
 
@@ -57,22 +57,10 @@ def _unexcluded_sets(texts: DataFrame, sets: DataFrame, width: int, percent: int
     return stored(unexcluded.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join by ``key``, after a Bloom filter has spared most of the unwanted rows the shuffle.
-
-    The filter is a table of at most ``_FILTER_WORDS`` 64-bit words, whatever the number of keys. Beyond some tens of
-    millions of them it lets ever more rows through, which costs shuffle but changes no result.
-    """
-    word = F.pmod(F.xxhash64("key"), F.lit(_FILTER_WORDS)).alias("word")
-    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(key), {shift}) & 63))" for shift in (40, 48, 56)))
-    words = wanted.groupBy(word).agg(F.bit_or(mask).alias("bits"))
-    likely = rows.select("*", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(mask) == mask)
-    return likely.drop("word", "bits").join(wanted, "key")
-
-
 def _in_global_order(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The sets that share enough to have a partner, with those shingles as sorted ``tokens``, and a ``shape``."""
-    chosen = _with_keys(texts, sets.select("first.key", "node"))
+    wanted = sets.select("first.key", "node")
+    chosen = split_by_keys(texts, wanted)[0].join(wanted, "key")
     shingled = stored(chosen.select("node", shingle_set("text", width)["hashes"].alias("hashes")))
     postings = shingled.select("node", F.explode("hashes").alias("shingle"))
 
@@ -177,5 +165,8 @@ def drop_near_duplicates(
     Texts without words are classes of their own and stay. Of rows equal in both id and text, one stays.
     """
     classes = _classes(docs, width, percent, False, id_column, text, tile_load)
-    followers = classes.where("own <> leader").select("own.key").distinct()
-    return packed(docs, id_column, text).dropDuplicates(["key"]).join(followers, "key", "left_anti").select("row.*")
+    rows = classes.groupBy("own.key").agg(F.expr("every(own = leader) as leads"), F.count("*").alias("n"))
+    surplus = stored(rows.where("not leads or n > 1"))
+    doubtful, single = split_by_keys(packed(docs, id_column, text), surplus)
+    leaders = doubtful.dropDuplicates(["key"]).join(surplus.where("not leads"), "key", "left_anti")
+    return single.unionByName(leaders).select("row.*")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from peneira.functions.expressions import column
 from peneira.llm.corpus import group_key, packed, row_key, stored
+from peneira.llm.key_filter import split_by_keys
 from peneira.llm.quality_signals import fails_base_rules, rule_levels, text_counts
 from peneira.operators.skew import lookup
 
@@ -122,7 +123,8 @@ class QualityRules:
     def kept_documents(self) -> DataFrame:
         """The input rows that are kept, with all their columns."""
         rejected = stored(self._judged().where(~F.col("kept")).select("key", "stratum").distinct())
-        return self._packed_docs.join(rejected, ["key", "stratum"], "left_anti").select("row.*")
+        doubtful, kept = split_by_keys(self._packed_docs, rejected)
+        return kept.unionByName(doubtful.join(rejected, ["key", "stratum"], "left_anti")).select("row.*")
 
 
 def calibrate_rules(
