@@ -164,7 +164,9 @@ class Mix:
         used = self._with_taken().where("taken > 0")
         # Repeated rows share a key, so their uses are pooled and served from one of them.
         times = used.groupBy("key", "source").agg(F.sum(F.expr("(2 * taken + size) div (2 * size)")).alias("times"))
-        chosen = self._packed_docs.dropDuplicates(["key", "source"]).join(times.where("times > 0"), ["key", "source"])
+        # With the same key type on both sides, down to nullability, the join reuses the shuffle of the texts.
+        texts = self._packed_docs.withColumn("key", F.col("key").cast(times.schema["key"].dataType))
+        chosen = texts.dropDuplicates(["key", "source"]).join(times.where("times > 0"), ["key", "source"])
         return chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 

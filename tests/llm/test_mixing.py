@@ -5,7 +5,7 @@ import pytest
 from peneira.llm import queries
 from peneira.llm.mixing import plan_mix
 from tests.llm.corpora import documents, runs_python, table, words
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def expected_targets(sizes):
@@ -66,13 +66,14 @@ def test_the_sequence_is_even_gapless_and_the_same_on_any_partitioning(spark):
         assert all(abs(so_far[name] - (slot + 1) * weight / 10) < 5 for name, weight in weights.items())
 
 
-def test_whole_documents_are_repeated_or_left_out(spark):
+def test_whole_documents_are_repeated_or_left_out(spark, as_if_large):
     rows = [(n, "w " * 10, "large", "k") for n in range(18)] + [(None, "w " * 10, "small", "k")] * 2
     docs = frame(spark, "doc_id bigint, text string, source string, key string", rows)
     mixed = plan_mix(docs, {"large": 1, "small": 1}).whole_documents()
     found = Counter(rows_of(mixed))
     assert mixed.columns == docs.columns and found.pop(rows[-1]) == 6
     assert list(found.values()) == [1] * 14 and set(found) <= set(rows)
+    assert "hashpartitioning(cast(key" not in plan_of(mixed)
 
 
 def test_nothing_to_mix(spark):
