@@ -65,7 +65,8 @@ class StatusHistory:
         their_changes = lookup(nearby_changes, named, [STUDENT], spread_by=["change_id"]).where("named")
         corrected = status_periods(materialize(their_changes))
         self.periods.create(corrected.schema)
-        buckets = Buckets.of(self.periods, [STUDENT], change_log.buckets().count)
+        n_buckets = change_log.buckets().count
+        buckets = Buckets.of(self.periods, [STUDENT], n_buckets).resized(n_buckets)
         touched = buckets.touched_by(arrived)
         others = lookup(self.periods.read(touched), named, [STUDENT], spread_by=["period_no"]).where("named is null")
         buckets.replace(touched, union_by_name(corrected, others.drop("named")), batch)

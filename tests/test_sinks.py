@@ -10,7 +10,7 @@ from peneira.session import temporary_settings
 from peneira.sinks.connector_table import ConnectorTable
 from peneira.sinks.csv_files import Publication, read_written_csv, write_csv
 from peneira.sinks.jdbc_table import JdbcTable
-from peneira.sinks.keyed_table import KeyedTable
+from peneira.sinks.keyed_table import BUCKET_BYTES_SETTING, MIN_BUCKETS, KeyedTable
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.storage import Location
@@ -71,6 +71,36 @@ def test_a_one_row_batch_reads_and_rewrites_only_its_own_bucket(spark, folder, m
     assert_rows(spark.read.parquet(*table.table.current_folders()), [(int(key == 77), key) for key in range(10_000)])
 
 
+def test_a_keyed_table_that_starts_small_gets_more_buckets_as_it_grows(spark, folder):
+    table = KeyedTable(ParquetTable(folder), ["id"], ["at"])
+
+    def rows(at, n_keys):
+        return spark.range(n_keys).selectExpr("id", f"{at} as at", "sha2(string(id), 512) as filling")
+
+    with temporary_settings(spark, {BUCKET_BYTES_SETTING: "50000"}):
+        table.merge(rows(0, 1), Batch("feed", 0))
+        table.merge(rows(1, 10_000), Batch("feed", 1))
+        assert table.buckets().count == MIN_BUCKETS
+        touched = table.merge(rows(2, 1), Batch("feed", 2))
+        assert table.buckets().count > 2 * MIN_BUCKETS and set(touched) < set(table.table.part_names())
+
+        before = set(table.table.current_folders())
+        assert table.merge(rows(9, 1), Batch("feed", 2)) == touched
+        table.merge(rows(3, 1), Batch("feed", 3))
+        assert len(before - set(table.table.current_folders())) == 1
+    stored = spark.read.parquet(*table.table.current_folders())
+    assert_rows(stored.select("id", "at"), [(key, 1 if key else 3) for key in range(10_000)])
+
+
+def test_one_overfull_bucket_does_not_divide_the_table_anew(spark, folder):
+    table = KeyedTable(ParquetTable(folder), ["sheet", "id"], ["at"], bucket_by=["sheet"])
+    rows = spark.range(2_000).selectExpr("'hot' as sheet", "id", "0 as at", "sha2(string(id), 512) as filling")
+    with temporary_settings(spark, {BUCKET_BYTES_SETTING: "50000"}):
+        table.merge(rows)
+        table.merge(rows.where("id = 0"))
+    assert table.buckets().count == MIN_BUCKETS and table.read().count() == 2_000
+
+
 def test_csv_reads_back_unchanged(spark, folder):
     chance = random.Random(1)
     pieces = [",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "'", "é", "🙂", "\xa0", "\ufeff", "null"]
