@@ -12,8 +12,10 @@ from peneira.plans.incremental.students import StudentStates, current_students,
 from peneira.plans.loads.runner import Load
 from peneira.records.collections import GRADES
 from peneira.schemas import EDUCATION_RELATIONAL
+from peneira.session import temporary_settings
 from peneira.sinks.destination import Destination
 from peneira.sinks.jdbc_table import JdbcTable
+from peneira.sinks.keyed_table import BUCKET_BYTES_SETTING, MIN_BUCKETS
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.sources.raw_tables import read_exports, read_raw
@@ -65,6 +67,16 @@ def test_one_late_change_touches_only_its_students_bucket_of_the_history(spark,
     assert_rows(periods, [("S7", 1, "old", 9), *((f"S{n}", 1 + (n == 7), "new", None) for n in range(50))])
 
 
+def test_the_history_stays_whole_when_its_tables_outgrow_their_buckets(spark, odd_dir, folder):
+    history = StatusHistory(folder)
+    first, second = split_into_batches(read_raw(spark, odd_dir, "student_changes"), "change_id")
+    history.merge(first, Batch("feed", 0))
+    with temporary_settings(spark, {BUCKET_BYTES_SETTING: "800"}):
+        history.merge(second, Batch("feed", 1))
+    assert len(history.periods.part_names()) > MIN_BUCKETS
+    assert_matches_sql(history.periods.read(), sql.STATUS_PERIODS, odd_dir)
+
+
 def test_an_export_may_be_merged_again_and_keeps_the_column_that_it_lacks(spark, odd_dir, folder):
     destination, exports = Destination.under(folder), dict(zip("ab", read_exports(spark, odd_dir)))
     for number, origin in enumerate("bab"):

@@ -5,7 +5,9 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from peneira.session import temporary_settings
 from peneira.sinks.destination import Destination
+from peneira.sinks.keyed_table import BUCKET_BYTES_SETTING, MIN_BUCKETS
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sources.raw_tables import RAW_SCHEMAS, read_raw
 from peneira.sources.source import Source
@@ -82,6 +84,20 @@ def test_headcount(odd_dir, folder, run_with_a_stop):
     assert_matches_sql(figures.read(), sql.HEADCOUNT, odd_dir)
 
 
+def test_headcount_when_the_students_outgrow_their_buckets(spark, odd_dir, folder, run_with_a_stop):
+    figures, students = ParquetTable(folder / "figures"), Destination.under(folder)
+
+    def start_query(changes):
+        with temporary_settings(spark, {BUCKET_BYTES_SETTING: "1000"} if students.target.exists() else {}):
+            query = start_headcount_stream(changes, students, figures, folder / "checkpoint")
+            query.awaitTermination()
+        return query
+
+    run_with_a_stop(start_query, ["student_changes"], "table")
+    assert len(students.target.part_names()) > MIN_BUCKETS
+    assert_matches_sql(figures.read(), sql.HEADCOUNT, odd_dir)
+
+
 def test_matched_grades(spark, odd_dir, folder, run_with_a_stop):
     matched = MatchedGrades(folder)
     run_with_a_stop(matched.start, ["grades", "students"], "owners")
