@@ -26,8 +26,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources have, and the documents that had no others; renew ``n_chars``."""
-    return remove_boilerplate(docs, drop_emptied=True).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Remove the lines that ten or more sources have, and the documents that had no others; renew ``n_chars``.
+
+    Of a text that so many sources have copied whole, the copy of least id stays as it is, so the text is not lost.
+    """
+    stripped = remove_boilerplate(docs, drop_emptied=True, keep_originals=True)
+    return stripped.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,10 +26,13 @@ _STANDARD_ERRORS = 6
 _LINE = ["line_hash", "line_check"]
 
 
+def _site_hash(site: str) -> Column:
+    return F.when(column(site).isNotNull(), F.xxhash64(column(site))).alias("site")
+
+
 def _occurrences(docs: DataFrame, site: str, id_column: str, text: str) -> DataFrame:
     """A narrow row for each line that has a word: the document's ``key``, the ``place`` in it, the hashes, the site."""
-    site_hash = F.when(column(site).isNotNull(), F.xxhash64(column(site)))
-    lines = docs.select(row_key(id_column, text).alias("key"), site_hash.alias("site"), as_text(text).alias("text"))
+    lines = docs.select(row_key(id_column, text).alias("key"), _site_hash(site), as_text(text).alias("text"))
     lines = lines.select("key", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     bare = lines.withColumn("line", F.btrim("line", F.lit(SPACE_CHARACTERS))).where(F.col("line") != "")
     return bare.withColumns({"line_hash": F.xxhash64("line"), "line_check": F.hash("line")}).drop("line")
@@ -50,6 +53,15 @@ def _spread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> D
     return stored(likely.where(is_certain).select(*_LINE).unionByName(confirmed.select(*_LINE)))
 
 
+def _originals(docs: DataFrame, min_sites: int, site: str, id_column: str, text: str) -> DataFrame:
+    """The ``key`` of the copy of least id of each text that at least ``min_sites`` sites have as a whole."""
+    identity = column(id_column)
+    copy = F.struct(identity.isNull().alias("unnamed"), identity.alias("id"), row_key(id_column, text).alias("key"))
+    copies = docs.select(copy.alias("copy"), _site_hash(site)).groupBy("copy.key.text_hash")
+    texts = copies.agg(F.count_distinct("site").alias("sites"), F.min("copy").alias("first"))
+    return texts.where(F.col("sites") >= min_sites).select("first.key")
+
+
 def _without_lines(text: Column, places: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
@@ -66,6 +78,7 @@ def remove_boilerplate(
     text: str = "text",
     count_as: str | None = None,
     drop_emptied: bool = False,
+    keep_originals: bool = False,
     sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """The documents, with all their columns, without the lines that occur on ``min_sites`` or more sites.
@@ -74,6 +87,9 @@ def remove_boilerplate(
     other lines keep their order and spelling. ``count_as`` names a column to add or replace, holding the number
     of lines removed. ``drop_emptied`` leaves out the documents that this robs of their last word.
 
+    A text that so many sites have copied whole would vanish from the corpus. ``keep_originals`` leaves its copy of
+    least id untouched, a null id counting as the greatest.
+
     Null and empty texts and blank lines stay as they are. A null site counts as no site, though its documents are
     cleaned too. Repeated rows add no site and are all kept, as are rows with a null id. The time is linear in the
     length of a text.
@@ -83,9 +99,11 @@ def remove_boilerplate(
     occurrences = stored(_occurrences(docs, site, id_column, text))
     spread = _spread_lines(occurrences, min_sites, sketch_bits).withColumn("is_spread", F.lit(True))
     found = lookup(occurrences.drop("site"), spread, _LINE, spread_by=["key", "place"]).where("is_spread")
-    removals = stored(found.groupBy("key").agg(F.collect_set("place").alias("places")))
+    removals = found.groupBy("key").agg(F.collect_set("place").alias("places"))
+    if keep_originals:
+        removals = removals.join(_originals(docs, min_sites, site, id_column, text), "key", "left_anti")
 
-    joined = packed(docs, id_column, text).join(removals, "key", "left")
+    joined = packed(docs, id_column, text).join(stored(removals), "key", "left")
     row = F.col("row").withField(quoted(text), _without_lines(F.col("row")[text].cast("string"), F.col("places")))
     if count_as:
         row = row.withField(quoted(count_as), F.coalesce(F.array_size("places"), F.lit(0)).cast("bigint"))

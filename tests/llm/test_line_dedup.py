@@ -51,6 +51,17 @@ def test_spread_over_sites_decides_and_not_frequency(spark):
     assert remove_boilerplate(docs, min_sites=3, drop_emptied=True).count() == len(rows) - 2
 
 
+def test_a_widely_copied_text_can_keep_its_original(spark, as_if_large):
+    story = "a story\nthat was syndicated"
+    rows = [(None, "a", story), (9, "b", story), (7, "c", story), (7, "c", story), (8, None, story)]
+    rows += [(1, "a", "menu\nown"), (2, "b", "menu"), (3, "c", "menu"), (4, None, "menu")]
+    untouched = [(20, "a", None), (21, "b", None), (22, "c", None)]
+    docs = frame(spark, COLUMNS, rows + untouched)
+    cleaned = remove_boilerplate(docs, 3, drop_emptied=True, keep_originals=True)
+    assert_rows(cleaned, [(7, "c", story), (7, "c", story), (1, "a", "own"), *untouched])
+    assert not runs_python(cleaned)
+
+
 def test_exact_counts_settle_the_lines_that_sketches_cannot(spark, as_if_large):
     """Line n is on n sites, and at these numbers the sketches are a few percent off."""
     spreads = [*range(985, 1015), 100, 1500]

@@ -52,6 +52,13 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, byte_tokenize
     assert all(row.round_trips and row.ids == tokenizer.encode(bodies[row.doc_id]).ids for row in encoded)
 
 
+def test_an_article_that_every_source_copied_outlives_the_removal_of_shared_lines(spark, tmp_path):
+    article = "\n".join(" ".join(prose(line, 30)) for line in range(3))
+    docs = documents(spark, [article] * 12, source=lambda n: f"site{n}")
+    kept = corpus_pipeline.strip_shared_lines(spark, docs, str(tmp_path)).collect()
+    assert [(row.doc_id, row.text, row.n_chars) for row in kept] == [(0, article, len(article))]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     write_no_labels(tmp_path)
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
