@@ -30,6 +30,8 @@ KINDS: dict[str, tuple[parsers.Parser, list[str]]] = {
     "masked_email": (parsers.masked_email, ["[at]", "(at)", "{at}", "[arroba]", "(arroba)"]),
     "ipv6": (parsers.ipv6, [":"]),
     "local_phone": (parsers.local_phone, ["tel", "telephone", "phone", "mobile", "fax", "telefone", "celular"]),
+    "street_address": (parsers.street_address, ["street", "avenue", "road", "lane", "rua", "avenida", "travessa"]),
+    "postal_code": (parsers.postal_code, ["cep", "zip", "zip code", "postal code"]),
     "iban": (parsers.iban, ["iban"]),
     "account": (parsers.account, ["account", "acct", "conta"]),
     "cpf": (parsers.cpf, ["cpf"]),

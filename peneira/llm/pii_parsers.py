@@ -37,7 +37,15 @@ _ASSIGNED_SECRET = re.compile(r"""["']?[ ]{0,3}[:=][ ]{0,3}["']?([^\s"',;]{8,}+)
 # What may stand between a cue and its number, as in "account no.: 123".
 _AFTER_CUE = r"(?i:[ ]?(?:number|no|nr|n[º°]))?[ .:=#]{0,4}"
 
+# One word of a street's name: capitalised, or an ordinal such as "5th".
+_STREET_WORD = r"(?:[A-ZÀ-ÖØ-Þ][\w'-]{0,24}+\.?|[0-9]{1,3}(?:st|nd|rd|th))"
+_NUMBER_THEN_NAME = re.compile(rf"(?<![\w.,-])[0-9]{{1,5}}[A-Za-z]?(?: {_STREET_WORD}){{1,4}} \Z")
+_NAME_THEN_NUMBER = re.compile(
+    rf"(?: [0-9]{{1,2}}(?= de ))?(?: (?:d[aeo]s? )?{_STREET_WORD}){{1,5}}(?:,? n[º°]\.? ?|, )[0-9]{{1,5}}[A-Z]?(?!\w)"
+)
+
 _LONGEST_LOCAL_PART = 64
+_LONGEST_STREET = 120
 
 
 def _run_start(text: str, end: int, floor: int, belongs: Callable[[str], bool]) -> int:
@@ -152,6 +160,16 @@ def secret(text: str, start: int, end: int, floor: int) -> Match | None:
     return Match(*found.span(1), any(map(str.isdigit, found[1])) and any(map(str.isalpha, found[1])))
 
 
+def street_address(text: str, start: int, end: int, floor: int) -> Match | None:
+    """Around a capitalised word for a street: a name and a house number, as in "12 Elm Road" or "Rua do Sol, 12"."""
+    if text[start].islower() or _is_in_word(text, start - 1) or _is_in_word(text, end):
+        return None
+    if before := _NUMBER_THEN_NAME.search(text, max(floor, start - _LONGEST_STREET), start):
+        return Match(before.start(), end)
+    after = _NAME_THEN_NUMBER.match(text, end)
+    return after and Match(start, after.end())
+
+
 def _cued(shape: str, is_valid: Callable[[str], bool]) -> Parser:
     """The parser of a number that counts only after its cue, the cue being a word of its own."""
     pattern = re.compile(rf"{_AFTER_CUE}({shape})(?!\w)")
@@ -164,6 +182,7 @@ def _cued(shape: str, is_valid: Callable[[str], bool]) -> Parser:
 
 
 local_phone = _cued(r"\(?[0-9](?:[ ().-]{0,2}[0-9])++", lambda value: 7 <= len(_digits(value)) <= 15)
+postal_code = _cued(r"[0-9]{5}(?:-?[0-9]{3}|-[0-9]{4})?(?!-[0-9])", lambda value: any(_digits(value)))
 account = _cued(r"[0-9](?:[ /-]?[0-9])++", lambda value: 6 <= len(_digits(value)) <= 20)
 cpf = _cued(r"[0-9]{3}\.?[0-9]{3}\.?[0-9]{3}-?[0-9]{2}", _is_cpf)
 ssn = _cued(r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", _is_ssn)

@@ -59,6 +59,12 @@ def test_the_base_kinds_are_what_plain_patterns_find(text):
         ("source:2001:db8:0:0:0:0:2:1 up", "ipv6", "2001:db8:0:0:0:0:2:1"),
         ("Telefone: (11) 91234-5678.", "local_phone", "(11) 91234-5678"),
         ("see tel:555-0100-99", "local_phone", "555-0100-99"),
+        ("lives at 221B North Elm Street, upstairs", "street_address", "221B North Elm Street"),
+        ("in 2020 to 12 5th Avenue.", "street_address", "12 5th Avenue"),
+        ("mora na Rua São João do Sol, 45 desde", "street_address", "Rua São João do Sol, 45"),
+        ("Avenida 7 de Abril nº 1200.", "street_address", "Avenida 7 de Abril nº 1200"),
+        ("CEP: 01234-567,", "postal_code", "01234-567"),
+        ("Zip code 12345-6789", "postal_code", "12345-6789"),
         ("IBAN GB82 WEST 1234 5698 7654 32 please", "iban", "GB82 WEST 1234 5698 7654 32"),
         ("Account no.: 12345-678", "account", "12345-678"),
         ("CPF 529.982.247-25", "cpf", "529.982.247-25"),
@@ -76,6 +82,8 @@ def test_schemes_and_cues_add_spans(text, kind, value):
     "text",
     [
         "We meet at 10:30:15 in hotel 1234567, version 4.0.",
+        "Elm Street is 12 miles down the road, 3 Big Streets on; a rua Nova, 12 anos; Rua do Sol",
+        "CEP 00000-000, unzip 12345, zip 123456, zip 12345-67",
         "std::vector, a::b and dead::beef",
         "CPF 529.982.247-26, IBAN GB83 WEST 1234 5698 7654 32, SSN 000-12-3456",
         "a token: something else, https://example.org:8080/x, @home, 300.1.2.3, 4111 1111 1111 1112",
@@ -87,7 +95,7 @@ def test_look_alikes_are_left_alone(text):
 
 def test_hostile_texts_take_linear_time():
     started = time.process_time()
-    for unit in ("1", "1.", "a@", "a", ":", "a:", "+1", "://a", "token=", "tel 1", "(at)a"):
+    for unit in ("1", "1.", "a@", "a", ":", "a:", "+1", "://a", "token=", "tel 1", "(at)a", " Rua", "1 A Road "):
         find_spans(unit * 50_000 + "@")
     assert time.process_time() - started < 30
 
