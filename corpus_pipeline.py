@@ -4,20 +4,33 @@ Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage bef
 as Parquet to the cluster's shared folder and read again, so a lost executor costs at most part of one stage. All
 stages but the last keep the columns of the documents, whatever further columns those have, and turn no rows into
 no rows. The operators' docstrings say what becomes of nulls, ties and repeated rows.
+
+    python corpus_pipeline.py --data-dir DATA --work-dir WORK --output TOKENS
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.llm import bpe
-from peneira.llm.corpus import stored, text_or_empty
+from peneira.llm.corpus import freeing_shuffles, text_or_empty
 from peneira.llm.jaccard_join import drop_near_duplicates
 from peneira.llm.line_dedup import remove_boilerplate
 from peneira.llm.mixing import plan_mix
 from peneira.llm.quality_rules import calibrate_rules
 from peneira.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS, read_table, tokenizer_file
+from peneira.session import build_session
+from peneira.sinks.staging import run_once, stage_rows
+from peneira.storage import Location
+from peneira.workspace import scratch
+
+log = logging.getLogger(__name__)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,9 +74,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+def _write_stage(stage: Callable[[], DataFrame], folder: Location) -> dict:
+    rows = stage()
+    with freeing_shuffles(folder.spark):
+        return {"n_rows": stage_rows(folder, rows).n_rows}
+
+
+def run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents.
+
+    Given a shared ``work_dir``, the stages' results outlive the application, and a run that was stopped resumes
+    there after its last finished stage. Changed documents therefore need a new ``work_dir``.
+    """
+    work = Location(spark, work_dir) if work_dir else scratch(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir))
+    for name, stage in STAGES:
+        folder, facts = run_once(work / name, partial(_write_stage, partial(stage, spark, docs, data_dir)))
+        log.info("%s gave %d rows", name, facts["n_rows"])
+        docs = spark.read.parquet(folder.uri)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--work-dir", help="a shared folder that keeps finished stages, so that a rerun resumes")
+    parser.add_argument("--output", required=True, help="a new folder to write the token ids to as Parquet")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, arguments.data_dir, arguments.work_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
+    main()

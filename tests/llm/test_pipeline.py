@@ -1,10 +1,11 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from peneira.llm.corpus import stored
-from tests.llm.corpora import DOCUMENTS, documents, prose
+from tests.llm.corpora import DOCUMENTS, documents, prose, table
 from tests.support import frame
 
 
@@ -59,6 +60,29 @@ def test_an_article_that_every_source_copied_outlives_the_removal_of_shared_line
     assert [(row.doc_id, row.text, row.n_chars) for row in kept] == [(0, article, len(article))]
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
+    calls = []
+
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise InterruptedError
+        return docs.where("doc_id < 2")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    arguments = [f"--data-dir={tmp_path}", f"--work-dir={tmp_path}/work", f"--output={tmp_path}/result.parquet"]
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == ["first", "second", "second"]
+    assert [row["text"] for row in table(str(tmp_path), "result")] == ["b"]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     write_no_labels(tmp_path)
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
