@@ -1,0 +1,23 @@
+from pyspark.sql import functions as F
+
+from peneira.sinks.keyed_table import KeyedTable
+from peneira.sinks.parquet_table import ParquetTable
+from peneira.workspace import materialize
+from tests.support import assert_rows, frame, plan_of
+
+
+def test_a_small_batch_contests_only_the_stored_rows_of_its_own_keys(spark, folder):
+    keyed = KeyedTable(ParquetTable(folder), ["id"], ["version"])
+    stored = spark.range(4_000).select(
+        F.nullif("id", F.lit(0)).alias("id"), F.lit(5).alias("version"), F.md5(F.col("id").cast("string")).alias("text")
+    )
+    keyed.merge(stored)
+
+    newer = [(1, 6, "newer", "x"), (None, 7, "no key", "x"), (-1, 2, "new", "x")]
+    older = [(2, 4, "older", "x"), (-1, 1, "new but superseded", "x")]
+    batch = materialize(frame(spark, "id bigint, version int, text string, added string", newer + older).coalesce(1))
+    assert "LeftAnti" in plan_of(keyed._merged(keyed.read_around(batch), batch))
+    keyed.merge_stored(batch)
+
+    expected = {row.id: (*row, None) for row in stored.collect()} | {row[0]: row for row in newer}
+    assert_rows(keyed.read(), expected.values())
