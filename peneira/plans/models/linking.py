@@ -1,15 +1,16 @@
 """Finding the applicant behind a student without using the tax id.
 
-A student is compared with every applicant who shares one of the ``SEARCH_KEYS`` with them. A block of more than
-``BLOCK_SIZE`` applicants is first split by each further trait in turn, in a way that tolerates a typo in it, and so
-on while it stays crowded. A student who has no further trait to split by meets the whole block.
+A student is compared with every applicant who shares one of the ``SEARCH_KEYS`` with them, however many do. To see
+whom further traits single out, a block of more than ``BLOCK_SIZE`` applicants is split by each of them in turn, in a
+way that tolerates a typo, and so on while it stays crowded. A trait may be null or badly mistyped, so the student
+meets the rest of the block too. That takes time quadratic in the block, in tiles and with no pair written down.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peneira.functions.dates import utc_day
@@ -18,6 +19,7 @@ from peneira.functions.identifiers import email_address, tax_id_verdict
 from peneira.functions.missing import empty_to_null
 from peneira.functions.text import fold
 from peneira.operators.columns import cleaned, union_by_name
+from peneira.operators.sizes import shuffle_partitions
 from peneira.operators.skew import lookup
 from peneira.plans.models.training import LinearModel, ModelStore, held_out
 from peneira.plans.reports.selection import read_applications
@@ -38,6 +40,8 @@ SEARCH_KEYS = (
     ("birthday", "name", "city", "mailbox"),
 )
 BLOCK_SIZE = 16
+# A crowded block is dealt out to tasks in tiles of about this many students by this many applicants.
+TILE_SIZE = 256
 SPLITTING_TRAITS = ("birthday", "name", "city", "mailbox")
 # Splitting looks at this many characters of a text. Texts that differ only after them simply stay together.
 SPLITTING_LENGTH = 24
@@ -105,6 +109,12 @@ def _split(members: DataFrame) -> DataFrame:
     return by_trait.withColumn("form", F.explode(forms)).withColumns(finer).select(*members.columns).distinct()
 
 
+def _is_crowded() -> Column:
+    """Whether the members of a block are many, and not all one person."""
+    person = column("person_no").cast("bigint")
+    return (F.count("*") > BLOCK_SIZE) & F.coalesce(F.min(person) != F.max(person), F.lit(True))
+
+
 def _leads(students: DataFrame, applicants: DataFrame) -> DataFrame:
     """Each student with the profiles of their blocks. ``exclusivity`` is 1 if a block had no other person in it."""
     searches = materialize(_blocks(students, "student", "IdEstudante"))
@@ -114,7 +124,7 @@ def _leads(students: DataFrame, applicants: DataFrame) -> DataFrame:
     found = [drawn.join(F.broadcast(strangers), "lot").withColumn("exclusive", F.lit(False))]
 
     person = column("person_no").cast("bigint")
-    facts = (F.count("*") > BLOCK_SIZE).alias("crowded"), (F.min(person) == F.max(person)).alias("exclusive")
+    facts = _is_crowded().alias("crowded"), (F.min(person) == F.max(person)).alias("exclusive")
     can_split = column("crowded") & (F.size("unused") > 0)
     while True:
         blocks = materialize(members.groupBy("block").agg(*facts))
@@ -133,11 +143,50 @@ def _leads(students: DataFrame, applicants: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(students: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Each student with the applicant profiles that their keys lead to, and the evidence for each being theirs."""
+    """Each student with the applicant profiles of their finest blocks, and the evidence for each being theirs."""
     leads = materialize(_leads(students, applicants))
     pairs = lookup(leads, applicants, ["profile_id"], ["IdEstudante"])
-    pairs = lookup(pairs, students, ["IdEstudante"], ["profile_id"], like=leads)
+    return _evidence(lookup(pairs, students, ["IdEstudante"], ["profile_id"], like=leads))
 
+
+def compared_pairs(students: DataFrame, applicants: DataFrame) -> DataFrame:
+    """The ``candidate_pairs`` and all other pairs that share a search key, each once, with their evidence."""
+    candidates = materialize(candidate_pairs(students, applicants))
+    searches = _blocks(students, "student", *students.columns).drop("unused")
+    members = _blocks(applicants, "applicant", *applicants.columns).drop("unused")
+    n_tiles = F.ceil(F.count("*") / TILE_SIZE)
+    crowded = members.groupBy("block").agg(n_tiles.alias("width"), _is_crowded().alias("crowded")).where("crowded")
+    crowds = materialize(searches.groupBy("block").agg(n_tiles.alias("height")).join(crowded.drop("crowded"), "block"))
+    if crowds.isEmpty():
+        return candidates
+    return union_by_name(candidates, _evidence(_rest_of_crowds(searches, members, crowds, candidates)))
+
+
+def _rest_of_crowds(searches: DataFrame, members: DataFrame, crowds: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pairs of the crowded blocks that are not among ``candidates``. A block is ``height`` by ``width`` tiles."""
+
+    def in_crowds(people: DataFrame, key: str, blocks_as: str) -> DataFrame:
+        found = lookup(people, crowds, ["block"], [key]).where("width is not null")
+        return materialize(found.withColumn(blocks_as, F.collect_set("block").over(Window.partitionBy(key))))
+
+    ours = in_crowds(searches, "IdEstudante", "our_blocks").withColumn("y", F.pmod(F.xxhash64("IdEstudante"), "height"))
+    theirs = in_crowds(members, "profile_id", "their_blocks").withColumn("x", F.pmod("profile_id", "width"))
+    places = theirs.groupBy("profile_id").agg(F.collect_list(F.struct("block", "x")).alias("places"))
+    known = lookup(candidates.select("IdEstudante", "profile_id"), places, ["profile_id"], ["IdEstudante"])
+    by_tile = known.select("IdEstudante", "profile_id", F.inline("places")).groupBy("IdEstudante", "block", "x")
+    met = by_tile.agg(F.collect_set("profile_id").alias("met"))
+    ours = ours.withColumn("x", F.explode(F.sequence(F.lit(0), column("width") - 1)))
+    ours = ours.join(materialize(met), ["IdEstudante", "block", "x"], "left")
+    theirs = theirs.withColumn("y", F.explode(F.sequence(F.lit(0), column("height") - 1)))
+
+    tile, n_tasks = ["block", "x", "y"], shuffle_partitions(crowds.sparkSession)
+    pairs = ours.repartition(n_tasks, *tile).join(theirs.repartition(n_tasks, *tile).hint("merge"), tile)
+    is_first_shared = column("block") == F.array_min(F.array_intersect("our_blocks", "their_blocks"))
+    is_new = column("met").isNull() | ~F.array_contains("met", column("profile_id"))
+    return pairs.where(is_first_shared & is_new).withColumn("exclusivity", F.lit(0.0))
+
+
+def _evidence(pairs: DataFrame) -> DataFrame:
     ours, theirs = _traits(column("student")), _traits(column("applicant"))
 
     # Evidence runs from -1 against to 1 in favour, and is null, which counts as 0, where a trait is unknown.
@@ -151,6 +200,7 @@ def candidate_pairs(students: DataFrame, applicants: DataFrame) -> DataFrame:
     return pairs.select(
         "IdEstudante",
         "held_out",
+        "profile_id",
         "person_no",
         (column("known_person") == column("person_no")).alias("is_match"),
         "exclusivity",
@@ -174,9 +224,9 @@ def student_links(documents: DataFrame, applications: DataFrame, store: ModelSto
     profiles = applications.select("person_no", applicant).distinct()
     applicants = materialize(profiles.withColumn("profile_id", F.xxhash64("person_no", F.to_json("applicant"))))
 
-    candidates = materialize(candidate_pairs(students, applicants))
-    MATCH_MODEL.train(candidates.where("not held_out"), store)
-    convincing = MATCH_MODEL.score(candidates, store, "confidence").where(column("confidence") >= MIN_CONFIDENCE)
+    pairs = compared_pairs(students, applicants)
+    MATCH_MODEL.train(pairs.where("not held_out"), store)
+    convincing = MATCH_MODEL.score(pairs, store, "confidence").where(column("confidence") >= MIN_CONFIDENCE)
     best = convincing.groupBy("IdEstudante").agg(
         F.max_by("person_no", F.struct("confidence", "person_no")).alias("linked_person"),
         F.max("confidence").alias("confidence"),
