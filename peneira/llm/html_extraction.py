@@ -36,7 +36,7 @@ _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 # Elements that are parts of running text, never the frame of a whole article.
 _PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
-# Shares of the dense text: with the first a part takes the place of the whole, and with a headline the second does.
+# Shares of the dense text: with the first a part takes the place of the whole; if marked up, with the second.
 _MOST = 0.6
 _SOME = 0.2
 _HEADLINE_DISTANCE = 4
@@ -94,6 +94,7 @@ class _Page:
             self.is_dense = outside_threads
         self.dense_chars = _Totals(own_chars * self.is_dense)
         self.candidates = _Totals(self.is_candidate)
+        self.articles = self._articles()
 
     @staticmethod
     def _is_menu(line: Line) -> bool:
@@ -148,17 +149,18 @@ class _Page:
                 in_thread[boxes[0].first : boxes[-1].stop] = True
         return in_thread
 
+    def _articles(self) -> set[Element]:
+        """The elements with dense text that are an ``<article>`` or ``<main>``, or little but a wrapper of such."""
+        enclosed = defaultdict(int)
+        for element in reversed(self.elements):
+            if element.tag in ("article", "main"):
+                enclosed[element] = self.dense_chars(element)
+            enclosed[element.parent] += enclosed[element]
+        return {one for one in self.elements if enclosed[one] and enclosed[one] >= _MOST * self.dense_chars(one)}
+
     def _frame(self) -> Element:
         """The innermost element in which the dense lines gather."""
-        page = self.elements[0]
-        articles = [
-            element
-            for element in self.elements
-            if element.tag in ("article", "main")
-            and self.candidates(element)
-            and (self.headlines(element) or self.dense_chars(element) >= _SOME * self.dense_chars(page))
-        ]
-        frame = max(articles, key=lambda one: (self.headlines(one) > 0, self.dense_chars(one)), default=page)
+        frame = self.elements[0]
         children = defaultdict(list)
         for element in self.elements:
             if self.dense_chars(element):
@@ -171,12 +173,15 @@ class _Page:
         """The child that holds the article, if the article is not ``frame`` itself."""
         whole = self.dense_chars(frame)
         boxes = [part for part in parts if part.tag not in _PROSE_TAGS and self.candidates(part) > 1]
-        leading = [box for box in boxes if self.headlines(box) and self.dense_chars(box) >= _SOME * whole]
-        leading = leading or [box for box in boxes if self.dense_chars(box) >= _MOST * whole]
-        if not leading:
+        boxes += [part for part in parts if part in self.articles]
+
+        def is_marked(box: Element) -> bool:
+            return box in self.articles or self.headlines(box) > 0
+
+        part = max(boxes, key=lambda box: (self.dense_chars(box), is_marked(box)), default=None)
+        if part is None or self.dense_chars(part) < (_SOME if is_marked(part) else _MOST) * whole:
             return None
-        part = max(leading, key=self.dense_chars)
-        if part.tag in ("body", "main", "article"):
+        if part.tag == "body" or part in self.articles:
             return part
         kind = (part.tag, _label_words(part.labels))
         alike = [other for other in parts if (other.tag, _label_words(other.labels)) == kind]

@@ -45,6 +45,8 @@ LAYOUTS = {
         <p>No.<script>let x = "</p>";</script><p>{TWO}<p hidden>secret<h2>More</h2><form><label>Your name</label></form>
         <p>{THREE}<span style="display: none">unseen</span><p>End.{MENU}<footer>{NOISE}</footer></article>""",
     "teasers": f"""<div><article><h2>Other</h2><p>{NOISE}</p></article></div><article>{STORY}</article>""",
+    "teaser with a headline": f"""<article><h1>Other</h1></article><div>{STORY}</div>""",
+    "teaser with a headline and text": f"""<div>{STORY}</div><article><h1>Other</h1><p>{NOISE}</p></article>""",
 }
 
 
