@@ -4,7 +4,7 @@
    all text in an element that calls itself a menu, an advert, a comment and so on.
 2. The ratios are smoothed by a Gaussian, so that a short line among long ones is lifted and a lone one sinks.
 3. Two-cluster k-means gives the threshold between dense and sparse lines.
-4. The content region is the element in which the dense lines gather, so that it keeps its short lines too.
+4. The content regions are the elements in which the dense lines gather, so that they keep their short lines too.
 """
 
 from __future__ import annotations
@@ -90,9 +90,13 @@ class _Page:
         density = smoothed(ratios, sigma) * (ratios > 0)
         self.is_dense = (density >= cluster_threshold(density)) & (ratios > 0)
         # A thread of comments may be dense and long, yet it says where the article is only if nothing else does.
-        if (outside_threads := self.is_dense & ~self._threads()).any():
+        self.in_thread = self._threads()
+        if (outside_threads := self.is_dense & ~self.in_thread).any():
             self.is_dense = outside_threads
         self.dense_chars = _Totals(own_chars * self.is_dense)
+        self.is_prose = np.array([line.element.tag in _PROSE_TAGS for line in lines])
+        is_dense_text = self.is_dense & np.array([line.element.tag not in HEADINGS for line in lines])
+        self.dense_lines, self.dense_prose = _Totals(is_dense_text), _Totals(is_dense_text & self.is_prose)
         self.candidates = _Totals(self.is_candidate)
         self.articles = self._articles()
 
@@ -158,19 +162,31 @@ class _Page:
             enclosed[element.parent] += enclosed[element]
         return {one for one in self.elements if enclosed[one] and enclosed[one] >= _MOST * self.dense_chars(one)}
 
-    def _frame(self) -> Element:
-        """The innermost element in which the dense lines gather."""
-        frame = self.elements[0]
+    def _frames(self) -> tuple[list[Element], list[Element]]:
+        """The innermost elements in which the dense lines gather, and those beside them that are no part of it."""
         children = defaultdict(list)
         for element in self.elements:
             if self.dense_chars(element):
                 children[element.parent].append(element)
-        while frame.tag != "article" and (part := self._leading_part(frame, children[frame])):
-            frame = part
-        return frame
+        frames, strays, pending = [], [], [self.elements[0]]
+        while pending:
+            frame = pending.pop()
+            if frame.tag != "article" and (leading := self._leading_part(frame, children[frame])):
+                for part in children[frame]:
+                    (pending if self._belongs(part, leading) else strays).append(part)
+            else:
+                frames.append(frame)
+        return frames, strays
+
+    def _belongs(self, part: Element, leading: Element) -> bool:
+        """Whether a sibling is content too: it has much dense text, or prose that no article's bounds set apart."""
+        if self.dense_chars(part) >= _SOME * self.dense_chars(part.parent):
+            return True
+        is_set_apart = part in self.articles or leading in self.articles
+        return not is_set_apart and (self.dense_prose(part) > 0 or self.dense_lines(part) > 1)
 
     def _leading_part(self, frame: Element, parts: list[Element]) -> Element | None:
-        """The child that holds the article, if the article is not ``frame`` itself."""
+        """The child that holds most of the article, if the article is not ``frame`` itself."""
         whole = self.dense_chars(frame)
         boxes = [part for part in parts if part.tag not in _PROSE_TAGS and self.candidates(part) > 1]
         boxes += [part for part in parts if part in self.articles]
@@ -181,12 +197,15 @@ class _Page:
         part = max(boxes, key=lambda box: (self.dense_chars(box), is_marked(box)), default=None)
         if part is None or self.dense_chars(part) < (_SOME if is_marked(part) else _MOST) * whole:
             return None
+        loose_chars = whole - sum(map(self.dense_chars, parts))
+        if loose_chars >= _SOME * whole:
+            return None
         if part.tag == "body" or part in self.articles:
             return part
         kind = (part.tag, _label_words(part.labels))
         alike = [other for other in parts if (other.tag, _label_words(other.labels)) == kind]
         is_one_section = len(alike) > 1 and (part.labels or part.tag == "section")
-        has_own_prose = frame.tag not in ("html", "body") and any(other.tag == "p" for other in parts)
+        has_own_prose = frame.tag not in ("html", "body") and (loose_chars or any(other.tag == "p" for other in parts))
         is_whole_article = _is_article(frame) and self.headlines(frame)
         return None if is_one_section or has_own_prose or is_whole_article else part
 
@@ -211,9 +230,18 @@ class _Page:
     def content(self) -> list[Line]:
         if not self.is_dense.any():
             return []
-        frame = self._frame()
-        first, stop = self._dense_stretch(frame) if frame.tag in ("html", "body") else (frame.first, frame.stop)
-        region = [self.lines[place] for place in range(first, stop) if self.is_candidate[place]]
+        frames, strays = self._frames()
+        spans = [self._dense_stretch(one) if one.tag in ("html", "body") else (one.first, one.stop) for one in frames]
+        first, stop = min(spans)[0], max(spans)[1]
+        # Subheadings and short paragraphs between two regions are part of the text.
+        is_kept = np.zeros(len(self.lines), bool)
+        is_kept[first:stop] = (self.is_prose & ~self.in_thread)[first:stop]
+        for stray in strays:
+            if self.dense_lines(stray) or stray in self.articles:
+                is_kept[stray.first : stray.stop] = False
+        for span in spans:
+            is_kept[slice(*span)] = True
+        region = [self.lines[place] for place in np.flatnonzero(is_kept & self.is_candidate)]
         if not any(line.element.tag == "h1" for line in region):
             above = (self.lines[place] for place in np.flatnonzero(self.is_candidate[:first])[-_HEADLINE_DISTANCE:])
             region[:0] = [line for line in above if line.element.tag == "h1" and not line.links][-1:]
@@ -233,7 +261,7 @@ def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
 
     ``sigma`` is the width of the smoothing, in lines. Character references are decoded and ``<br>`` ends a block.
     Broken markup is read as far as it goes. A null or empty page, or one that is all menus and notices, gives an
-    empty text. Of two equally dense articles the first is taken. Other rows and columns play no part.
+    empty text. Two equally dense articles are both taken. Other rows and columns play no part.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")

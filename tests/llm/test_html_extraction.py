@@ -47,6 +47,12 @@ LAYOUTS = {
     "teasers": f"""<div><article><h2>Other</h2><p>{NOISE}</p></article></div><article>{STORY}</article>""",
     "teaser with a headline": f"""<article><h1>Other</h1></article><div>{STORY}</div>""",
     "teaser with a headline and text": f"""<div>{STORY}</div><article><h1>Other</h1><p>{NOISE}</p></article>""",
+    "introduction apart": f"""<div><div class=intro><h1>Title</h1><p>{ONE}<p>No.</div>
+        <div class=text><p>{TWO}<h2>More</h2><p>{THREE}<p>End.</div></div>""",
+    "several boxes and a thread": f"""<div><div class=intro><h1>Title</h1><p>{ONE}<p>No.<p>{TWO}</div>
+        <div class=ad>{NOISE}</div><h2>More</h2><div class=rest><p>{THREE}<p>End.</div><div>{REPLY * 8}</div></div>""",
+    "text loose beside its introduction": f"""<div><div class=intro><h1>Title</h1><p>{ONE}</div>
+        {"<br>".join(EXPECTED[2:])}</div>""",
 }
 
 
