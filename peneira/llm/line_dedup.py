@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peneira.functions.expressions import as_text, column, let, quoted
@@ -31,9 +31,14 @@ def _site_hash(site: str) -> Column:
 
 
 def _occurrences(docs: DataFrame, site: str, id_column: str, text: str) -> DataFrame:
-    """A narrow row for each line that has a word: the document's ``key``, the ``place`` in it, the hashes, the site."""
+    """A narrow row for each line that has a word: the document's ``key``, the ``place`` in it, the hashes, the site.
+
+    ``size`` and ``text_size`` are the bytes of the line and of its document.
+    """
     lines = docs.select(row_key(id_column, text).alias("key"), _site_hash(site), as_text(text).alias("text"))
-    lines = lines.select("key", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.withColumn("text_size", F.octet_length("text") + 1)
+    lines = lines.select("key", "site", "text_size", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.withColumn("size", F.octet_length("line") + 1)
     bare = lines.withColumn("line", F.btrim("line", F.lit(SPACE_CHARACTERS))).where(F.col("line") != "")
     return bare.withColumns({"line_hash": F.xxhash64("line"), "line_check": F.hash("line")}).drop("line")
 
@@ -62,6 +67,40 @@ def _originals(docs: DataFrame, min_sites: int, site: str, id_column: str, text:
     return texts.where(F.col("sites") >= min_sites).select("first.key")
 
 
+def _lines_of_copies(lines: DataFrame, holders: DataFrame) -> DataFrame:
+    """A row for each of the originals' ``lines`` and each copy, by text and site, that has it among ``holders``."""
+    # A text that has most of an original has a line of its rarer half, so common lines need not be followed up.
+    rarest_first = Window.partitionBy("key").orderBy("n_holders", *_LINE)
+    ranked = lines.withColumn("before", F.sum("own_size").over(rarest_first) - F.col("own_size"))
+    rare = ranked.where(2 * F.col("before") < F.col("original_size"))
+    suspects = rare.join(holders, _LINE).select("key", "text_hash").distinct()
+    shared = suspects.join(lines, "key").join(holders, [*_LINE, "text_hash"])
+
+    def is_most(part: str, whole: str) -> Column:
+        return 2 * F.sum(part).over(Window.partitionBy("key", "text_hash", "site")) > F.col(whole)
+
+    is_edited_copy = is_most("own_size", "original_size") & is_most("size", "text_size")
+    is_copy = (F.col("text_hash") == F.col("key.text_hash")) | is_edited_copy
+    return shared.withColumn("is_copy", is_copy).where("is_copy")
+
+
+def _spared_lines(found: DataFrame, originals: DataFrame, min_sites: int) -> DataFrame:
+    """The ``key`` and hashes of the lines ``found`` in originals that would have too few sites without the copies."""
+    own = found.join(originals, "key", "left_semi").drop("site").distinct().groupBy("key", *_LINE)
+    own = stored(own.agg(F.sum("size").alias("own_size"), F.max("text_size").alias("original_size")))
+    wanted = own.select(*_LINE, F.lit(True).alias("is_wanted")).distinct()
+    held = lookup(found, wanted, _LINE, spread_by=["key", "place"]).where("is_wanted and site is not null")
+    held = held.select(*_LINE, "key.text_hash", "site", "text_size", "place", "size").distinct()
+    holders = stored(held.groupBy(*_LINE, "text_hash", "site", "text_size").agg(F.sum("size").alias("size")))
+
+    on_site = holders.groupBy(*_LINE, "site").count()
+    reach = on_site.groupBy(*_LINE).agg(F.count("*").alias("sites"), F.sum("count").alias("n_holders"))
+    copied = _lines_of_copies(stored(own.join(reach, _LINE)), holders).groupBy("key", *_LINE, "sites", "site").count()
+    # Equal counts mean that a site has the line in nothing but copies.
+    only_copied = copied.join(on_site, [*_LINE, "site", "count"], "left_semi").groupBy("key", *_LINE, "sites").count()
+    return stored(only_copied.where(F.col("sites") - F.col("count") < min_sites).select("key", *_LINE))
+
+
 def _without_lines(text: Column, places: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
@@ -87,8 +126,9 @@ def remove_boilerplate(
     other lines keep their order and spelling. ``count_as`` names a column to add or replace, holding the number
     of lines removed. ``drop_emptied`` leaves out the documents that this robs of their last word.
 
-    A text that so many sites have copied whole would vanish from the corpus. ``keep_originals`` leaves its copy of
-    least id untouched, a null id counting as the greatest.
+    A text that so many sites have copied whole would vanish from the corpus. With ``keep_originals`` its copy
+    of least id, a null id counting as the greatest, loses only the lines that ``min_sites`` sites have in other texts.
+    An edited copy is no other text: one whose lines in common with the original make up more than half of each.
 
     Null and empty texts and blank lines stay as they are. A null site counts as no site, though its documents are
     cleaned too. Repeated rows add no site and are all kept, as are rows with a null id. The time is linear in the
@@ -96,12 +136,15 @@ def remove_boilerplate(
     """
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
-    occurrences = stored(_occurrences(docs, site, id_column, text))
+    occurrences = _occurrences(docs, site, id_column, text)
+    occurrences = stored(occurrences if keep_originals else occurrences.drop("size", "text_size"))
     spread = _spread_lines(occurrences, min_sites, sketch_bits).withColumn("is_spread", F.lit(True))
-    found = lookup(occurrences.drop("site"), spread, _LINE, spread_by=["key", "place"]).where("is_spread")
-    removals = found.groupBy("key").agg(F.collect_set("place").alias("places"))
+    found = lookup(occurrences, spread, _LINE, spread_by=["key", "place"]).where("is_spread")
     if keep_originals:
-        removals = removals.join(_originals(docs, min_sites, site, id_column, text), "key", "left_anti")
+        found = stored(found)
+        spared = _spared_lines(found, _originals(docs, min_sites, site, id_column, text), min_sites)
+        found = found.join(spared, ["key", *_LINE], "left_anti")
+    removals = found.groupBy("key").agg(F.collect_set("place").alias("places"))
 
     joined = packed(docs, id_column, text).join(stored(removals), "key", "left")
     row = F.col("row").withField(quoted(text), _without_lines(F.col("row")[text].cast("string"), F.col("places")))

@@ -62,6 +62,18 @@ def test_a_widely_copied_text_can_keep_its_original(spark, as_if_large):
     assert not runs_python(cleaned)
 
 
+def test_an_original_loses_the_lines_that_unrelated_texts_spread(spark):
+    story = "a story that was syndicated\nand its second paragraph\nquote"
+    rows = [(n, site, f"menu\n{story}\n menu") for n, site in enumerate("abc")]
+    rows += [(10 + n, site, f"{story}\nedit {n}") for n, site in enumerate("def")]
+    rows += [(20, "a", "menu\nfirst own\nquote"), (21, "b", "menu\nsecond own\nquote"), (22, "c", "menu\nthird own")]
+    rows += [(30 + n, site, "menu") for n, site in enumerate("abc")]
+    cleaned = remove_boilerplate(frame(spark, COLUMNS, rows), 3, drop_emptied=True, keep_originals=True)
+    edits = [(10 + n, site, f"edit {n}") for n, site in enumerate("def")]
+    unrelated = [(20, "a", "first own"), (21, "b", "second own"), (22, "c", "third own")]
+    assert_rows(cleaned, [(0, "a", story), *edits, *unrelated])
+
+
 def test_exact_counts_settle_the_lines_that_sketches_cannot(spark, as_if_large):
     """Line n is on n sites, and at these numbers the sketches are a few percent off."""
     spreads = [*range(985, 1015), 100, 1500]
