@@ -39,12 +39,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources have, and the documents that had no others; renew ``n_chars``.
+    """Remove the lines that five or more sources have, and the documents that had no others; renew ``n_chars``.
 
     Of a text that so many sources have copied whole, the copy of least id stays, so the text is not lost. It loses
-    only the lines that ten sources have in unrelated documents.
+    only the lines that five sources have in unrelated documents. The copies of any other text count as one source.
     """
-    stripped = remove_boilerplate(docs, drop_emptied=True, keep_originals=True)
+    stripped = remove_boilerplate(docs, drop_emptied=True, keep_originals=True, copies_as_one=True)
     return stripped.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -17,7 +17,7 @@ from peneira.functions.expressions import as_text, column, let, quoted
 from peneira.llm.corpus import SPACE_CHARACTERS, WORD, packed, row_key, stored
 from peneira.operators.skew import lookup
 
-MIN_SITES = 10
+MIN_SITES = 5
 SKETCH_BITS = 10
 # An estimate within this many standard errors of the threshold is not trusted.
 _STANDARD_ERRORS = 6
@@ -67,6 +67,22 @@ def _originals(docs: DataFrame, min_sites: int, site: str, id_column: str, text:
     return texts.where(F.col("sites") >= min_sites).select("first.key")
 
 
+def _homes(docs: DataFrame, site: str, id_column: str, text: str) -> DataFrame:
+    """For each text that several ``sites`` have as a whole, its ``home``: the site of its copy of least id."""
+    identity = column(id_column)
+    copy = F.struct(identity.isNull().alias("unnamed"), identity.alias("id"), _site_hash(site))
+    copies = docs.select(row_key(id_column, text).alias("key"), copy.alias("copy")).where("copy.site is not null")
+    facts = F.count_distinct("copy.site").alias("sites"), F.min("copy")["site"].alias("home")
+    return copies.groupBy("key.text_hash").agg(*facts).where("sites > 1")
+
+
+def _at_home(occurrences: DataFrame, homes: DataFrame) -> DataFrame:
+    """The occurrences, without those of a copied text on other sites than its home."""
+    by_text = occurrences.withColumn("text_hash", F.col("key.text_hash"))
+    placed = lookup(by_text, stored(homes.drop("sites")), ["text_hash"], spread_by=["key", "place"])
+    return placed.where("home is null or home = site").select(*occurrences.columns)
+
+
 def _lines_of_copies(lines: DataFrame, holders: DataFrame) -> DataFrame:
     """A row for each of the originals' ``lines`` and each copy, by text and site, that has it among ``holders``."""
     # A text that has most of an original has a line of its rarer half, so common lines need not be followed up.
@@ -119,6 +135,7 @@ def remove_boilerplate(
     drop_emptied: bool = False,
     keep_originals: bool = False,
     sketch_bits: int = SKETCH_BITS,
+    copies_as_one: bool = False,
 ) -> DataFrame:
     """The documents, with all their columns, without the lines that occur on ``min_sites`` or more sites.
 
@@ -130,6 +147,9 @@ def remove_boilerplate(
     of least id, a null id counting as the greatest, loses only the lines that ``min_sites`` sites have in other texts.
     An edited copy is no other text: one whose lines in common with the original make up more than half of each.
 
+    With ``copies_as_one`` the exact copies of a text count as one site, that of least id, so being copied costs a
+    document no line. ``keep_originals`` takes precedence for the texts that it applies to.
+
     Null and empty texts and blank lines stay as they are. A null site counts as no site, though its documents are
     cleaned too. Repeated rows add no site and are all kept, as are rows with a null id. The time is linear in the
     length of a text.
@@ -138,7 +158,11 @@ def remove_boilerplate(
         raise ValueError("min_sites must be at least 1")
     occurrences = _occurrences(docs, site, id_column, text)
     occurrences = stored(occurrences if keep_originals else occurrences.drop("size", "text_size"))
-    spread = _spread_lines(occurrences, min_sites, sketch_bits).withColumn("is_spread", F.lit(True))
+    counted = occurrences
+    if copies_as_one:
+        homes = _homes(docs, site, id_column, text)
+        counted = _at_home(occurrences, homes.where(F.col("sites") < min_sites) if keep_originals else homes)
+    spread = _spread_lines(counted, min_sites, sketch_bits).withColumn("is_spread", F.lit(True))
     found = lookup(occurrences, spread, _LINE, spread_by=["key", "place"]).where("is_spread")
     if keep_originals:
         found = stored(found)

@@ -68,9 +68,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from every document the lines that ten or more sources have."""
+    """Remove from every document the lines that five or more sources have, the copies of a text counting as one."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return remove_boilerplate(docs, count_as="n_removed_lines")
+    return remove_boilerplate(docs, count_as="n_removed_lines", copies_as_one=True)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from tests.support import assert_rows, frame
 COLUMNS = "doc_id bigint, source string, text string"
 
 
-def brute_force(rows, min_sites):
+def brute_force(rows, min_sites, counted=None):
     sites = defaultdict(set)
-    for _, site, text in rows:
+    for _, site, text in counted or rows:
         for line in (text or "").split("\n"):
             if site is not None and (bare := line.strip(" \t\v\f\r")):
                 sites[bare].add(site)
@@ -89,4 +89,14 @@ def test_a_very_long_text_and_an_empty_table(spark):
 
 def test_the_query_equals_brute_force(spark, medium_dir):
     rows = [(row["doc_id"], row["source"], row["text"]) for row in table(medium_dir, "documents")]
-    assert_rows(queries.line_dedup(spark, medium_dir), brute_force(rows, 10))
+    first_copies = {row[2]: row for row in sorted(rows, reverse=True)}.values()
+    assert_rows(queries.line_dedup(spark, medium_dir), brute_force(rows, 5, first_copies))
+    assert_rows(remove_boilerplate(frame(spark, COLUMNS, rows), 10, count_as="removed"), brute_force(rows, 10))
+
+
+def test_the_query_removes_a_line_of_five_sources_and_spares_a_copied_text(spark, tmp_path):
+    noticed = [(n, f"site{n}", f"story {n}\nshared notice") for n in range(5)]
+    copied = [(10 + n, f"site{n}", "a story\nthat was syndicated") for n in range(12)]
+    frame(spark, COLUMNS, noticed + copied).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, f"site{n}", f"story {n}", 1) for n in range(5)] + [(*row, 0) for row in copied]
+    assert_rows(queries.line_dedup(spark, str(tmp_path)), expected)
