@@ -21,6 +21,9 @@ JOBS = (
     queries.html_extraction,
     queries.source_mix,
     queries.quality_rules,
+    queries.url_verdicts,
+    queries.lexical_search,
+    queries.token_alignment,
 )
 
 

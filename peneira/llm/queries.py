@@ -1,35 +1,49 @@
 """Each corpus operator with its production settings, over a whole table of a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``embeddings``
-(vec_id, embedding) and ``pages`` (page_id, url, html) as ``<name>.parquet``. Bulky outputs, such as token ids,
-are reported as digests; call the operators themselves for the real thing.
+(vec_id, embedding), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text) as ``<name>.parquet``. Bulky
+outputs, such as token ids, are reported as digests; call the operators themselves for the real thing.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.llm import bpe
+from peneira.llm.alignment import Alignment, CorpusAlignment
 from peneira.llm.html_extraction import main_text
 from peneira.llm.jaccard_join import similarity_classes
 from peneira.llm.language_id import LanguageModel
+from peneira.llm.lexical_search import rank_documents
 from peneira.llm.line_dedup import remove_boilerplate
 from peneira.llm.mixing import plan_mix
 from peneira.llm.neighbours import nearest_neighbours
 from peneira.llm.pii import BASE_KINDS, personal_data
 from peneira.llm.quality_rules import calibrate_rules
 from peneira.llm.token_files import TokenFiles
+from peneira.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, UrlFilter
+from peneira.operators.columns import small_table
 from peneira.sources.source import Source
 from peneira.workspace import scratch
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    {"verdict": ALLOW, "host": "com", "path": "/"},
+    {"verdict": BLOCK, "host": "example.com", "path": "/en/"},
+    {"verdict": ALLOW, "host": "www.example.com", "path": "/en/"},
+    {"verdict": BLOCK, "host": "net", "path": "/es/"},
+    {"verdict": BLOCK, "host": "net", "path": "/fr/"},
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
@@ -126,3 +140,28 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels", spread=False)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return calibrate_rules(docs, labels).verdicts().select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page by the URL rules, else by a list of URLs: by default the folder's ``blocklist``."""
+    listed = read_table(spark, data_dir, "blocklist", spread=False) if blocklist is None else blocklist
+    pages = read_table(spark, data_dir, "pages", spread=False).select("page_id", "url")
+    return UrlFilter.of(listed, small_table(spark, URL_RULES, RULE_COLUMNS)).judge(pages).drop("url")
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, rank the 50 documents that match it best by BM25."""
+    items = read_table(spark, data_dir, "benchmark", spread=False)
+    ranked = rank_documents(read_table(spark, data_dir, "documents"), items, k=50, query_id="item_id")
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and tell how usual its links are in the corpus."""
+
+    def digests(alignment: Alignment) -> pa.StringArray:
+        written = (groups.as_buffer() for groups in alignment.written_groups())
+        return pa.array([hashlib.sha256(groups).hexdigest() if groups.size else "" for groups in written], pa.string())
+
+    tokenizers = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    return CorpusAlignment.of(read_table(spark, data_dir, "documents"), *tokenizers, groups_sha256=digests).documents()
