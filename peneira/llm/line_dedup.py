@@ -4,13 +4,17 @@ How often a line occurs says little, since one site may repeat it a million time
 HyperLogLog sketch of its sites, merged by aggregation within tasks and then across them, so that the commonest
 line costs one small sketch per task. Only lines whose estimate is too near the threshold to decide are counted
 exactly, and those have few sites by definition.
+
+An article that many sites carry, each with its own byline, consists of such lines too. To keep it, every shared line
+is signed by the fullest text that has it, and texts are grouped into families by the signature on their lines. That
+takes a few aggregations, and no text is ever joined to another.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions.expressions import as_text, column, let, quoted
@@ -22,8 +26,14 @@ SKETCH_BITS = 10
 # An estimate within this many standard errors of the threshold is not trusted.
 _STANDARD_ERRORS = 6
 
+# Fewer bytes in common than this make no article, unless they are most of a text that was copied as it is.
+MIN_ARTICLE_BYTES = 100
+# A text is in a family if that family's lines are at least this part of it, so heavily edited copies are too.
+FAMILY_SHARE = 0.2
+
 # Two hashes make 96 bits, so that even among a trillion lines none is taken for boilerplate by accident.
 _LINE = ["line_hash", "line_check"]
+_TEXT = ["key", "id", "site", "text_size"]
 
 
 def _site_hash(site: str) -> Column:
@@ -33,11 +43,12 @@ def _site_hash(site: str) -> Column:
 def _occurrences(docs: DataFrame, site: str, id_column: str, text: str) -> DataFrame:
     """A narrow row for each line that has a word: the document's ``key``, the ``place`` in it, the hashes, the site.
 
-    ``size`` and ``text_size`` are the bytes of the line and of its document.
+    ``size`` and ``text_size`` are the bytes of the line and of its document, and ``id`` is the document's.
     """
-    lines = docs.select(row_key(id_column, text).alias("key"), _site_hash(site), as_text(text).alias("text"))
+    identity = row_key(id_column, text).alias("key"), column(id_column).alias("id")
+    lines = docs.select(*identity, _site_hash(site), as_text(text).alias("text"))
     lines = lines.withColumn("text_size", F.octet_length("text") + 1)
-    lines = lines.select("key", "site", "text_size", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.select(*_TEXT, F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.withColumn("size", F.octet_length("line") + 1)
     bare = lines.withColumn("line", F.btrim("line", F.lit(SPACE_CHARACTERS))).where(F.col("line") != "")
     return bare.withColumns({"line_hash": F.xxhash64("line"), "line_check": F.hash("line")}).drop("line")
@@ -58,15 +69,6 @@ def _spread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> D
     return stored(likely.where(is_certain).select(*_LINE).unionByName(confirmed.select(*_LINE)))
 
 
-def _originals(docs: DataFrame, min_sites: int, site: str, id_column: str, text: str) -> DataFrame:
-    """The ``key`` of the copy of least id of each text that at least ``min_sites`` sites have as a whole."""
-    identity = column(id_column)
-    copy = F.struct(identity.isNull().alias("unnamed"), identity.alias("id"), row_key(id_column, text).alias("key"))
-    copies = docs.select(copy.alias("copy"), _site_hash(site)).groupBy("copy.key.text_hash")
-    texts = copies.agg(F.count_distinct("site").alias("sites"), F.min("copy").alias("first"))
-    return texts.where(F.col("sites") >= min_sites).select("first.key")
-
-
 def _homes(docs: DataFrame, site: str, id_column: str, text: str) -> DataFrame:
     """For each text that several ``sites`` have as a whole, its ``home``: the site of its copy of least id."""
     identity = column(id_column)
@@ -76,45 +78,47 @@ def _homes(docs: DataFrame, site: str, id_column: str, text: str) -> DataFrame:
     return copies.groupBy("key.text_hash").agg(*facts).where("sites > 1")
 
 
-def _at_home(occurrences: DataFrame, homes: DataFrame) -> DataFrame:
-    """The occurrences, without those of a copied text on other sites than its home."""
+def _at_home(occurrences: DataFrame, homes: DataFrame, fewer_than: float) -> DataFrame:
+    """The occurrences with the ``sites`` of a copied text. If those are few, its other copies have no ``site``."""
     by_text = occurrences.withColumn("text_hash", F.col("key.text_hash"))
-    placed = lookup(by_text, stored(homes.drop("sites")), ["text_hash"], spread_by=["key", "place"])
-    return placed.where("home is null or home = site").select(*occurrences.columns)
+    placed = lookup(by_text, homes, ["text_hash"], spread_by=["key", "place"])
+    is_away = (F.col("sites") < fewer_than) & (F.col("home") != F.col("site"))
+    return placed.withColumn("site", F.when(is_away, None).otherwise(F.col("site"))).drop("text_hash", "home")
 
 
-def _lines_of_copies(lines: DataFrame, holders: DataFrame) -> DataFrame:
-    """A row for each of the originals' ``lines`` and each copy, by text and site, that has it among ``holders``."""
-    # A text that has most of an original has a line of its rarer half, so common lines need not be followed up.
-    rarest_first = Window.partitionBy("key").orderBy("n_holders", *_LINE)
-    ranked = lines.withColumn("before", F.sum("own_size").over(rarest_first) - F.col("own_size"))
-    rare = ranked.where(2 * F.col("before") < F.col("original_size"))
-    suspects = rare.join(holders, _LINE).select("key", "text_hash").distinct()
-    shared = suspects.join(lines, "key").join(holders, [*_LINE, "text_hash"])
+def _signatures(held: DataFrame, min_sites: int) -> DataFrame:
+    """For each shared line its ``owner``: the fullest, then the first, of its texts that are mostly shared lines."""
+    texts = held.groupBy(*_TEXT, "sites").agg(F.sum("size").alias("shared"))
+    is_article = (2 * F.col("shared") > F.col("text_size")) & (F.col("shared") >= MIN_ARTICLE_BYTES)
+    claim = F.struct(-F.col("shared"), F.isnull("id"), "id", F.col("key").alias("owner"), "shared")
+    claims = texts.where(is_article | (F.col("sites") >= min_sites)).groupBy("key").agg(F.min(claim).alias("claim"))
+    best = held.join(claims, "key").groupBy(*_LINE).agg(F.min("claim").alias("claim"))
+    return stored(best.select(*_LINE, "claim.owner", F.col("claim.shared").alias("owner_size")))
 
-    def is_most(part: str, whole: str) -> Column:
-        return 2 * F.sum(part).over(Window.partitionBy("key", "text_hash", "site")) > F.col(whole)
 
-    is_edited_copy = is_most("own_size", "original_size") & is_most("size", "text_size")
-    is_copy = (F.col("text_hash") == F.col("key.text_hash")) | is_edited_copy
-    return shared.withColumn("is_copy", is_copy).where("is_copy")
+def _families(signed: DataFrame) -> DataFrame:
+    """Each copy's ``family``: the owner of the greatest part of it, or itself if it owns enough to stand alone."""
+    parts = signed.groupBy(*_TEXT, "owner", "owner_size").agg(F.sum("size").alias("common"))
+    common = F.col("common")
+    is_article = (common >= MIN_ARTICLE_BYTES) | (2 * common > F.col("owner_size"))
+    bonds = parts.where(is_article & (common >= FAMILY_SHARE * F.col("text_size")))
+    strongest = F.max(F.struct(F.col("owner") == F.col("key"), "common", "owner"))
+    return bonds.groupBy("key").agg(strongest["owner"].alias("family"))
 
 
-def _spared_lines(found: DataFrame, originals: DataFrame, min_sites: int) -> DataFrame:
-    """The ``key`` and hashes of the lines ``found`` in originals that would have too few sites without the copies."""
-    own = found.join(originals, "key", "left_semi").drop("site").distinct().groupBy("key", *_LINE)
-    own = stored(own.agg(F.sum("size").alias("own_size"), F.max("text_size").alias("original_size")))
-    wanted = own.select(*_LINE, F.lit(True).alias("is_wanted")).distinct()
-    held = lookup(found, wanted, _LINE, spread_by=["key", "place"]).where("is_wanted and site is not null")
-    held = held.select(*_LINE, "key.text_hash", "site", "text_size", "place", "size").distinct()
-    holders = stored(held.groupBy(*_LINE, "text_hash", "site", "text_size").agg(F.sum("size").alias("size")))
+def _spared_lines(found: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """The ``found`` lines that only copying has spread, each with the ``key`` of the one text that keeps it.
 
-    on_site = holders.groupBy(*_LINE, "site").count()
-    reach = on_site.groupBy(*_LINE).agg(F.count("*").alias("sites"), F.sum("count").alias("n_holders"))
-    copied = _lines_of_copies(stored(own.join(reach, _LINE)), holders).groupBy("key", *_LINE, "sites", "site").count()
-    # Equal counts mean that a site has the line in nothing but copies.
-    only_copied = copied.join(on_site, [*_LINE, "site", "count"], "left_semi").groupBy("key", *_LINE, "sites").count()
-    return stored(only_copied.where(F.col("sites") - F.col("count") < min_sites).select("key", *_LINE))
+    Their spread is measured again, without their owner's family and with every other family as one site.
+    """
+    held = stored(found.distinct().groupBy(*_TEXT, "sites", *_LINE).agg(F.sum("size").alias("size")))
+    signatures = _signatures(held, min_sites)
+    signed = stored(lookup(held, signatures, _LINE, spread_by=["key"]).where("owner is not null"))
+    others = signed.join(_families(signed), "key", "left").where("not (family <=> owner)")
+    voice = F.when(F.isnull("family"), F.col("site")).otherwise(F.xxhash64("family"))
+    voices = stored(others.select("key", F.lit(0).alias("place"), voice.alias("site"), *_LINE))
+    copied = signatures.join(_spread_lines(voices, min_sites, sketch_bits), _LINE, "left_anti")
+    return stored(copied.select(F.col("owner").alias("key"), *_LINE))
 
 
 def _without_lines(text: Column, places: Column) -> Column:
@@ -136,38 +140,38 @@ def remove_boilerplate(
     keep_originals: bool = False,
     sketch_bits: int = SKETCH_BITS,
     copies_as_one: bool = False,
+    min_words: int = 1,
 ) -> DataFrame:
     """The documents, with all their columns, without the lines that occur on ``min_sites`` or more sites.
 
     Lines end at ``\\n`` and are compared without the white space around them. Every occurrence goes, and the
     other lines keep their order and spelling. ``count_as`` names a column to add or replace, holding the number
-    of lines removed. ``drop_emptied`` leaves out the documents that this robs of their last word.
+    of lines removed. ``drop_emptied`` leaves out the documents that this leaves with fewer than ``min_words`` words.
 
-    A text that so many sites have copied whole would vanish from the corpus. With ``keep_originals`` its copy
-    of least id, a null id counting as the greatest, loses only the lines that ``min_sites`` sites have in other texts.
-    An edited copy is no other text: one whose lines in common with the original make up more than half of each.
+    A text that so many sites have copied, exactly or with edits, would vanish from the corpus. With
+    ``keep_originals`` each of its lines stays once, in the copy with the most shared text; ties go to the least id,
+    a null id counting as the greatest. That copy still loses the lines that ``min_sites`` sites, or other families
+    of copies, have in unrelated texts. Lines that are most of nearly all their documents count as such a text.
 
     With ``copies_as_one`` the exact copies of a text count as one site, that of least id, so being copied costs a
     document no line. ``keep_originals`` takes precedence for the texts that it applies to.
 
     Null and empty texts and blank lines stay as they are. A null site counts as no site, though its documents are
     cleaned too. Repeated rows add no site and are all kept, as are rows with a null id. The time is linear in the
-    length of a text.
+    length of a text and in the number of its copies. Other columns may have any name, and no documents give no rows.
     """
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
     occurrences = _occurrences(docs, site, id_column, text)
-    occurrences = stored(occurrences if keep_originals else occurrences.drop("size", "text_size"))
-    counted = occurrences
-    if copies_as_one:
-        homes = _homes(docs, site, id_column, text)
-        counted = _at_home(occurrences, homes.where(F.col("sites") < min_sites) if keep_originals else homes)
+    occurrences = counted = stored(occurrences if keep_originals else occurrences.drop("id", "size", "text_size"))
+    if copies_as_one or keep_originals:
+        as_one_below = 0 if not copies_as_one else min_sites if keep_originals else math.inf
+        counted = _at_home(occurrences, stored(_homes(docs, site, id_column, text)), as_one_below)
     spread = _spread_lines(counted, min_sites, sketch_bits).withColumn("is_spread", F.lit(True))
-    found = lookup(occurrences, spread, _LINE, spread_by=["key", "place"]).where("is_spread")
+    found = lookup(counted if keep_originals else occurrences, spread, _LINE, ["key", "place"]).where("is_spread")
     if keep_originals:
         found = stored(found)
-        spared = _spared_lines(found, _originals(docs, min_sites, site, id_column, text), min_sites)
-        found = found.join(spared, ["key", *_LINE], "left_anti")
+        found = found.join(_spared_lines(found, min_sites, sketch_bits), ["key", *_LINE], "left_anti")
     removals = found.groupBy("key").agg(F.collect_set("place").alias("places"))
 
     joined = packed(docs, id_column, text).join(stored(removals), "key", "left")
@@ -176,5 +180,6 @@ def remove_boilerplate(
         row = row.withField(quoted(count_as), F.coalesce(F.array_size("places"), F.lit(0)).cast("bigint"))
     cleaned = joined.withColumn("row", row)
     if drop_emptied:
-        cleaned = cleaned.where(F.col("places").isNull() | F.col("row")[text].rlike(WORD))
+        has_enough = F.col("row")[text].rlike(rf"\A(?:[\x20\x09-\x0D]*+{WORD}+){{{min_words}}}")
+        cleaned = cleaned.where(F.col("places").isNull() | has_enough)
     return cleaned.select("row.*")

@@ -1,8 +1,8 @@
 from collections import defaultdict
 
-from peneira.llm import queries
+from peneira.llm import line_dedup, queries
 from peneira.llm.line_dedup import remove_boilerplate
-from tests.llm.corpora import documents, runs_python, table
+from tests.llm.corpora import documents, prose, runs_python, table
 from tests.support import assert_rows, frame
 
 COLUMNS = "doc_id bigint, source string, text string"
@@ -74,6 +74,34 @@ def test_an_original_loses_the_lines_that_unrelated_texts_spread(spark):
     assert_rows(cleaned, [(0, "a", story), *edits, *unrelated])
 
 
+def line(seed, n_words=30):
+    return " ".join(prose(seed, n_words))
+
+
+def test_one_member_of_each_family_of_edited_copies_keeps_its_article(spark, as_if_large):
+    first, second = line("first", 300), [line(f"second {n}") for n in range(8)]
+    rows = [(n, f"site{n}", f"menu {n % 2}\n{first}\nby site{n}") for n in range(50)]
+    edits = [[*second[:n], f"edit {n}", *second[n + 1 :]] for n in range(8)]
+    rows += [(100 + n, f"site{n}", "\n".join(lines)) for n, lines in enumerate([*edits, second])]
+    unrelated = [(200 + n, f"site{n}", line(n)) for n in range(10)]
+    rows += [(doc_id, site, f"menu {doc_id % 2}\n{text}") for doc_id, site, text in unrelated]
+
+    cleaned = remove_boilerplate(frame(spark, COLUMNS, rows), keep_originals=True, copies_as_one=True)
+    keepers = [(0, "site0", f"{first}\nby site0"), (108, "site8", "\n".join(second))]
+    rests = [(n, f"site{n}", f"by site{n}") for n in range(1, 50)] + [(100 + n, f"site{n}", f"edit {n}") for n in range(8)]
+    assert_rows(cleaned, keepers + rests + unrelated)
+
+
+def test_copied_texts_under_one_long_licence_lose_it_in_linear_work(spark, monkeypatch):
+    stored, sizes = line_dedup.stored, []
+    monkeypatch.setattr(line_dedup, "stored", lambda rows: sizes.append((kept := stored(rows)).count()) or kept)
+    licence = line("licence", 60)
+    rows = [(5 * n + site, f"site{site}", f"{line(n)}\n{licence}") for n in range(400) for site in range(5)]
+    cleaned = remove_boilerplate(frame(spark, COLUMNS, rows), drop_emptied=True, keep_originals=True)
+    assert_rows(cleaned, [(5 * n, "site0", line(n)) for n in range(400)])
+    assert max(sizes) == 2 * len(rows)
+
+
 def test_exact_counts_settle_the_lines_that_sketches_cannot(spark, as_if_large):
     """Line n is on n sites, and at these numbers the sketches are a few percent off."""
     spreads = [*range(985, 1015), 100, 1500]
