@@ -24,6 +24,7 @@ from peneira.llm.jaccard_join import drop_near_duplicates
 from peneira.llm.line_dedup import remove_boilerplate
 from peneira.llm.mixing import plan_mix
 from peneira.llm.quality_rules import calibrate_rules
+from peneira.llm.quality_signals import MIN_WORDS
 from peneira.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS, read_table, tokenizer_file
 from peneira.session import build_session
 from peneira.sinks.staging import run_once, stage_rows
@@ -39,12 +40,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that five or more sources have, and the documents that had no others; renew ``n_chars``.
+    """Remove the lines that five or more sources have, and the documents that this cuts to stubs; renew ``n_chars``.
 
-    Of a text that so many sources have copied whole, the copy of least id stays, so the text is not lost. It loses
+    An article that so many sources carry, exactly or with their own edits, stays in its fullest copy. That one loses
     only the lines that five sources have in unrelated documents. The copies of any other text count as one source.
+    A stub is what the quality rules would call too short, such as the byline of another copy.
     """
-    stripped = remove_boilerplate(docs, drop_emptied=True, keep_originals=True, copies_as_one=True)
+    stripped = remove_boilerplate(docs, drop_emptied=True, min_words=MIN_WORDS, keep_originals=True, copies_as_one=True)
     return stripped.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
