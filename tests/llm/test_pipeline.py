@@ -60,6 +60,15 @@ def test_an_article_that_every_source_copied_outlives_the_removal_of_shared_line
     assert [(row.doc_id, row.text, row.n_chars) for row in kept] == [(0, article, len(article))]
 
 
+def test_articles_with_differing_bylines_survive_exactly_once_and_leave_no_stub(spark, tmp_path):
+    articles = {n_sites: " ".join(prose(n_sites, 300)) for n_sites in (4, 5, 50)}
+    copies = [(f"{text}\nPosted by site{n} today", f"site{n}") for k, text in articles.items() for n in range(k)]
+    docs = documents(spark, [text for text, _ in copies], source=lambda n: copies[n][1])
+    stripped = stored(corpus_pipeline.strip_shared_lines(spark, docs, str(tmp_path)))
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, stripped, str(tmp_path)).collect()
+    assert sorted(row.text for row in kept) == sorted(f"{text}\nPosted by site0 today" for text in articles.values())
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     documents(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
     calls = []
