@@ -1,17 +1,17 @@
 """The main text of web pages, found by text-to-tag ratios (after Weninger, Hsu and Han, "CETR", WWW 2010).
 
-1. Parser events become lines, each with its ratio of text to tags. Link text counts as markup, and so does
-   all text in an element that calls itself a menu, an advert, a comment and so on.
+1. Parser events become lines, each with its ratio of text to tags. Link text counts as markup. What tags and class
+   names suggest only weighs on the ratios (``html_hints``), so dense prose survives any class name.
 2. The ratios are smoothed by a Gaussian, so that a short line among long ones is lifted and a lone one sinks.
-3. Two-cluster k-means gives the threshold between dense and sparse lines.
+3. Two-cluster k-means gives the threshold between dense and sparse lines. Threads of comments, however dense, are
+   recognised by their repeated tag paths (``html_threads``), and the other lines are clustered again without them.
 4. The content regions are the elements in which the dense lines gather, so that they keep their short lines too.
+   An element of little weight within them stays only if it has a dense line of its own.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,39 +19,16 @@ from pyspark.sql import Column
 
 from peneira.functions.expressions import ColumnOrName
 from peneira.llm.batches import bounds_of, map_texts
-from peneira.llm.html_lines import HEADINGS, Element, Line, LineReader
-
-# Tags, and words in class names, ids and roles, by which pages mark what surrounds an article.
-_CHROME_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_CHROME_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot "
-    "footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination "
-    "paywall popup promo recommended related replies reply respond share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
-)
-# A class name such as "has-sidebar" or "tag-social" describes an element and does not say what it is.
-_DESCRIBING_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
-_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+from peneira.llm.html_hints import CHROME_TAGS, DOUBTFUL, hint_weight, is_named_article, is_named_header, names_of
+from peneira.llm.html_lines import HEADINGS, Element, Line, LineReader, lines_within
+from peneira.llm.html_threads import in_threads
+
 # Elements that are parts of running text, never the frame of a whole article.
 _PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
 # Shares of the dense text: with the first a part takes the place of the whole; if marked up, with the second.
 _MOST = 0.6
 _SOME = 0.2
-_HEADLINE_DISTANCE = 4
-_SIGNATURE_CHARS = 60
-_LINES_PER_COMMENT = 5
-
-
-@lru_cache(maxsize=4096)
-def _label_words(labels: str) -> frozenset[str]:
-    names = " ".join(name for name in labels.split() if not name.startswith(_DESCRIBING_PREFIXES))
-    return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names))
-
-
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or element.tag != "body" and bool(_label_words(element.labels) & _ARTICLE_WORDS)
 
 
 def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -81,22 +58,34 @@ class _Totals:
 
 class _Page:
     def __init__(self, lines: list[Line], elements: list[Element], sigma: float) -> None:
-        self.lines, self.elements = lines, elements
-        own_chars = np.array([max(0, len(line.text) - line.link_chars) for line in lines])
-        self.headlines = _Totals(np.array([line.element.tag == "h1" for line in lines]))
-        self.is_candidate = ~self._chrome(_Totals(own_chars)) & ~np.array([self._is_menu(line) for line in lines])
-
-        ratios = np.log1p(own_chars * self.is_candidate / np.array([max(1, line.tags) for line in lines]))
-        density = smoothed(ratios, sigma) * (ratios > 0)
-        self.is_dense = (density >= cluster_threshold(density)) & (ratios > 0)
-        # A thread of comments may be dense and long, yet it says where the article is only if nothing else does.
-        self.in_thread = self._threads()
-        if (outside_threads := self.is_dense & ~self.in_thread).any():
-            self.is_dense = outside_threads
-        self.dense_chars = _Totals(own_chars * self.is_dense)
+        self.lines, self.elements, self.sigma = lines, elements, sigma
+        self.is_menu = np.array([self._is_menu(line) for line in lines])
+        self.is_heading = np.array([line.element.is_heading for line in lines])
         self.is_prose = np.array([line.element.tag in _PROSE_TAGS for line in lines])
-        is_dense_text = self.is_dense & np.array([line.element.tag not in HEADINGS for line in lines])
-        self.dense_lines, self.dense_prose = _Totals(is_dense_text), _Totals(is_dense_text & self.is_prose)
+        self.chars = np.array([max(0, len(line.text) - line.link_chars) for line in lines]) * ~self.is_menu
+        self.ratios = self.chars / np.array([max(1, line.tags) for line in lines])
+        self.headlines = _Totals(np.array([line.element.tag == "h1" for line in lines]))
+
+        prose_chars = _Totals(self.chars * self.is_prose)
+        hints = {element: weight for element in elements if (weight := hint_weight(element, prose_chars(element))) < 1}
+        self.titles = self._titles(hints)
+        headlines = self._headlines(hints)
+        for frame in self._page_frames(hints, headlines):
+            del hints[frame]
+        self.weights = self._weights(hints)
+        self.is_dense = self._cluster(self.weights)
+        self.in_thread = in_threads(lines, elements, headlines, np.flatnonzero(self.is_dense & ~self.is_heading).tolist())
+        if self.in_thread.any():
+            self.is_dense = self._cluster(self.weights * ~self.in_thread)
+
+        self.dense_chars = _Totals(np.ceil(self.chars * self.weights * self.is_dense).astype(int))
+        self.is_sure = self.is_dense & (self.weights >= DOUBTFUL)
+        self.sure_lines = _Totals(self.is_sure)
+        self.dense_lines = _Totals(self.is_dense & ~self.is_heading)
+        self.dense_prose = _Totals(self.is_dense & ~self.is_heading & self.is_prose)
+        sparse = {element: 0.0 for element, weight in hints.items() if weight < DOUBTFUL and not self.dense_chars(element)}
+        sparse |= {header: 0.0 for header in self.titles.values() if header in hints and not self.dense_lines(header)}
+        self.is_candidate = (self._weights(sparse) > 0) & ~self.is_menu & ~self.in_thread
         self.candidates = _Totals(self.is_candidate)
         self.articles = self._articles()
 
@@ -106,52 +95,53 @@ class _Page:
         is_running_text = line.links < 2 and (line.element.tag in HEADINGS or line.element.tag in ("p", "td", "th"))
         return line.link_chars + 3 * max(0, line.links - 1) >= 0.8 * len(line.text) and not is_running_text
 
-    def _chrome(self, chars: _Totals) -> np.ndarray:
-        """Which lines lie in elements that the page itself marks as no part of an article."""
-        depth_changes = np.zeros(len(self.lines) + 1, int)
-        in_article, holds_main = {None: False}, set()
-        for element in reversed(self.elements):
-            if element.tag == "main" or element in holds_main:
-                holds_main.add(element.parent)
+    def _titles(self, hints: dict[Element, float]) -> dict[Element, Element]:
+        """The first heading in each header of an article, with that header, whose hint does not concern it."""
+        in_article, headers, titles = {None: False}, {None: None}, {}
         for element in self.elements:
-            in_article[element] = in_article[element.parent] or element.tag == "main" or _is_article(element)
-            cues = _CHROME_TAGS & {element.tag} | _label_words(element.labels) & _CHROME_WORDS
-            if not cues or element.tag in ("body", "main") or element in holds_main:
-                continue
-            # Some sites wrap everything in a form, or name the frame of the page after its sidebar.
-            may_be_frame = element.tag not in _CHROME_TAGS - {"form"} and self.headlines(element)
-            if may_be_frame and chars(element) > _MOST * chars(self.elements[0]):
-                continue
-            first = element.first
-            if cues == {"header"} and in_article[element]:
-                top = range(first, min(element.stop, first + _HEADLINE_DISTANCE))
-                headline = next((place for place in top if self.lines[place].element.tag in HEADINGS), None)
-                if headline is not None:
-                    depth_changes[headline : headline + 2] += (-1, 1)
-            depth_changes[first] += 1
-            depth_changes[element.stop] -= 1
-        return np.cumsum(depth_changes[:-1]) > 0
-
-    def _threads(self) -> np.ndarray:
-        """Which lines lie in a row of like boxes that each begin or end with a short line, as signed comments do."""
-
-        def is_signature(line: Line) -> bool:
-            return len(line.text) <= _SIGNATURE_CHARS and (line.element.tag not in _PROSE_TAGS or line.tags > 2)
-
-        def is_comment(box: Element) -> bool:
-            is_signed = is_signature(self.lines[box.first]) or is_signature(self.lines[box.stop - 1])
-            return is_signed and box.stop - box.first <= _LINES_PER_COMMENT and not self.headlines(box)
-
-        rows = defaultdict(list)
+            in_article[element] = in_article[element.parent] or element.tag == "main" or is_named_article(element)
+            is_header = hints.get(element, 1) < DOUBTFUL and in_article[element] and is_named_header(element)
+            headers[element] = element if is_header else headers[element.parent]
+            if headers[element] and element.is_heading:
+                titles.setdefault(headers[element], element)
+        return {title: header for header, title in titles.items()}
+
+    def _weights(self, hints: dict[Element, float]) -> np.ndarray:
+        """For each line, the product of the hints of the elements around it."""
+        weights = {None: 1.0}
         for element in self.elements:
-            if element.tag in ("div", "li", "article") and element.stop - element.first > 1:
-                rows[element.parent, element.tag, _label_words(element.labels)].append(element)
-        in_thread = np.zeros(len(self.lines), bool)
-        for boxes in rows.values():
-            is_uniform = len({self.lines[box.first].element.tag for box in boxes}) == 1
-            if len(boxes) > 2 and is_uniform and all(map(is_comment, boxes)):
-                in_thread[boxes[0].first : boxes[-1].stop] = True
-        return in_thread
+            weights[element] = weights[self.titles.get(element, element).parent] * hints.get(element, 1.0)
+        return np.array([weights[line.element] for line in self.lines])
+
+    def _is_outside_chrome_tags(self, hints: dict[Element, float]) -> np.ndarray:
+        return self._weights({element: 0.0 for element in hints if element.tag in CHROME_TAGS}) > 0
+
+    def _headlines(self, hints: dict[Element, float]) -> list[int]:
+        """The places of the ``<h1>`` lines that may head an article, or else of the first heading of the top rank."""
+        places = np.flatnonzero(self.is_heading & self._is_outside_chrome_tags(hints)).tolist()
+        ranked = sorted((self.lines[place].element.tag, place) for place in places)
+        return [place for tag, place in ranked if tag == "h1"] or [place for _, place in ranked[:1]]
+
+    def _page_frames(self, hints: dict[Element, float], headlines: list[int]) -> list[Element]:
+        """The hinted elements with the first paragraph after the headline and most of the text from there on.
+
+        Some sites wrap everything in a form, or name the frame of the page after its sidebar.
+        """
+        named = [element for element in hints if element.tag not in CHROME_TAGS and element.stop - element.first > 1]
+        if not named:
+            return []
+        chars = self.chars * self._is_outside_chrome_tags(hints) * ~self.is_heading
+        chars[: min(headlines, default=0)] = 0
+        total, prose_lines, first = _Totals(chars), _Totals(self.is_prose), np.argmax(chars > 0)
+        around = [element for element in named if element.first <= first < element.stop and prose_lines(element)]
+        return [element for element in around if total(element) > _MOST * total(self.elements[0])]
+
+    def _cluster(self, weights: np.ndarray) -> np.ndarray:
+        """Which lines are dense. One in doubt is judged by itself, and never is with under a character per tag."""
+        weighted, is_doubtful = self.ratios * weights, weights < DOUBTFUL
+        ratios = np.log1p(weighted) * (~is_doubtful | (weighted >= 1))
+        density = np.where(is_doubtful, ratios, smoothed(ratios, self.sigma)) * (ratios > 0)
+        return (density >= cluster_threshold(density)) & (ratios > 0)
 
     def _articles(self) -> set[Element]:
         """The elements with dense text that are an ``<article>`` or ``<main>``, or little but a wrapper of such."""
@@ -173,17 +163,27 @@ class _Page:
             frame = pending.pop()
             if frame.tag != "article" and (leading := self._leading_part(frame, children[frame])):
                 for part in children[frame]:
-                    (pending if self._belongs(part, leading) else strays).append(part)
+                    (pending if part is leading or self._belongs(part, leading) else strays).append(part)
             else:
                 frames.append(frame)
+                strays += self._fringe(frame, children[frame])
         return frames, strays
 
+    def _fringe(self, frame: Element, parts: list[Element]) -> list[Element]:
+        """The small doubtful parts before or after all other dense text of a frame that is not marked as an article."""
+        sure = frame.first + np.flatnonzero(self.is_sure[frame.first : frame.stop])
+        if is_named_article(frame) or not len(sure):
+            return []
+        outer = [part for part in parts if part.stop <= sure[0] or part.first > sure[-1]]
+        return [part for part in outer if self.dense_chars(part) < _SOME * self.dense_chars(frame)]
+
     def _belongs(self, part: Element, leading: Element) -> bool:
         """Whether a sibling is content too: it has much dense text, or prose that no article's bounds set apart."""
-        if self.dense_chars(part) >= _SOME * self.dense_chars(part.parent):
-            return True
+        has_much = self.dense_chars(part) >= _SOME * self.dense_chars(part.parent)
         is_set_apart = part in self.articles or leading in self.articles
-        return not is_set_apart and (self.dense_prose(part) > 0 or self.dense_lines(part) > 1)
+        if not self.sure_lines(part):
+            return has_much and not is_set_apart and not is_named_article(leading)
+        return has_much or not is_set_apart and (self.dense_prose(part) > 0 or self.dense_lines(part) > 1)
 
     def _leading_part(self, frame: Element, parts: list[Element]) -> Element | None:
         """The child that holds most of the article, if the article is not ``frame`` itself."""
@@ -194,6 +194,9 @@ class _Page:
         def is_marked(box: Element) -> bool:
             return box in self.articles or self.headlines(box) > 0
 
+        sure = [part for part in parts if self.sure_lines(part)]
+        if len(sure) == 1 and self.dense_lines(sure[0]) and (sure[0] in self.articles or is_named_article(sure[0])):
+            return sure[0]
         part = max(boxes, key=lambda box: (self.dense_chars(box), is_marked(box)), default=None)
         if part is None or self.dense_chars(part) < (_SOME if is_marked(part) else _MOST) * whole:
             return None
@@ -202,16 +205,18 @@ class _Page:
             return None
         if part.tag == "body" or part in self.articles:
             return part
-        kind = (part.tag, _label_words(part.labels))
-        alike = [other for other in parts if (other.tag, _label_words(other.labels)) == kind]
+        kind = (part.tag, names_of(part.labels))
+        alike = [other for other in parts if (other.tag, names_of(other.labels)) == kind]
         is_one_section = len(alike) > 1 and (part.labels or part.tag == "section")
         has_own_prose = frame.tag not in ("html", "body") and (loose_chars or any(other.tag == "p" for other in parts))
-        is_whole_article = _is_article(frame) and self.headlines(frame)
+        is_whole_article = is_named_article(frame) and self.headlines(frame)
         return None if is_one_section or has_own_prose or is_whole_article else part
 
     def _dense_stretch(self, frame: Element) -> tuple[int, int]:
         """From the first to the last dense line of a frame, with the running text that adjoins them."""
         dense = frame.first + np.flatnonzero(self.is_dense[frame.first : frame.stop])
+        if not len(dense):
+            return frame.first, frame.first
         longest = max((self.lines[place] for place in dense), key=lambda line: len(line.text)).element
 
         def is_prose(place: int) -> bool:
@@ -227,25 +232,33 @@ class _Page:
             stop += 1
         return first, stop
 
+    def _title_above(self, first: int) -> list[int]:
+        """The headline of a text that starts at ``first`` without one, however far above it that stands."""
+        above = np.flatnonzero(self.is_candidate[:first]).tolist()
+        for place in reversed(above):
+            if self.lines[place].element.tag == "h1" and not self.lines[place].links:
+                # Beyond a menu it is more likely the name of the site than a second title.
+                return [] if self.is_heading[first] and self.is_menu[place:first].any() else [place]
+        return [place for place in above[-1:] if self.is_heading[place] and not self.is_heading[first]]
+
     def content(self) -> list[Line]:
         if not self.is_dense.any():
             return []
         frames, strays = self._frames()
+        apart = (stray for stray in strays if self.dense_lines(stray) or stray in self.articles)
+        self.is_candidate &= ~lines_within(apart, len(self.lines))
+        self.is_dense &= self.is_candidate
         spans = [self._dense_stretch(one) if one.tag in ("html", "body") else (one.first, one.stop) for one in frames]
         first, stop = min(spans)[0], max(spans)[1]
         # Subheadings and short paragraphs between two regions are part of the text.
         is_kept = np.zeros(len(self.lines), bool)
-        is_kept[first:stop] = (self.is_prose & ~self.in_thread)[first:stop]
-        for stray in strays:
-            if self.dense_lines(stray) or stray in self.articles:
-                is_kept[stray.first : stray.stop] = False
+        is_kept[first:stop] = self.is_prose[first:stop]
         for span in spans:
             is_kept[slice(*span)] = True
-        region = [self.lines[place] for place in np.flatnonzero(is_kept & self.is_candidate)]
-        if not any(line.element.tag == "h1" for line in region):
-            above = (self.lines[place] for place in np.flatnonzero(self.is_candidate[:first])[-_HEADLINE_DISTANCE:])
-            region[:0] = [line for line in above if line.element.tag == "h1" and not line.links][-1:]
-        return region
+        region = np.flatnonzero(is_kept & self.is_candidate).tolist()
+        if region and not any(self.lines[place].element.tag == "h1" for place in region):
+            region[:0] = self._title_above(region[0])
+        return [self.lines[place] for place in region]
 
 
 def extract(html: str, sigma: float = 1.0) -> str:

@@ -7,9 +7,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+import numpy as np
+
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Elements that start and end a line.
 _BLOCKS = HEADINGS | frozenset(
@@ -47,16 +50,34 @@ class Element:
     first: int
     stop: int = 0
 
+    @property
+    def is_heading(self) -> bool:
+        return self.tag in HEADINGS
+
 
 @dataclass(slots=True)
 class Line:
-    """The text between two block boundaries, with the tags within it and since the line before."""
+    """The text between two block boundaries, with the tags within it and since the line before.
+
+    ``opening`` is the first inline tag before its text, if any. It ``is_dated`` if it has a ``<time>``.
+    """
 
     text: str
     tags: int
     links: int
     link_chars: int
     element: Element
+    opening: str
+    is_dated: bool
+
+
+def lines_within(elements: Iterable[Element], n_lines: int) -> np.ndarray:
+    """Which lines lie in any of these elements, which may be nested."""
+    depth_changes = np.zeros(n_lines + 1, int)
+    for element in elements:
+        depth_changes[element.first] += 1
+        depth_changes[element.stop] -= 1
+    return depth_changes[:-1].cumsum() > 0
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -78,6 +99,8 @@ class LineReader(HTMLParser):
         self._unread_depth = 0
         self._pending: list[str] = []
         self._tags = self._links = self._link_chars = 0
+        self._opening: str | None = None
+        self._is_dated = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # A block within an unread element, such as a button, does not end the paragraph around that element.
@@ -104,6 +127,9 @@ class LineReader(HTMLParser):
             labels = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
             self._block = Element(tag, labels, self._block, len(self.lines))
             self.elements.append(self._block)
+        elif not self._unread_depth:
+            self._opening = tag if self._opening is None else self._opening
+            self._is_dated |= tag == "time"
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += not self._unread_depth
@@ -117,6 +143,8 @@ class LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unread_depth:
             self._pending.append(data)
+            if self._opening is None and not data.isspace():
+                self._opening = ""
             if self._open_counts["a"]:
                 self._link_chars += len(" ".join(data.split()))
 
@@ -150,6 +178,9 @@ class LineReader(HTMLParser):
     def _end_line(self) -> None:
         if self._pending and not self._unread_depth:
             if text := " ".join("".join(self._pending).split()):
-                self.lines.append(Line(text, self._tags, self._links, self._link_chars, self._block))
+                markup = self._tags, self._links, self._link_chars, self._block, self._opening or "", self._is_dated
+                self.lines.append(Line(text, *markup))
                 self._tags = 0
             self._pending, self._links, self._link_chars = [], 0, 0
+        if not self._unread_depth:
+            self._opening, self._is_dated = None, False

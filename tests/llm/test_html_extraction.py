@@ -1,6 +1,7 @@
 """The pages and reader comments in this file are made up for the tests."""
 
 import html
+import math
 import re
 
 import numpy as np
@@ -8,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from peneira.llm import queries
+from peneira.llm import html_extraction, queries
 from peneira.llm.html_extraction import cluster_threshold, extract, main_text, smoothed
+from peneira.llm.html_lines import LineReader
 from tests.llm.corpora import prose, table
 from tests.support import assert_gives, assert_rows, frame
 
@@ -53,6 +55,19 @@ LAYOUTS = {
         <div class=ad>{NOISE}</div><h2>More</h2><div class=rest><p>{THREE}<p>End.</div><div>{REPLY * 8}</div></div>""",
     "text loose beside its introduction": f"""<div><div class=intro><h1>Title</h1><p>{ONE}</div>
         {"<br>".join(EXPECTED[2:])}</div>""",
+    "sections named like chrome": f"""<article><h1>Title</h1><section id="side-effects"><p>{ONE}</section>
+        <section id="related-work"><p>No.</section><p>{TWO}</p>
+        <section id="social-impact"><h2 id="cookies">More</h2><p>{THREE}<p>End.</section></article>""",
+    "paywalled body": f"""{MENU}<article><h1>Title</h1><div class="article-body paywall">{PARAGRAPHS}</div></article>""",
+    "frame named after its sidebar": f"""{MENU}<h1>Title</h1><div class="content-sidebar-wrap"><div>{PARAGRAPHS}</div>
+        <div class="sidebar"><p>{NOISE}</p></div></div><div>{NOISE}</div>""",
+    "title far above": f"""{MENU}<h1>Title</h1>{"<div><i></i><b>x</b></div>" * 9}<div>{PARAGRAPHS}</div>""",
+    "long notices around a flat story": f"""<div class="cookie-notice"><p>{NOISE * 3}</p></div>{STORY}
+        <div class="footer"><p>{NOISE * 3}</p></div>""",
+    "a huge sidebar": f"""<article>{STORY}</article><div class="sidebar">{f"<p>{NOISE * 4}</p>" * 100}</div>""",
+    "notices set as prose": f"""<article><h1>Title</h1><p>{ONE}<div class="ad-slot"><p>{NOISE}</div><p>No.<p>{TWO}
+        <div class="newsletter"><h3>Sign up</h3><p>Our best stories, every week.</div><h2>More</h2><p>{THREE}<p>End.""",
+    "a lone line before a flat story": f"""{MENU}<p><small><i>{NOISE}</i></small></p>{MENU}{STORY}{MENU}""",
 }
 
 
@@ -63,6 +78,91 @@ def test_the_whole_article_and_nothing_else(layout):
     assert extract(page).split("\n") == EXPECTED
 
 
+@pytest.mark.parametrize("frame", ['<article class="post comments-open">{}</article>', "<form><div>{}</div></form>"])
+def test_an_article_with_a_lesser_title_in_a_doubtful_frame(frame):
+    assert extract(MENU + frame.format(f"<h2>Title</h2>{PARAGRAPHS}") + "<div>By us</div>").split("\n") == EXPECTED
+
+
+@pytest.mark.parametrize("name", ["ad", "comments", "footer", "header", "menu", "paywall", "share", "sidebar"])
+def test_dense_prose_survives_any_class_name(name):
+    pages = [
+        f'{MENU}<div class="{name}">{STORY}</div>',
+        f'{MENU}<h1>Title</h1><div id="{name}">{PARAGRAPHS}</div>',
+        f'<article>{STORY.replace(f"<p>{TWO}</p>", f"<div class={name}><p>{TWO}</p></div>")}</article>',
+        f'<article>{STORY.replace("<p>No.", f"<div class={name}><p>No.")}</div></article>',
+    ]
+    assert [extract(page).split("\n") for page in pages] == [EXPECTED] * len(pages)
+
+
+COMMENTS = {
+    "linked name": "<div><div><a href=u>reader {n}</a> <time>today</time></div>{text}</div>",
+    "bold name": "<li><p><b>reader {n}</b></p>{text}</li>",
+    "small heading": "<section><h4>reader {n}</h4>{text}</section>",
+    "plain credit": "<div><p>reader {n} wrote:</p>{text}</div>",
+    "signed below": "<article>{text}<div>reader {n}, who lives far away and has a very long name indeed</div></article>",
+}
+
+
+@pytest.mark.parametrize("comment", COMMENTS)
+@pytest.mark.parametrize("lengths", [(1, 1), (5, 5), (4, 4, 4), (1, 1, 40, 1, 1, 1), (6,) * 50])
+def test_threads_of_any_size_are_left_out(comment, lengths):
+    thread = "".join(COMMENTS[comment].format(n=n, text=f"<p>{NOISE * 2}</p>" * k) for n, k in enumerate(lengths))
+    for page in ("<main><article>{}</article>{}</main>", "<div><div>{}</div><div><h2>Your views</h2>{}</div></div>"):
+        assert extract(MENU + page.format(STORY, thread)).split("\n") == EXPECTED
+
+
+def test_comments_that_are_unsigned_single_or_inside_the_article():
+    text = f"<p>{NOISE * 9}</p>"
+    pages = [
+        f"<article>{STORY}</article><div>{f'<div>{text}</div>' * 2}</div>",
+        f"<article>{STORY}</article><div><div><b>ana</b></div>{text}</div>",
+        f"<article>{STORY}{REPLY * 2}</article>",
+        f"<article>{STORY}<section id=comments><h3>1 comment</h3>{text}</section></article>",
+    ]
+    assert [extract(page).split("\n") for page in pages] == [EXPECTED] * len(pages)
+
+
+def test_the_repeated_parts_of_an_article_are_no_thread():
+    steps = "".join(f"<div><div><b>Step {n}</b></div><p>{TWO}</p></div>" for n in range(3))
+    expected = ["Title", ONE, *(line for n in range(3) for line in (f"Step {n}", TWO))]
+    assert extract(f"<article><h1>Title</h1><p>{ONE}</p>{steps}</article>").split("\n") == expected
+    sections = steps.replace("<div><b>", "<h2>").replace("</b></div>", "</h2>")
+    assert extract(f"<div><h1>Title</h1><p>{ONE}</p></div><div>{sections}</div>").split("\n") == expected
+
+
+@pytest.mark.parametrize(
+    ("step", "switched_off", "layout"),
+    [
+        ("smoothed", lambda ratios, sigma: ratios, "a lone line before a flat story"),
+        ("cluster_threshold", lambda values: 0, "a lone line before a flat story"),
+        ("cluster_threshold", lambda values: 0, "notices set as prose"),
+    ],
+)
+def test_pages_go_wrong_without_smoothing_or_clustering(monkeypatch, step, switched_off, layout):
+    monkeypatch.setattr(html_extraction, step, switched_off)
+    assert NOISE in extract(LAYOUTS[layout])
+
+
+def test_a_line_counts_the_tags_since_the_line_before():
+    reader = LineReader()
+    reader.read("<div><p>one <b>two</b></p></div><ul><li><a href=x>three</a> four</li></ul>")
+    assert [(line.text, line.tags, line.link_chars) for line in reader.lines] == [("one two", 5, 0), ("three four", 6, 5)]
+
+
+@given(st.lists(st.integers(0, 60), min_size=1, max_size=30), st.sampled_from([0.5, 1.0, 2.5]))
+def test_smoothing_and_clustering_equal_their_definitions(ratios, sigma):
+    reach = range(-math.ceil(3 * sigma), math.ceil(3 * sigma) + 1)
+    bell = {shift: math.exp(-(shift**2) / (2 * sigma**2)) for shift in reach}
+    blurred = [sum(ratio * bell.get(n - at, 0) for n, ratio in enumerate(ratios)) for at in range(len(ratios))]
+    assert smoothed(np.array(ratios, float), sigma) * sum(bell.values()) == pytest.approx(blurred)
+
+    def squared_error(threshold):
+        upper = [ratio for ratio in ratios if ratio >= threshold]
+        return sum((ratio - (ratio >= threshold) * sum(upper) / len(upper)) ** 2 for ratio in ratios)
+
+    assert squared_error(cluster_threshold(np.array(ratios, float))) == pytest.approx(min(map(squared_error, ratios)))
+
+
 def test_smoothing_lifts_a_short_line_among_long_ones_and_sinks_a_lone_one():
     density = smoothed(np.array([0, 0, 3, 0, 0, 0, 5, 5, 1, 5, 5, 0, 0], float), 1.0)
     assert np.flatnonzero(density >= cluster_threshold(density)).tolist() == [6, 7, 8, 9, 10]
