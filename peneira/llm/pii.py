@@ -1,7 +1,7 @@
 """Finding personal data by anchor expansion.
 
-One Aho-Corasick pass over a text finds at-signs, schemes, digits and cue words. Only there does a parser of
-``pii_parsers`` look left and right for the boundaries of an address or a number, so the time is linear in the
+One Aho-Corasick pass over a text finds at-signs, schemes, digits and cue words in any case. Only there does a parser
+of ``pii_parsers`` look left and right for the boundaries of an address or a number, so the time is linear in the
 text and prose without anchors costs just the pass. Both operators are column functions and need no shuffle.
 """
 
@@ -20,29 +20,37 @@ from peneira.functions.expressions import ColumnOrName
 from peneira.llm import pii_parsers as parsers
 from peneira.llm.batches import map_texts
 
-# Each kind of span, in the order of reporting, with its parser and its anchors.
-KINDS: dict[str, tuple[parsers.Parser, list[str]]] = {
-    "email": (parsers.email, ["@"]),
-    "ip": (parsers.ip, [f"{before}.{after}" for before in digits for after in digits]),
-    "card": (parsers.card, list(digits)),
-    "phone": (parsers.phone, [f"+{digit}" for digit in digits]),
-    "international_email": (parsers.international_email, ["@"]),
-    "masked_email": (parsers.masked_email, ["[at]", "(at)", "{at}", "[arroba]", "(arroba)"]),
-    "ipv6": (parsers.ipv6, [":"]),
-    "local_phone": (parsers.local_phone, ["tel", "telephone", "phone", "mobile", "fax", "telefone", "celular"]),
-    "street_address": (parsers.street_address, ["street", "avenue", "road", "lane", "rua", "avenida", "travessa"]),
-    "postal_code": (parsers.postal_code, ["cep", "zip", "zip code", "postal code"]),
-    "iban": (parsers.iban, ["iban"]),
-    "account": (parsers.account, ["account", "acct", "conta"]),
-    "cpf": (parsers.cpf, ["cpf"]),
-    "ssn": (parsers.ssn, ["ssn", "social security"]),
-    "login": (parsers.login, ["://"]),
-    "secret": (parsers.secret, ["token", "password", "passwd", "senha", "secret", "api_key", "apikey"]),
-}
+
+def _spellings(*cues: str) -> list[str]:
+    """Each cue with its words joined in every way that prose and identifiers join them."""
+    return list(dict.fromkeys(cue.replace(" ", joint) for cue in cues for joint in (" ", "_", "-", "")))
+
+
+# The parsers in the order of reporting, each with the kind of span that it finds and its anchors in lower case.
+PARSERS: list[tuple[str, parsers.Parser, list[str]]] = [
+    ("email", parsers.email, ["@"]),
+    ("ip", parsers.ip, [f"{before}.{after}" for before in digits for after in digits]),
+    ("card", parsers.card, list(digits)),
+    ("phone", parsers.phone, [f"+{digit}" for digit in digits]),
+    ("international_email", parsers.international_email, ["@"]),
+    ("masked_email", parsers.masked_email, ["[at]", "(at)", "{at}", "[arroba]", "(arroba)"]),
+    ("ipv6", parsers.ipv6, [":"]),
+    ("local_phone", parsers.local_phone, ["tel", "telephone", "phone", "mobile", "fax", "telefone", "celular"]),
+    ("street_address", parsers.street_address, ["street", "avenue", "road", "lane", "rua", "avenida", "travessa"]),
+    ("postal_code", parsers.postal_code, _spellings("cep", "zip", "zip code", "postal code")),
+    ("iban", parsers.iban, ["iban", *(country.lower() + digit for country in parsers.IBAN_LENGTHS for digit in digits)]),
+    ("account", parsers.account, ["account", "acct", "conta"]),
+    ("cpf", parsers.cpf, ["cpf"]),
+    ("ssn", parsers.ssn, _spellings("ssn", "social security")),
+    ("login", parsers.login, ["://"]),
+    ("secret", parsers.secret, ["token", "password", "passwd", "pwd", "senha", "secret"]),
+    ("secret", parsers.secret, _spellings("api key", "access key", "private key", "secret key")),
+    ("secret", parsers.credential, ["authorization", "bearer"]),
+]
+KINDS = tuple(dict.fromkeys(kind for kind, _, _ in PARSERS))
 # The kinds that their shape alone identifies, in plain ASCII.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-_CASES = (str.lower, str.capitalize, str.title, str.upper)
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -55,8 +63,8 @@ class Span(NamedTuple):
 @cache
 def _anchors() -> ahocorasick.Automaton:
     kinds_of = defaultdict(list)
-    for kind, (parser, anchors) in KINDS.items():
-        for anchor in {case(anchor) for anchor in anchors for case in _CASES}:
+    for kind, parser, anchors in PARSERS:
+        for anchor in anchors:
             kinds_of[anchor].append((kind, parser))
     automaton = ahocorasick.Automaton()
     for anchor, kinds in kinds_of.items():
@@ -67,7 +75,8 @@ def _anchors() -> ahocorasick.Automaton:
 
 def find_spans(text: str) -> list[Span]:
     found, floors = defaultdict(list), defaultdict(int)
-    for last, (length, kinds) in _anchors().iter(text):
+    # Only A-Z are put in lower case, which moves no character.
+    for last, (length, kinds) in _anchors().iter(text.encode().lower().decode()):
         start = last + 1 - length
         for kind, parser in kinds:
             if start >= floors[kind] and (match := parser(text, start, last + 1, floors[kind])):

@@ -10,8 +10,11 @@ import ipaddress
 import re
 import string
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
+from peneira.llm.pii_keys import Pair, is_word_boundary, pair_after
+
 
 class Match(NamedTuple):
     """Text of the right shape. If it fails validation it is still used up, so that no part of it is tried again."""
@@ -33,9 +36,9 @@ _SPACED_DIGITS = re.compile(r"(?:[ -]?[0-9])++")
 _DIALLED = re.compile(r"[ ().0-9-]*+")
 _USER_AND_PASSWORD = re.compile(r"[^\s/@:]*+:[^\s/@]++(?=@)")
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*+(?:(?:\.[0-9]{1,3}){3})?")
-_ASSIGNED_SECRET = re.compile(r"""["']?[ ]{0,3}[:=][ ]{0,3}["']?([^\s"',;]{8,}+)""")
-# What may stand between a cue and its number, as in "account no.: 123".
-_AFTER_CUE = r"(?i:[ ]?(?:number|no|nr|n[º°]))?[ .:=#]{0,4}"
+_BARE_SECRET = re.compile(r"""(?:[^\s"'`,;<\\]|<(?!/)|\\(?!["']))*+""")
+_QUOTED_SECRET = re.compile(r"""(?:[^\n"'`\\]|\\(?!["']))*+""")
+_CREDENTIAL = re.compile(r"(?:(?i:basic|bearer|token)[ ]++)?([A-Za-z0-9_~+/=-]++(?:\.[A-Za-z0-9_~+/=-]++)*+)")
 
 # One word of a street's name: capitalised, or an ordinal such as "5th".
 _STREET_WORD = r"(?:[A-ZÀ-ÖØ-Þ][\w'-]{0,24}+\.?|[0-9]{1,3}(?:st|nd|rd|th))"
@@ -44,9 +47,31 @@ _NAME_THEN_NUMBER = re.compile(
     rf"(?: [0-9]{{1,2}}(?= de ))?(?: (?:d[aeo]s? )?{_STREET_WORD}){{1,5}}(?:,? n[º°]\.? ?|, )[0-9]{{1,5}}[A-Z]?(?!\w)"
 )
 
-_LONGEST_LOCAL_PART = 64
 _LONGEST_STREET = 120
 
+# The countries that issue IBANs, by the number of characters that theirs have (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN_LENGTHS = {country: length for length, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
+
 
 def _run_start(text: str, end: int, floor: int, belongs: Callable[[str], bool]) -> int:
     while end > floor and belongs(text[end - 1]):
@@ -78,8 +103,24 @@ def _is_ssn(value: str) -> bool:
 
 
 def _is_iban(value: str) -> bool:
-    compact = value.replace(" ", "")
-    return len(compact) >= 15 and int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1
+    compact = re.sub("[ -]", "", value)
+    return int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1
+
+
+def _looks_random(value: str) -> bool:
+    """Whether a value mixes letters and digits, or is long and changes case often, as plain words do not."""
+    is_mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
+    return len(value) >= 8 and is_mixed or len(value) >= 16 and 5 * len(re.findall("[a-z][A-Z]", value)) >= len(value)
+
+
+def _passed_over(cue_end: int, pair: Pair) -> Match | None:
+    """Use up the rest of a key that has no value, so that further cues in it do not read it again."""
+    return Match(cue_end, pair.key_end, False) if pair.key_end > cue_end else None
+
+
+@cache
+def _iban_shape(length: int) -> re.Pattern:
+    return re.compile(rf"[A-Za-z]{{2}}[0-9]{{2}}(?:[ -]?[A-Za-z0-9]){{{length - 4}}}(?!\w)")
 
 
 def email(text: str, start: int, end: int, floor: int) -> Match | None:
@@ -90,7 +131,6 @@ def email(text: str, start: int, end: int, floor: int) -> Match | None:
 
 
 def _wide_local_part(text: str, end: int, floor: int) -> int:
-    floor = max(floor, end - _LONGEST_LOCAL_PART)
     return _run_start(text, end, floor, lambda sign: sign in _LOCAL_PART or sign.isalnum())
 
 
@@ -154,10 +194,39 @@ def login(text: str, start: int, end: int, floor: int) -> Match | None:
 
 
 def secret(text: str, start: int, end: int, floor: int) -> Match | None:
-    """After a name like ``token``: an assigned value that mixes letters and digits, as plain words do not."""
-    if not (found := _ASSIGNED_SECRET.match(text, end)):
+    """After a key like ``token``: an assigned value that looks random. A quoted one may hold spaces."""
+    pair = pair_after(text, end)
+    if not pair.is_assigned:
+        return _passed_over(end, pair)
+    value = _QUOTED_SECRET.match(text, pair.value_start) if pair.quote else None
+    if not value or not text.startswith(pair.quote, value.end()):
+        value = _BARE_SECRET.match(text, pair.value_start)
+    return Match(*value.span(), _looks_random(value[0]))
+
+
+def credential(text: str, start: int, end: int, floor: int) -> Match | None:
+    """After ``Authorization`` or ``Bearer``: the token, without the name of its scheme."""
+    pair = pair_after(text, end)
+    if pair.value_start == end or not (found := _CREDENTIAL.match(text, pair.value_start)):
+        return _passed_over(end, pair)
+    return Match(*found.span(1), _looks_random(found[1]) or pair.is_assigned and found.start(1) > found.start())
+
+
+def iban(text: str, start: int, end: int, floor: int) -> Match | None:
+    """From a country code on, or after the word IBAN: as many characters as the country's have, and their checksum.
+
+    After that word, the number of a country that is not listed ends at the last boundary where the checksum holds.
+    """
+    if _is_in_word(text, start - 1) and not is_word_boundary(text, start):
         return None
-    return Match(*found.span(1), any(map(str.isdigit, found[1])) and any(map(str.isalpha, found[1])))
+    is_cued = text[end - 1].isalpha()
+    pair = pair_after(text, end) if is_cued else None
+    first = pair.value_start if is_cued else start
+    length = IBAN_LENGTHS.get(text[first : first + 2].upper())
+    for shape in map(_iban_shape, [length] if length else range(34, 14, -1)):
+        if (found := shape.match(text, first)) and (is_cued or found[0].isupper()) and _is_iban(found[0]):
+            return Match(*found.span())
+    return pair and _passed_over(end, pair)
 
 
 def street_address(text: str, start: int, end: int, floor: int) -> Match | None:
@@ -171,12 +240,15 @@ def street_address(text: str, start: int, end: int, floor: int) -> Match | None:
 
 
 def _cued(shape: str, is_valid: Callable[[str], bool]) -> Parser:
-    """The parser of a number that counts only after its cue, the cue being a word of its own."""
-    pattern = re.compile(rf"{_AFTER_CUE}({shape})(?!\w)")
+    """The parser of a number that counts only as the value of its cue, the cue being a word of its own."""
+    pattern = re.compile(rf"{shape}(?!\w)")
 
     def parse(text: str, start: int, end: int, floor: int) -> Match | None:
-        found = None if _is_in_word(text, start - 1) else pattern.match(text, end)
-        return found and Match(*found.span(1), is_valid(found[1]))
+        if not is_word_boundary(text, start):
+            return None
+        pair = pair_after(text, end)
+        found = pattern.match(text, pair.value_start)
+        return Match(*found.span(), is_valid(found[0])) if found else _passed_over(end, pair)
 
     return parse
 
@@ -186,4 +258,3 @@ postal_code = _cued(r"[0-9]{5}(?:-?[0-9]{3}|-[0-9]{4})?(?!-[0-9])", lambda value
 account = _cued(r"[0-9](?:[ /-]?[0-9])++", lambda value: 6 <= len(_digits(value)) <= 20)
 cpf = _cued(r"[0-9]{3}\.?[0-9]{3}\.?[0-9]{3}-?[0-9]{2}", _is_cpf)
 ssn = _cued(r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", _is_ssn)
-iban = _cued(r"[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?", _is_iban)

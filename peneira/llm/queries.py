@@ -63,7 +63,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the spans of personal data in each document as ``kind:start:end``, with counts of the four base kinds."""
+    """List the spans of personal data in each document as ``kind:start:end``, and count them in all and by kind."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
@@ -78,6 +78,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
+        F.size("found").cast("bigint").alias("n_spans"),
+        F.size(of_kinds("secret", "login")).cast("bigint").alias("n_secret"),
     )
 
 

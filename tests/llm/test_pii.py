@@ -71,6 +71,24 @@ def test_the_base_kinds_are_what_plain_patterns_find(text):
         ("Social Security number 123-45-6789", "ssn", "123-45-6789"),
         ("ftp://ana:s3nha@localhost/x", "login", "ana:s3nha"),
         ('ACCESS_TOKEN = "00ab12cd34ef56"!!', "secret", "00ab12cd34ef56"),
+        (f"{'x' * 70} [at] example.org", "masked_email", f"{'x' * 70} [at] example.org"),
+        ('{"cpf": "529.982.247-25"}', "cpf", "529.982.247-25"),
+        (r'"{\"userCPF\":\"52998224725\"}"', "cpf", "52998224725"),
+        ("<cpf_titular>529.982.247-25</cpf_titular>", "cpf", "529.982.247-25"),
+        ("row['phoneNumber'] => '555-0100-99'", "local_phone", "555-0100-99"),
+        ("my account number is 12345678.", "account", "12345678"),
+        ("zipCode:\t12345", "postal_code", "12345"),
+        ("IBAN BE68 5390 0754 7034 BIC GKCCBEBB", "iban", "BE68 5390 0754 7034"),
+        ("pay DE89 3704 0044 0532 0130 00 NOW", "iban", "DE89 3704 0044 0532 0130 00"),
+        ('"iban": "gb82west12345698765432"', "iban", "gb82west12345698765432"),
+        ("apiKey: 00ab12cd34ef56", "secret", "00ab12cd34ef56"),
+        ("X-Api-Key: 00ab12cd34ef56", "secret", "00ab12cd34ef56"),
+        ("AWS_SECRET_ACCESS_KEY=madeUp/4Tests+only", "secret", "madeUp/4Tests+only"),
+        ("<password>00ab12cd</password>", "secret", "00ab12cd"),
+        ("senha = 'made up 4 tests';", "secret", "made up 4 tests"),
+        ("Authorization: Bearer made.up-token.", "secret", "made.up-token"),
+        ('{"authorization": "Basic bWFkZTp1cA=="}', "secret", "bWFkZTp1cA=="),
+        ("send bearer 00ab12cd34ef56 along", "secret", "00ab12cd34ef56"),
     ],
 )
 def test_schemes_and_cues_add_spans(text, kind, value):
@@ -84,6 +102,8 @@ def test_schemes_and_cues_add_spans(text, kind, value):
         "We meet at 10:30:15 in hotel 1234567, version 4.0.",
         "Elm Street is 12 miles down the road, 3 Big Streets on; a rua Nova, 12 anos; Rua do Sol",
         "CEP 00000-000, unzip 12345, zip 123456, zip 12345-67",
+        "tokenizer=byte_bpe_50k, secretary: room12345, the bearer of bad news, authorization: pending",
+        "container: 12345678, telescope 1234567, BE68 5390 0754 70345",
         "std::vector, a::b and dead::beef",
         "CPF 529.982.247-26, IBAN GB83 WEST 1234 5698 7654 32, SSN 000-12-3456",
         "a token: something else, https://example.org:8080/x, @home, 300.1.2.3, 4111 1111 1111 1112",
@@ -97,6 +117,8 @@ def test_hostile_texts_take_linear_time():
     started = time.process_time()
     for unit in ("1", "1.", "a@", "a", ":", "a:", "+1", "://a", "token=", "tel 1", "(at)a", " Rua", "1 A Road "):
         find_spans(unit * 50_000 + "@")
+    for unit in ("token_", "Cpf", "iban-", "be1", 'token="', "bearer.", "token "):
+        find_spans(unit * 50_000)
     assert time.process_time() - started < 30
 
 
@@ -128,6 +150,8 @@ def test_the_query_counts_and_digests_the_base_spans(spark, medium_dir):
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         return row["doc_id"], *(sum(span[0] == kind for span in spans) for kind in PATTERNS), digest
 
-    assert_rows(
-        queries.personal_data_spans(spark, medium_dir).drop("spans"), map(expected, table(medium_dir, "documents"))
-    )
+    found = queries.personal_data_spans(spark, medium_dir)
+    assert_rows(found.drop("spans", "n_spans", "n_secret"), map(expected, table(medium_dir, "documents")))
+    counts = [(row.n_spans, row.n_secret, re.findall("[a-z_6]+(?=:[0-9]+:)", row.spans)) for row in found.collect()]
+    assert all((len(kinds), kinds.count("secret") + kinds.count("login")) == tuple(n) for *n, kinds in counts)
+    assert any(n_secret for _, n_secret, _ in counts)
