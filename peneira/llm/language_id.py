@@ -44,7 +44,8 @@ _COST_PER_WORD = 0.05
 # No word speaks against a language by more than this factor, since names and loans occur in all of them.
 _LEAST_LIKELIHOOD = 1e-4
 _SMOOTHING = 0.01
-_EM_STEPS = 12
+# EM stops once no proportions could raise the log-likelihood by more than this for each word.
+_EM_TOLERANCE = 1e-3
 _NO_NGRAM = 1 << BUCKET_BITS
 _CELLS_AT_ONCE = 1 << 22
 _RESULT = "struct<language: string, score: double, mixture: array<struct<language: string, share: double>>>"
@@ -115,19 +116,26 @@ class _Evidence:
     def totals(self, per_word: np.ndarray | float) -> np.ndarray:
         return np.add.reduceat(per_word * self.counts, bounds_of(self.lengths)[:-1], axis=-1)
 
-    def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By EM, each document's proportions of its ``allowed`` languages, and the log-likelihood under them."""
+    def mixed(self, shares: np.ndarray) -> np.ndarray:
+        return np.einsum("lw,lw->w", self.likelihoods, np.repeat(shares, self.lengths, axis=1))
 
-        def mixed(shares: np.ndarray) -> np.ndarray:
-            return np.einsum("lw,lw->w", self.likelihoods, np.repeat(shares, self.lengths, axis=1))
+    def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By EM, each document's proportions of its ``allowed`` languages, and the log-likelihood under them.
 
+        A step multiplies each share by a factor. The log-likelihood is concave, so the greatest factor less one
+        bounds what is left to gain per word, and each document stops by that bound, whatever the others do.
+        """
         shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
-        for _ in range(_EM_STEPS):
-            expected_words = shares * self.totals(self.likelihoods / mixed(shares))
-            shares = expected_words / expected_words.sum(axis=0)
+        evidence, running = self, np.arange(len(self.lengths))
+        while len(running):
+            before = shares[:, running]
+            slopes = evidence.totals(evidence.likelihoods / evidence.mixed(before)) * (before > 0)
+            factors = slopes / (before * slopes).sum(axis=0)
             # Left alone, vanishing shares would become subnormal numbers, on which arithmetic is very slow.
-            shares[shares < 1e-12] = 0
-        return shares, self.totals(np.log(mixed(shares)))
+            shares[:, running] = before * factors * (before * factors >= 1e-12)
+            if not (can_gain := factors.max(axis=0) > 1 + _EM_TOLERANCE).all():
+                evidence, running = evidence.of(can_gain), running[can_gain]
+        return shares, self.totals(np.log(self.mixed(shares)))
 
 
 def _mixtures(evidence: _Evidence, log_priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

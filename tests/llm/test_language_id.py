@@ -1,9 +1,12 @@
+import math
 import zlib
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from peneira.llm import queries
-from peneira.llm.language_id import LanguageModel
+from peneira.llm.language_id import LanguageModel, _Evidence, _mixtures
 from tests.llm.corpora import documents, table, words
 from tests.support import evaluate, frame
 
@@ -40,6 +43,32 @@ def test_mixtures_are_recovered_and_no_further_language_is_named(spark, model, u
         assert (found.language, found.score) == pytest.approx(tuple(found.mixture[0]))
 
 
+def mixture_by_brute_force(likelihoods, counts):
+    """Run plain EM at length for every set of languages, and take the set of the best penalised likelihood."""
+
+    def fitted(languages):
+        shares = [(language in languages) / len(languages) for language in range(3)]
+        for _ in range(300):
+            mixed = [sum(share * one for share, one in zip(shares, word)) for word in likelihoods]
+            uses = [[n * one / total for one in word] for word, n, total in zip(likelihoods, counts, mixed)]
+            shares = [share * sum(column) / sum(counts) for share, column in zip(shares, zip(*uses))]
+        penalty = 8 + 0.05 * sum(counts) + 0.5 * math.log(sum(counts))
+        return sum(n * math.log(total) for n, total in zip(counts, mixed)) - len(languages) * penalty, shares
+
+    return max(fitted(languages) for size in (1, 2, 3) for languages in combinations(range(3), size))[1]
+
+
+@pytest.mark.parametrize("likeness", [0.01, 0.3])
+def test_proportions_and_language_sets_equal_brute_force(likeness):
+    """Each of three words is typical of one language. At the greater likeness EM needs dozens of steps."""
+    likelihoods = np.where(np.eye(3), 1, likeness).astype(np.float32)
+    counts = [(900, 1, 1), (600, 400, 1), (400, 330, 270), (2, 1, 1), (1, 80, 920), (30, 1, 20), (700, 1, 300)]
+    evidence = _Evidence(np.tile(likelihoods, len(counts)), np.ravel(counts).astype(np.float32), np.full(len(counts), 3))
+    for found, of_words in zip(_mixtures(evidence, np.zeros(3))[0].T, counts):
+        expected = mixture_by_brute_force(likelihoods.tolist(), of_words)
+        assert found == pytest.approx(expected, abs=0.005) and list(found > 0) == [share > 0 for share in expected]
+
+
 def test_texts_without_letters_and_very_long_ones(spark, model, unseen_words):
     mostly_at_the_end = " ".join(unseen_words["en"][:1_000] * 100 + unseen_words["de"][:1_000] * 400)
     *letterless, foreign, long = evaluate(
