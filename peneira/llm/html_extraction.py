@@ -74,7 +74,8 @@ class _Page:
             del hints[frame]
         self.weights = self._weights(hints)
         self.is_dense = self._cluster(self.weights)
-        self.in_thread = in_threads(lines, elements, headlines, np.flatnonzero(self.is_dense & ~self.is_heading).tolist())
+        paragraphs = np.flatnonzero(self.is_dense & ~self.is_heading).tolist()
+        self.in_thread = in_threads(lines, elements, headlines, paragraphs)
         if self.in_thread.any():
             self.is_dense = self._cluster(self.weights * ~self.in_thread)
 
@@ -83,7 +84,7 @@ class _Page:
         self.sure_lines = _Totals(self.is_sure)
         self.dense_lines = _Totals(self.is_dense & ~self.is_heading)
         self.dense_prose = _Totals(self.is_dense & ~self.is_heading & self.is_prose)
-        sparse = {element: 0.0 for element, weight in hints.items() if weight < DOUBTFUL and not self.dense_chars(element)}
+        sparse = {part: 0.0 for part, weight in hints.items() if weight < DOUBTFUL and not self.dense_chars(part)}
         sparse |= {header: 0.0 for header in self.titles.values() if header in hints and not self.dense_lines(header)}
         self.is_candidate = (self._weights(sparse) > 0) & ~self.is_menu & ~self.in_thread
         self.candidates = _Totals(self.is_candidate)

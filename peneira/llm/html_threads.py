@@ -21,14 +21,15 @@ from peneira.llm.html_lines import Element, Line, lines_within
 _RECORD_TAGS = frozenset("article blockquote div dl li ol p section table tr ul".split())
 # Elements that hold a name or a date rather than running text or the title of a section.
 _LABEL_TAGS = frozenset("address article div dt footer h4 h5 h6 header section".split())
-# How comments are credited and answered, and how threads are headed, in English, Portuguese, Spanish, French and German.
+# How comments are credited and answered, and threads headed, in English, Portuguese, Spanish, French and German.
 _CREDIT = re.compile(
     r"(?i)\b(?:says|said|wrote|writes|commented|disse|diz|escreveu|dice|dijo|dit|écrit|sagt|schrieb) ?:?\Z"
     r"|\b(?:minutes?|hours?|days?|weeks?|months?|years?) ago\W*(?:reply)?\Z(?<!\.)"
     r"|\A(?:reply|responder|répondre|antworten)\Z"
 )
 _THREAD_TITLE = re.compile(
-    r"(?i)[\W\d]*(?:readers?'? |user |all )?(?:comments?|replies|responses|coment[áa]rios|commentaires|kommentare)[\W\d]*"
+    r"(?i)[\W\d]*+(?:readers?'? |user |all )?"
+    r"(?:comments?|replies|responses|coment[áa]rios|commentaires|kommentare)[\W\d]*+"
 )
 
 
@@ -72,8 +73,8 @@ class _Threads:
         def is_signature(place: int, neighbour: int) -> bool:
             line = self._lines[place]
             is_label = line.element.tag in _LABEL_TAGS or line.opening and not line.element.is_heading
-            is_set_apart = is_label and not line.text.endswith((".", "?", "!")) and self._path(place) != self._path(neighbour)
-            return bool(is_set_apart or _CREDIT.search(line.text))
+            is_set_apart = is_label and self._path(place) != self._path(neighbour)
+            return bool(is_set_apart and not line.text.endswith((".", "?", "!")) or _CREDIT.search(line.text))
 
         ends = (box.first, box.first + 1), (box.stop - 1, box.stop - 2)
         return [self._lines[place] for place, neighbour in ends if is_signature(place, neighbour)]

@@ -38,7 +38,7 @@ PARSERS: list[tuple[str, parsers.Parser, list[str]]] = [
     ("local_phone", parsers.local_phone, ["tel", "telephone", "phone", "mobile", "fax", "telefone", "celular"]),
     ("street_address", parsers.street_address, ["street", "avenue", "road", "lane", "rua", "avenida", "travessa"]),
     ("postal_code", parsers.postal_code, _spellings("cep", "zip", "zip code", "postal code")),
-    ("iban", parsers.iban, ["iban", *(country.lower() + digit for country in parsers.IBAN_LENGTHS for digit in digits)]),
+    ("iban", parsers.iban, ["iban", *(code.lower() + digit for code in parsers.IBAN_LENGTHS for digit in digits)]),
     ("account", parsers.account, ["account", "acct", "conta"]),
     ("cpf", parsers.cpf, ["cpf"]),
     ("ssn", parsers.ssn, _spellings("ssn", "social security")),

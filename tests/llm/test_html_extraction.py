@@ -58,7 +58,8 @@ LAYOUTS = {
     "sections named like chrome": f"""<article><h1>Title</h1><section id="side-effects"><p>{ONE}</section>
         <section id="related-work"><p>No.</section><p>{TWO}</p>
         <section id="social-impact"><h2 id="cookies">More</h2><p>{THREE}<p>End.</section></article>""",
-    "paywalled body": f"""{MENU}<article><h1>Title</h1><div class="article-body paywall">{PARAGRAPHS}</div></article>""",
+    "paywalled body": f"""{MENU}<article><h1>Title</h1>
+        <div class="article-body paywall">{PARAGRAPHS}</div></article>""",
     "frame named after its sidebar": f"""{MENU}<h1>Title</h1><div class="content-sidebar-wrap"><div>{PARAGRAPHS}</div>
         <div class="sidebar"><p>{NOISE}</p></div></div><div>{NOISE}</div>""",
     "title far above": f"""{MENU}<h1>Title</h1>{"<div><i></i><b>x</b></div>" * 9}<div>{PARAGRAPHS}</div>""",
@@ -99,7 +100,7 @@ COMMENTS = {
     "bold name": "<li><p><b>reader {n}</b></p>{text}</li>",
     "small heading": "<section><h4>reader {n}</h4>{text}</section>",
     "plain credit": "<div><p>reader {n} wrote:</p>{text}</div>",
-    "signed below": "<article>{text}<div>reader {n}, who lives far away and has a very long name indeed</div></article>",
+    "signed below": "<article>{text}<div>reader {n}, who lives far away and has such a very long name</div></article>",
 }
 
 
@@ -146,7 +147,8 @@ def test_pages_go_wrong_without_smoothing_or_clustering(monkeypatch, step, switc
 def test_a_line_counts_the_tags_since_the_line_before():
     reader = LineReader()
     reader.read("<div><p>one <b>two</b></p></div><ul><li><a href=x>three</a> four</li></ul>")
-    assert [(line.text, line.tags, line.link_chars) for line in reader.lines] == [("one two", 5, 0), ("three four", 6, 5)]
+    counted = [(line.text, line.tags, line.link_chars) for line in reader.lines]
+    assert counted == [("one two", 5, 0), ("three four", 6, 5)]
 
 
 @given(st.lists(st.integers(0, 60), min_size=1, max_size=30), st.sampled_from([0.5, 1.0, 2.5]))

@@ -63,7 +63,7 @@ def test_proportions_and_language_sets_equal_brute_force(likeness):
     """Each of three words is typical of one language. At the greater likeness EM needs dozens of steps."""
     likelihoods = np.where(np.eye(3), 1, likeness).astype(np.float32)
     counts = [(900, 1, 1), (600, 400, 1), (400, 330, 270), (2, 1, 1), (1, 80, 920), (30, 1, 20), (700, 1, 300)]
-    evidence = _Evidence(np.tile(likelihoods, len(counts)), np.ravel(counts).astype(np.float32), np.full(len(counts), 3))
+    evidence = _Evidence(np.tile(likelihoods, len(counts)), np.float32(counts).ravel(), np.full(len(counts), 3))
     for found, of_words in zip(_mixtures(evidence, np.zeros(3))[0].T, counts):
         expected = mixture_by_brute_force(likelihoods.tolist(), of_words)
         assert found == pytest.approx(expected, abs=0.005) and list(found > 0) == [share > 0 for share in expected]

@@ -88,7 +88,8 @@ def test_one_member_of_each_family_of_edited_copies_keeps_its_article(spark, as_
 
     cleaned = remove_boilerplate(frame(spark, COLUMNS, rows), keep_originals=True, copies_as_one=True)
     keepers = [(0, "site0", f"{first}\nby site0"), (108, "site8", "\n".join(second))]
-    rests = [(n, f"site{n}", f"by site{n}") for n in range(1, 50)] + [(100 + n, f"site{n}", f"edit {n}") for n in range(8)]
+    rests = [(n, f"site{n}", f"by site{n}") for n in range(1, 50)]
+    rests += [(100 + n, f"site{n}", f"edit {n}") for n in range(8)]
     assert_rows(cleaned, keepers + rests + unrelated)
 
 
