@@ -26,6 +26,9 @@ from peneira.llm.galloping import ranks_in
 from peneira.llm.spelled_tokens import spelled_encoder
 from peneira.operators.skew import lookup
 
+# The vocabularies, not the corpus, limit the pairs that occur. Up to this many, about 200 MB, go to every executor.
+MAX_BROADCAST_PAIRS = 1 << 22
+
 # A byte of text takes about 80 while it is aligned.
 _SLICE_BYTES = 1 << 20
 # A pair of ids is kept as one number with this many bits for each.
@@ -203,12 +206,16 @@ class CorpusAlignment:
         ids = F.shiftright("pair", _ID_BITS).alias("a_id"), (F.col("pair") % (1 << _ID_BITS)).alias("b_id")
         return self.counts.select(*ids, "count", "is_best")
 
-    def documents(self) -> DataFrame:
+    def documents(self, max_broadcast_pairs: int = MAX_BROADCAST_PAIRS) -> DataFrame:
         """Per document, its numbers of tokens, groups and links, how usual those links are, and the derived columns.
 
         ``n_best`` counts its links of a best pair, ties included, and ``count_sum`` adds up their pairs' counts.
+        The links are shuffled, with their common pairs salted, only if there are too many pairs to broadcast.
         """
-        counted = lookup(_links_of(self.aligned), self.counts, ["pair"], spread_by=["row"])
+        if self.counts.count() <= max_broadcast_pairs:
+            counted = _links_of(self.aligned).join(F.broadcast(self.counts), "pair")
+        else:
+            counted = lookup(_links_of(self.aligned), self.counts, ["pair"], spread_by=["row"])
         totals = counted.groupBy("row").agg(
             F.sum(F.when(F.col("is_best"), F.col("n_uses"))).alias("n_best"),
             F.sum(F.col("n_uses") * F.col("count")).alias("count_sum"),

@@ -95,7 +95,7 @@ def test_repeated_rows_ties_and_clashing_columns_without_a_broadcast(spark, as_i
     docs = frame(spark, "doc_id bigint, text string", rows).selectExpr("*", "1 as row", "2 as pairs", "3 as n_a")
     aligned = CorpusAlignment.of(docs, *files(), groups=Alignment.written_groups)
     per_document, per_pair = corpus_by_brute_force(rows)
-    assert_rows(aligned.documents(), per_document)
+    assert_rows(aligned.documents(max_broadcast_pairs=0), per_document)
     assert_rows(aligned.pair_counts(), per_pair)
 
 
