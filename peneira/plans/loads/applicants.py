@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from peneira.records.applicants import (
     EXPORT_YEAR,
     bind_headers,
     check_applicants,
-    header_differences,
+    export_names,
     merge_exports,
     with_standard_courses,
 )
@@ -23,12 +24,23 @@ from peneira.sinks.csv_files import Publication, read_written_csv
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sources.csv_files import read_deliveries
 from peneira.sources.raw_tables import EXPORTS, raw_source, read_exports
-from peneira.sources.source import Source
+from peneira.sources.source import Layout, Source
 from peneira.workspace import scratch
 
 log = logging.getLogger(__name__)
 
 
+def _header_remarks(name: str, rows: DataFrame, layouts: Sequence[Layout], expected: Sequence[str]) -> Iterator[str]:
+    for layout in layouts:
+        unknown = [header for header in layout.columns[1:] if header not in EXPORT_COLUMNS]
+        absent = layout.lacking(expected)
+        if (unknown or absent) and (not rows.isEmpty() if layout.has_records is None else layout.has_records):
+            remark = f"{name} has the unknown headers {unknown} and lacks the columns {absent}{layout.where}"
+            if len(expected) - len(absent) < max(1, len(unknown)):
+                raise LoadRefused("load_applicants", reason=f"this is no applicant export: {remark}")
+            yield remark
+
+
 def applicant_load(
     spark: SparkSession,
     older: Source,
@@ -38,24 +50,23 @@ def applicant_load(
 ) -> Load:
     """The load of both exports, given as CSV with raw ``headers`` or as tables with snake-case columns.
 
-    Dates after ``current_year``, by default the clock's, are taken for typos. Unknown and absent headers are
-    reported, and refuse a strict load. An export with no known header, or mostly unknown ones, is always refused.
+    Dates after ``current_year``, by default the clock's, are taken for typos. An export may consist of many files,
+    each with its own column order. Unknown and absent headers of any file are reported, and refuse a strict load.
+    A file with no known header, or mostly unknown ones, always refuses it.
     """
 
+    @cache
+    def opened() -> list[tuple[DataFrame, list[Layout]]]:
+        return [source.read_named(spark, partial(export_names, headers=headers)) for source in (older, newer)]
+
     def inspect() -> list[str]:
-        remarks = []
-        for name, source, expected in zip(EXPORTS, (older, newer), (EXPORT_COLUMNS, SHARED_EXPORT_COLUMNS)):
-            export = bind_headers(source.scan(spark), headers)
-            unknown, absent = header_differences(export, expected)
-            if (unknown or absent) and not export.isEmpty():
-                remarks.append(f"{name} has the unknown headers {unknown} and lacks the columns {absent}")
-                if len(expected) - len(absent) < max(1, len(unknown)):
-                    raise LoadRefused("load_applicants", reason=f"this is no applicant export: {remarks[-1]}")
-        return remarks
+        # Each run looks at the files anew, and then extracts the very files that it has inspected.
+        opened.cache_clear()
+        exports = zip(EXPORTS, opened(), (EXPORT_COLUMNS, SHARED_EXPORT_COLUMNS))
+        return [remark for name, export, expected in exports for remark in _header_remarks(name, *export, expected)]
 
     def extract() -> DataFrame:
-        exports = [bind_headers(export.read_all(spark), headers) for export in (older, newer)]
-        return merge_exports(*exports, count_as=COPIES)
+        return merge_exports(*(rows for rows, _ in opened()), count_as=COPIES)
 
     def check(merged: DataFrame) -> DataFrame:
         return check_applicants(with_standard_courses(merged), current_year)

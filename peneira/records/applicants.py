@@ -113,10 +113,9 @@ def bind_headers(export: DataFrame, headers: Mapping[str, str] = APPLICANT_HEADE
     return rename_columns(export, {header: source_name(name) for header, name in headers.items()})
 
 
-def header_differences(export: DataFrame, expected: Sequence[str]) -> tuple[list[str], list[str]]:
-    """After ``bind_headers``: the headers after the row number that load into no column, and the absent columns."""
-    found = [name for name in export.columns[1:] if name != OVERLONG]
-    return [name for name in found if name not in EXPORT_COLUMNS], [name for name in expected if name not in found]
+def export_names(found: Sequence[str], headers: Mapping[str, str] = APPLICANT_HEADERS) -> list[str]:
+    """The column names for the raw headers of an export file, whose first column is its row number by any name."""
+    return ["row_no", *(source_name(headers[header]) if header in headers else header for header in found[1:])]
 
 
 def stack_exports(older: DataFrame, newer: DataFrame) -> DataFrame:

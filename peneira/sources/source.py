@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,25 @@ _TRIVIAL_BYTES = 64 << 10
 OVERLONG = "_overlong_record"
 OVERLONG_REASON = "more fields than the header"
 
+# Gives the column names for the headers of one file, so that differently headed columns can become one.
+Naming = Callable[[Sequence[str]], Sequence[str]]
+
+
+class Layout(NamedTuple):
+    """The ``columns`` that some files of an input share. ``has_records`` is None if only reading them would tell."""
+
+    columns: tuple[str, ...]
+    n_files: int | None = None
+    first_file: str | None = None
+    has_records: bool | None = None
+
+    def lacking(self, expected: Iterable[str]) -> list[str]:
+        return [name for name in expected if name not in self.columns]
+
+    @property
+    def where(self) -> str:
+        return f" in {self.n_files} file(s) such as {self.first_file}" if self.first_file else ""
+
 
 class MissingSource(FileNotFoundError):
     """The input does not exist, or is a folder without data files."""
@@ -34,7 +54,7 @@ class Source:
     schema: StructType | str | None = None
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        """Spark's plain reading of the input, which is enough to see its columns; or raise ``MissingSource``."""
+        """Spark's plain reading of the input; or raise ``MissingSource``."""
         reader = spark.read.format(self.format).options(**self.options)
         if self.schema is not None:
             reader = reader.schema(self.schema)
@@ -58,6 +78,12 @@ class Source:
         """``read`` for a job with a quarantine: a CSV source adds the column ``OVERLONG`` instead of failing."""
         return self.read(spark, spread)
 
+    def read_named(self, spark: SparkSession, naming: Naming) -> tuple[DataFrame, list[Layout]]:
+        """``read_all`` under the names that ``naming`` gives, with each layout that the input has."""
+        rows = self.read_all(spark)
+        names = list(naming(rows.columns))
+        return rows if names == rows.columns else rows.toDF(*names), [Layout(tuple(names))]
+
 
 def dealt_out(rows: DataFrame) -> DataFrame:
     """A scan of a few small files, spread over all cores; any other scan as it is."""

@@ -59,6 +59,28 @@ def test_exports_load_from_csv_files_with_raw_headers(spark, small_dir, folder,
     assert destination.quarantine.read().count() == report.n_rejected
 
 
+def test_an_export_in_files_of_different_column_orders_loads_as_one_file_does(spark, small_dir, folder, tmp_path):
+    headers = {source_name(name): header for header, name in APPLICANT_HEADERS.items()}
+    for name in EXPORTS:
+        (tmp_path / name).mkdir()
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        for number, (first, arrange) in enumerate({"": list, "n": sorted, "UF": reversed}.items()):
+            order = list(arrange(table.column_names[1:]))
+            with open(tmp_path / name / f"{number}.csv", "w", encoding="utf-8", newline="") as file:
+                records = ([row["row_no"], *map(row.get, order)] for row in table[number::3].to_pylist())
+                csv.writer(file).writerows([[first, *map(headers.get, order)], *records])
+
+    destination = Destination.under(folder)
+    load = applicant_load(spark, *(csv_source(f"{tmp_path}/{name}") for name in EXPORTS), current_year=2024)
+    assert load.replace(destination).remarks is None
+    assert_matches_sql(destination.target.read(), sql.APPLICANT_TABLE, small_dir)
+
+    header = ",".join(["n", *APPLICANT_HEADERS]).replace(",UF,", ",Estado,")
+    (tmp_path / EXPORTS[0] / "late.csv").write_text(f"{header}\n1,01/02/2000")
+    with pytest.raises(LoadRefused, match=r"\['Estado'\] and lacks the columns \['uf'\] in 1 file.*late.csv"):
+        load.replace(destination, strict=True)
+
+
 def _exports(spark, tmp_path, text):
     (tmp_path / "export.csv").write_text(text, newline="")
     return applicant_load(spark, *[csv_source(f"{tmp_path}/export.csv")] * 2)

@@ -1,11 +1,14 @@
 import csv
+import itertools
 import random
 
 import pytest
 
+from peneira.operators.inference import with_inferred_types
 from peneira.session import temporary_settings
 from peneira.sources.csv_files import csv_source
-from peneira.sources.source import Source
+from peneira.sources.csv_headers import HEAD_LINES, HeaderCatalogue
+from peneira.sources.source import MissingSource, Source
 from tests.support import assert_rows, plan_of
 
 
@@ -48,6 +51,46 @@ def test_csv_files_may_differ_in_their_line_ends(spark, tmp_path):
         assert_rows(read, rows)
 
 
+def test_each_csv_file_is_bound_by_its_own_header_and_differences_are_reported(spark, tmp_path, caplog):
+    files = {
+        "1.csv": "n,uf,city\n1,SP,Santos\n",
+        "2 [reordered].csv": '\ufeff\r\n"city",n,uf\r\nNatal,2,RN\r\nshort,3\r\n',
+        "3 narrow.csv": "uf,n\rBA,4\r",
+        "4 wide.csv": 'n,UF,"a,""b""",city,uf\n5,x,y,Recife,PE',
+        "5 no records.csv": "n,never\n\n",
+        "6 empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, newline="")
+    rows = with_inferred_types(csv_source(str(tmp_path)).read(spark))
+    assert rows.columns == ["n", "uf", "city", "UF_2", 'a,"b"', "never"]
+    plain = [(1, "SP", "Santos"), (2, "RN", "Natal"), (3, None, "short"), (4, "BA", None)]
+    assert_rows(rows, [*((*row, None, None, None) for row in plain), (5, "PE", "Recife", "x", "y", None)])
+    assert "lacks ['never'] in 1 file(s)" in caplog.text and caplog.text.count("lacks") == 5
+
+    report = HeaderCatalogue.of(spark, csv_source(str(tmp_path))).report()
+    assert_rows(report.where("file like '%narrow%'").drop("file"), [("uf,n", 1, ["city", "UF", 'a,"b"', "never"])])
+
+
+def test_many_distinct_headers_of_one_width_take_one_scan(spark, tmp_path):
+    for number, order in enumerate(itertools.permutations("abcd")):
+        (tmp_path / f"{number}.csv").write_text(f"{','.join(order)}\n{','.join(order).upper()}\n")
+    rows = csv_source(str(tmp_path)).read(spark)
+    assert_rows(rows, [tuple("ABCD")] * 24)
+    assert plan_of(rows).count("FileScan csv") <= 2 and "hashpartitioning" not in plan_of(rows)
+
+
+def test_headers_in_another_encoding_that_never_end_or_are_not_there(spark, tmp_path):
+    with pytest.raises(MissingSource):
+        csv_source(str(tmp_path)).read(spark)
+    (tmp_path / "old.csv").write_text("país;país\nsão;joão\n", encoding="latin-1")
+    rows = csv_source(str(tmp_path), encoding="ISO-8859-1", sep=";").read(spark)
+    assert rows.first().asDict() == {"país": "são", "país_2": "joão"}
+    (tmp_path / "old.csv").write_text('a,"b' + "\nmore" * HEAD_LINES)
+    with pytest.raises(Exception, match="no header ends"):
+        csv_source(str(tmp_path)).read(spark)
+
+
 def test_only_an_input_that_the_scan_cannot_divide_is_dealt_out(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for n_files in (1, cores):
