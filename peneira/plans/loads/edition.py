@@ -15,7 +15,7 @@ from peneira.operators.columns import apply_to_columns, text_columns, union_by_n
 from peneira.plans.loads.daily import loads_of_folder
 from peneira.plans.loads.runner import LOADED, Load
 from peneira.session import side_by_side
-from peneira.sinks.csv_files import Publication, read_written_csv, write_csv
+from peneira.sinks.csv_files import Publication, read_written_csv, upload_csv
 from peneira.sinks.destination import Destination
 from peneira.sinks.target import read_folders
 from peneira.storage import Location
@@ -38,7 +38,7 @@ def publish_edition(loads: Sequence[Load], publication: Publication) -> None:
             rows = read_written_csv(last_edition / load.job, load.schema)
         else:
             rows = read_folders(spark, [], load.schema)
-        write_csv(apply_to_columns(rows, empty_to_null, text_columns(rows)), edition / load.job)
+        upload_csv(apply_to_columns(rows, empty_to_null, text_columns(rows)), edition / load.job)
 
     publication.publish(lambda edition: side_by_side(spark, partial(write, edition), loads))
 

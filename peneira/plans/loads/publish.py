@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from peneira.functions.dates import format_date
 from peneira.functions.expressions import matches
 from peneira.operators.columns import small_table
 from peneira.records.applicants import loaded_applicants
-from peneira.sinks.csv_files import Publication, read_written_csv, write_csv
+from peneira.sinks.csv_files import Publication, read_written_csv, upload_csv
 from peneira.sources.raw_tables import read_exports
 from peneira.storage import Location
 from peneira.workspace import materialize, scratch
@@ -40,10 +42,10 @@ def publish_by_state(applicants: DataFrame, publication: Publication) -> DataFra
 
     def prepare(edition: Location) -> None:
         # Rebalancing gives a small state one file and still splits a large one over many tasks.
-        write_csv(rows.hint("rebalance", "state"), edition, partition_by=["state"])
+        upload_csv(rows.hint("rebalance", "state"), edition, partition_by=["state"])
         if _manifest(read_written_csv(edition, rows.schema)) != manifest:
             raise RuntimeError(f"the files in {edition.uri} disagree with their manifest and were not published")
-        edition.create_json(MANIFEST, manifest)
+        (edition / MANIFEST).create(json.dumps(manifest).encode())
 
     publication.publish(prepare)
     return small_table(applicants.sparkSession, (publication.current / MANIFEST).read_json(), _MANIFEST_COLUMNS)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from peneira.functions.expressions import as_text, column
+from peneira.sinks.objects import MANIFEST, read_objects, upload_lines
 from peneira.sources.csv_files import CSV_READ_OPTIONS
 from peneira.sources.source import Source
 from peneira.storage import Location
@@ -34,8 +39,38 @@ def write_csv(rows: DataFrame, folder: Location, partition_by: Sequence[str] = (
     rows.write.options(**_WRITE_OPTIONS, **_FORMATS).partitionBy(*partition_by).csv(folder.uri)
 
 
+def _subfolder(name: str) -> Column:
+    """Spark's name for the folder of a column's value."""
+    escaped = F.replace(F.url_encode(F.nullif(as_text(name), F.lit(""))), F.lit("+"), F.lit("%20"))
+    value = F.coalesce(F.replace(escaped, F.lit("*"), F.lit("%2A")), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    return F.concat(F.lit(f"{name}="), value, F.lit("/"))
+
+
+def upload_csv(
+    rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), header: Sequence[str] | None = None
+) -> None:
+    """Write the files of ``write_csv`` without a rename, by ``upload_lines``. ``header`` replaces the column names."""
+    names = [name for name in rows.columns if name not in partition_by]
+    header, header_line = list(header or names), io.StringIO()
+    csv.writer(header_line).writerow(header)
+    line = F.to_csv(F.struct(*map(column, names)), _WRITE_OPTIONS | _FORMATS)
+    if len(names) == 1:
+        # A record of one null would be an empty line, which readers skip.
+        line = F.when(column(names[0]).isNull(), '""').otherwise(line)
+    subfolder = [F.concat(*map(_subfolder, partition_by)).alias("subfolder")] if partition_by else []
+    first_line = header_line.getvalue().removesuffix("\r\n") + "\n"
+    upload_lines(rows.select(line.alias("line"), *subfolder), folder, ".csv", first_line, columns=header)
+
+
+def published_header(folder: Location) -> list[str]:
+    """The header of the files that ``upload_csv`` wrote."""
+    return (folder / MANIFEST).read_json()["columns"]
+
+
 def read_written_csv(folder: Location, schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote. Empty text comes back as null."""
+    """Read back what ``write_csv`` or ``upload_csv`` wrote. Empty text comes back as null."""
+    if (folder / MANIFEST).exists():
+        return read_objects(folder, "csv", schema, CSV_READ_OPTIONS | _FORMATS)
     return Source(folder.uri, "csv", CSV_READ_OPTIONS | _FORMATS, schema).read(folder.spark)
 
 
@@ -43,9 +78,10 @@ def read_written_csv(folder: Location, schema: StructType) -> DataFrame:
 class Publication:
     """Files for outside readers, who always find one complete edition, even on a store that cannot rename.
 
-    Each edition is written to its own folder, ``<location>/editions/<name>``, and never moved. It is committed by
-    creating the empty file ``<location>/published/<name>``, which either happens or does not. A reader takes the
-    greatest name in ``published``. There is one publisher at a time.
+    Each edition is uploaded to its own folder, ``<location>/editions/<name>``, and no file is ever moved. It is
+    committed by creating the empty file ``<location>/published/<name>``, which either happens or does not. A reader
+    takes the greatest name in ``published``, and there the files that ``_objects.json`` lists. There is one
+    publisher at a time.
     """
 
     location: Location
@@ -75,7 +111,7 @@ class Publication:
 
     def publish_csv(self, rows: DataFrame) -> None:
         """Make ``rows`` the current edition."""
-        self.publish(lambda edition: write_csv(rows, edition))
+        self.publish(lambda edition: upload_csv(rows, edition))
 
     def stale_editions(self) -> list[Location]:
         """The unfinished editions, and all but the last two, since a reader may still be on the one before."""
