@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from peneira.operators.columns import union_by_name
 from peneira.operators.grouping import latest_by_key
 from peneira.operators.ordered import OrderedGroups, as_of_join, following, previous, total_before
+from peneira.operators.sizes import estimated_bytes
 from peneira.operators.skew import lookup
 from peneira.records.changes import CHANGE_ORDER, STUDENT, is_delete, usable_changes
 from peneira.records.collections import sheet_claims
-from peneira.sinks.keyed_table import Buckets, KeyedTable
+from peneira.sinks.indexed_table import IndexedTable
+from peneira.sinks.keyed_table import KeyedTable
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.sources.raw_tables import read_raw
@@ -53,23 +55,26 @@ class StatusHistory:
     def merge(self, changes: DataFrame, batch: Batch) -> None:
         """Take in a batch of the feed, and derive again the periods of just the students that it names.
 
-        Both tables are divided into buckets by student, and only the buckets of those students are read or written.
+        Both tables are indexed by student. The log only gains files, and of the periods only the files that hold
+        those students are rewritten.
         """
         if self.periods.holds(batch):
             return
         arrived = materialize(usable_changes(changes).select(STUDENT, *CHANGE_ORDER, "op", *STATUSES))
-        change_log = KeyedTable(ParquetTable(self.folder / "changes"), [STUDENT, *CHANGE_ORDER], ["op"], [STUDENT])
-        nearby_changes = change_log.table.read(change_log.merge_stored(arrived, batch))
+        change_log = KeyedTable(ParquetTable(self.folder / "changes"), [STUDENT, *CHANGE_ORDER], ["op"])
+        change_log.merge_stored(arrived, batch)
 
         named = arrived.select(STUDENT).distinct().withColumn("named", F.lit(True))
-        their_changes = lookup(nearby_changes, named, [STUDENT], spread_by=["change_id"]).where("named")
-        corrected = status_periods(materialize(their_changes))
+        nearby_changes = lookup(change_log.read_around(arrived), named, [STUDENT], spread_by=["change_id"])
+        corrected = status_periods(materialize(nearby_changes.where("named")))
         self.periods.create(corrected.schema)
-        n_buckets = change_log.buckets().count
-        buckets = Buckets.of(self.periods, [STUDENT], n_buckets).resized(n_buckets)
-        touched = buckets.touched_by(arrived)
-        others = lookup(self.periods.read(touched), named, [STUDENT], spread_by=["period_no"]).where("named is null")
-        buckets.replace(touched, union_by_name(corrected, others.drop("named")), batch)
+        files = IndexedTable(self.periods, [STUDENT, "period_no"])
+        known = self.periods.read(outdated := files.holding(arrived))
+        others = lookup(known, named, [STUDENT], spread_by=["period_no"]).where("named is null").drop("named")
+        n_bytes = estimated_bytes(known) + estimated_bytes(arrived)
+        files.replace(outdated, files.in_ranges(union_by_name(corrected, others), n_bytes), batch)
+        for table in (change_log.files, files):
+            table.tidy()
 
 
 def student_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

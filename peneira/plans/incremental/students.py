@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from peneira.operators.columns import add_null_column, select_ordered
 from peneira.records.changes import CHANGE_ORDER, STUDENT, ignored_changes, is_delete, usable_changes
 from peneira.records.collections import STUDENTS
 from peneira.sinks.destination import Destination
+from peneira.sinks.indexed_table import FILE
 from peneira.sinks.keyed_table import KeyedTable
 from peneira.sinks.staging import stage_checked
 from peneira.sinks.target import Batch
@@ -36,6 +37,7 @@ def merge_student_documents(documents: DataFrame, destination: Destination, batc
     rows = select_ordered(staged.accepted.read(), (*STUDENTS.schema.names, ID)).withColumnRenamed(ID, "source_id")
     destination.quarantine.append(staged.rejected, batch)
     current_students(destination).merge_stored(rows, batch)
+    current_students(destination).files.tidy()
 
 
 def upsert_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,18 +70,24 @@ class StudentStates:
         )
         self._merge(as_changes, batch)
 
-    def merge_changes(self, changes: DataFrame, batch: Batch) -> list[str]:
-        """Apply a batch of the feed, quarantine the changes that cannot be applied, and give the buckets touched."""
+    def merge_changes(self, changes: DataFrame, batch: Batch) -> None:
+        """Apply a batch of the feed, and quarantine the changes that cannot be applied."""
         self.destination.quarantine.append(ignored_changes(changes), batch)
-        return self._merge(add_null_column(usable_changes(changes), ID), batch)
+        self._merge(add_null_column(usable_changes(changes), ID), batch)
 
-    def read(self, buckets: Iterable[str] | None = None) -> DataFrame:
-        """The students who are not deleted: all, or those of some buckets."""
-        return self.last_changes.table.read(buckets).where(~is_delete()).select(STUDENT, *_TRACKED, "cep", "changed_at")
+    def read(self) -> DataFrame:
+        """The students who are not deleted."""
+        return self.read_files(self.destination.target.part_names()).drop(FILE)
 
-    def _merge(self, changes: DataFrame, batch: Batch) -> list[str]:
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """Those of them that these files of the table hold, each with its file's name."""
+        states = self.last_changes.files.read(names).where(~is_delete())
+        return states.select(STUDENT, *_TRACKED, "cep", "changed_at", FILE)
+
+    def _merge(self, changes: DataFrame, batch: Batch) -> None:
         postal_code = strip_id_punctuation("cep").alias("cep")
-        return self.last_changes.merge(changes.select(STUDENT, *_TRACKED, postal_code, "op", *CHANGE_ORDER, ID), batch)
+        self.last_changes.merge(changes.select(STUDENT, *_TRACKED, postal_code, "op", *CHANGE_ORDER, ID), batch)
+        self.last_changes.files.tidy()
 
 
 def apply_student_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ A table has one writer at a time, and any number of readers. ``table.replace(tab
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -30,6 +30,7 @@ class _Version:
     schema: dict | None = None
     parts: dict[str, str] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
+    index: dict[str, dict] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.writer, -1) >= batch.number
@@ -53,12 +54,20 @@ class ParquetTable:
         return self._latest().holds(batch)
 
     def current_folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, for readers other than this library."""
+        """The Parquet folders or single files that make up the table now, for readers other than this library."""
         return [(self.location / folder).uri for folder in self._latest().parts.values()]
 
     def part_names(self) -> list[str]:
         return list(self._latest().parts)
 
+    def index(self) -> dict[str, dict | None]:
+        """For each part, what ``swap_files`` was told about it; None for the other parts."""
+        version = self._latest()
+        return {name: version.index.get(name) for name in version.parts}
+
+    def schema(self) -> StructType:
+        return self.read(()).schema
+
     def new_folder(self) -> Location:
         """An unused folder within the table. What is written there is no part of it until a write says so."""
         return (self.location / "data").fresh("rows")
@@ -108,6 +117,16 @@ class ParquetTable:
         written = {name.partition("=")[2]: (folder / name).relative_to(self.location) for name in folder.names()}
         self._commit(version, schema, {**version.parts, **dict.fromkeys(names), **written}, batch)
 
+    def swap_files(
+        self, names: Iterable[str], folder: Location, files: Mapping[str, dict], schema: StructType, batch: Batch | None
+    ) -> None:
+        """Put these ``files`` of a ``new_folder``, each a part with its index entry, in place of ``names``."""
+        version = self._latest()
+        if not version.holds(batch):
+            added = {name: (folder / name).relative_to(self.location) for name in files}
+            parts = {**version.parts, **dict.fromkeys(names), **added}
+            self._commit(replace(version, index={**version.index, **files}), _widened(version, schema), parts, batch)
+
     def discard_superseded(self) -> list[Location]:
         """Remove the folders that this process wrote and the table no longer uses; give those of other processes."""
         data, in_use = self.location / "data", {folder.split("/")[1] for folder in self._latest().parts.values()}
@@ -130,6 +149,7 @@ class ParquetTable:
             schema=schema.jsonValue(),
             parts={name: folder for name, folder in parts.items() if folder},
             last_batches={**last.last_batches, **dict([batch] if batch else [])},
+            index={name: entry for name, entry in last.index.items() if parts.get(name)},
         )
         (self.location / "versions").create_json(_file_name(version.number), asdict(version))
 

@@ -49,9 +49,8 @@ class MatchedGrades:
     @property
     def _matches(self) -> KeyedTable:
         # A match to a newer student document beats one to an older document, and any match beats none.
-        # A sheet's grades share a bucket, but are merged by their own ids, so a huge sheet spreads over all tasks.
-        table = ParquetTable(self.folder / "matches")
-        return KeyedTable(table, ["source_id", "IdNotas"], ["claim_id"], bucket_by=["IdNotas"])
+        # A sheet's grades lie together, and a huge sheet spans many files.
+        return KeyedTable(ParquetTable(self.folder / "matches"), ["IdNotas", "source_id"], ["claim_id"])
 
     def read(self) -> DataFrame:
         """One row per grade, which is ``waiting`` while no student has claimed its sheet."""
@@ -72,13 +71,14 @@ class MatchedGrades:
     def _merge(self, arrivals: DataFrame, batch: Batch) -> None:
         """Match the batch's grades to their owners, and the stored grades of the sheets that changed hands anew.
 
-        Only the buckets of the batch's own sheets are read. The owners are written last, so a batch that is
-        repeated after a stop finds the same sheets changed.
+        New grades go to new files, and only the files of those sheets are rewritten. The owners are written last, so
+        a batch that is repeated after a stop finds the same sheets changed.
         """
         with cached(arrivals):
             self.quarantine.append(rejected(arrivals), batch)
             claims = arrivals.where("claim_id is not null").select(*_OWNER, F.lit(False).alias("is_known"))
-            known = self._owners.read_around(arrivals).withColumn("is_known", F.lit(True))
+            nearby = self._owners.read_around(arrivals).withColumn("is_known", F.lit(True))
+            known = nearby.join(arrivals.select("IdNotas").distinct(), "IdNotas", "left_semi")
             owners = materialize(latest_by_key(union_by_name(known, claims), ["IdNotas"], ["claim_id", "is_known"]))
             changed = owners.where("not is_known").select(_OWNER)
 
@@ -88,6 +88,8 @@ class MatchedGrades:
             corrected = lookup(stored, changed, ["IdNotas"], spread_by=["source_id"]).where("claim_id is not null")
             self._matches.merge(union_by_name(matched, corrected), batch)
             self._owners.merge_stored(changed, batch)
+        for table in (self._matches, self._owners):
+            table.files.tidy()
 
 
 def stream_match_grades_to_students(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from peneira.plans.incremental.students import StudentStates
 from peneira.records.collections import GRADES, with_storage_time
 from peneira.session import temporary_settings
 from peneira.sinks.destination import Destination
+from peneira.sinks.indexed_table import FILE
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.sources.raw_tables import raw_source
@@ -76,17 +77,17 @@ def start_headcount_stream(
 ) -> StreamingQuery:
     """Keep each student's last change in ``students``, and their ``headcount`` in ``figures``.
 
-    A latest time cannot be taken back when its student leaves the group. So a partial count is kept for each bucket
-    of students; a batch counts its own buckets afresh, and the figures are the sum of the partial counts.
+    A latest time cannot be taken back when its student leaves the group. So a partial count is kept for each file
+    of students. Files never change, so a batch counts only its new ones, and the figures are the sum of all counts.
     """
-    states, partial_counts = StudentStates(students), ParquetTable(figures.location / "by_bucket")
+    states, partial_counts = StudentStates(students), ParquetTable(figures.location / "by_file")
     figures.create(headcount(changes).schema)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        touched = states.merge_changes(arrived, batch)
-        outdated = {*touched} | {*students.target.part_names()} ^ {*partial_counts.part_names()}
-        bucket = states.last_changes.buckets().name.alias("bucket")
-        partial_counts.replace_parts(headcount(states.read(outdated), bucket), "bucket", outdated, batch)
+        states.merge_changes(arrived, batch)
+        stored, counted = set(students.target.part_names()), set(partial_counts.part_names())
+        new_counts = headcount(states.read_files(stored - counted), column(FILE))
+        partial_counts.replace_parts(new_counts, FILE, counted - stored, batch)
         totals = F.sum("n_students").alias("n_students"), F.max("last_changed_at").alias("last_changed_at")
         figures.replace(partial_counts.read().groupBy(*_GROUP).agg(*totals), batch)
 

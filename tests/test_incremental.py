@@ -14,8 +14,8 @@ from peneira.records.collections import GRADES
 from peneira.schemas import EDUCATION_RELATIONAL
 from peneira.session import temporary_settings
 from peneira.sinks.destination import Destination
+from peneira.sinks.indexed_table import FILE_BYTES_SETTING
 from peneira.sinks.jdbc_table import JdbcTable
-from peneira.sinks.keyed_table import BUCKET_BYTES_SETTING, MIN_BUCKETS
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.sources.raw_tables import read_exports, read_raw
@@ -52,28 +52,31 @@ def test_late_changes_correct_the_stored_periods(spark, odd_dir, folder, as_if_l
     assert_matches_sql(history.periods.read(), sql.STATUS_PERIODS, odd_dir)
 
 
-def test_one_late_change_touches_only_its_students_bucket_of_the_history(spark, folder, monkeypatch):
+def test_one_late_change_touches_only_its_students_file_of_the_history(spark, folder, monkeypatch):
     def change(number, student, day, status):
         at = dt.datetime(2024, 1, day)
         return dict(change_id=number, id_estudante=student, op="update", changed_at=at, status_no_bootcamp=status)
 
     history = StatusHistory(folder)
-    history.merge(raw_frame(spark, "student_changes", [change(n, f"S{n}", 9, "new") for n in range(50)]), Batch("a"))
+    changes = raw_frame(spark, "student_changes", [change(n, f"S{n}", 9, "new") for n in range(50)])
+    with temporary_settings(spark, {FILE_BYTES_SETTING: "300"}):
+        history.merge(changes.coalesce(1), Batch("a"))
     before, parts_read = set(history.periods.current_folders()), watch_reads(monkeypatch)
     history.merge(raw_frame(spark, "student_changes", [change(50, "S7", 2, "old")]), Batch("b"))
-    assert [len(parts) for parts in parts_read.values()] == [1, 1]
-    assert len(before - set(history.periods.current_folders())) == 1
+    # Of the log, the file with the student's first change is read, and the new one with just the late change.
+    assert [len(parts_read[(folder / name).uri]) for name in ("changes", "periods")] == [2, 1]
+    assert len(before) > 4 and len(before - set(history.periods.current_folders())) == 1
     periods = history.periods.read().selectExpr("id_estudante", "period_no", "status_no_bootcamp", "day(valid_to)")
     assert_rows(periods, [("S7", 1, "old", 9), *((f"S{n}", 1 + (n == 7), "new", None) for n in range(50))])
 
 
-def test_the_history_stays_whole_when_its_tables_outgrow_their_buckets(spark, odd_dir, folder):
+def test_the_history_stays_whole_when_its_tables_spread_over_many_files(spark, odd_dir, folder):
     history = StatusHistory(folder)
     first, second = split_into_batches(read_raw(spark, odd_dir, "student_changes"), "change_id")
     history.merge(first, Batch("feed", 0))
-    with temporary_settings(spark, {BUCKET_BYTES_SETTING: "800"}):
+    with temporary_settings(spark, {FILE_BYTES_SETTING: "800"}):
         history.merge(second, Batch("feed", 1))
-    assert len(history.periods.part_names()) > MIN_BUCKETS
+    assert len(history.periods.part_names()) > 8
     assert_matches_sql(history.periods.read(), sql.STATUS_PERIODS, odd_dir)
 
 

@@ -8,9 +8,9 @@ import pytest
 from peneira import workspace
 from peneira.session import temporary_settings
 from peneira.sinks.connector_table import ConnectorTable
-from peneira.sinks.csv_files import Publication, read_written_csv, write_csv
+from peneira.sinks.csv_files import Publication, read_written_csv, upload_csv, write_csv
 from peneira.sinks.jdbc_table import JdbcTable
-from peneira.sinks.keyed_table import BUCKET_BYTES_SETTING, MIN_BUCKETS, KeyedTable
+from peneira.sinks.keyed_table import KeyedTable
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.storage import Location
@@ -60,60 +60,21 @@ def test_a_keyed_table_stores_just_the_latest_row_in_any_order_of_batches(spark,
     assert_rows(spark.read.parquet(*table.table.current_folders()), [("a", 2, None), ("b", 3, "y")])
 
 
-def test_a_one_row_batch_reads_and_rewrites_only_its_own_bucket(spark, folder, monkeypatch):
-    table = KeyedTable(ParquetTable(folder), ["id"], ["at"])
-    table.merge(spark.range(10_000).selectExpr("0 as at", "id"))
-    table.rebucket(20)
-    before, parts_read = set(table.table.current_folders()), watch_reads(monkeypatch)
-    table.merge(frame(spark, "at int, id bigint", [(1, 77)]))
-    assert len(before) == 20 and len(before - set(table.table.current_folders())) == 1
-    assert len(parts_read[folder.uri]) == 1
-    assert_rows(spark.read.parquet(*table.table.current_folders()), [(int(key == 77), key) for key in range(10_000)])
-
-
-def test_a_keyed_table_that_starts_small_gets_more_buckets_as_it_grows(spark, folder):
-    table = KeyedTable(ParquetTable(folder), ["id"], ["at"])
-
-    def rows(at, n_keys):
-        return spark.range(n_keys).selectExpr("id", f"{at} as at", "sha2(string(id), 512) as filling")
-
-    with temporary_settings(spark, {BUCKET_BYTES_SETTING: "50000"}):
-        table.merge(rows(0, 1), Batch("feed", 0))
-        table.merge(rows(1, 10_000), Batch("feed", 1))
-        assert table.buckets().count == MIN_BUCKETS
-        touched = table.merge(rows(2, 1), Batch("feed", 2))
-        assert table.buckets().count > 2 * MIN_BUCKETS and set(touched) < set(table.table.part_names())
-
-        before = set(table.table.current_folders())
-        assert table.merge(rows(9, 1), Batch("feed", 2)) == touched
-        table.merge(rows(3, 1), Batch("feed", 3))
-        assert len(before - set(table.table.current_folders())) == 1
-    stored = spark.read.parquet(*table.table.current_folders())
-    assert_rows(stored.select("id", "at"), [(key, 1 if key else 3) for key in range(10_000)])
-
-
-def test_one_overfull_bucket_does_not_divide_the_table_anew(spark, folder):
-    table = KeyedTable(ParquetTable(folder), ["sheet", "id"], ["at"], bucket_by=["sheet"])
-    rows = spark.range(2_000).selectExpr("'hot' as sheet", "id", "0 as at", "sha2(string(id), 512) as filling")
-    with temporary_settings(spark, {BUCKET_BYTES_SETTING: "50000"}):
-        table.merge(rows)
-        table.merge(rows.where("id = 0"))
-    assert table.buckets().count == MIN_BUCKETS and table.read().count() == 2_000
-
-
-def test_csv_reads_back_unchanged(spark, folder):
+@pytest.mark.parametrize("write", [write_csv, upload_csv])
+def test_csv_reads_back_unchanged(spark, folder, write):
     chance = random.Random(1)
     pieces = [",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "'", "é", "🙂", "\xa0", "\ufeff", "null"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(4))) or None for _ in range(9_000)]
     rows = itertools.batched(texts, 3)
     written = frame(spark, "a string, b string, c string", [*rows, ("a", "b", "c"), ("x" * 100_000, None, None)])
-    write_csv(written, folder / "csv")
+    write(written, folder / "csv")
     assert_rows(read_written_csv(folder / "csv", written.schema), written.collect())
 
 
-def test_csv_has_plain_dates_and_times(spark, folder, tmp_path):
+@pytest.mark.parametrize("write", [write_csv, upload_csv])
+def test_csv_has_plain_dates_and_times(spark, folder, tmp_path, write):
     row = (dt.date(1700, 1, 2), dt.datetime(2024, 3, 5, 14, 30), None)
-    write_csv(frame(spark, "day date, at timestamp_ntz, nothing string", [row]), folder / "csv")
+    write(frame(spark, "day date, at timestamp_ntz, nothing string", [row]), folder / "csv")
     [written] = (tmp_path / "csv").glob("*.csv")
     assert written.read_text() == "day,at,nothing\n1700-01-02,2024-03-05 14:30:00,\n"
 

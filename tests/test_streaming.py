@@ -7,7 +7,7 @@ import pytest
 
 from peneira.session import temporary_settings
 from peneira.sinks.destination import Destination
-from peneira.sinks.keyed_table import BUCKET_BYTES_SETTING, MIN_BUCKETS
+from peneira.sinks.indexed_table import FILE_BYTES_SETTING
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sources.raw_tables import RAW_SCHEMAS, read_raw
 from peneira.sources.source import Source
@@ -84,17 +84,17 @@ def test_headcount(odd_dir, folder, run_with_a_stop):
     assert_matches_sql(figures.read(), sql.HEADCOUNT, odd_dir)
 
 
-def test_headcount_when_the_students_outgrow_their_buckets(spark, odd_dir, folder, run_with_a_stop):
+def test_headcount_when_the_students_spread_over_many_files(spark, odd_dir, folder, run_with_a_stop):
     figures, students = ParquetTable(folder / "figures"), Destination.under(folder)
 
     def start_query(changes):
-        with temporary_settings(spark, {BUCKET_BYTES_SETTING: "1000"} if students.target.exists() else {}):
+        with temporary_settings(spark, {FILE_BYTES_SETTING: "1000"} if students.target.exists() else {}):
             query = start_headcount_stream(changes, students, figures, folder / "checkpoint")
             query.awaitTermination()
         return query
 
     run_with_a_stop(start_query, ["student_changes"], "table")
-    assert len(students.target.part_names()) > MIN_BUCKETS
+    assert len(students.target.part_names()) > 8
     assert_matches_sql(figures.read(), sql.HEADCOUNT, odd_dir)
 
 
@@ -115,7 +115,7 @@ def test_a_replay_has_several_batches_that_hold_every_row_once(spark, folder, n_
     assert sorted(sum(batches, [])) == [(number,) for number in range(100)]
 
 
-def test_a_micro_batch_without_students_reads_only_the_buckets_of_its_grades(
+def test_a_micro_batch_without_students_reads_one_file_of_each_table_and_rewrites_none(
     spark, medium_dir, folder, tmp_path, monkeypatch
 ):
     matched, tables = MatchedGrades(folder), ("grades", "students")
@@ -124,22 +124,28 @@ def test_a_micro_batch_without_students_reads_only_the_buckets_of_its_grades(
         (tmp_path / name).mkdir()
         pq.write_table(rows, tmp_path / name / "first.parquet")
     streams = [read_stream(spark, Source(str(tmp_path / name), schema=RAW_SCHEMAS[name])) for name in tables]
-    matched.start(*streams).awaitTermination()
+    with temporary_settings(spark, {FILE_BYTES_SETTING: "15000"}):
+        matched.start(*streams).awaitTermination()
 
-    parts_read = watch_reads(monkeypatch)
+    stored = [ParquetTable(folder / name) for name in ("matches", "owners")]
+    before, parts_read = [set(table.part_names()) for table in stored], watch_reads(monkeypatch)
     pq.write_table(grades[:1], tmp_path / "grades" / "second.parquet")
-    matched.start(*streams).awaitTermination()
-    assert [len(parts_read[(folder / name).uri]) for name in ("matches", "owners")] == [1, 1]
+    with temporary_settings(spark, {FILE_BYTES_SETTING: "15000"}):
+        matched.start(*streams).awaitTermination()
+    assert [len(parts_read[table.location.uri]) for table in stored] == [1, 1]
+    assert all(len(files) > 1 and files <= set(table.part_names()) for files, table in zip(before, stored))
     assert_matches_sql(matched.read(), sql.MATCHED_GRADES, medium_dir)
 
 
-def test_one_change_recounts_only_its_own_bucket_of_students(spark, medium_dir, folder, tmp_path, monkeypatch):
+def test_one_change_recounts_only_its_own_file_of_students(spark, medium_dir, folder, tmp_path, monkeypatch):
     changes, figures = pq.read_table(f"{medium_dir}/student_changes.parquet"), ParquetTable(folder / "figures")
     (tmp_path / "feed").mkdir()
     feed = read_stream(spark, Source(str(tmp_path / "feed"), schema=RAW_SCHEMAS["student_changes"]))
     for number, rows in enumerate((changes[:-1], changes[-1:])):
         parts_read = watch_reads(monkeypatch)
         pq.write_table(rows, tmp_path / "feed" / f"{number}.parquet")
-        start_headcount_stream(feed, Destination.under(folder), figures, folder / "checkpoint").awaitTermination()
-    assert len(parts_read[(folder / "table").uri]) <= 1
+        before = set(ParquetTable(folder / "table").part_names())
+        with temporary_settings(spark, {} if before else {FILE_BYTES_SETTING: "8000"}):
+            start_headcount_stream(feed, Destination.under(folder), figures, folder / "checkpoint").awaitTermination()
+    assert len(before) > 4 and len(parts_read[(folder / "table").uri] & before) <= 1
     assert_matches_sql(figures.read(), sql.HEADCOUNT, medium_dir)
