@@ -1,57 +1,41 @@
 """Finding the applicant behind a student without using the tax id.
 
-A student is compared with every applicant who shares one of the ``SEARCH_KEYS`` with them, however many do. To see
-whom further traits single out, a block of more than ``BLOCK_SIZE`` applicants is split by each of them in turn, in a
-way that tolerates a typo, and so on while it stays crowded. A trait may be null or badly mistyped, so the student
-meets the rest of the block too. That takes time quadratic in the block, in tiles and with no pair written down.
+A logistic model learns from students whose tax id is valid how much each kind of evidence counts. Every student is
+then linked to the best-scoring of all the applicants who share a search key with them, however many do.
+``link_search`` finds that one from bounds on the score, with few comparisons.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.functions.dates import utc_day
-from peneira.functions.expressions import column, let
+from peneira.functions.expressions import column
 from peneira.functions.identifiers import email_address, tax_id_verdict
 from peneira.functions.missing import empty_to_null
 from peneira.functions.text import fold
 from peneira.operators.columns import cleaned, union_by_name
-from peneira.operators.sizes import shuffle_partitions
+from peneira.operators.grouping import top_per_group
 from peneira.operators.skew import lookup
-from peneira.plans.models.training import LinearModel, ModelStore, held_out
+from peneira.plans.models.link_search import EVIDENCE, LinkSearch, search_keys, with_evidence
+from peneira.plans.models.training import SCORE_DECIMALS, LinearModel, ModelStore, held_out
 from peneira.plans.reports.selection import read_applications
 from peneira.records.collections import STUDENTS
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sources.raw_tables import read_raw
 from peneira.workspace import materialize, scratch
 
-SEARCH_KEYS = (
-    ("email",),
-    ("name",),
-    ("birthday", "first_name"),
-    ("birthday", "last_name"),
-    ("birthday", "mailbox"),
-    ("birthday", "name"),
-    ("first_name", "mailbox"),
-    ("city", "first_name", "last_name"),
-    ("birthday", "name", "city", "mailbox"),
-)
-BLOCK_SIZE = 16
-# A crowded block is dealt out to tasks in tiles of about this many students by this many applicants.
-TILE_SIZE = 256
-SPLITTING_TRAITS = ("birthday", "name", "city", "mailbox")
-# Splitting looks at this many characters of a text. Texts that differ only after them simply stay together.
-SPLITTING_LENGTH = 24
-# Every student is also compared with one of this many arbitrary strangers, so that the model always sees mismatches.
+# The model is fitted on each labelled student's pairs with at most this many arbitrary applicants of each block.
+TRAINING_PAIRS_PER_BLOCK = 8
+# It also sees each of them with one of this many arbitrary strangers, so that there are always mismatches.
 LOTS = 16
-MIN_CONFIDENCE = 0.5
-# Texts this many edits apart are as unlike as any.
-UNRELATED_DISTANCE = 8
-_EVIDENCE = ("name_likeness", "same_first_name", "same_birthday", "city_likeness", "same_mailbox", "exclusivity")
-MATCH_MODEL = LinearModel(_EVIDENCE, categories=(), label="is_match", binary=True)
+# The model's weights are used as whole multiples of this part of a unit of log-odds.
+SCORE_SCALE = 10_000
+MATCH_MODEL = LinearModel(EVIDENCE, categories=(), label="is_match", binary=True)
 
 
 def _profile(name: str, born: Column, city: str, email: str) -> Column:
@@ -64,149 +48,55 @@ def _profile(name: str, born: Column, city: str, email: str) -> Column:
     return F.struct(*traits)
 
 
-def _traits(profile: Column) -> dict[str, Column]:
-    return {
-        **{name: profile[name] for name in ("name", "birthday", "city", "email")},
-        "first_name": F.substring_index(profile["name"], " ", 1),
-        "last_name": F.substring_index(profile["name"], " ", -1),
-        "mailbox": F.substring_index(profile["email"], "@", 1),
-    }
-
-
-def _blocks(people: DataFrame, profile: str, *ids: str) -> DataFrame:
-    """A row for each of the ``SEARCH_KEYS`` whose traits are all known: its ``block``, and the ``unused`` traits."""
-    traits = {name: trait.cast("string") for name, trait in _traits(column(profile)).items()}
-
-    def block(names: Sequence[str]) -> Column:
-        text = F.concat(F.lit("+".join(names)), *(F.concat(F.lit("|"), traits[name]) for name in names))
-        covered = {*names, "mailbox"} if "email" in names else names
-        unused = [F.concat(F.lit(f"{name}|"), traits[name]) for name in SPLITTING_TRAITS if name not in covered]
-        known = F.array_compact(F.array(*unused).cast("array<string>"))
-        return F.when(text.isNotNull(), F.struct(F.xxhash64(text).alias("block"), known.alias("unused")))
-
-    return people.select(*ids, F.inline(F.array_compact(F.array(*map(block, SEARCH_KEYS)))))
-
-
-def _split(members: DataFrame) -> DataFrame:
-    """Move each member into the finer blocks of each unused trait.
-
-    A text counts both whole and with any one character left out, so two texts one typo apart share a block.
-    """
-    by_trait = members.withColumn("trait", F.explode("unused"))
-    name = F.substring_index("trait", "|", 1)
-
-    def spellings(text: Column) -> Column:
-        gaps = F.sequence(F.lit(1), F.least(F.length(text), F.lit(SPLITTING_LENGTH)) + 1)
-        return F.transform(gaps, lambda gap: F.left(F.overlay(text, F.lit(""), gap, 1), F.lit(SPLITTING_LENGTH)))
-
-    value = F.substr("trait", F.length(name) + 2)
-    forms = F.when(name == "birthday", F.array(value)).otherwise(let(value, spellings))
-    # Combining by exclusive or makes a block the same in whichever order its traits were added.
-    finer = {
-        "block": column("block").bitwiseXOR(F.xxhash64(name, "form")),
-        "unused": F.array_remove("unused", column("trait")),
-    }
-    return by_trait.withColumn("form", F.explode(forms)).withColumns(finer).select(*members.columns).distinct()
-
-
-def _is_crowded() -> Column:
-    """Whether the members of a block are many, and not all one person."""
-    person = column("person_no").cast("bigint")
-    return (F.count("*") > BLOCK_SIZE) & F.coalesce(F.min(person) != F.max(person), F.lit(True))
-
-
-def _leads(students: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Each student with the profiles of their blocks. ``exclusivity`` is 1 if a block had no other person in it."""
-    searches = materialize(_blocks(students, "student", "IdEstudante"))
-    members = materialize(_blocks(applicants, "applicant", "profile_id", "person_no"))
-    strangers = applicants.groupBy(F.pmod("profile_id", LOTS).alias("lot")).agg(F.min("profile_id").alias("profile_id"))
-    drawn = students.select("IdEstudante", F.pmod(F.xxhash64("IdEstudante"), LOTS).alias("lot"))
-    found = [drawn.join(F.broadcast(strangers), "lot").withColumn("exclusive", F.lit(False))]
-
-    person = column("person_no").cast("bigint")
-    facts = _is_crowded().alias("crowded"), (F.min(person) == F.max(person)).alias("exclusive")
-    can_split = column("crowded") & (F.size("unused") > 0)
-    while True:
-        blocks = materialize(members.groupBy("block").agg(*facts))
-        placed = materialize(lookup(searches, blocks, ["block"], ["IdEstudante"]).where("crowded is not null"))
-        settled = placed.where(~can_split).select("IdEstudante", "block", "exclusive")
-        # The members are the salted side: a block that cannot be split may hold any number of them.
-        met = lookup(members.select("block", "profile_id"), settled, ["block"], spread_by=["profile_id"])
-        found.append(met.where("IdEstudante is not null"))
-        if placed.where(can_split).isEmpty():
-            leads = union_by_name(*found).groupBy("IdEstudante", "profile_id")
-            return leads.agg(F.max("exclusive").cast("double").alias("exclusivity"))
-        wanted = placed.where(can_split).select("block", "crowded").distinct()
-        crowds = lookup(members, wanted, ["block"], spread_by=["profile_id"]).where("crowded").drop("crowded")
-        members = materialize(_split(crowds))
-        searches = materialize(_split(placed.where(can_split).select(*searches.columns)))
-
-
-def candidate_pairs(students: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Each student with the applicant profiles of their finest blocks, and the evidence for each being theirs."""
-    leads = materialize(_leads(students, applicants))
-    pairs = lookup(leads, applicants, ["profile_id"], ["IdEstudante"])
-    return _evidence(lookup(pairs, students, ["IdEstudante"], ["profile_id"], like=leads))
-
-
-def compared_pairs(students: DataFrame, applicants: DataFrame) -> DataFrame:
-    """The ``candidate_pairs`` and all other pairs that share a search key, each once, with their evidence."""
-    candidates = materialize(candidate_pairs(students, applicants))
-    searches = _blocks(students, "student", *students.columns).drop("unused")
-    members = _blocks(applicants, "applicant", *applicants.columns).drop("unused")
-    n_tiles = F.ceil(F.count("*") / TILE_SIZE)
-    crowded = members.groupBy("block").agg(n_tiles.alias("width"), _is_crowded().alias("crowded")).where("crowded")
-    crowds = materialize(searches.groupBy("block").agg(n_tiles.alias("height")).join(crowded.drop("crowded"), "block"))
-    if crowds.isEmpty():
-        return candidates
-    return union_by_name(candidates, _evidence(_rest_of_crowds(searches, members, crowds, candidates)))
-
-
-def _rest_of_crowds(searches: DataFrame, members: DataFrame, crowds: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The pairs of the crowded blocks that are not among ``candidates``. A block is ``height`` by ``width`` tiles."""
-
-    def in_crowds(people: DataFrame, key: str, blocks_as: str) -> DataFrame:
-        found = lookup(people, crowds, ["block"], [key]).where("width is not null")
-        return materialize(found.withColumn(blocks_as, F.collect_set("block").over(Window.partitionBy(key))))
-
-    ours = in_crowds(searches, "IdEstudante", "our_blocks").withColumn("y", F.pmod(F.xxhash64("IdEstudante"), "height"))
-    theirs = in_crowds(members, "profile_id", "their_blocks").withColumn("x", F.pmod("profile_id", "width"))
-    places = theirs.groupBy("profile_id").agg(F.collect_list(F.struct("block", "x")).alias("places"))
-    known = lookup(candidates.select("IdEstudante", "profile_id"), places, ["profile_id"], ["IdEstudante"])
-    by_tile = known.select("IdEstudante", "profile_id", F.inline("places")).groupBy("IdEstudante", "block", "x")
-    met = by_tile.agg(F.collect_set("profile_id").alias("met"))
-    ours = ours.withColumn("x", F.explode(F.sequence(F.lit(0), column("width") - 1)))
-    ours = ours.join(materialize(met), ["IdEstudante", "block", "x"], "left")
-    theirs = theirs.withColumn("y", F.explode(F.sequence(F.lit(0), column("height") - 1)))
-
-    tile, n_tasks = ["block", "x", "y"], shuffle_partitions(crowds.sparkSession)
-    pairs = ours.repartition(n_tasks, *tile).join(theirs.repartition(n_tasks, *tile).hint("merge"), tile)
-    is_first_shared = column("block") == F.array_min(F.array_intersect("our_blocks", "their_blocks"))
-    is_new = column("met").isNull() | ~F.array_contains("met", column("profile_id"))
-    return pairs.where(is_first_shared & is_new).withColumn("exclusivity", F.lit(0.0))
-
-
-def _evidence(pairs: DataFrame) -> DataFrame:
-    ours, theirs = _traits(column("student")), _traits(column("applicant"))
-
-    # Evidence runs from -1 against to 1 in favour, and is null, which counts as 0, where a trait is unknown.
-    def likeness(trait: str) -> Column:
-        distance = F.levenshtein(ours[trait], theirs[trait], UNRELATED_DISTANCE)
-        return F.when(distance < 0, -1.0).otherwise(1 - 2 * distance / UNRELATED_DISTANCE)
-
-    def same(trait: str) -> Column:
-        return (ours[trait] == theirs[trait]).cast("double") * 2 - 1
-
-    return pairs.select(
-        "IdEstudante",
-        "held_out",
-        "profile_id",
-        "person_no",
-        (column("known_person") == column("person_no")).alias("is_match"),
-        "exclusivity",
-        *(likeness(trait).alias(f"{trait}_likeness") for trait in ("name", "city")),
-        *(same(trait).alias(f"same_{trait}") for trait in ("first_name", "birthday", "mailbox")),
-    )
+@dataclass(frozen=True)
+class Linkage:
+    """The stored blocks: the students' ``searches``, the applicants as ``members``, and the ``first_pairs`` of each."""
+
+    searches: DataFrame
+    members: DataFrame
+    first_pairs: DataFrame
+
+    @classmethod
+    def of(cls, students: DataFrame, applicants: DataFrame) -> Linkage:
+        """From ``IdEstudante`` with its ``student`` profile, and each ``person_no`` with an ``applicant`` profile."""
+        profile_id = F.xxhash64("person_no", F.to_json("applicant")).alias("profile_id")
+        keyed = materialize(applicants.select("person_no", "applicant", profile_id, F.inline(search_keys("applicant"))))
+        facts = F.count("*").alias("n_members"), (F.min("person_no") == F.max("person_no")).alias("is_exclusive")
+        blocks = materialize(keyed.groupBy("block").agg(*facts))
+        own_blocks = F.collect_list(F.when(column("is_exclusive"), column("block"))).alias("own_blocks")
+        owned = lookup(keyed, blocks, ["block"], ["profile_id"]).groupBy("profile_id").agg(own_blocks)
+        applicant = column("applicant").withField("own_blocks", column("own_blocks")).alias("applicant")
+        members = materialize(keyed.join(owned, "profile_id").select("block", "profile_id", "person_no", applicant))
+
+        with_keys = students.withColumn("keys", search_keys("student"))
+        with_keys = with_keys.withColumn("student", column("student").withField("blocks", F.col("keys.block")))
+        searching = with_keys.select(*students.columns, F.inline("keys"))
+        searches = materialize(lookup(searching, blocks, ["block"], ["IdEstudante"]).dropna(subset="n_members"))
+        some = materialize(top_per_group(members, ["block"], [F.col("profile_id")], TRAINING_PAIRS_PER_BLOCK, "rank"))
+        met = lookup(searches, some, ["block"], ["IdEstudante"]).select(*students.columns, *members.columns[1:])
+        return cls(searches, members, materialize(met.dropDuplicates(["IdEstudante", "profile_id"])))
+
+    def train(self, students: DataFrame, store: ModelStore) -> LinkSearch:
+        """Fit and save the model on those who have a ``known_person`` and are not ``held_out``.
+
+        With nothing to learn from, no score convinces.
+        """
+        stranger = F.min_by(F.struct("person_no", "applicant"), "profile_id").alias("stranger")
+        strangers = self.members.groupBy(F.pmod("profile_id", LOTS).alias("lot")).agg(stranger)
+        drawn = students.withColumn("lot", F.pmod(F.xxhash64("IdEstudante"), LOTS)).join(F.broadcast(strangers), "lot")
+        pairs = union_by_name(self.first_pairs, drawn.select(*students.columns, "stranger.*")).where("not held_out")
+        MATCH_MODEL.train(with_evidence(pairs).withColumn("is_match", F.expr("known_person = person_no")), store)
+        if (model := store.load(LogisticRegressionModel)) is None:
+            return LinkSearch(-1, dict.fromkeys(EVIDENCE, 0))
+        intercept, *weights = (round(SCORE_SCALE * value) for value in (model.intercept, *model.coefficients.toArray()))
+        return LinkSearch(intercept, dict(zip(EVIDENCE, weights)))
+
+    def links(self, search: LinkSearch) -> DataFrame:
+        """The students whose best match is more likely right than wrong, with its ``linked_person`` and chance."""
+        unexhausted = self.searches.where(column("n_members") > TRAINING_PAIRS_PER_BLOCK)
+        best = search.best_matches(unexhausted, self.members, self.first_pairs)
+        confidence = F.round(1 / (1 + F.exp(-F.col("best.score") / SCORE_SCALE)), SCORE_DECIMALS).alias("confidence")
+        return best.select("IdEstudante", F.col("best.person_no").alias("linked_person"), confidence)
 
 
 def student_links(documents: DataFrame, applications: DataFrame, store: ModelStore, links: ParquetTable) -> None:
@@ -221,17 +111,10 @@ def student_links(documents: DataFrame, applications: DataFrame, store: ModelSto
         )
     )
     applicant = _profile("nome2", column("dataNascimento"), "cidade", "email2").alias("applicant")
-    profiles = applications.select("person_no", applicant).distinct()
-    applicants = materialize(profiles.withColumn("profile_id", F.xxhash64("person_no", F.to_json("applicant"))))
+    applicants = materialize(applications.select("person_no", applicant).distinct())
 
-    pairs = compared_pairs(students, applicants)
-    MATCH_MODEL.train(pairs.where("not held_out"), store)
-    convincing = MATCH_MODEL.score(pairs, store, "confidence").where(column("confidence") >= MIN_CONFIDENCE)
-    best = convincing.groupBy("IdEstudante").agg(
-        F.max_by("person_no", F.struct("confidence", "person_no")).alias("linked_person"),
-        F.max("confidence").alias("confidence"),
-    )
-    links.replace(students.drop("student").join(best, "IdEstudante", "left"))
+    linkage = Linkage.of(students, applicants)
+    links.replace(students.drop("student").join(linkage.links(linkage.train(students, store)), "IdEstudante", "left"))
     store.report(_quality(links.read(), applicants))
 
 

@@ -85,38 +85,6 @@ def _made_up_words(count):
     return ["".join(chance.choices("abcdefghilmnoprstuv", k=12)) for _ in range(count)]
 
 
-@pytest.mark.parametrize("n_namesakes", [12, 20, 400])
-def test_every_student_meets_their_applicant_among_namesakes(spark, n_namesakes):
-    profile = "struct<name: string, birthday: int, city: string, email: string>"
-    cities = _made_up_words(n_namesakes)
-    typos = [("x", "", "x" + city[n % 11])[n % 3] for n, city in enumerate(cities)]
-    mistyped = [city[: n % 11] + typos[n] + city[n % 11 + 1 :] for n, city in enumerate(cities)]
-    applicants = [(str(n), ("ana lima", 20000102, city, f"{n}@example.org"), n) for n, city in enumerate(cities)]
-    students = [(f"S{n}", str(n), False, ("ana lima", 20000102, city, None)) for n, city in enumerate(mistyped)]
-    students.append(("nothing but a name", "3", False, ("ana lima", None, None, None)))
-    pairs = linking.candidate_pairs(
-        frame(spark, f"IdEstudante string, known_person string, held_out boolean, student {profile}", students),
-        frame(spark, f"person_no string, applicant {profile}, profile_id bigint", applicants),
-    ).collect()
-    assert sum(pair.is_match for pair in pairs) == len(students)
-    assert len(pairs) <= linking.BLOCK_SIZE * len(students)
-
-
-@pytest.mark.parametrize("n_namesakes", [17, 300])
-def test_namesakes_are_all_compared_once_whatever_their_further_traits(spark, n_namesakes):
-    profile = "struct<name: string, birthday: int, city: string, email: string>"
-    cities = _made_up_words(n_namesakes)
-    stated = [None, "xx" + cities[1][2:], *cities[2:]]
-    applicants = [(str(n), ("ana lima", 20000102, city, None), n) for n, city in enumerate(stated)]
-    students = [(f"S{n}", str(n), False, ("ana lima", 20000102, city, None)) for n, city in enumerate(cities)]
-    pairs = linking.compared_pairs(
-        frame(spark, f"IdEstudante string, known_person string, held_out boolean, student {profile}", students),
-        frame(spark, f"person_no string, applicant {profile}, profile_id bigint", applicants),
-    )
-    found = sorted(map(tuple, pairs.select("IdEstudante", "person_no").collect()))
-    assert found == sorted((student[0], applicant[0]) for student in students for applicant in applicants)
-
-
 def test_any_number_of_fields_can_be_predicted_for_unseen_spellings(spark, folder):
     courses, store = _made_up_words(150), ModelStore(folder)
     examples = [{"cursoFormacao": course, "areaFormacao": f"field {n}"} for n, course in enumerate(courses)]
