@@ -1,11 +1,11 @@
 """Every job that runs over a folder of raw tables, under the name by which the command line offers it."""
 
 from peneira.plans.cleaning import course_rules, dictionaries, impact, repairs, user_rules
-from peneira.plans.incremental import applications, education, history, mart, recovery, students
-from peneira.plans.loads import applicants, catch_up, collections, daily, edition, publish, wide_table
+from peneira.plans.incremental import applications, archive, education, history, mart, recovery, students
+from peneira.plans.loads import applicants, catch_up, collections, daily, dossiers, edition, publish, wide_table
 from peneira.plans.matching import identities, spellings
 from peneira.plans.models import education_area, leniency, linking, outcomes, segments
-from peneira.plans.privacy import purge, release
+from peneira.plans.privacy import pseudonyms, purge, release
 from peneira.plans.quality import documents, exports, identifiers, losses, sketches, values
 from peneira.plans.reports import backgrounds, cohorts, grades, selection
 from peneira.plans.steps import cells, tables
@@ -25,6 +25,7 @@ _JOBS = (
     catch_up.catch_up_grade_runs,
     publish.publish_applicant_extracts,
     edition.publish_warehouse_edition,
+    dossiers.export_student_dossiers,
     wide_table.documents_to_wide_table,
     students.upsert_students,
     students.apply_student_changes,
@@ -35,6 +36,7 @@ _JOBS = (
     history.student_status_history,
     history.grades_with_status_at_time,
     mart.build_grade_mart,
+    archive.compact_grade_table,
     recovery.recover_rejected_grades,
     dictionaries.applicant_text_dictionary,
     dictionaries.course_name_dictionary,
@@ -97,6 +99,7 @@ _JOBS = (
     leniency.adjust_grades_for_teachers,
     purge.purge_deleted_students,
     release.release_deidentified_applications,
+    pseudonyms.pseudonymise_source_tables,
     loads.stream_applicant_files,
     loads.stream_education_load,
     monitors.stream_grade_quality,

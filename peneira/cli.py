@@ -5,31 +5,37 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import logging
+import os
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from peneira.catalog import QUERIES
 from peneira.config import Config
 from peneira.plans.incremental.applications import ORIGINS, merge_export
+from peneira.plans.incremental.archive import ROWS_PER_FILE, SHEET_ORDER, GradeArchive
 from peneira.plans.incremental.education import insert_missing
 from peneira.plans.incremental.history import StatusHistory
 from peneira.plans.incremental.mart import GradeMart
 from peneira.plans.incremental.recovery import replay_quarantine
 from peneira.plans.incremental.students import StudentStates, merge_student_documents
-from peneira.plans.loads import daily, edition
+from peneira.plans.loads import daily, dossiers, edition
 from peneira.plans.loads.applicants import applicant_file_load
 from peneira.plans.loads.catch_up import DailyGrades
+from peneira.plans.loads.consolidate import consolidate_folder
 from peneira.plans.loads.publish import publish_by_state
 from peneira.plans.loads.runner import Load, LoadRefused
+from peneira.plans.privacy import pseudonyms
 from peneira.plans.privacy.purge import RawStore
-from peneira.records.applicants import bind_headers
+from peneira.records.applicants import export_names
 from peneira.session import build_session
 from peneira.sinks.csv_files import Publication
+from peneira.sinks.indexed_table import IndexedTable
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.sources.documents import read_collection
-from peneira.sources.raw_tables import EXPORTS
+from peneira.sources.raw_tables import EXPORTS, read_raw
 from peneira.storage import Location
 from peneira.streaming.loads import start_applicant_file_stream, start_education_stream
 from peneira.streaming.matching import MatchedGrades
@@ -39,7 +45,7 @@ from peneira.streaming.runner import read_stream
 log = logging.getLogger(__name__)
 
 FILE_JOB = "load_applicant_files"
-MERGED_TABLES = ("current_students", "applications", "student_states", "status_history", "grade_mart")
+MERGED_TABLES = ("current_students", "applications", "student_states", "status_history", "grade_mart", "grade_archive")
 
 
 def _summary(function: Callable) -> str:
@@ -55,6 +61,12 @@ def _config(path: str) -> Config:
         raise argparse.ArgumentTypeError(str(problem)) from None
 
 
+def _secret(variable: str) -> bytes:
+    if len(secret := os.environ.get(variable, "").encode()) < pseudonyms.MIN_SECRET_BYTES:
+        raise argparse.ArgumentTypeError(f"set {variable} to a secret of {pseudonyms.MIN_SECRET_BYTES} bytes or more")
+    return secret
+
+
 def _daily_loads(spark: SparkSession, config: Config, jobs: Sequence[str] = daily.JOBS) -> list[Load]:
     headers = config.applicant_headers()
     return [daily.build_load(spark, job, config.source, config.current_year, headers) for job in jobs]
@@ -117,6 +129,31 @@ def publish_edition(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"no longer needed: {stale.uri}")
 
 
+def consolidate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Unite a folder of CSV files by their column names, and publish them under one header."""
+    publication = Publication(Location(spark, arguments.location))
+    print(consolidate_folder(Location(spark, arguments.folder), publication, Location(spark, arguments.reports)))
+
+
+def export_dossiers(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish a nested JSON dossier per student, with their bootcamp, education and grades."""
+    collections = (read_collection(spark, arguments.config.source(name)) for name in dossiers.SOURCES)
+    print(dossiers.export_dossiers(*collections, Publication(Location(spark, arguments.location)), arguments.part_size))
+
+
+def pseudonymise(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Copy the exports, students and grades of a data folder with names, tax ids and contacts replaced."""
+    tables = {name: read_raw(spark, arguments.data_dir, name, spread=True) for name in pseudonyms.SUMMARIES}
+    pseudonyms.write_copies(tables, Location(spark, arguments.location), arguments.secret)
+
+
+def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite a table as few ordered and indexed files, and list the files that it no longer needs."""
+    files = IndexedTable(ParquetTable(Location(spark, arguments.table)), arguments.order)
+    for unused in files.compact(arguments.max_rows):
+        print(f"no longer needed: {unused}")
+
+
 def purge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Erase deleted students from the warehouse's copies of the raw tables, which the first run takes."""
     store = RawStore(Location(spark, arguments.config.warehouse) / "raw")
@@ -146,8 +183,9 @@ def merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
         case "current_students":
             merge_student_documents(read_collection(spark, config.source("students")), destination, batch)
         case "applications":
+            naming = partial(export_names, headers=config.applicant_headers())
             for origin, name in zip(ORIGINS, EXPORTS):
-                export = bind_headers(config.source(name).read_all(spark), config.applicant_headers())
+                export, _ = config.source(name).read_named(spark, naming)
                 merge_export(export, origin, destination, Batch(name, arguments.batch), config.current_year)
         case "student_states":
             states = StudentStates(destination)
@@ -156,6 +194,8 @@ def merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
         case "grade_mart":
             documents = (read_collection(spark, config.source(name)) for name in ("grades", "students", "bootcamps"))
             GradeMart(warehouse.folder / arguments.table).refresh(*documents, batch)
+        case "grade_archive":
+            GradeArchive(destination).add(read_collection(spark, config.source("grades")), batch)
         case "status_history":
             StatusHistory(warehouse.folder / arguments.table).merge(config.source("student_changes").read(spark), batch)
 
@@ -214,6 +254,21 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("last_day", type=dt.date.fromisoformat)
     command(publish).add_argument("location")
     command(publish_edition).add_argument("location")
+    options = command(consolidate, configured=False)
+    options.add_argument("folder")
+    options.add_argument("location")
+    options.add_argument("--reports", required=True, help="a folder for the tables of headers and overlong records")
+    options = command(export_dossiers)
+    options.add_argument("location")
+    options.add_argument("--part-size", type=int, default=dossiers.PART_SIZE, help="the most records in a document")
+    options = command(pseudonymise, configured=False)
+    options.add_argument("location")
+    options.add_argument("--data-dir", required=True)
+    options.add_argument("--secret-variable", dest="secret", type=_secret, default=pseudonyms.SECRET_VARIABLE)
+    options = command(compact, configured=False)
+    options.add_argument("table", help="the table's folder")
+    options.add_argument("--order", nargs="+", default=SHEET_ORDER, help="its key; by default the grade archive's")
+    options.add_argument("--max-rows", type=int, default=ROWS_PER_FILE)
     command(purge)
     command(recover_grades)
     command(sync_education)

@@ -86,3 +86,13 @@ GRADES_WITH_DIMENSIONS = f"""
     FROM ({records.GRADE_ROWS}) g
     LEFT JOIN ({records.newest(records.newest(records.STUDENT_ROWS, "IdEstudante"), "IdNotas")}) s USING (IdNotas)
     LEFT JOIN ({records.newest(records.BOOTCAMP_ROWS, "IdBootcamp")}) b ON s.IdBootcamp = b.IdBootcamp"""
+
+COMPACTED_GRADES = f"""
+    WITH placed AS (
+        SELECT _id AS source_id, * EXCLUDE (_id),
+            (row_number() OVER (ORDER BY IdNotas NULLS FIRST, _id) - 1) // 50000 + 1 AS file_no
+        FROM ({records.GRADE_ROWS})
+    )
+    SELECT *, count(*) OVER file AS file_rows, min(IdNotas) OVER file AS first_sheet,
+        max(IdNotas) OVER file AS last_sheet
+    FROM placed WINDOW file AS (PARTITION BY file_no)"""

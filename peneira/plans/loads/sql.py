@@ -51,3 +51,21 @@ EXTRACT_MANIFEST = f"""
     SELECT if(regexp_full_match(uf, '[A-Za-z]{{2}}'), upper(uf), 'unknown') AS state, count(*) AS n_rows,
         min(dataInscricao)::VARCHAR AS first_applied, max(dataInscricao)::VARCHAR AS last_applied
     FROM ({APPLICANT_TABLE}) GROUP BY ALL"""
+
+DOSSIER_PARTS = f"""
+    WITH current AS ({records.CURRENT_STUDENTS}), claimed AS (
+        SELECT IdEstudante, 'education' AS kind, taken.source_id AS id, curso, NULL::DOUBLE AS nota
+        FROM current JOIN ({records.WAREHOUSE_EDUCATION_ROWS}) taken USING (IdFormacao)
+        UNION ALL SELECT IdEstudante, 'grade', _id, NULL, nota FROM current JOIN ({records.GRADE_ROWS}) USING (IdNotas)
+    ), placed AS (
+        SELECT *, (row_number() OVER (PARTITION BY IdEstudante ORDER BY kind, id) + 999) // 1000 AS part
+        FROM current LEFT JOIN claimed USING (IdEstudante)
+    )
+    SELECT IdEstudante, part::INT AS part_no, (max(part) OVER (PARTITION BY IdEstudante))::INT AS n_parts,
+        nome, bootcampNome, parceiroAssociado,
+        coalesce(list(id ORDER BY id) FILTER (kind = 'education'), []) AS education_ids,
+        coalesce(list(curso ORDER BY id) FILTER (kind = 'education'), []) AS courses,
+        coalesce(list(id ORDER BY id) FILTER (kind = 'grade'), []) AS grade_ids,
+        coalesce(list(nota ORDER BY id) FILTER (kind = 'grade'), []) AS grade_values
+    FROM placed LEFT JOIN ({records.newest(records.BOOTCAMP_ROWS, "IdBootcamp")}) USING (IdBootcamp)
+    GROUP BY IdEstudante, part, nome, bootcampNome, parceiroAssociado"""
