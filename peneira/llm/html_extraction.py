@@ -19,7 +19,15 @@ from pyspark.sql import Column
 
 from peneira.functions.expressions import ColumnOrName
 from peneira.llm.batches import bounds_of, map_texts
-from peneira.llm.html_hints import CHROME_TAGS, DOUBTFUL, hint_weight, is_named_article, is_named_header, names_of
+from peneira.llm.html_hints import (
+    CHROME_TAGS,
+    DOUBTFUL,
+    hint_weight,
+    is_named_article,
+    is_named_header,
+    name_weight,
+    names_of,
+)
 from peneira.llm.html_lines import HEADINGS, Element, Line, LineReader, lines_within
 from peneira.llm.html_threads import in_threads
 
@@ -69,6 +77,7 @@ class _Page:
         prose_chars = _Totals(self.chars * self.is_prose)
         hints = {element: weight for element in elements if (weight := hint_weight(element, prose_chars(element))) < 1}
         self.titles = self._titles(hints)
+        hints |= {header: name_weight(prose_chars(header)) for header in self.titles.values()}
         headlines = self._headlines(hints)
         for frame in self._page_frames(hints, headlines):
             del hints[frame]
@@ -84,9 +93,9 @@ class _Page:
         self.sure_lines = _Totals(self.is_sure)
         self.dense_lines = _Totals(self.is_dense & ~self.is_heading)
         self.dense_prose = _Totals(self.is_dense & ~self.is_heading & self.is_prose)
-        sparse = {part: 0.0 for part, weight in hints.items() if weight < DOUBTFUL and not self.dense_chars(part)}
-        sparse |= {header: 0.0 for header in self.titles.values() if header in hints and not self.dense_lines(header)}
-        self.is_candidate = (self._weights(sparse) > 0) & ~self.is_menu & ~self.in_thread
+        sparse = [part for part, weight in hints.items() if weight < DOUBTFUL and not self.dense_chars(part)]
+        thinned = dict.fromkeys([*sparse, *hints.keys() & self.titles.values()], 0.0)
+        self.is_candidate = self.is_dense | (self._weights(thinned) > 0) & ~self.is_menu & ~self.in_thread
         self.candidates = _Totals(self.is_candidate)
         self.articles = self._articles()
 
@@ -97,15 +106,16 @@ class _Page:
         return line.link_chars + 3 * max(0, line.links - 1) >= 0.8 * len(line.text) and not is_running_text
 
     def _titles(self, hints: dict[Element, float]) -> dict[Element, Element]:
-        """The first heading in each header of an article, with that header, whose hint does not concern it."""
-        in_article, headers, titles = {None: False}, {None: None}, {}
+        """Each article's title that stands in a header, with that header, whose hint does not concern it."""
+        articles, headers, first_headings = {None: None}, {None: None}, {}
         for element in self.elements:
-            in_article[element] = in_article[element.parent] or element.tag == "main" or is_named_article(element)
-            is_header = hints.get(element, 1) < DOUBTFUL and in_article[element] and is_named_header(element)
+            is_article = element.tag == "main" or is_named_article(element)
+            articles[element] = element if is_article else articles[element.parent]
+            is_header = hints.get(element, 1) < DOUBTFUL and articles[element] and is_named_header(element)
             headers[element] = element if is_header else headers[element.parent]
-            if headers[element] and element.is_heading:
-                titles.setdefault(headers[element], element)
-        return {title: header for header, title in titles.items()}
+            if element.is_heading and (element.tag == "h1" or articles[element] not in first_headings):
+                first_headings[articles[element]] = element
+        return {title: headers[title] for title in first_headings.values() if headers[title]}
 
     def _weights(self, hints: dict[Element, float]) -> np.ndarray:
         """For each line, the product of the hints of the elements around it."""
@@ -184,7 +194,8 @@ class _Page:
         is_set_apart = part in self.articles or leading in self.articles
         if not self.sure_lines(part):
             return has_much and not is_set_apart and not is_named_article(leading)
-        return has_much or not is_set_apart and (self.dense_prose(part) > 0 or self.dense_lines(part) > 1)
+        has_prose = self.dense_prose(part) > 0 or self.dense_lines(part) > 1
+        return has_much or has_prose and (not is_set_apart or self.headlines(part) > self.headlines(leading) == 0)
 
     def _leading_part(self, frame: Element, parts: list[Element]) -> Element | None:
         """The child that holds most of the article, if the article is not ``frame`` itself."""

@@ -10,18 +10,22 @@ from peneira.llm.html_lines import Element
 
 # Tags, and words in class names, ids and roles, by which pages mark what surrounds an article.
 CHROME_TAGS = frozenset("aside dialog footer header menu nav search".split())
-COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond responses".split())
-_CHROME_WORDS = COMMENT_WORDS | frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
-    "complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header login masthead menu "
-    "menubar modal nav navbar navigation newsletter notice pager pagination paywall popup promo recommended related "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond responses".split())
+_JARGON = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement breadcrumb breadcrumbs contentinfo cookie footer masthead menubar "
+    "nav navbar newsletter pager pagination paywall popup promo sidebar signup subscribe toolbar topbar widget".split()
 )
+# These are everyday words too, so they may as well stand in the name of a section.
+_EVERYDAY_WORDS = frozenset(
+    "advertising alert alertdialog banner complementary consent cookies copyright dialog foot gdpr header login menu "
+    "modal navigation notice recommended related share sharing side social sponsor sponsored".split()
+)
+_CHROME_WORDS = _COMMENT_WORDS | _JARGON | _EVERYDAY_WORDS
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 # Words for an element's place or shape, which leave open what it holds.
 _LAYOUT_WORDS = frozenset(
     "area articles bar block body bottom box buttons col column container content icons inner item items left links "
-    "list outer panel posts right section slot stories text top unit wrap wrapper".split()
+    "list outer panel posts right section slot stories text this top unit wrap wrapper".split()
 )
 # A class name such as "has-sidebar" or "tag-social" describes an element and does not say what it is.
 _DESCRIBING_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
@@ -44,12 +48,16 @@ class Names(NamedTuple):
 
 @lru_cache(maxsize=4096)
 def names_of(labels: str) -> Names:
-    """As in English compounds, the last word says what a thing is: "post-comments" are comments, "side-effects" not."""
+    """As in English compounds, the last word says what a thing is: "post-comments" are comments, "side-effects" not.
+
+    The jargon of web design says so in the first place too, as in "sidebar-primary".
+    """
     names = [name for name in labels.split() if not name.startswith(_DESCRIBING_PREFIXES)]
     spelled = (map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)) for name in names)
     telling = [[word for word in words if word not in _LAYOUT_WORDS] for words in spelled]
     mentions_chrome = any(not _CHROME_WORDS.isdisjoint(words) for words in telling)
-    return Names(frozenset(words[-1] for words in telling if words), mentions_chrome)
+    nouns = frozenset(noun for words in telling for noun in (*_JARGON.intersection(words[:1]), *words[-1:]))
+    return Names(nouns, mentions_chrome)
 
 
 def is_named_article(element: Element) -> bool:
@@ -61,7 +69,12 @@ def is_named_header(element: Element) -> bool:
 
 
 def is_named_comments(element: Element) -> bool:
-    return not COMMENT_WORDS.isdisjoint(nouns := names_of(element.labels).nouns) and nouns.isdisjoint(_ARTICLE_WORDS)
+    nouns = names_of(element.labels).nouns
+    return not nouns.isdisjoint(_COMMENT_WORDS) and nouns.isdisjoint(_ARTICLE_WORDS)
+
+
+def name_weight(prose_chars: int) -> float:
+    return min(_GREATEST_NAME_WEIGHT, max(_LEAST_NAME_WEIGHT, prose_chars * _WEIGHT_PER_CHARACTER))
 
 
 def hint_weight(element: Element, prose_chars: int) -> float:
@@ -75,4 +88,4 @@ def hint_weight(element: Element, prose_chars: int) -> float:
     is_called_so = nouns & _CHROME_WORDS and nouns.isdisjoint(_ARTICLE_WORDS) and not element.is_heading
     if prose_chars and not is_called_so and element.tag != "form":
         return _MENTION_WEIGHT
-    return min(_GREATEST_NAME_WEIGHT, max(_LEAST_NAME_WEIGHT, prose_chars * _WEIGHT_PER_CHARACTER))
+    return name_weight(prose_chars)

@@ -1,8 +1,9 @@
 """Finding reader comments as repeated records, by their tag paths (after Miao et al., WWW 2009).
 
 A template prints every comment alike, so a thread is a row of sibling boxes whose first lines have the same path of
-tags. Sections of an article repeat too; what tells comments from those is that they come after it and are signed.
-Neither the number of boxes nor their length plays any part.
+tags. Sections of an article repeat too. What tells comments from those is that they come after it and are signed:
+the further outside the article a row stands, the less of a signature it takes. Neither the number of boxes nor
+their length plays any part.
 """
 
 from __future__ import annotations
@@ -19,18 +20,33 @@ from peneira.llm.html_hints import is_named_article, is_named_comments
 from peneira.llm.html_lines import Element, Line, lines_within
 
 _RECORD_TAGS = frozenset("article blockquote div dl li ol p section table tr ul".split())
+# Comments without boxes run from one of these headings to the next.
+_SMALL_HEADINGS = frozenset({"h4", "h5", "h6"})
 # Elements that hold a name or a date rather than running text or the title of a section.
-_LABEL_TAGS = frozenset("address article div dt footer h4 h5 h6 header section".split())
+_LABEL_TAGS = _SMALL_HEADINGS | frozenset("address article div dt footer header section".split())
+# A plain paragraph passes for a name if the one beside it is this many times as long.
+_TEXT_PER_NAME = 8
+
 # How comments are credited and answered, and threads headed, in English, Portuguese, Spanish, French and German.
 _CREDIT = re.compile(
-    r"(?i)\b(?:says|said|wrote|writes|commented|disse|diz|escreveu|dice|dijo|dit|écrit|sagt|schrieb) ?:?\Z"
-    r"|\b(?:minutes?|hours?|days?|weeks?|months?|years?) ago\W*(?:reply)?\Z(?<!\.)"
-    r"|\A(?:reply|responder|répondre|antworten)\Z"
+    r"(?i)(?:posted by|(?:reply|responder|répondre|antworten)\Z)"
+    r"|.*\b(?:says|said|wrote|writes|commented|disse|diz|escreveu|dice|dijo|dit|écrit|sagt|schrieb) ?:?\Z"
+    r"|.*\b(?:minutes?|hours?|days?|weeks?|months?|years?) ago(?: reply)?\Z"
 )
 _THREAD_TITLE = re.compile(
     r"(?i)[\W\d]*+(?:readers?'? |user |all )?"
     r"(?:comments?|replies|responses|coment[áa]rios|commentaires|kommentare)[\W\d]*+"
 )
+# How the repeated parts of an article are labelled.
+_CAPTION = re.compile(r"(?i)(?:chapter|fig|figure|image|part|photo|source|step|table)\b")
+
+
+def _has_any(places: Sequence[int], first: int, stop: int) -> bool:
+    return bisect_left(places, first) < bisect_left(places, stop)
+
+
+def _gives_credit(line: Line) -> bool:
+    return line.links > 0 and line.is_dated or bool(_CREDIT.match(line.text))
 
 
 class _Threads:
@@ -41,84 +57,93 @@ class _Threads:
         for element in elements:
             parent = element.parent
             self._paths[element] = numbers.setdefault((self._paths[parent], element.tag), len(numbers))
-            self._articles[element] = element if is_named_article(element) else self._articles[parent]
-            is_named = is_named_comments(element) and not self._has_any(headlines, element.first, element.stop)
+            is_article = element.tag == "main" or is_named_article(element)
+            self._articles[element] = element if is_article else self._articles[parent]
+            is_named = is_named_comments(element) and not _has_any(headlines, element.first, element.stop)
             self._is_named[element] = self._is_named[parent] or is_named
         self._home = cache(self._find_home)
 
-    @staticmethod
-    def _has_any(places: Sequence[int], first: int, stop: int) -> bool:
-        return bisect_left(places, first) < bisect_left(places, stop)
-
     def _path(self, place: int) -> tuple:
         return self._paths[self._lines[place].element], self._lines[place].opening
 
-    def boxes(self) -> Iterator[Element]:
+    def rows(self) -> Iterator[list[Element]]:
+        """The sibling boxes that start with the same tag path. A row may have just one."""
         rows, n_siblings = defaultdict(list), Counter()
         for box in self._elements:
-            if box.tag in _RECORD_TAGS and box.stop > box.first:
+            if (box.tag in _RECORD_TAGS or box.tag in _SMALL_HEADINGS) and box.stop > box.first:
                 n_siblings[box.parent, box.tag] += 1
                 if box.tag != "p" or self._lines[box.first].opening:
                     rows[box.parent, box.tag, self._path(box.first)].append(box)
         for (parent, tag, _), row in rows.items():
-            # Paragraphs are records only if every one of them opens in the same way, as with a name in bold.
-            if (tag != "p" or len(row) == n_siblings[parent, tag]) and self._is_thread(row):
-                yield from row
+            if tag in _SMALL_HEADINGS:
+                stops = [*(heading.first for heading in row[1:]), parent.stop]
+                yield [Element(tag, "", parent, heading.first, stop) for heading, stop in zip(row, stops)]
+            elif tag != "p" or len(row) == n_siblings[parent, tag]:
+                # Paragraphs are records only if every one of them opens in the same way, as with a name in bold.
+                yield row
 
     def _signatures(self, box: Element) -> list[Line]:
-        """The first and the last line of a box, if they are set differently from their neighbours or give credit."""
-        if box.stop - box.first < 2:
-            return []
+        """The first and the last line of a box, if they give credit or stand out as a label from the line beside."""
 
         def is_signature(place: int, neighbour: int) -> bool:
-            line = self._lines[place]
-            is_label = line.element.tag in _LABEL_TAGS or line.opening and not line.element.is_heading
-            is_set_apart = is_label and self._path(place) != self._path(neighbour)
-            return bool(is_set_apart and not line.text.endswith((".", "?", "!")) or _CREDIT.search(line.text))
-
-        ends = (box.first, box.first + 1), (box.stop - 1, box.stop - 2)
+            line, beside = self._lines[place], self._lines[neighbour]
+            if _CAPTION.match(line.text) or beside.element.tag == "blockquote":
+                return False
+            if self._path(place) == self._path(neighbour) or line.element.tag == "td":
+                is_label = _TEXT_PER_NAME * len(line.text) <= len(beside.text)
+            else:
+                is_label = line.element.tag in _LABEL_TAGS or bool(line.opening) and not line.element.is_heading
+            return is_label and not line.text.endswith((".", "?", "!")) or _gives_credit(line)
+
+        ends = [(box.first, box.first + 1), (box.stop - 1, box.stop - 2)] if box.stop - box.first > 1 else []
         return [self._lines[place] for place, neighbour in ends if is_signature(place, neighbour)]
 
     def _find_home(self, headline: int) -> Element:
-        """The smallest element with this line and the first paragraph from there on, that is no paragraph itself."""
-        paragraph = self._paragraphs[bisect_left(self._paragraphs, headline)]
+        """The article that this line is in, or else the smallest box with it and the first paragraph from there on."""
         home = self._lines[headline].element
-        while home.parent and (home.stop <= paragraph or home.stop - home.first < 2):
+        if (article := self._articles[home]) and article.stop - headline > 1:
+            return article
+        paragraph = self._paragraphs[bisect_left(self._paragraphs, headline) :][:1] or [len(self._lines)]
+        while home.parent and (home.stop <= paragraph[0] or home.stop - home.first < 2):
             home = home.parent
         return home
 
-    def _is_thread(self, row: list[Element]) -> bool:
-        first, stop, is_repeated = row[0].first, row[-1].stop, len(row) > 1
-        if self._has_any(self._headlines, first, stop):
+    def is_thread(self, row: list[Element]) -> bool:
+        box, first, stop, is_repeated = row[0], row[0].first, row[-1].stop, len(row) > 1
+        if _has_any(self._headlines, first, stop) or stop - first < 2:
             return False
         signatures = list(map(self._signatures, row))
         is_signed = 2 * sum(map(bool, signatures)) > len(row)
-        is_titled = any(_THREAD_TITLE.fullmatch(line.text) for line in self._lines[max(0, first - 1) : first + 1])
-        if self._is_named[row[0]] and (is_repeated or is_signed or is_titled) or is_titled and is_signed:
+        is_named = all(self._is_named.get(one, self._is_named[one.parent]) for one in row)
+        if is_named and (is_repeated or is_signed):
             return True
 
-        earlier = self._headlines[: bisect_left(self._headlines, first)][-1:] or self._paragraphs[:1]
-        if not earlier or not self._has_any(self._paragraphs, earlier[0], first):
+        n_earlier = bisect_left(self._headlines, first)
+        start = self._headlines[n_earlier - 1] if n_earlier else min(self._paragraphs[:1], default=first)
+        if start >= first:
             return False
-        article, home = self._articles[self._lines[earlier[0]].element], self._home(earlier[0])
-        if article and home.stop <= article.stop <= first:
-            is_sequel = (row[0].parent, row[0].tag, row[0].labels) == (article.parent, article.tag, article.labels)
+        home = self._home(start)
+        is_outside = home.stop <= first
+        is_last = not _has_any(self._paragraphs, stop, box.parent.stop if is_outside else home.stop)
+        titles = self._lines[first - 1 : first if is_repeated else first + 1]
+        is_titled = any(_THREAD_TITLE.fullmatch(line.text) for line in titles)
+        if is_outside and home is self._articles[home]:
+            is_sequel = (box.parent, box.tag, box.labels) == (home.parent, home.tag, home.labels)
             return is_signed or is_titled or is_repeated and not is_sequel
+        if is_titled and is_last and (is_repeated or is_signed or is_named):
+            return True
         is_credited = 2 * sum(any(map(_gives_credit, found)) for found in signatures) > len(row)
-        if home.stop <= first:
-            return is_credited or is_signed and is_repeated
-        return is_credited and is_repeated and not self._has_any(self._paragraphs, stop, home.stop)
-
-
-def _gives_credit(line: Line) -> bool:
-    return bool(_CREDIT.search(line.text)) or line.links > 0 and line.is_dated
+        if is_outside:
+            return is_credited or is_signed and is_repeated and is_last
+        return is_credited and is_repeated and is_last and _has_any(self._paragraphs, start, first)
 
 
 def in_threads(lines: list[Line], elements: list[Element], headlines: list[int], paragraphs: list[int]) -> np.ndarray:
     """Which lines are comments or their title, given the places of the page's headlines and of its dense text."""
-    boxes = list(_Threads(lines, elements, headlines, paragraphs).boxes())
-    found = lines_within(boxes, len(lines))
-    for box in boxes:
-        if box.first and _THREAD_TITLE.fullmatch(lines[box.first - 1].text):
-            found[box.first - 1] = True
+    threads = _Threads(lines, elements, headlines, paragraphs)
+    rows = list(filter(threads.is_thread, threads.rows()))
+    found = lines_within((box for row in rows for box in row), len(lines))
+    for first, *_ in rows:
+        if first.first and _THREAD_TITLE.fullmatch(lines[first.first - 1].text):
+            found[first.first - 1] = True
     return found

@@ -68,6 +68,8 @@ LAYOUTS = {
     "a huge sidebar": f"""<article>{STORY}</article><div class="sidebar">{f"<p>{NOISE * 4}</p>" * 100}</div>""",
     "notices set as prose": f"""<article><h1>Title</h1><p>{ONE}<div class="ad-slot"><p>{NOISE}</div><p>No.<p>{TWO}
         <div class="newsletter"><h3>Sign up</h3><p>Our best stories, every week.</div><h2>More</h2><p>{THREE}<p>End.""",
+    "first paragraph in the header": f"""<article><header><h1>Title</h1><div>By someone</div><p>{ONE}</p></header>
+        <p>No.<div class="ad-leaderboard"><p>Buy now</div><p>{TWO}<h2>More</h2><p>{THREE}<p>End.</article>""",
     "a lone line before a flat story": f"""{MENU}<p><small><i>{NOISE}</i></small></p>{MENU}{STORY}{MENU}""",
 }
 
@@ -99,6 +101,8 @@ COMMENTS = {
     "linked name": "<div><div><a href=u>reader {n}</a> <time>today</time></div>{text}</div>",
     "bold name": "<li><p><b>reader {n}</b></p>{text}</li>",
     "small heading": "<section><h4>reader {n}</h4>{text}</section>",
+    "plain name": "<div><p>reader {n}</p>{text}</div>",
+    "no boxes": "<h4>reader {n}</h4>{text}",
     "plain credit": "<div><p>reader {n} wrote:</p>{text}</div>",
     "signed below": "<article>{text}<div>reader {n}, who lives far away and has such a very long name</div></article>",
 }
@@ -127,6 +131,9 @@ def test_the_repeated_parts_of_an_article_are_no_thread():
     steps = "".join(f"<div><div><b>Step {n}</b></div><p>{TWO}</p></div>" for n in range(3))
     expected = ["Title", ONE, *(line for n in range(3) for line in (f"Step {n}", TWO))]
     assert extract(f"<article><h1>Title</h1><p>{ONE}</p>{steps}</article>").split("\n") == expected
+    on_comments = f"<section id=comments><h2>Comments</h2><p>{TWO}</p></section><h4>More</h4><p>{TWO}</p>"
+    page = f"<article><div><h1>Title</h1><p>{ONE}</p></div>{on_comments}<h4>More</h4><p>{TWO}</p></article>"
+    assert extract(page).split("\n") == ["Title", ONE, "Comments", TWO, "More", TWO, "More", TWO]
     sections = steps.replace("<div><b>", "<h2>").replace("</b></div>", "</h2>")
     assert extract(f"<div><h1>Title</h1><p>{ONE}</p></div><div>{sections}</div>").split("\n") == expected
 
