@@ -145,7 +145,8 @@ def similarity_classes(
 
     A null text or one without words links with nothing, and one of fewer than ``width`` words is one shingle.
     Texts of any length count whole, and a pair exactly at the threshold links. Repeated rows are copies like any
-    other. A row with a null id links as usual but never names a class. Other columns are ignored.
+    other. A row with a null id links as usual but never names a class. Other columns are ignored, and no documents
+    give no rows.
     """
     classes = _classes(docs, width, percent, count_links, id_column, text, tile_load)
     columns = {"doc_id": "own.id", "n_shingles": "size", "component_id": "leader.id"}

@@ -190,6 +190,7 @@ def plan_mix(
     The null source is a source like the others and comes last. A null text or one without words has size 0 and is
     never taken, and a long one spans several blocks. Repeated rows and rows with a null id are documents of their
     own. The plan depends only on ids, texts, sources and ``seed``, not on other columns or on partitioning.
+    No documents give an empty plan.
     """
     values = weights.values() if isinstance(weights, Mapping) else weights
     if not values or not all(0 <= value < math.inf for value in (*values, share)) or min(max_epochs, block_words) < 1:

@@ -143,7 +143,8 @@ def calibrate_rules(
 
     A null or empty text fails the base rules. Null is a stratum like the others. Null labels and labels of no
     document are ignored. Copies of a text count as one example, which is good if any of its labels says so. A text
-    exactly at a cutoff passes. Repeated rows and rows with a null id are judged like any other.
+    exactly at a cutoff passes. Repeated rows and rows with a null id are judged like any other. Other columns may
+    have any name, and no documents give no rows.
     """
     named = docs.select(
         row_key(id_column, text).alias("key"),

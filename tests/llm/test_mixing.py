@@ -1,4 +1,5 @@
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -66,6 +67,17 @@ def test_the_sequence_is_even_gapless_and_the_same_on_any_partitioning(spark):
         assert all(abs(so_far[name] - (slot + 1) * weight / 10) < 5 for name, weight in weights.items())
 
 
+def test_the_slots_follow_the_van_der_corput_points_through_the_cumulative_weights(spark):
+    weights = {"a": 50, "b": 30, "c": 19, "d": 1}
+    docs = documents(spark, ["w " * 10] * 100, source=lambda n: "abcd"[n % 4])
+    slots = plan_mix(docs, weights, block_words=10).sequence().select("slot", "source")
+
+    # The hundred blocks fill that many of 128 cells, and a point beyond them is passed over.
+    points = [sum(Fraction(n >> bit & 1, 2 << bit) for bit in range(7)) for n in range(128)]
+    cells = "".join(source * n_blocks for source, n_blocks in weights.items())
+    assert sorted(rows_of(slots)) == list(enumerate(cells[int(128 * point)] for point in points if 128 * point < 100))
+
+
 def test_whole_documents_are_repeated_or_left_out(spark, as_if_large):
     rows = [(n, "w " * 10, "large", "k") for n in range(18)] + [(None, "w " * 10, "small", "k")] * 2
     docs = frame(spark, "doc_id bigint, text string, source string, key string", rows)

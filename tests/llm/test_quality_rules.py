@@ -84,6 +84,46 @@ def test_cutoffs_are_loosened_until_the_holdout_vouches_for_them(spark):
     assert sum(n < 2_000 for n in rejected) <= 0.05 * 2_000 and sum(n >= 3_000 for n in rejected) > 3_000
 
 
+def levels(text):
+    _, n_words, n_chars, n_symbols, *_ = base_counts(0, text)
+    symbols = math.ceil(100 * n_symbols / n_chars)
+    return {"long_words": math.ceil(100 * n_chars / (25 * n_words)), "non_letters": symbols, "symbols": symbols}
+
+
+def cutoffs_by_brute_force(proposing, holdout, risk):
+    proposed = {}
+    for rule in holdout[0]:
+        seen = sorted({found[rule] for found, _ in proposing})
+        options = [
+            (sum(-10 if is_good else 1 for found, is_good in proposing if found[rule] > low), (low + high) // 2)
+            for low, high in zip(seen, seen[1:])
+        ]
+        if max(options)[0] > 0:
+            proposed[rule] = max(options)[1]
+    needed = [max(0, *(found[rule] - cutoff for rule, cutoff in proposed.items())) for found in holdout]
+    chance, certified = Fraction(str(risk.false_rejection)), None
+    for slack in sorted(set(needed), reverse=True):
+        n, n_rejected = len(needed), sum(one > slack for one in needed)
+        p_value = sum(math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n_rejected + 1))
+        if p_value > 1 - risk.confidence:
+            break
+        certified = {rule: cutoff + slack for rule, cutoff in proposed.items()}, slack, n, n_rejected
+    return certified
+
+
+def test_the_choice_of_cutoffs_equals_brute_force(spark):
+    draw, risk = random.Random(2), Risk(false_rejection=0.08)
+    shares = [draw.uniform(0, 0.5) for _ in range(300)] + [draw.uniform(0.35, 0.6) for _ in range(3_000)]
+    docs = documents(spark, [with_symbols(*pair) for pair in enumerate(shares)])
+    rules = calibrate_rules(docs, frame(spark, LABELS, [(n, int(n < 300)) for n in range(len(shares))]), risk)
+
+    examples = docs.selectExpr("text", "doc_id < 300", "pmod(xxhash64(text), 3) = 0").collect()
+    proposing = [(levels(text), is_good) for text, is_good, proposes in examples if proposes]
+    holdout = [levels(text) for text, is_good, proposes in examples if is_good and not proposes]
+    found = rules.cutoffs().select("cutoffs", "slack", "n_holdout", "n_rejected").first()
+    assert tuple(found) == cutoffs_by_brute_force(proposing, holdout, risk) and found.slack > 0
+
+
 def test_an_empty_table(spark):
     assert calibrate_rules(documents(spark, []), frame(spark, LABELS, [(1, 1)])).verdicts().collect() == []
 
