@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.plans.loads.runner import COPIES, Load, LoadRefused
-from peneira.records.applicant_files import RECORD_IDENTITY, check_file_records, file_records
+from peneira.records.applicant_files import RECORD_IDENTITY, check_file_records, file_records, folder_records
 from peneira.records.applicants import (
     EXPORT_YEAR,
     bind_headers,
@@ -22,7 +22,6 @@ from peneira.records.applicants import (
 from peneira.schemas import APPLICANT_HEADERS, APPLICANTS, EXPORT_COLUMNS, SHARED_EXPORT_COLUMNS
 from peneira.sinks.csv_files import Publication, read_written_csv
 from peneira.sinks.parquet_table import ParquetTable
-from peneira.sources.csv_files import read_deliveries
 from peneira.sources.raw_tables import EXPORTS, raw_source, read_exports
 from peneira.sources.source import Layout, Source
 from peneira.workspace import scratch
@@ -98,7 +97,7 @@ def applicant_file_load(
     current_year: int | None = None,
     headers: Mapping[str, str] = APPLICANT_HEADERS,
 ) -> Load:
-    """The load of delivered CSV files, which are read once.
+    """The load of delivered CSV files, from a ``csv_source`` or from a table that holds their texts.
 
     It replaces ``header_report`` with each header that loads into no column, the number of files that have it and
     the first of them.
@@ -106,7 +105,10 @@ def applicant_file_load(
     is_record = F.isnull("header")
 
     def extract() -> DataFrame:
-        found = file_records(read_deliveries(spark, deliveries), headers, with_drift=True)
+        if deliveries.format == "csv":
+            found = folder_records(spark, deliveries, headers)
+        else:
+            found = file_records(deliveries.read(spark, spread=True), headers, with_drift=True)
         counts = F.count_if(is_record).alias(COPIES), F.count("header").alias("n_files")
         return found.groupBy(*RECORD_IDENTITY, "header").agg(*counts, F.min("file_id").alias("file_id"))
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.functions.csv_text import csv_fields, csv_header, csv_records
 from peneira.functions.expressions import built_once, column, constant, is_one_of, let, texts
 from peneira.functions.missing import token_to_null
-from peneira.operators.columns import with_column_once
+from peneira.operators.columns import union_by_name, with_column_once
 from peneira.operators.conform import Origin
 from peneira.records.applicants import EXPORT_YEAR, check_applicants
 from peneira.schemas import APPLICANT_HEADERS, APPLICANTS, EXPORT_COLUMNS
-from peneira.sources.source import OVERLONG_REASON
+from peneira.sources.csv_headers import FIRST_COLUMN, HeaderCatalogue
+from peneira.sources.source import OVERLONG, OVERLONG_REASON, Source
 
 # Rows of `file_records` that are equal in these columns are repeats of each other.
 RECORD_IDENTITY = ("answers", "overlong")
@@ -68,6 +69,25 @@ def file_records(files: DataFrame, known: Mapping[str, str] = APPLICANT_HEADERS,
     )
 
 
+def folder_records(spark: SparkSession, files: Source, known: Mapping[str, str] = APPLICANT_HEADERS) -> DataFrame:
+    """``file_records`` with drift, straight from a ``csv_source``, so that a file may have any size."""
+    usual_header = {name: header for header, name in known.items()}
+
+    def names(headers: Sequence[str]) -> list[str]:
+        return [FIRST_COLUMN, *(usual_header.get(known.get(header), header) for header in headers[1:])]
+
+    catalogue, file_id = HeaderCatalogue.of(spark, files, names), F.xxhash64("file").alias("file_id")
+    found = catalogue.records([usual_header.get(name, "") for name in APPLICANTS.names])
+    placed = found.select(file_id, F.monotonically_increasing_id().alias("index"), "cells", OVERLONG)
+    is_overlong = column(OVERLONG).isNotNull()
+    records = placed.select(
+        "file_id",
+        F.when(~is_overlong, F.transform("cells", token_to_null)).alias("answers"),
+        F.when(is_overlong, F.struct("file_id", "index", column(OVERLONG).alias("text"))).alias("overlong"),
+    )
+    return union_by_name(records, catalogue.headers_beyond({FIRST_COLUMN, *known}).select(file_id, "header"))
+
+
 @built_once
 def _answer_columns() -> tuple[Column, ...]:
     return tuple(F.get("answers", position).alias(name) for position, name in enumerate(EXPORT_COLUMNS))
