@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from peneira.operators.batches import split_into_batches
 from peneira.operators.columns import add_null_column, select_ordered
 from peneira.records.changes import CHANGE_ORDER, STUDENT, ignored_changes, is_delete, usable_changes
 from peneira.records.collections import STUDENTS
+from peneira.session import side_by_side
 from peneira.sinks.destination import Destination
 from peneira.sinks.indexed_table import FILE
 from peneira.sinks.keyed_table import KeyedTable
@@ -35,9 +37,10 @@ def merge_student_documents(documents: DataFrame, destination: Destination, batc
     checked = STUDENTS.check(documents, keep=[ID], needs_id=True)
     staged = stage_checked(scratch(documents.sparkSession, "students"), lambda: checked)
     rows = select_ordered(staged.accepted.read(), (*STUDENTS.schema.names, ID)).withColumnRenamed(ID, "source_id")
-    destination.quarantine.append(staged.rejected, batch)
-    current_students(destination).merge_stored(rows, batch)
-    current_students(destination).files.tidy()
+    current = current_students(destination)
+    writes = [partial(destination.quarantine.append, staged.rejected), partial(current.merge_stored, rows)]
+    side_by_side(documents.sparkSession, lambda write: write(batch), writes)
+    current.files.tidy()
 
 
 def upsert_students(spark: SparkSession, data_dir: str) -> DataFrame:

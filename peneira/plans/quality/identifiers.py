@@ -45,8 +45,8 @@ def broken_links(students: DataFrame, bootcamps: DataFrame, grades: DataFrame, e
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids that students point to but that do not exist, and records that no student points to."""
-    tables = ("students", "bootcamps", "grades", "education_docs")
-    return broken_links(*(read_raw(spark, data_dir, name) for name in tables))
+    tables = [read_raw(spark, data_dir, name) for name in ("students", "bootcamps", "grades")]
+    return broken_links(*tables, read_raw(spark, data_dir, "education_docs", spread=True))
 
 
 def repeated_ids(documents: DataFrame, business_id: str) -> DataFrame:

@@ -100,10 +100,10 @@ class IndexedTable:
         """The files whose range covers the value of any of ``rows``. None of them is opened.
 
         The ends of all ranges cut the values into slots: an end itself, or what lies between two ends. Only the
-        numbers of the slots that occur are collected.
+        numbers of the slots that occur are collected. A table of one file is not worth that pass.
         """
         entries, key = self.entries(), column(self.order[0])
-        if not any(entries.values()):
+        if sum(map(bool, entries.values())) < 2:
             return list(entries)
         ends = sorted({end for entry in entries.values() if entry for end in (entry.least, entry.greatest)} - {None})
         key_type = rows.schema[self.order[0]].dataType.simpleString()
