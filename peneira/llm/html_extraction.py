@@ -64,7 +64,9 @@ class _Totals:
         return self._before[element.stop] - self._before[element.first]
 
 
-class _Page:
+class _ClusteredPage:
+    """The lines of a page, with which of them are dense, and which are candidates for its text at all."""
+
     def __init__(self, lines: list[Line], elements: list[Element], sigma: float) -> None:
         self.lines, self.elements, self.sigma = lines, elements, sigma
         self.is_menu = np.array([self._is_menu(line) for line in lines])
@@ -72,7 +74,6 @@ class _Page:
         self.is_prose = np.array([line.element.tag in _PROSE_TAGS for line in lines])
         self.chars = np.array([max(0, len(line.text) - line.link_chars) for line in lines]) * ~self.is_menu
         self.ratios = self.chars / np.array([max(1, line.tags) for line in lines])
-        self.headlines = _Totals(np.array([line.element.tag == "h1" for line in lines]))
 
         prose_chars = _Totals(self.chars * self.is_prose)
         hints = {element: weight for element in elements if (weight := hint_weight(element, prose_chars(element))) < 1}
@@ -88,16 +89,10 @@ class _Page:
         if self.in_thread.any():
             self.is_dense = self._cluster(self.weights * ~self.in_thread)
 
-        self.dense_chars = _Totals(np.ceil(self.chars * self.weights * self.is_dense).astype(int))
-        self.is_sure = self.is_dense & (self.weights >= DOUBTFUL)
-        self.sure_lines = _Totals(self.is_sure)
-        self.dense_lines = _Totals(self.is_dense & ~self.is_heading)
-        self.dense_prose = _Totals(self.is_dense & ~self.is_heading & self.is_prose)
-        sparse = [part for part, weight in hints.items() if weight < DOUBTFUL and not self.dense_chars(part)]
+        n_dense = _Totals(self.is_dense)
+        sparse = [part for part, weight in hints.items() if weight < DOUBTFUL and not n_dense(part)]
         thinned = dict.fromkeys([*sparse, *hints.keys() & self.titles.values()], 0.0)
         self.is_candidate = self.is_dense | (self._weights(thinned) > 0) & ~self.is_menu & ~self.in_thread
-        self.candidates = _Totals(self.is_candidate)
-        self.articles = self._articles()
 
     @staticmethod
     def _is_menu(line: Line) -> bool:
@@ -154,6 +149,20 @@ class _Page:
         density = np.where(is_doubtful, ratios, smoothed(ratios, self.sigma)) * (ratios > 0)
         return (density >= cluster_threshold(density)) & (ratios > 0)
 
+
+class _Page(_ClusteredPage):
+    """The regions of a page in which its dense lines gather."""
+
+    def __init__(self, lines: list[Line], elements: list[Element], sigma: float) -> None:
+        super().__init__(lines, elements, sigma)
+        self.is_sure = self.is_dense & (self.weights >= DOUBTFUL)
+        self.dense_chars = _Totals(np.ceil(self.chars * self.weights * self.is_dense).astype(int))
+        self.dense_lines = _Totals(self.is_dense & ~self.is_heading)
+        self.dense_prose = _Totals(self.is_dense & ~self.is_heading & self.is_prose)
+        self.sure_lines, self.candidates = _Totals(self.is_sure), _Totals(self.is_candidate)
+        self.headlines = _Totals(np.array([line.element.tag == "h1" for line in lines]))
+        self.articles = self._articles()
+
     def _articles(self) -> set[Element]:
         """The elements with dense text that are an ``<article>`` or ``<main>``, or little but a wrapper of such."""
         enclosed = defaultdict(int)
@@ -180,10 +189,15 @@ class _Page:
                 strays += self._fringe(frame, children[frame])
         return frames, strays
 
+    def _has_own_headline(self, frame: Element) -> bool:
+        """Whether a box opens with a headline that is not that of one of its parts."""
+        opening = self.lines[frame.first].element
+        return opening.tag == "h1" and opening.parent is frame and frame.tag not in ("html", "body")
+
     def _fringe(self, frame: Element, parts: list[Element]) -> list[Element]:
         """The small doubtful parts before or after all other dense text of a frame that is not marked as an article."""
         sure = frame.first + np.flatnonzero(self.is_sure[frame.first : frame.stop])
-        if is_named_article(frame) or not len(sure):
+        if frame.tag == "main" or is_named_article(frame) or self._has_own_headline(frame) or not len(sure):
             return []
         outer = [part for part in parts if part.stop <= sure[0] or part.first > sure[-1]]
         return [part for part in outer if self.dense_chars(part) < _SOME * self.dense_chars(frame)]
@@ -200,6 +214,9 @@ class _Page:
     def _leading_part(self, frame: Element, parts: list[Element]) -> Element | None:
         """The child that holds most of the article, if the article is not ``frame`` itself."""
         whole = self.dense_chars(frame)
+        loose_chars = whole - sum(map(self.dense_chars, parts))
+        if loose_chars >= _SOME * whole:
+            return None
         boxes = [part for part in parts if part.tag not in _PROSE_TAGS and self.candidates(part) > 1]
         boxes += [part for part in parts if part in self.articles]
 
@@ -212,16 +229,13 @@ class _Page:
         part = max(boxes, key=lambda box: (self.dense_chars(box), is_marked(box)), default=None)
         if part is None or self.dense_chars(part) < (_SOME if is_marked(part) else _MOST) * whole:
             return None
-        loose_chars = whole - sum(map(self.dense_chars, parts))
-        if loose_chars >= _SOME * whole:
-            return None
         if part.tag == "body" or part in self.articles:
             return part
         kind = (part.tag, names_of(part.labels))
         alike = [other for other in parts if (other.tag, names_of(other.labels)) == kind]
         is_one_section = len(alike) > 1 and (part.labels or part.tag == "section")
         has_own_prose = frame.tag not in ("html", "body") and (loose_chars or any(other.tag == "p" for other in parts))
-        is_whole_article = is_named_article(frame) and self.headlines(frame)
+        is_whole_article = is_named_article(frame) and self.headlines(frame) or self._has_own_headline(frame)
         return None if is_one_section or has_own_prose or is_whole_article else part
 
     def _dense_stretch(self, frame: Element) -> tuple[int, int]:

@@ -92,8 +92,9 @@ def test_dense_prose_survives_any_class_name(name):
         f'{MENU}<div class="{name}">{STORY}</div>',
         f'{MENU}<h1>Title</h1><div id="{name}">{PARAGRAPHS}</div>',
         f'<article>{STORY.replace(f"<p>{TWO}</p>", f"<div class={name}><p>{TWO}</p></div>")}</article>',
-        f'<article>{STORY.replace("<p>No.", f"<div class={name}><p>No.")}</div></article>',
     ]
+    ending = STORY.replace("<p>No.", f"<div class={name}><p>No.") + "</div>"
+    pages += [f"{MENU}<{tag}>{ending}</{tag}>" for tag in ("article", "main", "div")]
     assert [extract(page).split("\n") for page in pages] == [EXPECTED] * len(pages)
 
 
