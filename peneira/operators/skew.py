@@ -80,6 +80,22 @@ def lookup(
     return salted.join(repeated, [*keys, _SALT], "left").drop(_SALT)
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], ids: tuple[str, str]) -> DataFrame:
+    """Inner-join two tables in either of which a key may be hot. ``ids`` tell the rows of each apart.
+
+    Each side cuts its own hot keys into pieces and is repeated for the other's, so such a key makes a grid of tasks.
+    """
+    sides = {"_left_piece": (left, ids[0]), "_right_piece": (right, ids[1])}
+    hot = {name: hot_keys(rows.dropna(subset=list(keys)), keys) for name, (rows, _) in sides.items()}
+
+    def on_grid(own: str, other: str) -> DataFrame:
+        rows, row_id = sides[own]
+        salted = rows.withColumn(own, salt(keys, hot[own], [row_id]))
+        return salted.withColumn(other, F.explode(F.sequence(F.lit(0), pieces_of_key(keys, hot[other]) - 1)))
+
+    return on_grid(*sides).join(on_grid(*reversed(sides)), [*keys, *sides]).drop(*sides)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, with null matching null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -13,7 +13,7 @@ from peneira import schemas
 from peneira.operators.columns import union_by_name
 from peneira.operators.conform import accepted
 from peneira.operators.ordered import OrderedGroups, total_before
-from peneira.operators.skew import lookup
+from peneira.operators.skew import join_many_to_many, lookup
 from peneira.records.collections import BOOTCAMPS, GRADES, STUDENTS
 from peneira.records.education import check_for_warehouse
 from peneira.session import side_by_side
@@ -76,7 +76,7 @@ class _Records:
         records = self.rows.dropna(subset=self.link).select(self.link, ID, F.struct("*").alias(self.name))
         ranked = OrderedGroups.of(records, [self.link], [ID]).with_running(rank=total_before(F.lit(1))).rows
         claims = students.selectExpr(self.link, "IdEstudante", f"{n_before} as n_before")
-        claimed = lookup(ranked, claims, [self.link], spread_by=[ID], like=records).dropna(subset="IdEstudante")
+        claimed = join_many_to_many(ranked, claims, [self.link], (ID, "IdEstudante"))
         return claimed.selectExpr("IdEstudante", "n_before + rank as place", self.name)
 
     def n_unclaimed(self, students: DataFrame) -> int:

@@ -158,7 +158,8 @@ class LinkSearch:
 
             # Of a crowd, the one who would win a tie is compared now. If all of it scores alike, that ends the search.
             small, crowded = sized.where(f"n_members <= {BLOCK_SIZE}"), sized.where(f"n_members > {BLOCK_SIZE}")
-            pairs = union_by_name(lookup(small, members, ["block"], ["IdEstudante"]), crowded.select("*", "greatest.*"))
+            met = lookup(small, self._in_blocks_of(small, members), ["block"], spread_by=["IdEstudante"])
+            pairs = union_by_name(met, crowded.select("*", "greatest.*"))
             best = self._improved(best, pairs.select("IdEstudante", "student", "person_no", "applicant").distinct())
             searches = self._promising(crowded, best)
         return best if searches.isEmpty() else self._improved(best, _in_tiles(searches, members))

@@ -6,10 +6,11 @@ import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from peneira.functions.expressions import column, constant
 from peneira.operators.columns import add_null_column, small_table
@@ -60,9 +61,9 @@ def _digest(rows: DataFrame) -> tuple:
 class IndexedTable:
     """A ``table`` whose files are each sorted by ``order``, with the range of its first column in the index.
 
-    That column holds text or integers. A frequent value spans as many files as it needs. The index is part of the
-    table's version, so files and index change together. Parts that were written in another way have no entry, and
-    count as holding any value until they are rewritten.
+    Only ranges of text or integers rule files out. A frequent value spans as many files as it needs. The index is
+    part of the table's version, so files and index change together. Parts that were written in another way have no
+    entry, and count as holding any value until they are rewritten.
     """
 
     table: ParquetTable
@@ -75,7 +76,7 @@ class IndexedTable:
 
     def index(self) -> DataFrame:
         """The entries as a table, with each file's name in ``FILE``."""
-        key = self.table.schema()[self.order[0]].dataType.simpleString()
+        _, key = self._indexed(self.table.read(()))
         rows = [{FILE: name, **entry._asdict()} for name, entry in self.entries().items() if entry]
         columns = f"{FILE} string, number bigint, n_rows bigint, n_bytes bigint, least {key}, greatest {key}"
         return small_table(self.table.location.spark, rows, columns)
@@ -85,13 +86,13 @@ class IndexedTable:
         rows = self.table.read(names)
         return rows.withColumn(FILE, F.col("_metadata.file_name")) if names else add_null_column(rows, FILE)
 
-    def find(self, value: str | int | None) -> DataFrame:
+    def find(self, value: Any) -> DataFrame:
         """The rows with this value in the indexed column, from just the files whose range covers it."""
 
         def covers(entry: FileEntry) -> bool:
-            if value is None or entry.least is None:
-                return value is None and entry.has_null
-            return entry.least <= value <= entry.greatest
+            if type(value) not in (str, int):
+                return entry.has_null
+            return entry.least is not None and entry.least <= value <= entry.greatest
 
         names = [name for name, entry in self.entries().items() if not entry or covers(entry)]
         return self.table.read(names).where(column(self.order[0]).eqNullSafe(value))
@@ -102,11 +103,11 @@ class IndexedTable:
         The ends of all ranges cut the values into slots: an end itself, or what lies between two ends. Only the
         numbers of the slots that occur are collected. A table of one file is not worth that pass.
         """
-        entries, key = self.entries(), column(self.order[0])
+        entries = self.entries()
         if sum(map(bool, entries.values())) < 2:
             return list(entries)
         ends = sorted({end for entry in entries.values() if entry for end in (entry.least, entry.greatest)} - {None})
-        key_type = rows.schema[self.order[0]].dataType.simpleString()
+        key, key_type = self._indexed(rows)
         ranked = rows.select(key.alias("key"), _rank_among(key, ends, key_type).alias("rank"))
         is_end = F.get(constant(ends, f"array<{key_type}>"), F.col("rank") - 1).eqNullSafe(F.col("key"))
         slot = F.when(F.isnull("key"), -1).otherwise(2 * F.col("rank") - is_end.cast("int"))
@@ -163,12 +164,13 @@ class IndexedTable:
         old, place = self.table.read(entries), F.struct(*map(column, self.order))
         cuts = self._cuts(old, max_rows)
         stretch = _rank_among(place, cuts, old.select(*map(column, self.order)).schema.simpleString())
-        folder = self._write(old.repartitionById(len(cuts) + 1, stretch))
+        folder = self._write(old.repartitionById(len(cuts) + 1, stretch), max_rows)
         if _digest(read_folders(folder.spark, [folder.uri], old.schema)) != _digest(old):
             raise RuntimeError(f"the files in {folder.uri} differ from the table and were not put in its place")
 
         written = self._describe(folder, old)
-        in_order = sorted(written, key=lambda name: int(name.split("-")[1]))
+        # A file's name starts with "part-" and the number of its partition.
+        in_order = sorted(written, key=lambda name: (int(name.split("-")[1]), name))
         numbered = {name: written[name]._replace(number=number) for number, name in enumerate(in_order, 1)}
         self._commit(entries, folder, numbered, old, None)
         return sorted(old.inputFiles())
@@ -187,16 +189,24 @@ class IndexedTable:
         starts = placed.where(f"_place > 0 and _place % {max_rows} = 0").select("_place", F.struct(*self.order))
         return [key.asDict() for _, key in sorted(starts.collect())]
 
+    def _indexed(self, rows: DataFrame) -> tuple[Column, str]:
+        """The value that the index holds, and its type. It is null unless JSON and Python keep Spark's order of it."""
+        key, key_type = column(self.order[0]), rows.schema[self.order[0]].dataType
+        if key_type == StringType():
+            return F.make_valid_utf8(key), "string"
+        return (key if isinstance(key_type, IntegralType) else F.lit(None)).cast("bigint"), "bigint"
+
     def _file_bytes(self) -> int:
         return int(self.table.location.spark.conf.get(FILE_BYTES_SETTING, str(DEFAULT_FILE_BYTES)))
 
-    def _write(self, ranges: DataFrame) -> Location:
+    def _write(self, ranges: DataFrame, max_rows: int = 0) -> Location:
         folder = self.table.new_folder()
-        ranges.sortWithinPartitions(*map(column, self.order)).write.parquet(folder.uri)
+        in_order = ranges.sortWithinPartitions(*map(column, self.order))
+        in_order.write.option("maxRecordsPerFile", max_rows).parquet(folder.uri)
         return folder
 
     def _describe(self, folder: Location, like: DataFrame) -> dict[str, FileEntry]:
-        key = column(self.order[0])
+        key, _ = self._indexed(like)
         files = read_folders(folder.spark, [folder.uri], like.schema).groupBy("_metadata.file_name")
         facts = F.count("*"), F.max("_metadata.file_size"), F.min(key), F.max(key), F.bool_or(key.isNull())
         return {name: FileEntry(*values) for name, *values in files.agg(*facts).collect()}

@@ -65,9 +65,6 @@ class ParquetTable:
         version = self._latest()
         return {name: version.index.get(name) for name in version.parts}
 
-    def schema(self) -> StructType:
-        return self.read(()).schema
-
     def new_folder(self) -> Location:
         """An unused folder within the table. What is written there is no part of it until a write says so."""
         return (self.location / "data").fresh("rows")

@@ -64,6 +64,13 @@ def test_a_table_without_an_index_gets_one_with_its_first_merge(spark, folder):
     assert all(keyed.files.entries().values())
 
 
+def test_keys_without_a_usable_range_are_still_merged(spark, folder):
+    keyed = KeyedTable(ParquetTable(folder), ["id"], ["at"])
+    for at, (first, stop) in enumerate([(8, 11), (20, 21), (9, 10)]):
+        keyed.merge(spark.range(first, stop).selectExpr("cast(id as decimal(5, 1)) as id", f"{at} as at"))
+    assert_rows(keyed.read().selectExpr("int(id)", "at"), [(8, 0), (9, 2), (10, 0), (20, 1)])
+
+
 def test_daily_files_are_compacted_into_checked_stretches(spark, folder, as_if_large, monkeypatch, capsys):
     sheets = [None] * 12 + ["A", "B"] + ["hot"] * 25 + ["é", "\uffff", "🙂"] * 2
     keys = [(sheet, f"{n * 7 % 45:02d}") for n, sheet in enumerate(sheets)]
@@ -77,7 +84,7 @@ def test_daily_files_are_compacted_into_checked_stretches(spark, folder, as_if_l
 
     write = IndexedTable._write
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="differ from the table"):
-        patch.setattr(IndexedTable, "_write", lambda files, rows: write(files, rows.fillna(0, "nota")))
+        patch.setattr(IndexedTable, "_write", lambda files, rows, _: write(files, rows.fillna(0, "nota")))
         archive.compact(10)
     assert main(["compact", (folder / "table").uri, "--max-rows", "10"]) == 0
     assert [line.split()[-1] for line in capsys.readouterr().out.splitlines()] == sorted(early_reader.inputFiles())

@@ -26,7 +26,7 @@ from peneira.operators.ordered import (
 )
 from peneira.operators.similarity import near_matches, similar_pairs
 from peneira.operators.sizes import fits_broadcast
-from peneira.operators.skew import hot_keys, lookup
+from peneira.operators.skew import hot_keys, join_many_to_many, lookup
 from peneira.session import temporary_settings
 from tests import plain_python
 from tests.support import assert_rows, frame, plan_of, rows_of
@@ -166,6 +166,14 @@ def _words(chance, n):
     return sorted({chance.choice(["", "maria da "]) + ending for ending in endings})
 
 
+def test_a_join_with_hot_keys_on_both_sides_gives_every_pair_once(spark, as_if_large):
+    left = list(enumerate(["both"] * 20 + ["left"] * 20 + ["right", "lone", None]))
+    right = list(enumerate(["both"] * 15 + ["right"] * 25 + ["left", None]))
+    tables = frame(spark, "a int, key string", left), frame(spark, "b int, key string", right)
+    expected = [(key, a, b) for a, key in left for b, other in right if key and key == other]
+    assert_rows(join_many_to_many(*tables, ["key"], ("a", "b")), expected)
+
+
 @pytest.mark.parametrize(("max_distance", "bucket_size"), [(1, 3), (2, 20), (2, 1_000)])
 def test_similar_pairs_finds_every_match_however_small_the_buckets(spark, max_distance, bucket_size):
     chance = random.Random(6)
