@@ -78,7 +78,7 @@ def pseudonymise(rows: DataFrame, secret: bytes) -> DataFrame:
             replaced[name] = pseudonym(key, value)
         elif name == "pais":
             replaced[name] = F.when(value.contains("@"), pseudonym(key, value)).otherwise(value)
-    changed = {name: F.when(is_one_of(name, BLANKS), column(name)).otherwise(new) for name, new in replaced.items()}
+    changed = {name: F.when(~is_one_of(name, BLANKS), new).otherwise(column(name)) for name, new in replaced.items()}
     erased = {field.name: F.lit(None).cast(field.dataType) for field in rows.schema if field.name in ERASED}
     return rows.withColumn(_KEY, hmac_key(rows.sparkSession, secret)).withColumns(changed | erased).drop(_KEY)
 
