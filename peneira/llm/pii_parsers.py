@@ -38,7 +38,8 @@ _USER_AND_PASSWORD = re.compile(r"[^\s/@:]*+:[^\s/@]++(?=@)")
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*+(?:(?:\.[0-9]{1,3}){3})?")
 _BARE_SECRET = re.compile(r"""(?:[^\s"'`,;<\\]|<(?!/)|\\(?!["']))*+""")
 _QUOTED_SECRET = re.compile(r"""(?:[^\n"'`\\]|\\(?!["']))*+""")
-_CREDENTIAL = re.compile(r"(?:(?i:basic|bearer|token)[ ]++)?([A-Za-z0-9_~+/=-]++(?:\.[A-Za-z0-9_~+/=-]++)*+)")
+_SCHEMES = ("basic", "bearer", "token")
+_CREDENTIAL = re.compile(rf"(?:(?i:{'|'.join(_SCHEMES)})[ ]++)?([A-Za-z0-9_~+/=-]++(?:\.[A-Za-z0-9_~+/=-]++)*+)")
 
 # One word of a street's name: capitalised, or an ordinal such as "5th".
 _STREET_WORD = r"(?:[A-ZÀ-ÖØ-Þ][\w'-]{0,24}+\.?|[0-9]{1,3}(?:st|nd|rd|th))"
@@ -201,6 +202,8 @@ def secret(text: str, start: int, end: int, floor: int) -> Match | None:
     value = _QUOTED_SECRET.match(text, pair.value_start) if pair.quote else None
     if not value or not text.startswith(pair.quote, value.end()):
         value = _BARE_SECRET.match(text, pair.value_start)
+    if value[0].lower() in _SCHEMES:
+        return credential(text, start, end, floor)
     return Match(*value.span(), _looks_random(value[0]))
 
 

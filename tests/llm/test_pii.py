@@ -88,6 +88,7 @@ def test_the_base_kinds_are_what_plain_patterns_find(text):
         ("senha = 'made up 4 tests';", "secret", "made up 4 tests"),
         ("Authorization: Bearer made.up-token.", "secret", "made.up-token"),
         ('{"authorization": "Basic bWFkZTp1cA=="}', "secret", "bWFkZTp1cA=="),
+        ("token: Bearer 00ab12cd34ef56", "secret", "00ab12cd34ef56"),
         ("send bearer 00ab12cd34ef56 along", "secret", "00ab12cd34ef56"),
     ],
 )
