@@ -13,11 +13,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _sql_settings(spark).numShufflePartitions()
 
 
-def split_bytes(spark: SparkSession) -> int:
-    """The most bytes that a scan gives to one task, if it can split its files."""
-    return _sql_settings(spark).filesMaxPartitionBytes()
-
-
 def file_count(rows: DataFrame) -> int:
     """The number of files behind ``rows``, without fetching their names."""
     return len(rows._jdf.inputFiles())
