@@ -18,7 +18,7 @@ from peneira.session import side_by_side
 from peneira.sinks.destination import Destination
 from peneira.sinks.indexed_table import FILE
 from peneira.sinks.keyed_table import KeyedTable
-from peneira.sinks.staging import stage_checked
+from peneira.sinks.staging import StagedRows, stage_checked
 from peneira.sinks.target import Batch
 from peneira.sources.documents import ID, documents_to_table
 from peneira.sources.raw_tables import read_raw
@@ -32,22 +32,31 @@ def current_students(destination: Destination) -> KeyedTable:
     return KeyedTable(destination.target, keys=[STUDENTS.business_id], order=["source_id"])
 
 
-def merge_student_documents(documents: DataFrame, destination: Destination, batch: Batch) -> None:
-    """Merge a batch into ``current_students``. An older document never replaces a newer one."""
+def _staged(documents: DataFrame) -> StagedRows:
     checked = STUDENTS.check(documents, keep=[ID], needs_id=True)
-    staged = stage_checked(scratch(documents.sparkSession, "students"), lambda: checked)
+    return stage_checked(scratch(documents.sparkSession, "students"), lambda: checked)
+
+
+def _merge_staged(staged: StagedRows, destination: Destination, batch: Batch) -> None:
     rows = select_ordered(staged.accepted.read(), (*STUDENTS.schema.names, ID)).withColumnRenamed(ID, "source_id")
     current = current_students(destination)
     writes = [partial(destination.quarantine.append, staged.rejected), partial(current.merge_stored, rows)]
-    side_by_side(documents.sparkSession, lambda write: write(batch), writes)
+    side_by_side(rows.sparkSession, lambda write: write(batch), writes)
     current.files.tidy()
 
 
+def merge_student_documents(documents: DataFrame, destination: Destination, batch: Batch) -> None:
+    """Merge a batch into ``current_students``. An older document never replaces a newer one."""
+    _merge_staged(_staged(documents), destination, batch)
+
+
 def upsert_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of one current row per student by merging the collection into it batch by batch."""
     destination = Destination.in_scratch(spark, "current-students")
-    for number, documents in enumerate(split_into_batches(read_raw(spark, data_dir, "students"), ID)):
-        merge_student_documents(documents, destination, Batch("backfill", number))
+    batches = split_into_batches(read_raw(spark, data_dir, "students"), ID)
+    # Only the merges have to take turns, so the batches of a backfill are cleaned at once.
+    for number, staged in enumerate(side_by_side(spark, _staged, batches)):
+        _merge_staged(staged, destination, Batch("backfill", number))
     return current_students(destination).read()
 
 

@@ -133,9 +133,12 @@ class IndexedTable:
     def unindexed(self) -> list[str]:
         return [name for name, entry in self.entries().items() if not entry]
 
+    def n_files(self, n_bytes: int) -> int:
+        return max(1, math.ceil(n_bytes / self._file_bytes()))
+
     def in_ranges(self, rows: DataFrame, n_bytes: int) -> DataFrame:
         """``rows``, which take about ``n_bytes`` on storage, in a partition per file that they should fill."""
-        return rows.repartitionByRange(max(1, math.ceil(n_bytes / self._file_bytes())), *map(column, self.order))
+        return rows.repartitionByRange(self.n_files(n_bytes), *map(column, self.order))
 
     def replace(self, names: Collection[str], ranges: DataFrame, batch: Batch | None = None) -> None:
         """Put a file for each partition of ``ranges`` in the place of these files, all or nothing."""

@@ -18,6 +18,7 @@ from peneira.operators.conform import accepted, rejected
 from peneira.operators.grouping import latest_by_key
 from peneira.operators.skew import lookup
 from peneira.records.collections import GRADES, sheet_claims
+from peneira.session import side_by_side
 from peneira.sinks.keyed_table import KeyedTable
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
@@ -95,5 +96,6 @@ class MatchedGrades:
 def stream_match_grades_to_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving grades to arriving students, holding the grades whose student has not come yet."""
     matched = MatchedGrades(scratch(spark, "matched-grades"))
-    matched.start(*(replay(spark, raw_source(data_dir, name)) for name in ("grades", "students"))).awaitTermination()
+    streams = side_by_side(spark, lambda name: replay(spark, raw_source(data_dir, name)), ["grades", "students"])
+    matched.start(*streams).awaitTermination()
     return matched.read()
