@@ -9,6 +9,7 @@ from peneira.cli import main
 from peneira.config import Config
 from peneira.plans.incremental import sql as incremental_sql
 from peneira.plans.loads import sql as loads_sql
+from peneira.plans.loads.dossiers import read_dossiers
 from peneira.sinks.csv_files import Publication
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.streaming import sql as streaming_sql
@@ -72,6 +73,28 @@ def test_merge(folder, small_dir, configure):
     assert_matches_sql(states, incremental_sql.STUDENT_STATES, small_dir)
 
 
+def test_applications_are_merged_from_files_of_different_headers(folder, tmp_path, configure):
+    # The tax id is made up for this test.
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "1.csv").write_text(",cpf2,Data da Inscrição,UF\n1,52998224725,02/01/2024,SP\n")
+    (tmp_path / "export" / "2.csv").write_text("n,UF,Data da Inscrição,cpf2\n2,RJ,02/01/2024,52998224725\n")
+    sources = "".join(f'[sources.applicants_{name}]\nformat = "csv"\npath = "{tmp_path}/export"\n' for name in "ab")
+    assert main(["merge", "applications", "--batch", "1", *configure(sources)]) == 0
+    assert_rows(_table(folder, "applications").select("person_no", "uf"), [("52998224725", "RJ")])
+
+
+def test_dossiers_are_exported_and_grades_archived_from_json_lines(folder, tmp_path, configure, capsys):
+    (tmp_path / "students").write_text('{"_id": "1", "IdEstudante": "S1", "IdNotas": "N1"}')
+    (tmp_path / "grades").write_text('{"_id": "1", "IdNotas": "N1", "nota": 7}\n{"_id": "2", "nota": 8}')
+    sources = (f'[sources.{name}]\nformat = "json"\npath = "{tmp_path / name}"\n' for name in ("students", "grades"))
+    config = configure("".join(sources))
+    assert main(["export-dossiers", str(tmp_path / "dossiers"), *config]) == 0
+    assert "n_unclaimed_grades=1)" in capsys.readouterr().out
+    assert_rows(read_dossiers(Publication(folder / "dossiers")).select("IdEstudante", "grades.nota"), [("S1", [7.0])])
+    assert main(["merge", "grade_archive", "--batch", "1", *config]) == 0
+    assert_rows(_table(folder, "grade_archive").select("source_id", "nota"), [("1", 7.0), ("2", 8.0)])
+
+
 def test_a_stream_takes_only_the_files_that_are_new(folder, tmp_path, configure):
     (tmp_path / "landing").mkdir()
     config = configure(f'[sources.education_docs]\nformat = "json"\npath = "{tmp_path}/landing"')
