@@ -37,6 +37,8 @@ _THREAD_TITLE = re.compile(
     r"(?i)[\W\d]*+(?:readers?'? |user |all )?"
     r"(?:comments?|replies|responses|coment[áa]rios|commentaires|kommentare)[\W\d]*+"
 )
+# How a box is named that goes on with a text.
+_BODY_NAME = re.compile("(?i)body|content|text")
 # How the repeated parts of an article are labelled.
 _CAPTION = re.compile(r"(?i)(?:chapter|fig|figure|image|part|photo|source|step|table)\b")
 
@@ -54,14 +56,17 @@ class _Threads:
         self._lines, self._elements, self._headlines, self._paragraphs = lines, elements, headlines, paragraphs
         numbers = {}
         self._paths, self._articles, self._is_named = {None: -1}, {None: None}, {None: False}
+        self._text_starts = {None: -1}
         for element in elements:
             parent = element.parent
             self._paths[element] = numbers.setdefault((self._paths[parent], element.tag), len(numbers))
             is_article = element.tag == "main" or is_named_article(element)
             self._articles[element] = element if is_article else self._articles[parent]
+            is_text = is_article or _BODY_NAME.search(element.labels)
+            self._text_starts[element] = element.first if is_text else self._text_starts[parent]
             is_named = is_named_comments(element) and not _has_any(headlines, element.first, element.stop)
             self._is_named[element] = self._is_named[parent] or is_named
-        self._home = cache(self._find_home)
+        self._home, self._tail = cache(self._find_home), cache(self._find_tail)
 
     def _path(self, place: int) -> tuple:
         return self._paths[self._lines[place].element], self._lines[place].opening
@@ -108,8 +113,25 @@ class _Threads:
             home = home.parent
         return home
 
+    def _find_tail(self, headline: int) -> range:
+        """The lines after an ``<article>`` or ``<main>`` with more than an introduction, up to the next text."""
+        home, title_rank = self._home(headline), max("h2", self._lines[headline].element.tag)
+        n_paragraphs = bisect_left(self._paragraphs, home.stop) - bisect_left(self._paragraphs, headline)
+        if home.tag not in ("article", "main") or n_paragraphs < 2:
+            return range(0)
+
+        def opens_text(place: int) -> bool:
+            element = self._lines[place].element
+            return self._text_starts[element] >= home.stop or element.is_heading and element.tag <= title_rank
+
+        rest = range(home.stop, len(self._lines))
+        return range(rest.start, next(filter(opens_text, rest), rest.stop))
+
     def is_thread(self, row: list[Element]) -> bool:
         box, first, stop, is_repeated = row[0], row[0].first, row[-1].stop, len(row) > 1
+        n_earlier = bisect_left(self._headlines, first)
+        if n_earlier and first in (tail := self._tail(self._headlines[n_earlier - 1])) and stop <= tail.stop:
+            return True
         if _has_any(self._headlines, first, stop) or stop - first < 2:
             return False
         signatures = list(map(self._signatures, row))
@@ -118,7 +140,6 @@ class _Threads:
         if is_named and (is_repeated or is_signed):
             return True
 
-        n_earlier = bisect_left(self._headlines, first)
         start = self._headlines[n_earlier - 1] if n_earlier else min(self._paragraphs[:1], default=first)
         if start >= first:
             return False

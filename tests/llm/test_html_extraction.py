@@ -128,6 +128,22 @@ def test_comments_that_are_unsigned_single_or_inside_the_article():
     assert [extract(page).split("\n") for page in pages] == [EXPECTED] * len(pages)
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("signature", ["", "<h3>ana</h3>"])
+@pytest.mark.parametrize("length", [1, 5, 80])
+def test_a_lone_comment_of_any_length_after_a_whole_article_is_left_out(tag, signature, length):
+    comment = f"<div>{signature}{f'<p>{NOISE * 3}</p>' * length}</div>"
+    for ending in (comment, f"<div>{comment}</div>{MENU}"):
+        assert extract(f"{MENU}<{tag}>{STORY}</{tag}>{ending}").split("\n") == EXPECTED
+
+
+def test_an_article_element_may_hold_only_the_start_of_the_text():
+    assert extract(f"<article>{STORY.replace('<p>No.', '</article><div><p>No.')}</div>").split("\n") == EXPECTED
+    for sequel in ("<h2>Next</h2><div>{}</div>", "<article>{}</article>", "<div class=content><div>{}</div></div>"):
+        rest = sequel.format(f"<p>{TWO}</p>" * 3)
+        assert extract(f"<article>{STORY}</article><div>{rest}</div>").count(TWO) == 4
+
+
 def test_the_repeated_parts_of_an_article_are_no_thread():
     steps = "".join(f"<div><div><b>Step {n}</b></div><p>{TWO}</p></div>" for n in range(3))
     expected = ["Title", ONE, *(line for n in range(3) for line in (f"Step {n}", TWO))]
