@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,8 @@ MAX_SMALL_FILES = 24
 
 FILE = "_file"
 
+Commit = Callable[[Batch | None], None]
+
 
 class FileEntry(NamedTuple):
     """What the index knows of a file. ``least`` and ``greatest`` leave nulls aside; only ``compact`` gives numbers."""
@@ -142,8 +145,12 @@ class IndexedTable:
 
     def replace(self, names: Collection[str], ranges: DataFrame, batch: Batch | None = None) -> None:
         """Put a file for each partition of ``ranges`` in the place of these files, all or nothing."""
+        self.prepare_replace(names, ranges)(batch)
+
+    def prepare_replace(self, names: Collection[str], ranges: DataFrame) -> Commit:
+        """Write and index the files of a ``replace``. The table changes only when the result is called."""
         folder = self._write(ranges)
-        self._commit(names, folder, self._describe(folder, ranges), ranges, batch)
+        return partial(self._commit, names, folder, self._describe(folder, ranges), ranges)
 
     def tidy(self) -> None:
         """Merge the small files that batches have left, once there are many. Files of the proper size stay."""

@@ -7,6 +7,7 @@ a match when a newer student document claims the sheet. Both sides are kept in t
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from peneira.operators.grouping import latest_by_key
 from peneira.operators.skew import lookup
 from peneira.records.collections import GRADES, sheet_claims
 from peneira.session import side_by_side
-from peneira.sinks.keyed_table import KeyedTable
+from peneira.sinks.keyed_table import KeyedTable, merge_in_turn
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from peneira.sources.documents import ID
@@ -76,19 +77,20 @@ class MatchedGrades:
         a batch that is repeated after a stop finds the same sheets changed.
         """
         with cached(arrivals):
-            self.quarantine.append(rejected(arrivals), batch)
             claims = arrivals.where("claim_id is not null").select(*_OWNER, F.lit(False).alias("is_known"))
             nearby = self._owners.read_around(arrivals).withColumn("is_known", F.lit(True))
             known = nearby.join(arrivals.select("IdNotas").distinct(), "IdNotas", "left_semi")
-            owners = materialize(latest_by_key(union_by_name(known, claims), ["IdNotas"], ["claim_id", "is_known"]))
+            latest = latest_by_key(union_by_name(known, claims), ["IdNotas"], ["claim_id", "is_known"])
+            writes = [partial(materialize, latest), partial(self.quarantine.append, rejected(arrivals), batch)]
+            owners, _ = side_by_side(arrivals.sparkSession, lambda write: write(), writes)
             changed = owners.where("not is_known").select(_OWNER)
 
             grades = accepted(arrivals).select(_GRADE)
             stored = self._matches.read_around(changed).select(_GRADE)
             matched = lookup(grades, owners.select(_OWNER), ["IdNotas"], spread_by=["source_id"])
             corrected = lookup(stored, changed, ["IdNotas"], spread_by=["source_id"]).where("claim_id is not null")
-            self._matches.merge(union_by_name(matched, corrected), batch)
-            self._owners.merge_stored(changed, batch)
+            matches = materialize(union_by_name(matched, corrected))
+            merge_in_turn([(self._matches, matches), (self._owners, changed)], batch)
         for table in (self._matches, self._owners):
             table.files.tidy()
 

@@ -9,7 +9,7 @@ from peneira.session import temporary_settings
 from peneira.sinks import indexed_table
 from peneira.sinks.destination import Destination
 from peneira.sinks.indexed_table import FILE, FILE_BYTES_SETTING, IndexedTable
-from peneira.sinks.keyed_table import KeyedTable
+from peneira.sinks.keyed_table import KeyedTable, merge_in_turn
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
 from tests.support import assert_rows, frame, raw_frame, watch_reads
@@ -64,6 +64,20 @@ def test_a_table_without_an_index_gets_one_with_its_first_merge(spark, folder):
     assert all(keyed.files.entries().values())
 
 
+def test_merges_in_turn_change_no_table_until_all_are_written_and_skip_those_that_are_done(spark, folder):
+    first, second = (KeyedTable(ParquetTable(folder / name), ["id"], ["at"]) for name in ("first", "second"))
+    rows = spark.range(2).selectExpr("id", "1 as at")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        failing = rows.selectExpr("id", "int(raise_error('stopped on purpose')) as at")
+        merge_in_turn([(first, rows), (second, failing)], Batch("feed"))
+    assert first.read().isEmpty() and second.read().isEmpty()
+
+    first.merge_stored(rows.where("id = 0"), Batch("feed"))
+    merge_in_turn([(first, rows), (second, rows)], Batch("feed"))
+    assert_rows(first.read(), [(0, 1)])
+    assert_rows(second.read(), [(0, 1), (1, 1)])
+
+
 def test_keys_without_a_usable_range_are_still_merged(spark, folder):
     keyed = KeyedTable(ParquetTable(folder), ["id"], ["at"])
     for at, (first, stop) in enumerate([(8, 11), (20, 21), (9, 10)]):
