@@ -1,6 +1,8 @@
 """Publications on a store that cannot rename: the upload itself, consolidated folders and dossiers."""
 
 import json
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,7 @@ from peneira.plans.loads.runner import LoadReport
 from peneira.sinks import objects
 from peneira.sinks.csv_files import Publication, published_header, read_written_csv, upload_csv
 from peneira.sinks.parquet_table import ParquetTable
+from tests import dying_upload
 from tests.small_tables import rows
 from tests.support import assert_rows, frame, raw_frame
 
@@ -45,6 +48,14 @@ def test_attempts_that_lost_add_no_record(spark, folder, tmp_path, monkeypatch,
     assert_rows(read_written_csv(folder, numbers.schema), zip(range(90)))
 
 
+def test_workers_that_die_within_an_upload_neither_lose_nor_double_a_record(spark, folder, tmp_path):
+    program = [sys.executable, "-m", dying_upload.__name__, folder.uri]
+    subprocess.run(program, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    assert len(list(tmp_path.rglob("*.csv"))) == 2 * dying_upload.N_TASKS
+    published = read_written_csv(Publication(folder).current, spark.range(0).schema)
+    assert_rows(published, zip(range(dying_upload.N_ROWS)))
+
+
 def test_a_folder_is_consolidated_with_every_column_and_an_empty_one_changes_nothing(folder, tmp_path, caplog):
     files = {
         "7.csv": ',UF,file_id\n1,"a\r\nb",N/A\n1,"a\r\nb",N/A\n2,,""\n3,a,b,surplus\n',
