@@ -1,9 +1,11 @@
 """Judging pages by their URL, against a blocklist and rules of any size.
 
-Every entry is a key: a listed URL in canonical form, or a rule's host and path. A page's URL is expanded into the
-few keys that could concern it. A blocked Bloom filter turns away nearly all of those where they are read, and an
-exact hash join of the rest with the entries removes the false positives. Only distinct keys reach that join, so a
-host that holds half of the crawl costs it one row.
+Every entry is a key: a listed URL in canonical form, or a rule's host and path. A blocked Bloom filter turns away
+nearly all of the pages' keys where they are read, and an exact hash join of the rest with the entries removes the
+false positives. Only distinct keys reach that join.
+
+Rules see just the scope of a URL: as many of its last host labels, and as much of its path, as any rule has. They are
+matched once per distinct scope, so a host that holds half of the crawl costs a few rows, however many pages it has.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ ALLOW, BLOCK = "allow", "block"
 RULE_COLUMNS = "verdict string, host string, path string"
 # No host or path holds this sign, so it sets the keys of listed URLs apart from those of rules.
 _LISTED = "#"
+_SCOPE = ["host_end", "path_start"]
 
 
 def _listed_entries(listed: DataFrame) -> DataFrame:
@@ -76,42 +79,45 @@ class UrlFilter:
         URLs of any length are read whole. Repeated rows and null ids stay, and no pages give no rows.
         """
         rows = pages.select(F.struct("*").alias("row"), text_or_empty(url).alias("url"), column(id_column).alias("id"))
-        decided = lookup(rows, self._decisions(rows.drop("row")), ["url"], spread_by=["id"])
-        added = {
-            "host": url_host("url"),
-            "path": url_path("url"),
-            "rule": F.col("rule"),
-            "verdict": F.coalesce("verdict", F.lit(ALLOW)),
-        }
+        added = {"host": url_host("url"), "path": url_path("url"), "rule": F.col("rule"), "verdict": F.col("verdict")}
         row = F.col("row")
         for name, value in added.items():
             row = row.withField(quoted(name), value)
-        return decided.select(row.alias("row")).select("row.*")
+        return self._decided(rows).select(row.alias("row")).select("row.*")
 
     def allowed(self, pages: DataFrame, url: str = "url", id_column: str = "page_id") -> DataFrame:
         """The pages that ``judge`` allows, with just their own columns. Hardly any of them is shuffled."""
         rows = pages.select(F.struct("*").alias("row"), text_or_empty(url).alias("key"), column(id_column).alias("id"))
-        decisions = self._decisions(rows.select(F.col("key").alias("url"), "id"))
-        blocked = stored(decisions.where(F.col("verdict") == BLOCK).select(F.col("url").alias("key"), "verdict"))
+        decided = self._decided(rows.selectExpr("key as url", "id"))
+        blocked = stored(decided.where(F.col("verdict") == BLOCK).selectExpr("url as key", "verdict").distinct())
         suspect, clear = BlockedBloomFilter.of(blocked).split(rows)
         cleared = lookup(suspect, blocked, ["key"], spread_by=["id"]).where(F.isnull("verdict"))
         return clear.select("row").union(cleared.select("row")).select("row.*")
 
-    def _probes(self, urls: DataFrame) -> DataFrame:
-        """A row for each ``key`` that could concern a ``url``: itself, and its host suffixes with path prefixes."""
-        own = urls.select("*", once(F.concat(F.lit(_LISTED), canonical_url("url")).alias("key")))
-        parsed = urls.select("*", once(url_host("url").alias("host"), url_path("url").alias("path")))
-        counts = F.filter(constant(self.label_counts, "array<int>"), lambda n: n <= F.size(F.split("host", r"\.")))
-        lengths = F.filter(constant(self.path_lengths, "array<int>"), lambda n: n <= F.length("path"))
-        shapes = parsed.withColumn("n_labels", F.explode(counts)).withColumn("path_length", F.explode(lengths))
-        key = F.expr("substring_index(host, '.', -n_labels) || left(path, path_length)")
-        return own.union(shapes.select(*urls.columns, key.alias("key")))
-
-    def _decisions(self, urls: DataFrame) -> DataFrame:
-        """The ``rule`` and ``verdict`` of each distinct ``url`` that some entry concerns."""
-        possible = stored(self.bloom.split(self._probes(urls))[0])
-        confirmed = stored(self.entries.join(possible.select("key").distinct().hint("shuffle_hash"), "key"))
-        hits = lookup(possible, confirmed, ["key"], spread_by=["url", "id"]).dropna(subset="verdict")
-        rule = F.when(F.col("n_labels").isNotNull(), F.col("key"))
-        ranked = F.struct(F.length(rule), "n_labels", rule.alias("rule"), "verdict")
-        return stored(hits.groupBy("url").agg(F.max(ranked).alias("best")).select("url", "best.rule", "best.verdict"))
+    def _decided(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``rule`` and the ``verdict`` of their ``url``."""
+        host_end = F.substring_index(url_host("url"), ".", -max(self.label_counts, default=0))
+        path_start = F.left(url_path("url"), F.lit(max(self.path_lengths, default=0)))
+        scoped = rows.withColumns(dict(zip(_SCOPE, (host_end, path_start))))
+        key = F.concat(F.lit(_LISTED), canonical_url("url")).alias("key")
+        suspect, clear = self.bloom.split(scoped.select("*", once(key)))
+        listed = self._confirmed(suspect).selectExpr("key", "verdict as listed_verdict")
+        marked = union_by_name(clear, lookup(suspect, listed, ["key"], spread_by=["url", "id"]))
+        ruled = lookup(marked, self._rulings(scoped), _SCOPE, spread_by=["url", "id"], like=scoped)
+        return ruled.withColumn("verdict", F.coalesce("verdict", "listed_verdict", F.lit(ALLOW)))
+
+    def _confirmed(self, possible: DataFrame) -> DataFrame:
+        """The entries among the keys that have passed the Bloom filter."""
+        return stored(self.entries.join(possible.select("key").distinct().hint("shuffle_hash"), "key"))
+
+    def _rulings(self, scoped: DataFrame) -> DataFrame:
+        """The longest ``rule`` that fits each distinct scope, if any does, and its ``verdict``."""
+        counts = F.filter(constant(self.label_counts, "array<int>"), lambda n: n <= F.size(F.split("host_end", r"\.")))
+        lengths = F.filter(constant(self.path_lengths, "array<int>"), lambda n: n <= F.length("path_start"))
+        scopes = scoped.select(_SCOPE).distinct()
+        shapes = scopes.withColumn("n_labels", F.explode(counts)).withColumn("path_length", F.explode(lengths))
+        key = F.expr("substring_index(host_end, '.', -n_labels) || left(path_start, path_length)")
+        possible = stored(self.bloom.split(shapes.select(*_SCOPE, key.alias("key")))[0])
+        hits = lookup(possible, self._confirmed(possible), ["key"], spread_by=_SCOPE).dropna(subset="verdict")
+        best = F.max(F.struct(F.length("key"), "n_labels", F.col("key").alias("rule"), "verdict")).alias("best")
+        return stored(hits.groupBy(_SCOPE).agg(best).select(*_SCOPE, "best.rule", "best.verdict"))

@@ -11,6 +11,7 @@ from peneira.llm import queries
 from peneira.llm.bloom import BlockedBloomFilter
 from peneira.llm.url_filter import RULE_COLUMNS, UrlFilter
 from peneira.llm.urls import canonical_url
+from peneira.session import temporary_settings
 from tests.llm.corpora import runs_python, table
 from tests.support import assert_gives, assert_rows, frame
 
@@ -93,6 +94,15 @@ def test_a_rule_without_a_path_covers_its_host_and_outranks_the_list(spark):
     assert_rows(judged.select("rule", "verdict"), [("a.org", "allow"), ("a.org", "allow"), (None, "block")])
 
 
+def test_rules_are_matched_once_per_scope_so_that_the_pages_need_no_shuffle(spark):
+    url = "format_string('http://s%d.www.example.com/%s/%d', id, if(id % 2 = 0, 'en', 'de'), id)"
+    pages = spark.range(200_000).selectExpr("id as page_id", f"{url} as url")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+        judged = url_filter(spark, rules=RULES).judge(pages)
+        assert "hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert_rows(judged.groupBy("rule").count(), [("www.example.com/en/", 100_000), ("com/", 100_000)])
+
+
 def test_empty_tables_and_unsound_rules(spark):
     pages, nothing_listed = frame(spark, PAGES, [(1, "http://a.org/")]), url_filter(spark)
     assert_rows(nothing_listed.allowed(pages), pages.collect())
