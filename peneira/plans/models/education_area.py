@@ -17,6 +17,7 @@ from peneira.operators.skew import lookup
 from peneira.plans.models.training import SCORE_DECIMALS, ModelStore, held_out
 from peneira.plans.reports.selection import read_applications
 from peneira.records.applications import KEY
+from peneira.session import side_by_side
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.workspace import materialize, scratch
 
@@ -32,14 +33,14 @@ def _runs() -> Column:
     return F.explode(F.array_distinct(runs)).alias("run")
 
 
-def train_area_model(examples: DataFrame, store: ModelStore) -> None:
-    """Save the commonest field, the usual field of each known course, and the classifier's two tables."""
-    counts = materialize(count_rows(examples.dropna(subset=[AREA]), [COURSE, AREA]))
+def _save_usual_areas(counts: DataFrame, store: ModelStore) -> None:
     known = counts.groupBy(COURSE).agg(most_frequent(AREA, "n_rows").alias("usual_area"))
     ParquetTable(store.folder / "known_courses").replace(known)
     sizes = counts.groupBy(AREA).agg(F.sum("n_rows").alias("n_rows"))
     store.folder.create_json("commonest_area.json", sizes.agg(most_frequent(AREA, "n_rows")).first()[0])
 
+
+def _save_classifier(counts: DataFrame, store: ModelStore) -> None:
     # Unseen spellings are rare ones, so a very common course must not outweigh all others.
     weighted = counts.withColumn("weight", F.sqrt("n_rows"))
     run_weights = ParquetTable(store.folder / "run_weights")
@@ -51,11 +52,18 @@ def train_area_model(examples: DataFrame, store: ModelStore) -> None:
     ParquetTable(store.folder / "areas").replace(run_weights.read().groupBy(AREA).agg(unseen_run).join(priors, AREA))
 
 
+def train_area_model(examples: DataFrame, store: ModelStore) -> None:
+    """Save the commonest field, the usual field of each known course, and the classifier's two tables."""
+    counts = materialize(count_rows(examples.dropna(subset=[AREA]), [COURSE, AREA]))
+    side_by_side(counts.sparkSession, lambda save: save(counts, store), [_save_classifier, _save_usual_areas])
+
+
 def _likeliest_areas(courses: DataFrame, store: ModelStore) -> DataFrame:
     """For each course, the ``likeliest_area`` of all the fields with which it shares a run."""
     run_weights, areas = (ParquetTable(store.folder / name).read() for name in ("run_weights", "areas"))
-    shared = lookup(courses.select(COURSE, _runs()), run_weights, ["run"], spread_by=[COURSE]).dropna(subset=AREA)
-    gains = materialize(shared.groupBy(COURSE, AREA).agg(F.sum(F.log1p(column("weight") / SMOOTHING)).alias("gain")))
+    weighted_runs = lookup(courses.select(COURSE, _runs()), run_weights, ["run"], spread_by=[COURSE])
+    shared = materialize(weighted_runs.dropna(subset=AREA))
+    gains = shared.groupBy(COURSE, AREA).agg(F.sum(F.log1p(column("weight") / SMOOTHING)).alias("gain"))
     n_runs = shared.groupBy(COURSE).agg(F.count_distinct("run").alias("n_runs"))
     score = F.round(F.expr("log_prior + n_runs * log_unseen_run + gain"), SCORE_DECIMALS)
     scored = lookup(gains, areas, [AREA], spread_by=[COURSE]).join(n_runs, COURSE)

@@ -34,7 +34,7 @@ def education_summary(documents: DataFrame) -> DataFrame:
     """Per education history: its number of records, and the course begun last, or first by name if tied."""
     latest_first = F.struct(column("dataInicio").isNull(), -F.unix_seconds("dataInicio"), "curso")
     return (
-        accepted(check_for_warehouse(documents))
+        accepted(check_for_warehouse(documents, keys=("IdFormacao", "curso", "dataInicio")))
         .groupBy("IdFormacao")
         .agg(F.count("*").alias("n_education"), F.min_by("curso", latest_first).alias("latest_course"))
     )

@@ -14,7 +14,7 @@ from peneira.functions.expressions import built_once, column, is_one_of
 from peneira.functions.missing import NULL_TOKENS, fill_null
 from peneira.functions.nested import clean_json_field, holds_non_string
 from peneira.operators.conform import Origin, conform
-from peneira.schemas import EDUCATION_KEYS, EDUCATION_RELATIONAL, EDUCATION_WAREHOUSE
+from peneira.schemas import EDUCATION_KEYS, EDUCATION_RELATIONAL, EDUCATION_WAREHOUSE, narrowed
 from peneira.sources.documents import ID, PARSED, PROBLEM, TEXT, parse_documents, parse_problem
 
 HISTORY_ID = "IdFormacao"
@@ -72,9 +72,11 @@ def _check(documents: DataFrame, values: Sequence[Column], schema: StructType, k
     return conform(rows, schema, keep=keep, origin=Origin(column(ID), F.struct(TEXT), column(PROBLEM)))
 
 
-def check_for_warehouse(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Clean and ``conform`` documents. Only texts that are not JSON objects do not fit."""
-    return _check(documents, [warehouse_value(key) for key in EDUCATION_KEYS], EDUCATION_WAREHOUSE, keep)
+def check_for_warehouse(
+    documents: DataFrame, keep: Sequence[str] = (), keys: Sequence[str] = EDUCATION_KEYS
+) -> DataFrame:
+    """Clean and ``conform`` these ``keys`` of documents. Only texts that are not JSON objects do not fit."""
+    return _check(documents, [warehouse_value(key) for key in keys], narrowed(EDUCATION_WAREHOUSE, keys), keep)
 
 
 def check_for_relational(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
