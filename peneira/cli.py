@@ -37,6 +37,7 @@ from peneira.sinks.target import Batch
 from peneira.sources.documents import read_collection
 from peneira.sources.raw_tables import EXPORTS, read_raw
 from peneira.storage import Location
+from peneira.streaming.landing import LandingFolder
 from peneira.streaming.loads import start_applicant_file_stream, start_education_stream
 from peneira.streaming.matching import MatchedGrades
 from peneira.streaming.monitors import start_grade_quality_stream, start_headcount_stream
@@ -211,6 +212,9 @@ def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         return read_stream(spark, config.source(name))
 
     match arguments.name:
+        case "applicant_files" if (files := config.source("applicant_files")).format == "csv":
+            LandingFolder(files, destination, folder, config.applicant_headers(), config.current_year).follow(interval)
+            return
         case "applicant_files":
             files, year, headers = arriving("applicant_files"), config.current_year, config.applicant_headers()
             running = start_applicant_file_stream(files, destination, checkpoint, interval, year, headers)

@@ -46,9 +46,9 @@ class MissingSource(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Source:
-    """Files at ``path``, or, with no path, whatever a connector ``format`` reads by its ``options``."""
+    """Files at one ``path`` or several, or, with none, whatever a connector ``format`` reads by its ``options``."""
 
-    path: str | None
+    path: str | list[str] | None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema: StructType | str | None = None

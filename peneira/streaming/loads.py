@@ -22,6 +22,19 @@ from peneira.streaming.runner import append_checked, replay, start
 from peneira.workspace import scratch
 
 
+def start_record_stream(
+    records: DataFrame, destination: Destination, checkpoint: Location, interval: str | None, current_year: int | None
+) -> StreamingQuery:
+    """Append each of some ``file_records`` that did not come before. The state keeps 32 bytes for each."""
+    destination.target.create(APPLICANTS)
+    marked = records.withColumn("fingerprint", fingerprint(*RECORD_IDENTITY))
+
+    def write(unseen: DataFrame, batch: Batch) -> None:
+        append_checked(check_file_records(unseen, current_year), destination, batch)
+
+    return start(marked.dropDuplicates(["fingerprint"]), write, checkpoint, interval)
+
+
 def start_applicant_file_stream(
     files: DataFrame,
     destination: Destination,
@@ -30,14 +43,8 @@ def start_applicant_file_stream(
     current_year: int | None = None,
     headers: Mapping[str, str] = APPLICANT_HEADERS,
 ) -> StreamingQuery:
-    """Append each record that no earlier file held. The state keeps 32 bytes per record, not the record."""
-    destination.target.create(APPLICANTS)
-    records = file_records(files, headers).withColumn("fingerprint", fingerprint(*RECORD_IDENTITY))
-
-    def write(unseen: DataFrame, batch: Batch) -> None:
-        append_checked(check_file_records(unseen, current_year), destination, batch)
-
-    return start(records.dropDuplicates(["fingerprint"]), write, checkpoint, interval)
+    """From a stream of rows that each hold a file's text, append the records that no earlier file held."""
+    return start_record_stream(file_records(files, headers), destination, checkpoint, interval, current_year)
 
 
 def stream_applicant_files(spark: SparkSession, data_dir: str) -> DataFrame:

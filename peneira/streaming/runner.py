@@ -14,7 +14,6 @@ from peneira.operators.sizes import estimated_bytes, file_count
 from peneira.sinks.destination import Destination
 from peneira.sinks.staging import stage_checked
 from peneira.sinks.target import Batch
-from peneira.sources.csv_files import as_deliveries
 from peneira.sources.documents import from_json_lines
 from peneira.sources.source import Source
 from peneira.storage import Location
@@ -22,15 +21,20 @@ from peneira.workspace import scratch
 
 # A copied table gets one file per core and batch only if it has this many bytes for each core.
 _BYTES_PER_CORE = 128 << 10
+# Unless a source says otherwise, further CSV files than these wait for the next micro-batch.
+CSV_FILES_PER_BATCH = 10_000
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_stream(spark: SparkSession, source: Source) -> DataFrame:
-    """The files that land at a source's path: whole CSV files, JSON lines, or a table of the given schema."""
+    """What lands in a source's folder: the ``path`` of each CSV file, JSON lines, or a table of the given schema."""
     if Location(spark, source.path).is_file():
         raise NotADirectoryError(f"a stream needs a folder in which files land, but {source.path} is a file")
     reader = spark.readStream.options(**source.options)
     if source.format == "csv":
-        return as_deliveries(reader.text(source.path, wholetext=True))
+        paced = reader.options(**{"maxFilesPerTrigger": CSV_FILES_PER_BATCH, **source.options})
+        return paced.format("binaryFile").schema(_BINARY_FILE).load(source.path).select("path")
     if source.format == "json" and source.schema is None:
         return from_json_lines(reader.text(source.path))
     return reader.format(source.format).schema(source.schema).load(source.path)
