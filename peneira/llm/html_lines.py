@@ -42,13 +42,17 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. ``labels`` are its class, id, role and itemprop; it spans the lines ``first`` to ``stop``."""
+    """A block element. ``labels`` are its class, id, role and itemprop; it spans the lines ``first`` to ``stop``.
+
+    It ``takes_replies`` if there is a ``<textarea>`` anywhere in it.
+    """
 
     tag: str
     labels: str
     parent: Element | None
     first: int
     stop: int = 0
+    takes_replies: bool = False
 
     @property
     def is_heading(self) -> bool:
@@ -123,6 +127,8 @@ class LineReader(HTMLParser):
         self._open_counts[tag] += 1
         self._unread_depth += is_unread
         self._links += tag == "a"
+        if tag == "textarea":
+            self._block.takes_replies = True
         if tag in _BLOCKS:
             labels = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
             self._block = Element(tag, labels, self._block, len(self.lines))
@@ -173,6 +179,7 @@ class LineReader(HTMLParser):
             if closed in _BLOCKS:
                 self._end_line()
                 self._block.stop = len(self.lines)
+                self._block.parent.takes_replies |= self._block.takes_replies
                 self._block = self._block.parent
 
     def _end_line(self) -> None:

@@ -2,8 +2,8 @@
 
 A template prints every comment alike, so a thread is a row of sibling boxes whose first lines have the same path of
 tags. Sections of an article repeat too. What tells comments from those is that they come after it and are signed:
-the further outside the article a row stands, the less of a signature it takes. Neither the number of boxes nor
-their length plays any part.
+the further outside the article a row stands, the less of a signature it takes, and beside a form for replies it
+takes none. Neither the number of boxes nor their length plays any part.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
 
+from peneira.llm.html_bylines import Byline, byline_of
 from peneira.llm.html_hints import is_named_article, is_named_comments
 from peneira.llm.html_lines import Element, Line, lines_within
 
@@ -51,6 +52,10 @@ def _gives_credit(line: Line) -> bool:
     return line.links > 0 and line.is_dated or bool(_CREDIT.match(line.text))
 
 
+def _is_most(found: Iterable, row: Sequence[Element]) -> bool:
+    return 2 * sum(map(bool, found)) > len(row)
+
+
 class _Threads:
     def __init__(self, lines: list[Line], elements: list[Element], headlines: list[int], paragraphs: list[int]) -> None:
         self._lines, self._elements, self._headlines, self._paragraphs = lines, elements, headlines, paragraphs
@@ -103,6 +108,25 @@ class _Threads:
         ends = [(box.first, box.first + 1), (box.stop - 1, box.stop - 2)] if box.stop - box.first > 1 else []
         return [self._lines[place] for place, neighbour in ends if is_signature(place, neighbour)]
 
+    def _bylines(self, row: list[Element]) -> list[Byline]:
+        openings = (self._lines[box.first : min(box.first + 2, box.stop - 1)] for box in row)
+        found = (byline_of(lines) for lines in openings if lines and not _CAPTION.match(lines[0].text))
+        return [byline for byline in found if byline]
+
+    def _n_paragraphs(self, first: int, stop: int) -> int:
+        return bisect_left(self._paragraphs, stop) - bisect_left(self._paragraphs, first)
+
+    def _is_by_readers(self, row: list[Element], home: Element) -> bool:
+        """Whether repeated boxes that end a text say who wrote them, or stand untitled by a form for replies."""
+        box, bylines = row[0], self._bylines(row)
+        if home.stop > box.first:
+            # HTML means an article within an article for a comment on it.
+            is_nested = box.tag == home.tag == "article"
+            return _is_most((one.gives_credit or is_nested and not one.is_heading for one in bylines), row)
+        is_text = self._lines[box.first].element.is_heading or self._text_starts.get(box, box.first) >= home.stop
+        is_answerable = box.parent.takes_replies and box.parent.first >= home.stop and box.tag == "div"
+        return _is_most((one.signs for one in bylines), row) or is_answerable and not is_text
+
     def _find_home(self, headline: int) -> Element:
         """The article that this line is in, or else the smallest box with it and the first paragraph from there on."""
         home = self._lines[headline].element
@@ -116,8 +140,7 @@ class _Threads:
     def _find_tail(self, headline: int) -> range:
         """The lines after an ``<article>`` or ``<main>`` with more than an introduction, up to the next text."""
         home, title_rank = self._home(headline), max("h2", self._lines[headline].element.tag)
-        n_paragraphs = bisect_left(self._paragraphs, home.stop) - bisect_left(self._paragraphs, headline)
-        if home.tag not in ("article", "main") or n_paragraphs < 2:
+        if home.tag not in ("article", "main") or self._n_paragraphs(headline, home.stop) < 2:
             return range(0)
 
         def opens_text(place: int) -> bool:
@@ -135,7 +158,7 @@ class _Threads:
         if _has_any(self._headlines, first, stop) or stop - first < 2:
             return False
         signatures = list(map(self._signatures, row))
-        is_signed = 2 * sum(map(bool, signatures)) > len(row)
+        is_signed = _is_most(signatures, row)
         is_named = all(self._is_named.get(one, self._is_named[one.parent]) for one in row)
         if is_named and (is_repeated or is_signed):
             return True
@@ -153,7 +176,10 @@ class _Threads:
             return is_signed or is_titled or is_repeated and not is_sequel
         if is_titled and is_last and (is_repeated or is_signed or is_named):
             return True
-        is_credited = 2 * sum(any(map(_gives_credit, found)) for found in signatures) > len(row)
+        follows_story = self._n_paragraphs(start, min(first, home.stop)) > 1
+        if is_repeated and is_last and follows_story and self._is_by_readers(row, home):
+            return True
+        is_credited = _is_most((any(map(_gives_credit, found)) for found in signatures), row)
         if is_outside:
             return is_credited or is_signed and is_repeated and is_last
         return is_credited and is_repeated and is_last and _has_any(self._paragraphs, start, first)

@@ -137,6 +137,45 @@ def test_a_lone_comment_of_any_length_after_a_whole_article_is_left_out(tag, sig
         assert extract(f"{MENU}<{tag}>{STORY}</{tag}>{ending}").split("\n") == EXPECTED
 
 
+@pytest.mark.parametrize("n_comments", [2, 50])
+@pytest.mark.parametrize(
+    ("page", "comment"),
+    [
+        ("<div>{story}</div>{thread}", "<div><h3>ana_9{n}</h3>{text}</div>"),
+        ("<div>{story}</div><div>{thread}</div>", "<div><h3>Guest {n}</h3>{text}</div>"),
+        ("<div>{story}</div><div>{thread}</div>", "<div><h3>Ana de Lima</h3><i>3 de maio de 2024</i>{text}</div>"),
+        ("<div>{story}</div><div>{thread}<form><p><textarea></textarea></form></div>", "<div>{text}</div>"),
+        ("<article>{story}<section>{thread}</section></article>", "<article><header>Ana</header>{text}</article>"),
+        ("<main>{story}<div>{thread}</div></main>", "<div><div><b>@ana</b> <time>2024-01-02</time></div>{text}</div>"),
+        ("<div>{story}<ol>{thread}</ol></div>", "<li><p>Ana Lima on May 3rd, 2024 at 9:15 pm</p>{text}</li>"),
+    ],
+)
+def test_bylines_and_a_form_for_replies_mark_a_thread(page, comment, n_comments):
+    thread = "".join(comment.format(n=n, text=f"<p>{NOISE * 2}</p>" * (1 + n % 7)) for n in range(n_comments))
+    assert extract(MENU + page.format(story=STORY, thread=thread)).split("\n") == EXPECTED
+
+
+@pytest.mark.parametrize(
+    ("page", "section"),
+    [
+        ("<div>{story}</div><div>{rest}</div>", "<div><h3>Ana Lima</h3>{text}</div>"),
+        ("<div>{story}</div><div>{rest}</div>", "<div><h3>to_json</h3>{text}</div>"),
+        ("<div>{story}</div><div>{rest}</div>", "<div><h3>May 3, 2024</h3>{text}</div>"),
+        ("<div>{story}</div><div>{rest}</div>", "<div><h3>Version 1.2</h3><time>2024-01-02</time>{text}</div>"),
+        ("<div>{story}</div><div>{rest}<textarea></textarea></div>", "<div><h2>Next</h2>{text}</div>"),
+        ("<div>{story}</div><div class=body>{rest}<textarea></textarea></div>", "<div>{text}</div>"),
+        ("<div>{story}</div>{rest}<textarea></textarea>", "<div>{text}</div>"),
+        ("<article>{story}{rest}</article>", "<article><header><time>10:15</time></header>{text}</article>"),
+        ("<article>{story}{rest}</article>", "<article><h2>Lisbon</h2>{text}</article>"),
+        ("<article>{story}{rest}</article>", "<div><div><b>Launch</b> 3 May 2024</div>{text}</div>"),
+        ("<article>{story}{rest}</article>", "<div><h3>Opening Night</h3><p>3 May 2024, 20:00</p>{text}</div>"),
+    ],
+)
+def test_sections_with_names_or_dates_are_no_thread(page, section):
+    rest = section.format(text=f"<p>{TWO}</p>") * 3
+    assert extract(MENU + page.format(story=STORY, rest=rest)).count(TWO) == 4
+
+
 def test_an_article_element_may_hold_only_the_start_of_the_text():
     assert extract(f"<article>{STORY.replace('<p>No.', '</article><div><p>No.')}</div>").split("\n") == EXPECTED
     for sequel in ("<h2>Next</h2><div>{}</div>", "<article>{}</article>", "<div class=content><div>{}</div></div>"):
