@@ -18,8 +18,11 @@ from pyspark.sql import Column
 
 from peneira.functions.expressions import ColumnOrName
 from peneira.llm import pii_parsers as parsers
+from peneira.llm import pii_secrets
 from peneira.llm.batches import map_texts
 
+_DOTTED_DIGITS = [f"{before}.{after}" for before in digits for after in digits]
+
 
 def _spellings(*cues: str) -> list[str]:
     """Each cue with its words joined in every way that prose and identifiers join them."""
@@ -29,7 +32,7 @@ def _spellings(*cues: str) -> list[str]:
 # The parsers in the order of reporting, each with the kind of span that it finds and its anchors in lower case.
 PARSERS: list[tuple[str, parsers.Parser, list[str]]] = [
     ("email", parsers.email, ["@"]),
-    ("ip", parsers.ip, [f"{before}.{after}" for before in digits for after in digits]),
+    ("ip", parsers.ip, _DOTTED_DIGITS),
     ("card", parsers.card, list(digits)),
     ("phone", parsers.phone, [f"+{digit}" for digit in digits]),
     ("international_email", parsers.international_email, ["@"]),
@@ -41,11 +44,17 @@ PARSERS: list[tuple[str, parsers.Parser, list[str]]] = [
     ("iban", parsers.iban, ["iban", *(code.lower() + digit for code in parsers.IBAN_LENGTHS for digit in digits)]),
     ("account", parsers.account, ["account", "acct", "conta"]),
     ("cpf", parsers.cpf, ["cpf"]),
+    ("cpf", parsers.bare_cpf, _DOTTED_DIGITS),
+    ("cnpj", parsers.cnpj, ["cnpj"]),
+    ("cnpj", parsers.bare_cnpj, _DOTTED_DIGITS),
     ("ssn", parsers.ssn, _spellings("ssn", "social security")),
     ("login", parsers.login, ["://"]),
     ("secret", parsers.secret, ["token", "password", "passwd", "pwd", "senha", "secret"]),
     ("secret", parsers.secret, _spellings("api key", "access key", "private key", "secret key")),
     ("secret", parsers.credential, ["authorization", "bearer"]),
+    ("secret", pii_secrets.prefixed_token, pii_secrets.TOKEN_PREFIXES),
+    ("secret", pii_secrets.web_token, ["eyj"]),
+    ("private_key", pii_secrets.private_key, ["-----begin "]),
 ]
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in PARSERS))
 # The kinds that their shape alone identifies, in plain ASCII.
@@ -79,8 +88,10 @@ def find_spans(text: str) -> list[Span]:
     for last, (length, kinds) in _anchors().iter(text.encode().lower().decode()):
         start = last + 1 - length
         for kind, parser in kinds:
-            if start >= floors[kind] and (match := parser(text, start, last + 1, floors[kind])):
-                floors[kind] = match.end
+            # What one parser has rejected stays open to the other parsers of its kind.
+            floor = max(floors[kind], floors[parser])
+            if start >= floor and (match := parser(text, start, last + 1, floor)):
+                floors[kind if match.is_valid else parser] = match.end
                 if match.is_valid:
                     found[kind].append(Span(kind, match.start, match.end))
     return [span for kind in KINDS for span in found.get(kind, ())]

@@ -3,6 +3,8 @@
     pair  = key [closing quote] sign [opening quote] value  |  cue ["number"] ["is"] value
     key   = an identifier in which the cue is a word, as in  userCpf, api-key  or  AWS_SECRET_ACCESS_KEY
     sign  = ":" | "=" | ":=" | "=>" | ">"
+
+A quoted value may stand on a later line than its sign.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from typing import NamedTuple
 _QUOTE = r"""(?:\\?["'`])"""
 _REST_OF_KEY = re.compile(r"(?:[_.-]?+[A-Za-z]++[0-9]?+(?![0-9]))*+")
 _NUMBER_WORD = r"(?i:[ ]?(?:number|no|nr|n[º°])(?![a-z]))?"
-_ASSIGNED = re.compile(rf"{_NUMBER_WORD}[0-9.]?{_QUOTE}?\]?[ \t]*+(?::=|=>|[:=>])[ \t]*+(?P<quote>{_QUOTE})?")
+_ASSIGNED = re.compile(rf"{_NUMBER_WORD}[0-9.]?{_QUOTE}?\]?[ \t]*+(?::=|=>|[:=>])[ \t]*+(?:\s*+(?P<quote>{_QUOTE}))?")
 _STATED = re.compile(rf"{_NUMBER_WORD}(?i: (?:is|é)\b)?[ .:=#]{{0,4}}")
 
 

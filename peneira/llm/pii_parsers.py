@@ -98,6 +98,12 @@ def _is_cpf(value: str) -> bool:
     return digits[9:] == checks and len(set(digits)) > 1
 
 
+def _is_cnpj(value: str) -> bool:
+    digits = _digits(value)
+    sums = (sum(digit * (2 + place % 8) for place, digit in enumerate(reversed(digits[:n]))) for n in (12, 13))
+    return digits[12:] == [10 * total % 11 % 10 for total in sums] and any(digits)
+
+
 def _is_ssn(value: str) -> bool:
     digits = re.sub("[ -]", "", value)
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
@@ -256,8 +262,23 @@ def _cued(shape: str, is_valid: Callable[[str], bool]) -> Parser:
     return parse
 
 
+def _punctuated(shape: str, n_leading: int, is_valid: Callable[[str], bool]) -> Parser:
+    """The parser of a number that its punctuation and checksum identify, from the dot after its leading digits."""
+    pattern = re.compile(rf"(?<!\w)(?<![0-9]\.){shape}(?!\w)")
+
+    def parse(text: str, start: int, end: int, floor: int) -> Match | None:
+        first = start + 1 - n_leading
+        found = first >= floor and pattern.match(text, first)
+        return Match(*found.span(), is_valid(found[0])) if found else None
+
+    return parse
+
+
 local_phone = _cued(r"\(?[0-9](?:[ ().-]{0,2}[0-9])++", lambda value: 7 <= len(_digits(value)) <= 15)
 postal_code = _cued(r"[0-9]{5}(?:-?[0-9]{3}|-[0-9]{4})?(?!-[0-9])", lambda value: any(_digits(value)))
 account = _cued(r"[0-9](?:[ /-]?[0-9])++", lambda value: 6 <= len(_digits(value)) <= 20)
 cpf = _cued(r"[0-9]{3}\.?[0-9]{3}\.?[0-9]{3}-?[0-9]{2}", _is_cpf)
+bare_cpf = _punctuated(r"[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}", 3, _is_cpf)
+cnpj = _cued(r"[0-9]{2}\.?[0-9]{3}\.?[0-9]{3}/?[0-9]{4}-?[0-9]{2}", _is_cnpj)
+bare_cnpj = _punctuated(r"[0-9]{2}\.[0-9]{3}\.[0-9]{3}/[0-9]{4}-[0-9]{2}", 2, _is_cnpj)
 ssn = _cued(r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", _is_ssn)

@@ -50,6 +50,11 @@ def test_the_base_kinds_are_what_plain_patterns_find(text):
     assert [span for span in find_spans(text) if span.kind in BASE_KINDS] == by_patterns(text)
 
 
+TOKENS = ["AKIA" + "MADEUP00" * 2, "ghp_" + "madeUp" * 6, "sk-" + "madeup00" * 3, "eyJhbGciOiJIUzI1NiJ9.e30.bWFkZQ"]
+CUT_KEY = "-----BEGIN RSA PRIVATE KEY-----" + f"\n{'bWFkZSB1cCAg' * 5}" * 3
+KEY = f"{CUT_KEY}\nbQ==\n-----END RSA PRIVATE KEY-----"
+
+
 @pytest.mark.parametrize(
     "text, kind, value",
     [
@@ -90,6 +95,14 @@ def test_the_base_kinds_are_what_plain_patterns_find(text):
         ('{"authorization": "Basic bWFkZTp1cA=="}', "secret", "bWFkZTp1cA=="),
         ("token: Bearer 00ab12cd34ef56", "secret", "00ab12cd34ef56"),
         ("send bearer 00ab12cd34ef56 along", "secret", "00ab12cd34ef56"),
+        ('{"apiKey":\n    "00ab12cd34ef56"}', "secret", "00ab12cd34ef56"),
+        ("Ana Lima;529.982.247-25;SP", "cpf", "529.982.247-25"),
+        ("a firma (11.222.333/0001-81) fechou", "cnpj", "11.222.333/0001-81"),
+        ("CNPJ: 11222333000181.", "cnpj", "11222333000181"),
+        *((f"use {token}, then", "secret", token) for token in TOKENS),
+        *((f"token={token}", "secret", token) for token in TOKENS),
+        ("asia_token=00ab12cd34ef56", "secret", "00ab12cd34ef56"),
+        *((f"see {key} and more", "private_key", key) for key in (KEY, KEY.replace("\n", r"\n"), CUT_KEY)),
     ],
 )
 def test_schemes_and_cues_add_spans(text, kind, value):
@@ -105,6 +118,9 @@ def test_schemes_and_cues_add_spans(text, kind, value):
         "CEP 00000-000, unzip 12345, zip 123456, zip 12345-67",
         "tokenizer=byte_bpe_50k, secretary: room12345, the bearer of bad news, authorization: pending",
         "container: 12345678, telescope 1234567, BE68 5390 0754 70345",
+        "529.982.247-26, 1529.982.247-25, 11.222.333/0001-82, 00.000.000/0000-00",
+        "Asia, sk-learn-tutorial-for-beginners-2024, hf_hub_download, eyJub3QiOiJvbmUifQ.e30.bWFkZQ",
+        "a key starts with -----BEGIN PRIVATE KEY----- and ends with -----END PRIVATE KEY-----",
         "std::vector, a::b and dead::beef",
         "CPF 529.982.247-26, IBAN GB83 WEST 1234 5698 7654 32, SSN 000-12-3456",
         "a token: something else, https://example.org:8080/x, @home, 300.1.2.3, 4111 1111 1111 1112",
@@ -120,6 +136,8 @@ def test_hostile_texts_take_linear_time():
         find_spans(unit * 50_000 + "@")
     for unit in ("token_", "Cpf", "iban-", "be1", 'token="', "bearer.", "token "):
         find_spans(unit * 50_000)
+    for unit in ("sk-", "eyJa-", "eyJa.", "-----BEGIN PRIVATE KEY----- a", "token=\n"):
+        find_spans(unit * 50_000)
     assert time.process_time() - started < 30
 
 
