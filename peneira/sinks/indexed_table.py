@@ -1,4 +1,4 @@
-"""A table of sorted files with an index of their key ranges, so that finding or changing a key touches few files."""
+"""A table of sorted files with an index of their keys, so that finding or changing a key touches few files."""
 
 from __future__ import annotations
 
@@ -16,16 +16,20 @@ from pyspark.sql.types import IntegralType, StringType
 from peneira.functions.expressions import column, constant
 from peneira.operators.columns import add_null_column, small_table
 from peneira.operators.ordered import OrderedGroups, total_before
-from peneira.operators.skew import join_null_safe
+from peneira.operators.skew import join_null_safe, lookup
+from peneira.sinks.key_filters import blocks_for, passing_files, write_filters
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch, read_folders
 from peneira.storage import Location
+from peneira.workspace import materialize
 
 # The size on storage that a file is meant to have, which is what changing one of its rows costs.
 FILE_BYTES_SETTING = "spark.peneira.fileBytes"
 DEFAULT_FILE_BYTES = 64 << 20
 # More files than this of under half that size are merged by ``tidy``.
 MAX_SMALL_FILES = 24
+# A file with fewer rows gets no key filter, since reading its keys costs less than asking one.
+MIN_FILTERED_ROWS = 50_000
 
 FILE = "_file"
 
@@ -33,7 +37,10 @@ Commit = Callable[[Batch | None], None]
 
 
 class FileEntry(NamedTuple):
-    """What the index knows of a file. ``least`` and ``greatest`` leave nulls aside; only ``compact`` gives numbers."""
+    """What the index knows of a file. ``least`` and ``greatest`` leave nulls aside; only ``compact`` gives numbers.
+
+    Its key filter, if it has one, has ``n_blocks`` in the folder ``filters`` and is over the columns ``filtered``.
+    """
 
     n_rows: int
     n_bytes: int
@@ -41,6 +48,9 @@ class FileEntry(NamedTuple):
     greatest: str | int | None
     has_null: bool
     number: int | None = None
+    n_blocks: int = 0
+    filters: str | None = None
+    filtered: Sequence[str] = ()
 
 
 def _rank_among(value: Column, ascending: Sequence, data_type: str) -> Column:
@@ -54,6 +64,19 @@ def _rank_among(value: Column, ascending: Sequence, data_type: str) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def _comparable(rows: DataFrame, name: str) -> Column | None:
+    """A column in a form whose order JSON and Python keep, and whose equal values hash alike; None if it has none."""
+    data_type = rows.schema[name].dataType
+    if data_type == StringType():
+        return F.make_valid_utf8(column(name))
+    return column(name).cast("bigint") if isinstance(data_type, IntegralType) else None
+
+
+def _key_hash(rows: DataFrame, names: Sequence[str]) -> Column:
+    values = (_comparable(rows, name) for name in names)
+    return F.xxhash64(F.lit(len(names)), *(value for value in values if value is not None))
+
+
 def _digest(rows: DataFrame) -> tuple:
     """The number of rows and the sum of their hashes, which their order and their files do not affect."""
     cells = list(map(column, rows.columns))
@@ -64,9 +87,10 @@ def _digest(rows: DataFrame) -> tuple:
 class IndexedTable:
     """A ``table`` whose files are each sorted by ``order``, with the range of its first column in the index.
 
-    Only ranges of text or integers rule files out. A frequent value spans as many files as it needs. The index is
-    part of the table's version, so files and index change together. Parts that were written in another way have no
-    entry, and count as holding any value until they are rewritten.
+    Large files also have a Bloom filter of their values in that column and of their whole keys. Only text and
+    integers rule files out. A frequent value spans as many files as it needs. The index is part of the table's
+    version, so files and index change together. Parts that were written in another way have no entry, and count as
+    holding any value until they are rewritten.
     """
 
     table: ParquetTable
@@ -100,29 +124,53 @@ class IndexedTable:
         names = [name for name, entry in self.entries().items() if not entry or covers(entry)]
         return self.table.read(names).where(column(self.order[0]).eqNullSafe(value))
 
-    def covering(self, rows: DataFrame) -> list[str]:
-        """The files whose range covers the value of any of ``rows``. None of them is opened.
+    def covering(self, rows: DataFrame, whole_keys: bool = False) -> list[str]:
+        """The files that may hold the indexed value of any of ``rows``, or its ``whole_keys``. None is opened.
 
         The ends of all ranges cut the values into slots: an end itself, or what lies between two ends. Only the
-        numbers of the slots that occur are collected. A table of one file is not worth that pass.
+        numbers of the slots that occur are collected. A table of one file is not worth that pass. Of the files whose
+        range has such a slot, the key filters then rule out more.
         """
         entries = self.entries()
         if sum(map(bool, entries.values())) < 2:
             return list(entries)
         ends = sorted({end for entry in entries.values() if entry for end in (entry.least, entry.greatest)} - {None})
+        slotted = self._slotted(rows, ends, self._filtered(rows) if whole_keys else self.order[:1])
+        slots = sorted(slotted.agg(F.collect_set("slot")).first()[0])
+
+        found, doubtful = [], {}
+        for name, entry in entries.items():
+            if not entry or slots[:1] == [-1] and (entry.has_null or entry.least is None):
+                found.append(name)
+            elif entry.least is not None:
+                first, last = (2 * bisect_left(ends, end) + 1 for end in (entry.least, entry.greatest))
+                if bisect_left(slots, first) == bisect_right(slots, last):
+                    continue
+                if entry.filters and (not whole_keys or list(entry.filtered) == self._filtered(rows)):
+                    doubtful[name] = {"file": name, "n_blocks": entry.n_blocks, "first": first, "last": last}
+                else:
+                    found.append(name)
+        if not doubtful:
+            return found
+        folders = {self.table.location / entries[name].filters for name in doubtful}
+        return found + sorted(passing_files(self._probes(slotted, list(doubtful.values())), list(folders)))
+
+    def _slotted(self, rows: DataFrame, ends: Sequence, hashed: Sequence[str]) -> DataFrame:
+        """Each row's ``slot`` among the ends of the ranges, -1 for null, and the ``key_hash`` of some columns."""
         key, key_type = self._indexed(rows)
-        ranked = rows.select(key.alias("key"), _rank_among(key, ends, key_type).alias("rank"))
+        key_hash = _key_hash(rows, hashed).alias("key_hash")
+        ranked = rows.select(key.alias("key"), _rank_among(key, ends, key_type).alias("rank"), key_hash)
         is_end = F.get(constant(ends, f"array<{key_type}>"), F.col("rank") - 1).eqNullSafe(F.col("key"))
         slot = F.when(F.isnull("key"), -1).otherwise(2 * F.col("rank") - is_end.cast("int"))
-        slots = sorted(ranked.agg(F.collect_set(slot)).first()[0])
-
-        def covers(entry: FileEntry) -> bool:
-            if entry.least is None or entry.has_null and slots[:1] == [-1]:
-                return slots[:1] == [-1]
-            first, last = (2 * bisect_left(ends, end) + 1 for end in (entry.least, entry.greatest))
-            return bisect_left(slots, first) < bisect_right(slots, last)
+        return ranked.select(slot.alias("slot"), "key_hash")
 
-        return [name for name, entry in entries.items() if not entry or covers(entry)]
+    @staticmethod
+    def _probes(slotted: DataFrame, files: Sequence[dict]) -> DataFrame:
+        """Each distinct key with each of the files whose slots, from ``first`` to ``last``, include its own."""
+        ranges = small_table(slotted.sparkSession, files, "file string, n_blocks bigint, first int, last int")
+        by_slot = ranges.withColumn("slot", F.explode(F.sequence("first", "last"))).groupBy("slot")
+        listed = materialize(by_slot.agg(F.collect_list(F.struct("file", "n_blocks")).alias("files")))
+        return lookup(slotted.distinct(), listed, ["slot"], ["key_hash"]).select("key_hash", F.inline("files"))
 
     def holding(self, rows: DataFrame) -> list[str]:
         """Those of the ``covering`` files that do have such a value, found from the indexed column alone."""
@@ -200,11 +248,15 @@ class IndexedTable:
         return [key.asDict() for _, key in sorted(starts.collect())]
 
     def _indexed(self, rows: DataFrame) -> tuple[Column, str]:
-        """The value that the index holds, and its type. It is null unless JSON and Python keep Spark's order of it."""
-        key, key_type = column(self.order[0]), rows.schema[self.order[0]].dataType
-        if key_type == StringType():
-            return F.make_valid_utf8(key), "string"
-        return (key if isinstance(key_type, IntegralType) else F.lit(None)).cast("bigint"), "bigint"
+        """The value that the index holds, and its type. It is null unless it is text or an integer."""
+        if (key := _comparable(rows, self.order[0])) is None:
+            return F.lit(None).cast("bigint"), "bigint"
+        return key, "string" if rows.schema[self.order[0]].dataType == StringType() else "bigint"
+
+    def _filtered(self, rows: DataFrame) -> list[str]:
+        """The columns of the key that a filter can hold."""
+        types = {name: rows.schema[name].dataType for name in self.order}
+        return [name for name, kind in types.items() if kind == StringType() or isinstance(kind, IntegralType)]
 
     def _file_bytes(self) -> int:
         return int(self.table.location.spark.conf.get(FILE_BYTES_SETTING, str(DEFAULT_FILE_BYTES)))
@@ -219,7 +271,20 @@ class IndexedTable:
         key, _ = self._indexed(like)
         files = read_folders(folder.spark, [folder.uri], like.schema).groupBy("_metadata.file_name")
         facts = F.count("*"), F.max("_metadata.file_size"), F.min(key), F.max(key), F.bool_or(key.isNull())
-        return {name: FileEntry(*values) for name, *values in files.agg(*facts).collect()}
+        entries = {name: FileEntry(*values) for name, *values in files.agg(*facts).collect()}
+        large = {name: entry for name, entry in entries.items() if entry.n_rows >= MIN_FILTERED_ROWS}
+        return entries | self._with_filters(folder, large, like) if large else entries
+
+    def _with_filters(self, folder: Location, entries: dict[str, FileEntry], like: DataFrame) -> dict[str, FileEntry]:
+        """Write the key filters of some new files into their folder, where readers of the rows do not look."""
+        filtered, filters = self._filtered(like), folder / "_index" / "filters"
+        keys = {tuple(self.order[:1]), tuple(filtered)}
+        n_blocks = {name: blocks_for(entry.n_rows * len(keys)) for name, entry in entries.items()}
+        rows = read_folders(folder.spark, [(folder / name).uri for name in entries], like.schema)
+        hashes = F.explode(F.array(*(_key_hash(like, names) for names in keys))).alias("key_hash")
+        write_filters(rows.select(F.col("_metadata.file_name").alias("file"), hashes), n_blocks, filters)
+        shared = {"filters": filters.relative_to(self.table.location), "filtered": filtered}
+        return {name: entry._replace(n_blocks=n_blocks[name], **shared) for name, entry in entries.items()}
 
     def _commit(
         self, names: Collection[str], folder: Location, new: dict[str, FileEntry], like: DataFrame, batch: Batch | None

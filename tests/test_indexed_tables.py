@@ -37,6 +37,35 @@ def test_only_the_files_of_superseded_rows_are_rewritten(spark, folder, monkeypa
     assert_rows(spark.read.parquet(*_files(keyed)), expected.items())
 
 
+def test_key_filters_keep_files_closed_to_new_keys_within_their_ranges(spark, folder, monkeypatch):
+    def grades(ids, sheet="id % 50 * 2", at=1):
+        return ids.selectExpr(f"int({sheet}) as sheet", "md5(string(id)) as id", f"{at} as at")
+
+    monkeypatch.setattr(indexed_table, "MIN_FILTERED_ROWS", 1)
+    keyed = KeyedTable(ParquetTable(folder), ["sheet", "id"], ["at"])
+    with temporary_settings(spark, {FILE_BYTES_SETTING: "40000"}):
+        keyed.merge(grades(spark.range(10_000)))
+    assert len(first := _files(keyed)) > 5
+    assert keyed.files.covering(grades(spark.range(50), "id * 2 + 1")) == []
+    assert keyed.read_around(spark.range(4, 5).toDF("sheet")).where("sheet = 4").count() == 200
+
+    parts_read = watch_reads(monkeypatch)
+    keyed.merge(grades(spark.range(10_000, 11_000)))
+    assert not parts_read[folder.uri] and first < (second := _files(keyed))
+    keyed.merge(grades(spark.range(77, 78), at=2))
+    assert len(parts_read[folder.uri]) == len(second - _files(keyed)) == 1
+    assert_rows(spark.read.parquet(*_files(keyed)).groupBy("at").count(), [(1, 10_999), (2, 1)])
+
+    by_other_keys = IndexedTable(keyed.table, ["sheet", "at"])
+    assert set(by_other_keys.covering(keyed.read(), whole_keys=True)) == keyed.files.entries().keys()
+
+
+@pytest.fixture(params=[1, indexed_table.MIN_FILTERED_ROWS], ids=["filters", "ranges alone"])
+def any_index(monkeypatch, request):
+    monkeypatch.setattr(indexed_table, "MIN_FILTERED_ROWS", request.param)
+
+
+@pytest.mark.usefixtures("any_index")
 def test_random_batches_with_null_keys_a_hot_value_and_a_new_column(spark, folder, as_if_large, monkeypatch):
     draw, expected = random.Random(1), {}
     keyed = KeyedTable(ParquetTable(folder), ["sheet", "id"], ["at"])
@@ -78,6 +107,7 @@ def test_merges_in_turn_change_no_table_until_all_are_written_and_skip_those_tha
     assert_rows(second.read(), [(0, 1), (1, 1)])
 
 
+@pytest.mark.usefixtures("any_index")
 def test_keys_without_a_usable_range_are_still_merged(spark, folder):
     keyed = KeyedTable(ParquetTable(folder), ["id"], ["at"])
     for at, (first, stop) in enumerate([(8, 11), (20, 21), (9, 10)]):
