@@ -13,6 +13,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _sql_settings(spark).numShufflePartitions()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a splittable file that Spark gives to one task."""
+    return _sql_settings(spark).filesMaxPartitionBytes()
+
+
 def file_count(rows: DataFrame) -> int:
     """The number of files behind ``rows``, without fetching their names."""
     return len(rows._jdf.inputFiles())

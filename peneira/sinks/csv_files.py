@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from peneira.functions.expressions import as_text, column
 from peneira.sinks.objects import MANIFEST, read_objects, upload_lines
-from peneira.sources.csv_files import CSV_READ_OPTIONS
+from peneira.sources.csv_headers import CSV_READ_OPTIONS
 from peneira.sources.source import Source
 from peneira.storage import Location
 
