@@ -8,16 +8,16 @@ drops what the first has written twice, so the two need no common commit, and a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
-from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from contextlib import AbstractContextManager, ExitStack
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peneira.records.applicant_files import folder_records
+from peneira.session import temporary_settings
 from peneira.sinks.destination import Destination
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sinks.target import Batch
@@ -28,7 +28,17 @@ from peneira.streaming.runner import read_stream, start
 from peneira.workspace import cached
 
 _RECORDS = "file_id bigint, answers array<string>, overlong struct<file_id: bigint, index: bigint, text: string>"
-_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
+_TASKS_PER_CORE = 2
+
+
+def _task_count(spark: SparkSession) -> int:
+    return _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _many_files_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would otherwise start a task to look up each file of a batch, and another to read every few."""
+    limits = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.maxPartitionNum")
+    return temporary_settings(spark, dict.fromkeys(limits, str(_task_count(spark))))
 
 
 @dataclass(frozen=True)
@@ -49,6 +59,7 @@ class LandingFolder:
     def follow(self, interval: str | None = None) -> None:
         """Load the files that have landed since the last run; with an ``interval``, go on until a query ends."""
         with ExitStack() as started:
+            started.enter_context(_many_files_per_task(self.work.spark))
             running = []
             for start_query in (self._start_parsing, self._start_loading):
                 running.append(query := start_query(interval))
@@ -66,10 +77,11 @@ class LandingFolder:
         return start_record_stream(records, self.destination, self.work / "checkpoint", interval, self.current_year)
 
     def _parse(self, landed: DataFrame, batch: Batch) -> None:
-        paths = [_GLOB_SIGNS.sub(r"\\\g<0>", path) for (path,) in landed.collect()]
+        spark, paths = self.work.spark, [path for (path,) in landed.collect()]
         if not paths or self.unknown_headers.holds(batch):
             return
-        with cached(folder_records(self.work.spark, replace(self.files, path=paths), self.headers)) as found:
+        parsed = folder_records(spark, self.files.only(paths), self.headers)
+        with cached(parsed.coalesce(_task_count(spark))) as found:
             # Equal overlong records are told apart by counting them, so that a repeated batch numbers them alike.
             number = F.row_number().over(Window.partitionBy("file_id", "overlong.text").orderBy("file_id"))
             counted = F.struct("file_id", number.cast("bigint").alias("index"), "overlong.text")

@@ -10,6 +10,7 @@ from peneira.schemas import APPLICANT_HEADERS
 from peneira.sinks.destination import Destination
 from peneira.sinks.parquet_table import ParquetTable
 from peneira.sources.csv_files import csv_source
+from peneira.sources.source import Source
 from peneira.streaming.landing import LandingFolder
 from tests.support import Stopped, assert_rows
 
@@ -69,3 +70,28 @@ def test_the_command_takes_only_the_records_that_are_new(spark, folder, tmp_path
         assert main(["stream", "applicant_files", "--config", str(tmp_path / "school.toml")]) == 0
     table = ParquetTable(folder / "stream_applicant_files" / "table")
     assert_rows(table.read().select("cidade"), [("Natal",), ("Recife",)])
+
+
+def test_many_small_files_take_no_task_each_and_are_looked_up_twice(spark, landing, land, monkeypatch):
+    n_files, scan, looked_up, group = 40 * spark.sparkContext.defaultParallelism, Source.scan, [], landing.work.uri
+    for n in range(n_files):
+        end = ("\n", "\r\n")[n % 2]
+        land(f"é+%41 {n}.csv", f",Street{',Pet' * (n % 3)}{end}0,{n}{end}")
+
+    def watched_scan(source, session):
+        before = session.sparkContext.getLocalProperty("spark.jobGroup.id")
+        session.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        rows = scan(source, session)
+        session.sparkContext.setLocalProperty("spark.jobGroup.id", before)
+        looked_up.extend(source.path)
+        return rows
+
+    monkeypatch.setattr(Source, "scan", watched_scan)
+    landing.follow()
+
+    assert_rows(landing.destination.target.read().select("logradouro"), [(str(n),) for n in range(n_files)])
+    assert len(looked_up) == 2 * n_files
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < n_files / 2
+    assert spark.conf.get("spark.sql.files.maxPartitionNum", None) is None
