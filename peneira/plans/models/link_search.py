@@ -2,9 +2,10 @@
 
 The score is a weighted sum of evidence, trait by trait. A *search* is a student with a block of applicants, and a
 ``bound`` on the score of any of them. It ends when that bound can neither convince nor beat the student's best match
-so far. Otherwise the block is split by one trait after another into those who agree on it, nearly agree, leave it
-unknown, and the rest. Each part has a tighter bound, and the large one, the rest, the lowest. Nothing is capped: what
-no bound rules out is compared in full, in tiles.
+so far. Otherwise a block that fits in one tile is compared where the two sides meet, which moves no pair. A larger
+one is split by one trait after another into those who agree on it, nearly agree, leave it unknown, and the rest. Each
+part has a tighter bound, and the large one, the rest, the lowest. Nothing is capped: what no bound rules out is
+compared in full, in tiles.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ TILE_SIZE = 256
 # Splitting looks at this many characters of a text. Texts that differ only after them simply stay together.
 SPLITTING_LENGTH = 24
 
+_HOT_BLOCKS_ONE_IN = 16
 _IMPLIED = {"email": "mailbox", "name": "first_name"}
 _SEARCH = ("IdEstudante", "student", "block", "shared", "bound")
 
@@ -96,6 +98,28 @@ def with_evidence(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({**known, "exclusivity": exclusivity})
 
 
+def stored_evidence(pairs: DataFrame) -> DataFrame:
+    """The pairs on storage, with their ``EVIDENCE`` in place of the two profiles."""
+    return materialize(with_evidence(pairs).drop("student", "applicant"))
+
+
+def by_block(rows: DataFrame, table: DataFrame, identity: str) -> DataFrame:
+    """``lookup`` by block, for all rows. Which blocks are hot shows as well among a part of them, for less shuffle."""
+    part = rows.where(F.pmod(F.xxhash64(identity), _HOT_BLOCKS_ONE_IN) == 0)
+    return lookup(rows, table, ["block"], spread_by=[identity], like=part)
+
+
+def in_blocks_of(searches: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of those blocks that someone searches."""
+    wanted = searches.select("block", F.lit(True).alias("is_wanted")).distinct()
+    return by_block(members, wanted, "profile_id").where("is_wanted").drop("is_wanted")
+
+
+def _with_members(searches: DataFrame, members: DataFrame) -> DataFrame:
+    """Each search with every member of its block, which must be of bounded size."""
+    return lookup(searches, in_blocks_of(searches, members), ["block"], spread_by=["IdEstudante"])
+
+
 def _parts(value: Column, trait: str) -> dict[str, Column]:
     """The labels of the parts of a block that hold the applicants with this value, or one a typo away."""
 
@@ -141,28 +165,32 @@ class LinkSearch:
     def best_matches(self, searches: DataFrame, members: DataFrame, first_pairs: DataFrame) -> DataFrame:
         """Each student's ``best`` convincing match as ``(score, person_no)``, the greater number winning a tie.
 
-        ``first_pairs`` are compared in any case. ``searches`` are the students' blocks that those do not exhaust,
-        with whether each ``is_exclusive``, and ``members`` are the applicants of all blocks.
+        ``first_pairs`` come with their evidence. ``searches`` are the students' blocks that those do not exhaust,
+        with ``n_members`` and whether each ``is_exclusive``, and ``members`` are the applicants of those blocks.
         """
         best = self._improved(None, first_pairs)
         searches = self._promising(searches.withColumn("bound", self._first_bound()), best)
+        # Splitting copies a row for each letter of a name, which costs more than comparing a tile.
+        if not (in_one_tile := searches.where(f"n_members <= {TILE_SIZE}")).isEmpty():
+            best = self._improved(best, with_evidence(_with_members(in_one_tile, members)))
+            searches = self._promising(searches.where(f"n_members > {TILE_SIZE}"), best)
         for trait in TRAITS:
             if searches.isEmpty():
                 return best
             split = self._promising(self._split(searches, trait), best)
-            members = _split_members(self._in_blocks_of(searches, members), trait)
-            members = materialize(self._in_blocks_of(split, members))
+            members = _split_members(in_blocks_of(searches, members), trait)
+            members = materialize(in_blocks_of(split, members))
             facts = F.count("*").alias("n_members"), F.max(F.struct("person_no", "applicant")).alias("greatest")
             sized = lookup(split, materialize(members.groupBy("block").agg(*facts)), ["block"], ["IdEstudante"])
             sized = materialize(sized.dropna(subset="n_members"))
 
             # Of a crowd, the one who would win a tie is compared now. If all of it scores alike, that ends the search.
             small, crowded = sized.where(f"n_members <= {BLOCK_SIZE}"), sized.where(f"n_members > {BLOCK_SIZE}")
-            met = lookup(small, self._in_blocks_of(small, members), ["block"], spread_by=["IdEstudante"])
-            pairs = union_by_name(met, crowded.select("*", "greatest.*"))
-            best = self._improved(best, pairs.select("IdEstudante", "student", "person_no", "applicant").distinct())
+            met = union_by_name(_with_members(small, members), crowded.select("*", "greatest.*"))
+            pairs = met.select("IdEstudante", "student", "person_no", "applicant").distinct()
+            best = self._improved(best, with_evidence(pairs))
             searches = self._promising(crowded, best)
-        return best if searches.isEmpty() else self._improved(best, _in_tiles(searches, members))
+        return best if searches.isEmpty() else self._improved(best, with_evidence(_in_tiles(searches, members)))
 
     def _most(self, trait: str, lowest: float = -1.0, highest: float = 1.0) -> float:
         """The most that evidence within a range adds to the score, whatever the sign of its weight."""
@@ -199,19 +227,14 @@ class LinkSearch:
         parted = levelled.where("bound >= 0").withColumn("part", F.explode("labels"))
         return parted.withColumn("block", F.xxhash64("block", "part")).select(*_SEARCH)
 
-    @staticmethod
-    def _in_blocks_of(searches: DataFrame, members: DataFrame) -> DataFrame:
-        wanted = searches.select("block", F.lit(True).alias("is_wanted")).distinct()
-        return lookup(members, wanted, ["block"], spread_by=["profile_id"]).where("is_wanted").drop("is_wanted")
-
     @staticmethod
     def _promising(searches: DataFrame, best: DataFrame) -> DataFrame:
         wins_tie = "greatest.person_no > best.person_no" if "greatest" in searches.columns else "true"
         could_win = f"best is null or bound > best.score or bound = best.score and {wins_tie}"
         return materialize(searches.where("bound >= 0").join(best, "IdEstudante", "left").where(could_win).drop("best"))
 
-    def _improved(self, best: DataFrame | None, pairs: DataFrame) -> DataFrame:
+    def _improved(self, best: DataFrame | None, compared: DataFrame) -> DataFrame:
         score = sum((column(name) * self.weights[name] for name in EVIDENCE), F.lit(self.intercept)).alias("score")
-        scored = with_evidence(pairs).select("IdEstudante", F.struct(score, "person_no").alias("best"))
-        rivals = scored if best is None else scored.union(best)
-        return materialize(rivals.groupBy("IdEstudante").agg(F.max("best").alias("best")).where("best.score >= 0"))
+        convincing = compared.select("IdEstudante", F.struct(score, "person_no").alias("best")).where("best.score >= 0")
+        rivals = convincing if best is None else convincing.union(best)
+        return materialize(rivals.groupBy("IdEstudante").agg(F.max("best").alias("best")))

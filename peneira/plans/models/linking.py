@@ -21,7 +21,15 @@ from peneira.functions.text import fold
 from peneira.operators.columns import cleaned, union_by_name
 from peneira.operators.grouping import top_per_group
 from peneira.operators.skew import lookup
-from peneira.plans.models.link_search import EVIDENCE, LinkSearch, search_keys, with_evidence
+from peneira.plans.models.link_search import (
+    EVIDENCE,
+    LinkSearch,
+    by_block,
+    in_blocks_of,
+    search_keys,
+    stored_evidence,
+    with_evidence,
+)
 from peneira.plans.models.training import SCORE_DECIMALS, LinearModel, ModelStore, held_out
 from peneira.plans.reports.selection import read_applications
 from peneira.records.collections import STUDENTS
@@ -48,33 +56,67 @@ def _profile(name: str, born: Column, city: str, email: str) -> Column:
     return F.struct(*traits)
 
 
+def _stored_blocks(placed: DataFrame) -> DataFrame:
+    """Each ``block`` with its ``n_members``, and whether it ``is_exclusive`` to one person."""
+    facts = F.count("*").alias("n_members"), (F.min("person") == F.max("person")).alias("is_exclusive")
+    return materialize(placed.groupBy("block").agg(*facts))
+
+
+def _is_crowded() -> Column:
+    return column("n_members") > TRAINING_PAIRS_PER_BLOCK
+
+
+def _stored_candidates(profiles: DataFrame, placed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The profiles that are in a searched block, each with its exclusive blocks and with its ``crowds``."""
+    kinds = {"own_blocks": column("is_exclusive"), "crowds": _is_crowded()}
+    lists = (F.collect_list(F.when(is_such, column("block"))).alias(name) for name, is_such in kinds.items())
+    found = by_block(placed.drop("person"), blocks, "profile_id").groupBy("profile_id").agg(*lists)
+    applicant = column("applicant").withField("own_blocks", column("own_blocks")).alias("applicant")
+    return materialize(profiles.join(found, "profile_id").select("profile_id", "person_no", applicant, "crowds"))
+
+
 @dataclass(frozen=True)
 class Linkage:
-    """The stored blocks: the students' ``searches``, the applicants as ``members``, and the ``first_pairs`` of each."""
+    """The applicants' ``profiles`` and the evidence on the ``first_pairs`` of each block.
+
+    The blocks that those pairs do not exhaust have their students as ``searches`` and their applicants as ``members``.
+    """
 
+    profiles: DataFrame
+    first_pairs: DataFrame
     searches: DataFrame
     members: DataFrame
-    first_pairs: DataFrame
 
     @classmethod
     def of(cls, students: DataFrame, applicants: DataFrame) -> Linkage:
-        """From ``IdEstudante`` with its ``student`` profile, and each ``person_no`` with an ``applicant`` profile."""
+        """From ``IdEstudante`` with its ``student`` profile, and each ``person_no`` with an ``applicant`` profile.
+
+        Everyone is in many blocks, so those hold only ids, and the profiles are fetched for the pairs that they give.
+        """
         profile_id = F.xxhash64("person_no", F.to_json("applicant")).alias("profile_id")
-        keyed = materialize(applicants.select("person_no", "applicant", profile_id, F.inline(search_keys("applicant"))))
-        facts = F.count("*").alias("n_members"), (F.min("person_no") == F.max("person_no")).alias("is_exclusive")
-        blocks = materialize(keyed.groupBy("block").agg(*facts))
-        own_blocks = F.collect_list(F.when(column("is_exclusive"), column("block"))).alias("own_blocks")
-        owned = lookup(keyed, blocks, ["block"], ["profile_id"]).groupBy("profile_id").agg(own_blocks)
-        applicant = column("applicant").withField("own_blocks", column("own_blocks")).alias("applicant")
-        members = materialize(keyed.join(owned, "profile_id").select("block", "profile_id", "person_no", applicant))
-
-        with_keys = students.withColumn("keys", search_keys("student"))
-        with_keys = with_keys.withColumn("student", column("student").withField("blocks", F.col("keys.block")))
-        searching = with_keys.select(*students.columns, F.inline("keys"))
-        searches = materialize(lookup(searching, blocks, ["block"], ["IdEstudante"]).dropna(subset="n_members"))
-        some = materialize(top_per_group(members, ["block"], [F.col("profile_id")], TRAINING_PAIRS_PER_BLOCK, "rank"))
-        met = lookup(searches, some, ["block"], ["IdEstudante"]).select(*students.columns, *members.columns[1:])
-        return cls(searches, members, materialize(met.dropDuplicates(["IdEstudante", "profile_id"])))
+        profiles, their_blocks = applicants.select("person_no", "applicant", profile_id), search_keys("applicant").block
+        with_keys = materialize(students.withColumn("keys", search_keys("student")))
+        searching = with_keys.select("IdEstudante", F.inline("keys"))
+
+        person = F.when(column("person_no").isNotNull(), F.xxhash64("person_no")).alias("person")
+        keyed = profiles.select("profile_id", person, F.explode(their_blocks).alias("block"))
+        placed = materialize(in_blocks_of(searching, keyed))
+        blocks = _stored_blocks(placed)
+        candidates = _stored_candidates(profiles, placed, blocks)
+        searches = materialize(by_block(searching, blocks, "IdEstudante").dropna(subset="n_members"))
+
+        some = top_per_group(placed, ["block"], [F.col("profile_id")], TRAINING_PAIRS_PER_BLOCK, "rank")
+        met = by_block(searches, some.select("block", "profile_id"), "IdEstudante")
+        pairs = materialize(met.select("IdEstudante", "profile_id").distinct())
+        offered = lookup(pairs, candidates.drop("crowds"), ["profile_id"], ["IdEstudante"])
+        student = column("student").withField("blocks", F.col("keys.block"))
+        seekers = with_keys.withColumn("student", student).drop("keys")
+        return cls(
+            profiles.where(F.size(their_blocks) > 0),
+            stored_evidence(offered.join(seekers, "IdEstudante")),
+            searches.where(_is_crowded()).join(seekers, "IdEstudante"),
+            candidates.withColumn("block", F.explode("crowds")).drop("crowds"),
+        )
 
     def train(self, students: DataFrame, store: ModelStore) -> LinkSearch:
         """Fit and save the model on those who have a ``known_person`` and are not ``held_out``.
@@ -82,10 +124,17 @@ class Linkage:
         With nothing to learn from, no score convinces.
         """
         stranger = F.min_by(F.struct("person_no", "applicant"), "profile_id").alias("stranger")
-        strangers = self.members.groupBy(F.pmod("profile_id", LOTS).alias("lot")).agg(stranger)
+        strangers = self.profiles.groupBy(F.pmod("profile_id", LOTS).alias("lot")).agg(stranger)
         drawn = students.withColumn("lot", F.pmod(F.xxhash64("IdEstudante"), LOTS)).join(F.broadcast(strangers), "lot")
-        pairs = union_by_name(self.first_pairs, drawn.select(*students.columns, "stranger.*")).where("not held_out")
-        MATCH_MODEL.train(with_evidence(pairs).withColumn("is_match", F.expr("known_person = person_no")), store)
+        no_blocks = F.lit(None).cast("array<bigint>")
+        unmet = drawn.select(*students.columns, "stranger.*").withColumns(
+            {
+                "student": column("student").withField("blocks", no_blocks),
+                "applicant": column("applicant").withField("own_blocks", no_blocks),
+            }
+        )
+        pairs = union_by_name(self.first_pairs, with_evidence(unmet))
+        MATCH_MODEL.train(pairs.where("not held_out").withColumn("is_match", F.expr("known_person = person_no")), store)
         if (model := store.load(LogisticRegressionModel)) is None:
             return LinkSearch(-1, dict.fromkeys(EVIDENCE, 0))
         intercept, *weights = (round(SCORE_SCALE * value) for value in (model.intercept, *model.coefficients.toArray()))
@@ -93,8 +142,7 @@ class Linkage:
 
     def links(self, search: LinkSearch) -> DataFrame:
         """The students whose best match is more likely right than wrong, with its ``linked_person`` and chance."""
-        unexhausted = self.searches.where(column("n_members") > TRAINING_PAIRS_PER_BLOCK)
-        best = search.best_matches(unexhausted, self.members, self.first_pairs)
+        best = search.best_matches(self.searches, self.members, self.first_pairs)
         confidence = F.round(1 / (1 + F.exp(-F.col("best.score") / SCORE_SCALE)), SCORE_DECIMALS).alias("confidence")
         return best.select("IdEstudante", F.col("best.person_no").alias("linked_person"), confidence)
 

@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from peneira.plans.models import link_search
+from peneira.plans.models import link_search, linking
 from peneira.plans.models.link_search import EVIDENCE, SEARCH_KEYS, LinkSearch
 from peneira.plans.models.linking import Linkage
+from peneira.workspace import materialize
 from tests.plain_python import edit_distance
 from tests.support import assert_rows, frame
 
@@ -82,3 +83,21 @@ def test_thousands_of_namesakes_take_few_comparisons_each(spark, monkeypatch):
     links = linkage(spark, students, applicants).links(USUAL)
     assert_rows(links.drop("confidence"), [(f"S{n}", str(n)) for n in range(2_000) if n % 3 < 2])
     assert sum(counts) <= 16 * len(students)
+
+
+def test_profiles_are_not_stored_for_every_block_pair_or_letter(spark, monkeypatch):
+    """Forty applicants share each birthday and first name, and every other student is one of them."""
+    draw, stored = random.Random(1), []
+
+    def person(n):
+        name, city = ("".join(draw.choices("abcdefghilmnoprstuv", k=16)) for _ in range(2))
+        return f"ana {name}", 20000101 + n % 5, city, f"{name}@example.org"
+
+    applicants = [(str(n), person(n)) for n in range(200)]
+    students = [(f"S{n}", person(n) if n % 2 else applicants[n][1]) for n in range(200)]
+    for module in (linking, link_search):
+        monkeypatch.setattr(module, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    links = linkage(spark, students, applicants).links(USUAL)
+    assert_rows(links.drop("confidence"), [(f"S{n}", str(n)) for n in range(0, 200, 2)])
+    n_profiles = sum(rows.count() for rows in stored if {"student", "applicant"} & set(rows.columns))
+    assert n_profiles <= 2 * (len(students) + len(applicants))
