@@ -21,6 +21,14 @@ def _wrapped(names: str, content: str) -> str:
 _SCALAR = f"{JSON_STRING}|{JSON_NUMBER}"
 _DATE = _wrapped("date", f"{_SCALAR}|{_wrapped('numberLong', _SCALAR)}")
 TYPED_VALUE = f"{_wrapped(_WRAPPERS, _SCALAR)}|{_DATE}"
+# The typed values whose plain form is a part of their own text, which one of three groups captures.
+_VERBATIM = "|".join(
+    (
+        _wrapped("oid", r'("\w++")'),
+        _wrapped("number(?:Int|Long|Double|Decimal)", f'"({JSON_NUMBER})"'),
+        _wrapped("date", '("[0-9T:.-]++Z")'),
+    )
+)
 
 
 def _utc_text(date: Column) -> Column:
@@ -51,10 +59,44 @@ def unwrap_typed_values(document: ColumnOrName) -> Column:
     text = as_column(document)
     tokens = F.regexp_extract_all(text, F.lit(rf'(?s){TYPED_VALUE}|(?:[^"{{]++|{JSON_STRING})++|.'), 0)
     plain = F.transform(tokens, lambda token: F.when(token.rlike(r"(?s)\A\{."), _plain(token)).otherwise(token))
-    return F.when(text.contains('"$'), F.array_join(plain, "")).otherwise(text)
+    # One replacement does for most documents. Only those in which it leaves a wrapper are taken apart.
+    next_value = rf'(?s)\G((?:[^"{{]++|{JSON_STRING}|\{{(?!\s*+"\$))*+)(?:{_VERBATIM})'
+    replaced = F.regexp_replace(text, next_value, "$1$2$3$4")
+    unwrapped = let(replaced, lambda done: F.when(done.contains('"$'), F.array_join(plain, "")).otherwise(done))
+    return F.when(text.contains('"$'), unwrapped).otherwise(text)
+
+
+def count_typed_values(fields: Column) -> Column:
+    """How many values of a parsed object are typed ones. None of its strings may look like one."""
+    objects = F.filter(F.map_values(fields), lambda value: value.startswith("{"))
+    return F.array_size(F.filter(objects, lambda value: matches(value, TYPED_VALUE)))
 
 
 def count_typed_fields(document: ColumnOrName) -> Column:
     """How many top-level fields of a JSON object hold a typed value; null if it is no object."""
-    values = F.map_values(json_object(mask_strings(document)))
-    return F.array_size(F.filter(values, lambda value: matches(value, TYPED_VALUE)))
+    return count_typed_values(json_object(mask_strings(document)))
+
+
+def typed_fields(document: ColumnOrName) -> Column:
+    """The ``json_object`` of a document with an object id, if all that then looks like a typed value is one.
+
+    It is null for any other text, such as one in which escapes could disguise a string as a typed value.
+    """
+    text = as_column(document)
+
+    def if_unambiguous(fields: Column) -> Column:
+        has_id = matches(F.try_element_at(fields, F.lit("_id")), _wrapped("oid", JSON_STRING))
+        is_escaped = F.exists(F.map_values(fields), lambda value: value.contains("\\") & value.contains('"$'))
+        return F.when(has_id & ~is_escaped.eqNullSafe(True), fields)
+
+    may_disguise = text.contains('\\"$') | (text.contains("\\u00") & text.rlike(r"\\u00[2-7]"))
+    return F.when(~may_disguise, let(json_object(text), if_unambiguous))
+
+
+def plain_fields(fields: Column) -> Column:
+    """From ``typed_fields``, what parsing the unwrapped document would give."""
+
+    def plain(_: Column, value: Column) -> Column:
+        return F.when(value.contains('"$'), F.btrim(unwrap_typed_values(value), F.lit('"'))).otherwise(value)
+
+    return F.transform_values(fields, plain)

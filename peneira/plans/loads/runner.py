@@ -15,7 +15,7 @@ from peneira.operators.conform import rejected
 from peneira.sinks.csv_files import Publication
 from peneira.sinks.destination import Destination
 from peneira.sinks.staging import StagedRows, run_once, stage_checked
-from peneira.sinks.target import Batch
+from peneira.sinks.target import Batch, Written
 from peneira.sources.source import MissingSource
 from peneira.storage import Location
 
@@ -79,6 +79,22 @@ class Load:
 
         return self._run(destination.staging / (run_id or _new_run_id()), strict, deliver)
 
+    def replace_and_read(self, destination: Destination) -> DataFrame | None:
+        """``replace``, and give the loaded rows; None if the load was skipped.
+
+        The rows also have the further columns that ``check`` carried along, which the target does not get.
+        """
+        delivered = []
+
+        def deliver(staged: StagedRows) -> None:
+            declared = StructType([staged.accepted.schema[name] for name in self.schema.names])
+            destination.quarantine.replace(staged.rejected)
+            destination.target.replace(Written(staged.accepted.folder, declared, staged.accepted.n_rows))
+            delivered.append(staged.accepted)
+
+        self._run(destination.staging / _new_run_id(), False, deliver)
+        return delivered[0].read() if delivered else None
+
     def append(
         self,
         destination: Destination,

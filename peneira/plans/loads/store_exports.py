@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peneira.functions.typed_json import count_typed_fields
 from peneira.operators.columns import small_table, union_by_name
 from peneira.plans.loads.collections import grade_load, student_load
-from peneira.plans.loads.daily import Warehouse, run_load
-from peneira.plans.loads.runner import LOADED
+from peneira.plans.loads.daily import Warehouse
 from peneira.records.collections import GRADES, STUDENTS
-from peneira.sources.documents import ID, documents_to_table, from_json_lines
+from peneira.sources.documents import ID, from_json_lines
 from peneira.sources.source import Source
 
 _ACCOUNT = (
@@ -20,6 +21,11 @@ _ACCOUNT = (
 )
 
 
+def _counted_documents(spark: SparkSession, export: Source) -> DataFrame:
+    lines = Source(export.path, "text", export.options).read(spark, spread=True)
+    return from_json_lines(lines, count_as="n_typed")
+
+
 def load_store_exports(spark: SparkSession, grades: Source, students: Source, warehouse: Warehouse) -> DataFrame:
     """Replace the grade and the student table from JSON Lines exports, whose values may be typed or plain.
 
@@ -28,11 +34,9 @@ def load_store_exports(spark: SparkSession, grades: Source, students: Source, wa
     accounts = [small_table(spark, [], _ACCOUNT)]
     exports = {"grades": (grades, grade_load, GRADES), "students": (students, student_load, STUDENTS)}
     for name, (export, build_load, collection) in exports.items():
-        if run_load(build_load(spark, export), warehouse).outcome == LOADED:
-            lines = Source(export.path, "text", export.options).read(spark, spread=True)
-            documents = from_json_lines(lines, count_typed_fields("value").alias("n_typed"))
-            fields = documents_to_table(documents, collection.schema.names, keep=["n_typed"])
-            shown = [column for column in accounts[0].columns if column in collection.schema.names]
-            loaded = collection.loaded(fields, shown, keep=[ID, "n_typed"])
-            accounts.append(loaded.withColumnRenamed(ID, "source_id").withColumn("source", F.lit(name)))
+        check = partial(collection.check, keep=[ID], notes=["n_typed"])
+        load = replace(build_load(spark, export), extract=partial(_counted_documents, spark, export), check=check)
+        if (loaded := load.replace_and_read(warehouse.destination(load.job))) is not None:
+            shown = [column for column in accounts[0].columns if column in loaded.columns]
+            accounts.append(loaded.select(F.lit(name).alias("source"), F.col(ID).alias("source_id"), *shown))
     return union_by_name(*accounts)
