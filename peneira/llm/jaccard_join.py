@@ -45,7 +45,8 @@ def _unexcluded_sets(texts: DataFrame, sets: DataFrame, width: int, percent: int
         # A single shingle cannot be spoiled by what a partner adds, so only what the partner may lack counts.
         witnesses, least_percent = partial(lowest_share, 0.1 + 1.5 * (100 - percent) / 100), 100
     described = texts.select(shingle_set("text", width, witnesses).alias("set"))
-    postings = described.select("set.high", F.explode("set.hashes").alias("witness"))
+    # Spark guards a plain explode with a filter, for which a second Python worker would shingle every text again.
+    postings = described.select("set.high", F.explode_outer("set.hashes").alias("witness")).dropna(subset="witness")
     owners = postings.groupBy("witness").agg(F.min("high").alias("high"), F.max("high").alias("other"))
     private = owners.where("high = other").groupBy("high").agg(F.count("*").alias("private"))
 

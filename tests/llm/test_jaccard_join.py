@@ -8,12 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from peneira.llm import prefix_tree, queries
+from peneira.llm import jaccard_join, prefix_tree, queries
+from peneira.llm.corpus import stored
 from peneira.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from peneira.llm.jaccard_tiles import TiledJoin
 from peneira.llm.shingles import neighbour_pairs
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose, table, words
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 
 def shingles(text, width):
@@ -128,3 +129,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows += [(8, "", "e"), (9, "", "f"), (4, "twice the same", "g"), (4, "twice the same", "g"), (4, "not so", "h")]
     kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string, row string", rows))
     assert sorted(row["row"] for row in kept.collect()) == list("bdefgh")
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_no_step_shingles_in_two_python_workers_per_task(spark, monkeypatch, percent):
+    plans = []
+    monkeypatch.setattr(jaccard_join, "stored", lambda rows: plans.append(plan_of(rows)) or stored(rows))
+    docs = documents(spark, [" ".join(prose(seed, 40)) for seed in (1, 1, 2)])
+    assert drop_near_duplicates(docs, percent=percent).count() == 2
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
