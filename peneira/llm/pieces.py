@@ -39,6 +39,8 @@ class PiecewiseEncoder(ABC):
         data, text_bounds = bytes_of(texts)
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[self.safe_cuts(data[:-1], data[1:])] = True
+        # A text's last byte has the next text's first as its successor, which must not decide a cut before it.
+        is_bound[text_bounds[text_bounds > 0] - 1] = False
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))

@@ -44,6 +44,12 @@ def test_encoding_equals_the_library(byte_tokenizer, texts):
     assert encoder(byte_tokenizer).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_trailing_white_space_is_encoded_alike_whatever_text_follows(byte_tokenizer):
+    texts = ["", "\n\n", "a", "end.\n\n", "", "next  ", "b", "\n", "last\n\n"]
+    expected = [library(byte_tokenizer).encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder(byte_tokenizer).encode(pa.array(texts)).to_pylist() == expected
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.integers(90, 260) | st.integers(50_250, 50_260), max_size=12))
 def test_decoding_equals_the_library_even_for_broken_sequences(byte_tokenizer, ids):
